@@ -1,0 +1,36 @@
+"""Density clustering of features in their own units, which are first scaled to [0, 1] over the whole table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strayfinder.operators.density.clusters import dbscan
+from strayfinder.operators.density.cores import noise_rows
+from strayfinder.operators.density.grid import Setting
+from strayfinder.operators.scaling import Scaler
+
+SCALED = "scaled_{}"
+
+
+def with_scaled(frame: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add ``scaled_<feature>`` for each feature, and return the new names too."""
+    scaler = Scaler.fit(frame, features)
+    return scaler.transform(frame, SCALED), scaler.names(SCALED)
+
+
+def scaled_dbscan(frame: DataFrame, key: str, features: Sequence[str], setting: Setting = Setting()) -> DataFrame:
+    """Add the scaled features, and the ``label`` and ``is_core`` that ``dbscan`` finds from them."""
+    scaled, names = with_scaled(frame, features)
+    return dbscan(scaled, key, names, setting)
+
+
+def scaled_noise(frame: DataFrame, features: Sequence[str], setting: Setting = Setting()) -> DataFrame:
+    """The rows that ``scaled_dbscan`` would label -1, unchanged."""
+    scaled, names = with_scaled(frame, features)
+    return noise_rows(scaled, names, setting).drop(*names)
+
+
+def label_counts(labelled: DataFrame, name: str) -> DataFrame:
+    """The number of rows per label, in a column of the given name."""
+    return labelled.groupBy("label").agg(F.count("*").alias(name))
