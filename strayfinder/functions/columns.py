@@ -8,12 +8,14 @@ from pyspark.sql.types import NumericType
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, safe with dots, spaces and backticks in it."""
+    if "${" in name:
+        raise ValueError(f"rename the column {name}: Spark SQL would expand part of its name as a variable")
     return "`" + name.replace("`", "``") + "`"
 
 
 def text_literal(text: str) -> str:
-    """A text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a SQL string literal. Dollar signs are escaped too, or Spark would expand ``${...}`` in it."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:

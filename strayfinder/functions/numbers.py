@@ -15,12 +15,14 @@ def double_sql(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
-def finite_sql(expression: str) -> str:
-    """SQL for a floating-point expression with NaN and infinities turned into null.
+def is_finite_sql(expression: str) -> str:
+    """SQL for whether a floating-point number is finite. Spark sorts NaN above infinity, so one test suffices."""
+    return f"abs({expression}) < double('Infinity')"
 
-    Spark sorts NaN above infinity, so one comparison rules out all three.
-    """
-    return f"CASE WHEN abs({expression}) < double('Infinity') THEN {expression} END"
+
+def finite_sql(expression: str) -> str:
+    """SQL for a floating-point expression with NaN and infinities turned into null."""
+    return f"CASE WHEN {is_finite_sql(expression)} THEN {expression} END"
 
 
 def measure_sql(name: str) -> str:

@@ -157,7 +157,8 @@ def _with_means(daily: DataFrame, keys: Sequence[str], day: str, value: str, dec
     length = decay.block_days
     blocks = f"explode(sequence(_day div {length}, least(_day div {length} + 1, _last_day div {length}))) AS _block"
     # The series steps down from the previous value on the day after that value, and up to its own value today.
-    step = f"_x * _past - _x_before * {decay.past('_day - _gap_before')} * {decay.after('_gap_before')}"
+    step_down = f"_x_before * {decay.past('_day - _gap_before')} * {decay.after('_gap_before')}"
+    step = f"if(_gap_before = 0, (_x - _x_before) * _past, _x * _past - {step_down})"
     return (
         placed.selectExpr("*", f"{decay.past('_day')} AS _past", blocks)
         .selectExpr(
@@ -166,7 +167,7 @@ def _with_means(daily: DataFrame, keys: Sequence[str], day: str, value: str, dec
             f"{decay.after(f'_block * {length} - _day')} AS _scale",
             "_differs OR (_x != 0 AND _earlier_rows < _day) AS _has_varied",
         )
-        .selectExpr("*", f"sum(({step}) * _scale) {_over([*keys, '_block'], '_day', 'CURRENT ROW')} AS _steps")
+        .selectExpr("*", f"sum({step} * _scale) {_over([*keys, '_block'], '_day', 'CURRENT ROW')} AS _steps")
         .selectExpr("*", "_steps / _scale / (_past + 1) AS _excess", "_x - _excess AS _mean")
     )
 

@@ -1,10 +1,9 @@
 """Density-based outliers and clusters (DBSCAN; Ester et al., 1996), exact and without comparing all pairs.
 
-* ``grid``: cells and bounding boxes, the geometry that the other modules share.
+* ``grid``: the space of the features, its cells and their bounding boxes.
 * ``cores``: which points are cores, and which are noise.
 * ``contact``: whether two sets of points come within the radius of each other.
 * ``clusters``: cluster labels.
-* ``scaled``: labels and noise for features in their own units.
 * ``novelty``: judging new rows against the dense regions of a stored baseline.
 * ``neighbours``: each point's distance to its k-th nearest neighbour.
 * ``selection``: choosing the radius and the minimum number of neighbours.

@@ -9,61 +9,66 @@ from strayfinder.functions.columns import quoted
 from strayfinder.operators.components import connected_components, rename_nodes
 from strayfinder.operators.density.contact import in_contact
 from strayfinder.operators.density.cores import Census
-from strayfinder.operators.density.grid import Setting
+from strayfinder.operators.density.grid import Setting, Space, as_placed
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.scratch import materialize
 
 NOISE = -1
 
 
-def dbscan(frame: DataFrame, key: str, features: Sequence[str], setting: Setting = Setting()) -> DataFrame:
+def dbscan(frame: DataFrame, key: str, space: Space, setting: Setting = Setting()) -> DataFrame:
     """Add ``label`` and ``is_core``; both are null for a row that lacks a feature.
 
     Clusters are numbered from 0 in the order of their smallest core ``key``. A row that is no core takes the
     lowest cluster among its neighbouring cores, or -1. That is what a sequential scan in key order would give.
     ``frame`` is read several times, so materialize it first if it is costly.
     """
-    return dbscan_sweep(frame, key, features, [setting]).drop("setting")
+    return _label(frame, key, space, [setting]).drop("_setting")
 
 
-def dbscan_sweep(frame: DataFrame, key: str, features: Sequence[str], settings: Sequence[Setting]) -> DataFrame:
+def dbscan_sweep(frame: DataFrame, key: str, space: Space, settings: Sequence[Setting]) -> DataFrame:
     """Like ``dbscan``, with each row once per ``setting``, numbered from 1. All settings share every pass."""
-    census = Census.take(frame, features, settings, key)
-    clusters = materialize(_number_clusters(_connect_cells(census)))
+    return _label(frame, key, space, settings).withColumn("setting", F.col("_setting") + 1).drop("_setting")
+
+
+def label_counts(labelled: DataFrame, name: str) -> DataFrame:
+    """The number of rows per label, in a column of the given name."""
+    return labelled.groupBy("label").agg(F.count("*").alias(name))
 
+
+def _label(frame: DataFrame, key: str, space: Space, settings: Sequence[Setting]) -> DataFrame:
+    census = Census.take(frame, space, settings, key)
+    clusters = materialize(_number_clusters(_connect_cells(census)))
     adjacent = census.fringe().join(clusters.toDF("other_cell", "label"), "other_cell", "left")
-    fringe = (
-        adjacent.groupBy("cell", "point")
-        .agg(F.coalesce(F.min("label"), F.lit(NOISE)).alias("label"))
-        .groupBy("cell")
-        .agg(F.map_from_entries(F.collect_list(F.struct("point", "label"))).alias("fringe"))
-    )
-    per_cell = materialize(clusters.join(fringe, "cell", "full").toDF("_cell", "_core_label", "_fringe"))
+    fringe = materialize(adjacent.groupBy(*census.place).agg(F.expr(f"coalesce(min(label), {NOISE}) AS fringe_label")))
 
-    return lookup_join(census.grid.place(frame, features), per_cell, ["_cell"]).selectExpr(
+    rows = lookup_join(census.grid.place(frame), as_placed(clusters), ["_cell"])
+    return lookup_join(rows, as_placed(fringe), as_placed(fringe).columns[:-1]).selectExpr(
         *map(quoted, frame.columns),
-        "_setting + 1 AS setting",
-        "coalesce(_fringe[_point], _core_label) AS label",
-        "CASE WHEN _point IS NOT NULL THEN _fringe[_point] IS NULL END AS is_core",
+        "_setting",
+        "coalesce(_fringe_label, _label) AS label",
+        "CASE WHEN _cell >= 0 THEN _fringe_label IS NULL END AS is_core",
     )
 
 
 def _connect_cells(census: Census) -> DataFrame:
-    """Each ``cell`` that has cores, with their smallest ``key`` and the ``part`` of the graph it belongs to."""
+    """Each ``cell`` with cores, its ``setting``, their smallest ``key``, and its ``part`` of the graph."""
     grid, cells = census.grid, census.core_cells()
-    pairs = grid.nearby(cells, cells).where("cell <= other_cell")
-    pairs = materialize(pairs.selectExpr("*", "string(cell) AS part", "string(other_cell) AS other_part"))
+    pairs = materialize(grid.nearby(cells, cells).where("cell <= other_cell"))
 
     # Anchors alone connect nearly everything. Only cells that they leave in different parts need a closer look.
-    parts = connected_components(pairs.where(grid.anchored()).select("part", "other_part"))
-    pairs = rename_nodes(pairs, parts, "part", "other_part")
-    bridges = in_contact(grid, pairs.where("part != other_part"), ["part", "other_part"], census.core_points())
-    members = pairs.where("cell = other_cell").select("cell", "key", "part")
+    parts = connected_components(pairs.where(grid.anchored()).select("cell", "other_cell"))
+    pairs = rename_nodes(pairs.selectExpr("*", "cell AS part", "other_cell AS other_part"), parts, "part")
+    members = pairs.where("cell = other_cell").select("cell", grid.setting_number().alias("setting"), "key", "part")
+    doubtful = rename_nodes(pairs, parts, "other_part").where("part != other_part")
+    if doubtful.isEmpty():
+        return members
+    bridges = in_contact(grid, materialize(doubtful), ["part", "other_part"], census.core_points())
     return rename_nodes(members, connected_components(bridges), "part")
 
 
 def _number_clusters(members: DataFrame) -> DataFrame:
     """The ``label`` of each cell. Only one row per cluster is sorted."""
-    firsts = members.groupBy("cell.setting", "part").agg(F.min("key").alias("key"))
+    firsts = members.groupBy("setting", "part").agg(F.min("key").alias("key"))
     number = F.row_number().over(Window.partitionBy("setting").orderBy("key", "part")) - 1
     return lookup_join(members, firsts.select("part", number.alias("label")), ["part"]).select("cell", "label")

@@ -18,8 +18,7 @@ from strayfinder.sources.scratch import materialize
 # Boxes up to this weight are divided straight into their points.
 SMALL_BOX = 256
 
-_BOX_COLUMNS = ("cell", "weight", "low", "high", "anchor")
-_MAX_HALVINGS = 30
+_MAX_HALVINGS = 32
 
 
 def in_contact(
@@ -27,38 +26,40 @@ def in_contact(
 ) -> DataFrame:
     """The distinct ``question`` values for which some pair of boxes holds two neighbours.
 
-    ``points`` has the ``cell`` and ``point`` of everything in the boxes. ``sides`` names, by column prefix, the
-    halves of the pairs that are cells; a half that is left out must be a single point.
+    ``pairs`` should be cheap to read. ``points`` has the cell and coordinates of everything in the boxes.
+    ``sides`` names, by column prefix, the halves of the pairs that are cells; any other half is a single point.
     """
+    pairs = pairs.withColumns({f"{side}subcell": F.lit(0) for side in sides})
+    points = points.withColumn("subcell", F.lit(0))
     answers, halvings = [], 0
-    step = max(1, 6 // grid.dimensions)
     while True:
-        pairs = materialize(pairs.withColumn("touches", grid.anchored()))
-        answers.append(pairs.where("touches").select(*question))
+        answers.append(pairs.where(grid.anchored()).select(*question))
         undecided = lookup_join(pairs, answers[-1].distinct(), question, "left_anti")
         heaviest = undecided.agg(F.max(F.greatest(F.lit(0), *[f"{side}weight" for side in sides]))).collect()[0][0]
         if heaviest is None:
             break
 
-        wanted = undecided.select(F.explode(F.array(*[f"{side}cell" for side in sides])).alias("cell")).distinct()
-        points = lookup_join(points, wanted, ["cell"], "left_semi").withColumn("parent", F.col("cell"))
+        open_boxes = ", ".join(f"{side}cell, {side}subcell" for side in sides)
+        wanted = undecided.selectExpr(f"stack({len(sides)}, {open_boxes}) AS (cell, subcell)").distinct()
+        inside = materialize(lookup_join(points, wanted, ["cell", "subcell"], "left_semi").distinct())
+        inside = inside.withColumnRenamed("subcell", "parent")
         if heaviest <= SMALL_BOX or halvings >= _MAX_HALVINGS:
-            singles = grid.boxes(points, ["parent", "cell", "point"])
-            answers.append(_divide(undecided, materialize(singles), sides).where(grid.anchored()).select(*question))
+            answers.append(_divide(undecided, inside, sides).where(grid.anchored()).select(*question))
             break
 
-        halvings += step
-        points = materialize(points.distinct())
-        points = points.withColumn("cell", F.expr(grid.cell_sql("point", "parent.setting", halvings)))
-        pairs = _divide(undecided, grid.boxes(points, ["parent", "cell"]), sides).where(~grid.apart())
+        halvings = min(halvings + max(1, 6 // grid.space.dimensions), _MAX_HALVINGS)
+        points = inside.withColumn("subcell", grid.subcell(halvings))
+        parts = grid.boxes(points, ["cell", "parent", "subcell"])
+        pairs, points = materialize(_divide(undecided, parts, sides).where(~grid.apart())), points.drop("parent")
     return reduce(DataFrame.unionByName, answers).distinct()
 
 
 def _divide(pairs: DataFrame, parts: DataFrame, sides: Sequence[str]) -> DataFrame:
-    """Replace the boxes on the given sides by each of their ``parts``, whose ``parent`` is the box's cell."""
+    """Replace the boxes on the given sides by each of their ``parts``, whose ``parent`` is the box's subcell."""
     for side in sides:
-        replaced = [f"{side}{name}" for name in _BOX_COLUMNS]
-        emptied = pairs.withColumnRenamed(f"{side}cell", "parent").drop(*replaced)
-        named = parts.select("parent", *_BOX_COLUMNS).toDF("parent", *replaced)
-        pairs = lookup_join(emptied, named, ["parent"], "inner").drop("parent")
+        named = parts.toDF(*[side + name for name in parts.columns])
+        keys = [f"{side}cell", f"{side}parent"]
+        replaced = [name for name in named.columns if name not in keys]
+        emptied = pairs.withColumnRenamed(f"{side}subcell", f"{side}parent").drop(*replaced)
+        pairs = lookup_join(emptied, named, keys, "inner").drop(f"{side}parent")
     return pairs

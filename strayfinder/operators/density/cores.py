@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import quoted
-from strayfinder.operators.density.grid import Grid, Setting, as_boxes, as_other
+from strayfinder.operators.density.grid import Grid, Setting, Space, as_other, as_placed
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.scratch import materialize
 
@@ -22,10 +22,10 @@ from strayfinder.sources.scratch import materialize
 class Census:
     """The core status of every point under every setting of a grid.
 
-    ``points`` has the ``cell``, ``point`` and ``key`` of every row. ``cells`` has the box and the smallest
-    ``key`` of every cell. ``sparse`` has each distinct point of the sparse cells with its smallest ``key``, its
-    ``copies``, ``is_core`` and, if it is no core, its few ``neighbours``: a cell and a point each, where a null
-    point stands for a dense cell.
+    ``points`` has the cell, coordinates and ``key`` of every row. ``cells`` has the box and the smallest ``key``
+    of every cell. ``sparse`` has each distinct point of the sparse cells with its smallest ``key``, its
+    ``copies`` and ``is_core``. A point that is no core appears there once for each of its few neighbours, where
+    a neighbour without coordinates stands for any in a dense cell.
     """
 
     grid: Grid
@@ -34,75 +34,81 @@ class Census:
     sparse: DataFrame
 
     @classmethod
-    def take(cls, frame: DataFrame, features: Sequence[str], settings: Sequence[Setting], key: str | None = None):
-        """Classify the rows that have all ``features``. A row ``key`` is needed only for numbering clusters."""
-        grid = Grid(len(features), settings)
-        points = grid.place(frame, features).where("_point IS NOT NULL")
-        points = points.selectExpr("_cell AS cell", "_point AS point", f"{quoted(key) if key else 0} AS key")
+    def take(cls, frame: DataFrame, space: Space, settings: Sequence[Setting], key: str | None = None) -> "Census":
+        """Classify the rows that have all features. A row ``key`` is needed only for numbering clusters."""
+        grid = Grid(space, settings)
+        columns = ["_cell AS cell", *space.each("_x# AS x#"), f"{quoted(key) if key else 0} AS key"]
+        points = grid.place(frame.where(space.is_point_sql)).selectExpr(*columns)
         cells = materialize(grid.boxes(points, ["cell"], F.min("key").alias("key")))
         return cls(grid, points, cells, materialize(_classify_sparse(grid, points, cells)))
 
+    @property
+    def place(self) -> list[str]:
+        """The columns that identify a distinct point under one setting."""
+        return ["cell", *self.grid.space.each("x#")]
+
     def core_cells(self) -> DataFrame:
         """For each cell that has cores, their box and their smallest ``key``."""
         of_sparse = self.grid.boxes(self.sparse.where("is_core"), ["cell"], F.min("key").alias("key"))
         return self._dense_cells().unionByName(of_sparse)
 
     def core_points(self) -> DataFrame:
-        """The ``cell`` and ``point`` of every core; equal points may be repeated."""
+        """The ``place`` of every core; equal points may be repeated."""
         in_dense = lookup_join(self.points.drop("key"), self._dense_cells().select("cell"), ["cell"], "left_semi")
-        return in_dense.unionByName(self.sparse.where("is_core").select("cell", "point"))
+        return in_dense.unionByName(self.sparse.where("is_core").select(*self.place))
 
     def fringe(self) -> DataFrame:
-        """The points that are no cores, with their ``copies``: one row per neighbour, of which each has a few.
+        """The ``place`` and ``copies`` of the points that are no cores, once for each of their few neighbours.
 
         ``other_cell`` is the neighbour's cell if the neighbour is a core, and null otherwise.
         """
-        contacts = self.sparse.where("NOT is_core").select("cell", "point", "copies", F.inline("neighbours"))
-        status = as_other(self.sparse.select("cell", "point", "is_core"))
-        return contacts.join(status, ["other_cell", "other_point"], "left").selectExpr(
-            "cell", "point", "copies", "if(other_point IS NULL OR other_is_core, other_cell, NULL) AS other_cell"
-        )
+        status = as_other(self.sparse.where("is_core").select(*self.place, "is_core"))
+        contacts = self.sparse.where("NOT is_core").join(status, status.columns[:-1], "left")
+        core_cell = "if(other_x0 IS NULL OR other_is_core, other_cell, NULL) AS other_cell"
+        return contacts.selectExpr(*self.place, "copies", core_cell)
 
     def noise(self) -> DataFrame:
-        """The ``cell``, ``point`` and ``copies`` of each point that is no core and has none within the radius."""
-        touched = self.fringe().groupBy("cell", "point", "copies").agg(F.count("other_cell").alias("cores"))
+        """The ``place`` and ``copies`` of each point that is no core and has none within the radius."""
+        touched = self.fringe().groupBy(*self.place, "copies").agg(F.count("other_cell").alias("cores"))
         return touched.where("cores = 0").drop("cores")
 
     def _dense_cells(self) -> DataFrame:
         return self.cells.where(self.grid.enough("weight"))
 
 
-def noise_rows(frame: DataFrame, features: Sequence[str], setting: Setting = Setting()) -> DataFrame:
+def noise_rows(frame: DataFrame, space: Space, setting: Setting = Setting()) -> DataFrame:
     """The rows that DBSCAN would label -1, found without building the clusters.
 
     ``frame`` is read several times, so materialize it first if it is costly.
     """
-    census = Census.take(frame, features, [setting])
-    noise = materialize(census.noise().selectExpr("point AS _point"))
-    flagged = lookup_join(census.grid.place(frame, features), noise, ["_point"], "left_semi")
-    return flagged.select(*map(quoted, frame.columns))
+    census = Census.take(frame, space, [setting])
+    noise = as_placed(materialize(census.noise().select(*census.place)))
+    return lookup_join(census.grid.place(frame), noise, noise.columns, "left_semi").select(*map(quoted, frame.columns))
 
 
 def _classify_sparse(grid: Grid, points: DataFrame, cells: DataFrame) -> DataFrame:
-    identity = ["cell", "point", "key", "copies"]
+    each = grid.space.each
+    place = ["cell", *each("x#")]
+    identity, same_point = [*place, "key", "copies"], Window.partitionBy(*place)
     in_sparse = lookup_join(points, cells.where(~grid.enough("weight")).select("cell"), ["cell"], "left_semi")
-    distinct = in_sparse.groupBy("cell", "point").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+    distinct = in_sparse.groupBy(*place).agg(F.min("key").alias("key"), F.count("*").alias("copies"))
 
-    certain = F.sum(F.when(grid.covered(), F.col("other_weight")).otherwise(0))
     in_reach = materialize(
-        grid.nearby(as_boxes(distinct), cells)
-        .withColumn("certain", certain.over(Window.partitionBy("cell", "point")))
-        .select(*identity, "other_cell", "other_weight", grid.enough("certain").alias("is_core"))
+        grid.nearby(grid.as_boxes(distinct), cells)
+        .select(*identity, "other_cell", "other_weight", grid.covered().alias("is_covered"))
+        .withColumn("certain", F.expr("sum(if(is_covered, other_weight, 0))").over(same_point))
+        .select(*identity, "other_cell", grid.enough("other_weight").alias("is_dense"), grid.enough("certain").alias("is_core"))
         .where("NOT is_core OR cell = other_cell")
     )
 
     candidates = lookup_join(as_other(points.drop("key")), in_reach.where("NOT is_core"), ["other_cell"], "inner")
-    unless_dense = F.when(~grid.enough("other_weight"), F.col("other_point")).alias("other_point")
-    contacts = candidates.where(grid.neighbours()).groupBy(*identity, "other_cell", unless_dense).count()
-    counted = contacts.groupBy(*identity).agg(
-        grid.enough("sum(count)").alias("is_core"),
-        F.collect_list(F.struct("other_cell", "other_point")).alias("neighbours"),
+    counted = (
+        candidates.where(grid.neighbours())
+        .groupBy(*identity, "other_cell", *map(F.expr, each("if(is_dense, NULL, other_x#) AS other_x#")))
+        .count()
+        .withColumn("count", F.sum("count").over(same_point))
+        .withColumn("is_core", grid.enough("count"))
+        .where(f"NOT is_core OR {' AND '.join(each('x# = other_x#'))}")
     )
     settled = in_reach.where("is_core").select(*identity, "is_core")
-    counted = counted.withColumn("neighbours", F.expr("if(is_core, NULL, neighbours)"))
-    return counted.unionByName(settled, allowMissingColumns=True)
+    return counted.drop("count").unionByName(settled, allowMissingColumns=True)

@@ -1,21 +1,23 @@
 """A grid whose cells are so small that all points of one cell are neighbours (Gan and Tao, 2015).
 
-A ``point`` is a struct of coordinates. A ``cell`` is a struct of a setting's number and one index per axis, so
-several settings share one plan without ever meeting in a join. A *box* stands for the points of a cell by their
-``weight`` (count), their corners ``low`` and ``high``, and an ``anchor``, which is one of the points. In a pair
-of boxes, the second one's columns start with ``other_``.
+A point has the coordinates ``x0``, ``x1`` and so on. Its ``cell`` is one number that packs a setting's number and
+an index per axis, so several settings share one plan without ever meeting in a join. A *box* stands for a set of
+points by their ``weight`` (count), their corners ``low0``... and ``high0``..., and the coordinates of one of them,
+its *anchor*. In a pair of points or boxes, the second one's columns start with ``other_``.
 """
 
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strayfinder.functions.columns import require_columns
-from strayfinder.functions.numbers import double_sql, measure_sql
+from strayfinder.functions.columns import quoted, require_columns
+from strayfinder.functions.numbers import double_sql, is_finite_sql
 from strayfinder.operators.joins import lookup_join
+from strayfinder.operators.scaling import Scale, Scaler
 
 # Added to eps, so that rounding cannot part two points that are exactly eps apart.
 RADIUS_TOLERANCE = 1e-12
@@ -23,9 +25,9 @@ RADIUS_TOLERANCE = 1e-12
 # The cells within reach of a cell grow exponentially in number with the features.
 MAX_FEATURES = 6
 
-# Cells are cut this much smaller than geometry allows, which absorbs rounding up to the largest index.
+# Cells are cut this much smaller than geometry allows, which absorbs rounding in indexes of up to 30 bits.
 _MARGIN = 1e-6
-_LARGEST_INDEX = 1e9
+_MAX_INDEX_BITS = 30
 
 
 @dataclass(frozen=True)
@@ -55,72 +57,99 @@ class Setting:
         return max(self.radius, self.eps * (1 + self.slack))
 
 
-def point_sql(coordinates: Iterable[str]) -> str:
-    """SQL for the point with the given coordinates."""
-    return f"struct({', '.join(f'{coordinate} AS x{axis}' for axis, coordinate in enumerate(coordinates))})"
+@dataclass(frozen=True)
+class Space:
+    """How the features of a table become coordinates, each from 0 to at most ``extent``."""
+
+    scaler: Scaler
+    extent: float = 1.0
 
+    def __post_init__(self):
+        if not 1 <= self.dimensions <= MAX_FEATURES:
+            raise ValueError(f"density methods take 1 to {MAX_FEATURES} features")
 
-def point_of(features: Sequence[str]) -> Column:
-    """A row's point; null if a feature is missing. Adding 0 makes -0.0 and 0.0 one coordinate."""
-    values = [measure_sql(name) for name in features]
-    complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
-    return F.expr(f"CASE WHEN {complete} THEN {point_sql(f'{value} + 0D' for value in values)} END")
+    @classmethod
+    def unit_cube(cls, frame: DataFrame, features: Sequence[str]) -> "Space":
+        """Scale each feature by its own minimum and range, so that all weigh the same."""
+        return cls(Scaler.fit(frame, features))
 
+    @classmethod
+    def own_units(cls, frame: DataFrame, features: Sequence[str]) -> "Space":
+        """Measure distances in the units that the features already have."""
+        scales = Scaler.fit(frame, features).scales
+        shifted = Scaler({name: Scale(scale.center, 1.0) for name, scale in scales.items()})
+        return cls(shifted, max(scale.divisor for scale in scales.values()))
 
-def squared_length(dimensions: int, component: Callable[[int], str]) -> str:
-    """SQL for the squared length of the vector that has ``component(axis)`` on each axis."""
-    return f"({' + '.join(f'({component(axis)}) * ({component(axis)})' for axis in range(dimensions))})"
+    @property
+    def dimensions(self) -> int:
+        """The number of features."""
+        return len(self.scaler.scales)
 
+    @property
+    def is_point_sql(self) -> str:
+        """SQL for whether a row has all features."""
+        return " AND ".join(is_finite_sql(f"double({quoted(name)})") for name in self.scaler.scales)
 
-def as_other(boxes: DataFrame) -> DataFrame:
-    """The same rows, named as the second half of a pair."""
-    return boxes.toDF(*[f"other_{name}" for name in boxes.columns])
+    def coordinates_sql(self) -> list[str]:
+        """SQL for the coordinates of a row that has all features."""
+        return [scale.sql(f"double({quoted(name)})") for name, scale in self.scaler.scales.items()]
+
+    def each(self, template: str) -> list[str]:
+        """A name or SQL expression once per axis, with the axis number in place of ``#``."""
+        return [template.replace("#", str(axis)) for axis in range(self.dimensions)]
+
+    def squared_length(self, component: str) -> str:
+        """SQL for the squared length of a vector, given the template of its components."""
+        return " + ".join(self.each(f"pow({component}, 2)"))
 
 
 class Grid:
-    """The geometry of one or more settings, numbered from 0, in a space of some ``dimensions``."""
+    """The cells of a space under one or more settings, numbered from 0."""
 
-    def __init__(self, dimensions: int, settings: Sequence[Setting]):
-        if not 1 <= dimensions <= MAX_FEATURES:
-            raise ValueError(f"density clustering takes 1 to {MAX_FEATURES} features")
+    def __init__(self, space: Space, settings: Sequence[Setting]):
         if not settings:
             raise ValueError("name at least one setting")
-        self.dimensions = dimensions
+        self.space = space
         self.settings = list(settings)
-        self._axes = range(dimensions)
-        self._cells_per_radius = math.sqrt(dimensions) / (1 - _MARGIN)
-
-    def place(self, frame: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Repeat each row for every setting, adding ``_setting``, ``_point`` and ``_cell``.
-
-        The last two are null for a row that lacks a feature.
+        self._cells_per_radius = math.sqrt(space.dimensions) / (1 - _MARGIN)
+        # Two spare indexes on either side leave room for points just outside the space, and for their blocks.
+        self._block_width = math.ceil(self._cells_per_radius)
+        self._first_index = 2 * self._block_width
+        most_cells = max(math.ceil(space.extent / self._side(setting)) for setting in settings)
+        self._bits = (most_cells + 2 * self._first_index).bit_length()
+        if self._bits > _MAX_INDEX_BITS or self._bits * space.dimensions + (len(settings) - 1).bit_length() > 63:
+            raise ValueError("eps is too small beside the range of the features")
+
+    def place(self, frame: DataFrame) -> DataFrame:
+        """Repeat each row for every setting, adding ``_setting``, the coordinates ``_x0``... and ``_cell``.
+
+        The cell is -1 for a row that lacks a feature, or that lies more than the radius outside the space.
         """
-        require_columns(frame, features)
+        space = self.space
+        require_columns(frame, space.scaler.scales)
         numbers = "0" if len(self.settings) == 1 else f"explode(sequence(0, {len(self.settings) - 1}))"
-        placed = frame.withColumn("_point", point_of(features)).withColumn("_setting", F.expr(numbers))
-        extent = f"greatest(0, {', '.join(f'abs(_point.x{axis})' for axis in self._axes)})"
-        cell = (
-            f"CASE WHEN {extent} > {_LARGEST_INDEX}D * {self._side('_setting')} "
-            "THEN raise_error('eps is too small for the range of the features; scale them first') "
-            f"WHEN _point IS NOT NULL THEN {self.cell_sql('_point', '_setting')} END"
-        )
-        return placed.withColumn("_cell", F.expr(cell))
-
-    def cell_sql(self, point: str, setting: str, halvings: int = 0) -> str:
-        """SQL for the cell of a point, in the grid whose cells have been halved that many times on each axis."""
-        side = self._side(setting)
-        indexes = [f"floor({point}.x{axis} / {side} * {2**halvings}) AS c{axis}" for axis in self._axes]
-        return f"struct({setting} AS setting, {', '.join(indexes)})"
-
-    def boxes(self, points: DataFrame, by: Sequence[str | Column], *more: Column) -> DataFrame:
-        """Summarize each group of rows with a ``point`` as a box, with any ``more`` aggregates."""
-        return points.groupBy(*by).agg(
-            F.count("*").alias("weight"),
-            F.expr(f"{point_sql(f'min(point.x{axis})' for axis in self._axes)} AS low"),
-            F.expr(f"{point_sql(f'max(point.x{axis})' for axis in self._axes)} AS high"),
-            F.expr(f"{point_sql(f'min_by(point.x{axis}, hash(point))' for axis in self._axes)} AS anchor"),
-            *more,
-        )
+        coordinates = [f"{sql} AS _x{axis}" for axis, sql in enumerate(space.coordinates_sql())]
+        reach = self._per_setting("_setting", lambda setting: space.extent / 2 + setting.radius * (1 + _MARGIN / 2))
+        inside = " AND ".join(space.each(f"abs(_x# - {double_sql(space.extent / 2)}) <= {reach}"))
+        indexes = space.each(f"floor(_x# * {self._per_setting('_setting', self._cells_per_unit)} + {self._first_index})")
+        placed = frame.selectExpr("*", *coordinates, f"{numbers} AS _setting")
+        return placed.selectExpr("*", f"coalesce(if({inside}, {self._pack('_setting', indexes)}, NULL), -1) AS _cell")
+
+    def subcell(self, halvings: int) -> Column:
+        """A number for the part of its cell that a point is in, after that many halvings of every axis."""
+        parts_per_unit = self._per_cell(lambda setting: self._cells_per_unit(setting) * 2**halvings)
+        return F.expr(f"xxhash64({', '.join(self.space.each(f'floor(x# * {parts_per_unit})'))})")
+
+    def boxes(self, points: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+        """Summarize each group of points as a box, with any ``more`` aggregates."""
+        each = self.space.each
+        anchor = each(f"min_by(x#, xxhash64({', '.join(each('x#'))})) AS x#")
+        summary = ["count(*) AS weight", *each("min(x#) AS low#"), *each("max(x#) AS high#"), *anchor]
+        return points.groupBy(*by).agg(*map(F.expr, summary), *more)
+
+    def as_boxes(self, points: DataFrame) -> DataFrame:
+        """Treat each point as a box of its own."""
+        return points.selectExpr("*", *self.space.each("x# AS low#"), *self.space.each("x# AS high#"))
 
     def nearby(self, boxes: DataFrame, cells: DataFrame) -> DataFrame:
         """Pair each of ``boxes`` with the boxes of those ``cells`` that it is not ``apart`` from.
@@ -128,64 +157,72 @@ class Grid:
         Cells are gathered into blocks at least one radius wide, so this is an equi-join on adjoining blocks,
         and a block holds a fixed number of cells.
         """
-        width = math.ceil(self._cells_per_radius)
-        length = f"({width} * {self._side('cell.setting')})"
-
-        def block(cell: str, step: Callable[[int], str]) -> Column:
-            indexes = [f"floor({cell}.c{axis} / {width}) + {step(axis)} AS b{axis}" for axis in self._axes]
-            return F.expr(f"struct({cell}.setting AS setting, {', '.join(indexes)})")
-
-        def gap_to_block(axis: int) -> str:
-            start = f"block.b{axis} * {length}"
-            return f"greatest(0, {start} - high.x{axis}, low.x{axis} - {start} - {length})"
-
-        reach = self._per_setting("cell.setting", lambda setting: (setting.radius * (1 + _MARGIN)) ** 2)
-        probes = (
-            boxes.selectExpr("*", f"explode(sequence(0, {3**self.dimensions - 1})) AS direction")
-            .withColumn("block", block("cell", lambda axis: f"direction div {3**axis} % 3 - 1"))
-            .where(f"{squared_length(self.dimensions, gap_to_block)} <= {reach}")
-        )
-        others = as_other(cells).withColumn("block", block("other_cell", lambda axis: "0"))
-        return lookup_join(probes, others, ["block"], "inner").where(~self.apart()).drop("block", "direction")
-
-    def enough(self, count: str, cell: str = "cell") -> Column:
-        """Whether a number of neighbours makes a core under a cell's setting."""
-        return F.expr(f"{count} >= {self._per_setting(f'{cell}.setting', lambda setting: setting.min_samples)}")
+        bits = self._bits
+        indexes = self.space.each(f"(shiftright(cell, # * {bits}) & {2**bits - 1}) div {self._block_width}")
+        block = self._pack(self._setting_of_cell, indexes)
+        steps = [
+            f"{sum(step << axis * bits for axis, step in enumerate(direction))}L"
+            for direction in product((-1, 0, 1), repeat=self.space.dimensions)
+        ]
+        homed = boxes.selectExpr("*", f"{block} AS block").selectExpr("*", f"explode(array({', '.join(steps)})) step")
+        probes = homed.withColumn("other_block", F.expr("block + step"))
+        pairs = lookup_join(probes, as_other(cells.selectExpr("*", f"{block} AS block")), ["other_block"], "inner")
+        return pairs.where(~self.apart()).drop("block", "step", "other_block")
+
+    def setting_number(self) -> Column:
+        """The number of the setting that ``cell`` belongs to."""
+        return F.expr(self._setting_of_cell)
+
+    def enough(self, count: str) -> Column:
+        """Whether a number of neighbours makes a core under the setting of ``cell``."""
+        return F.expr(f"{count} >= {self._per_cell(lambda setting: setting.min_samples)}")
 
     def neighbours(self) -> Column:
-        """Whether ``point`` and ``other_point`` are within the radius."""
-        return self._within(lambda axis: f"point.x{axis} - other_point.x{axis}", lambda setting: setting.radius)
+        """Whether the two points of a pair are within the radius."""
+        return self._within("x# - other_x#", lambda setting: setting.radius)
+
+    def anchored(self) -> Column:
+        """Whether the anchors of a pair may count as neighbours, which proves contact between the boxes."""
+        return self._within("x# - other_x#", lambda setting: setting.outer_radius)
 
     def apart(self) -> Column:
         """Whether the boxes of a pair are too far apart to hold any neighbours."""
-        return ~self._within(
-            lambda axis: f"greatest(0, low.x{axis} - other_high.x{axis}, other_low.x{axis} - high.x{axis})",
-            lambda setting: setting.radius,
-        )
+        return ~self._within("greatest(0D, low# - other_high#, other_low# - high#)", lambda setting: setting.radius)
 
     def covered(self) -> Column:
         """Whether every point of a pair's one box may count as a neighbour of every point of the other."""
-        return self._within(
-            lambda axis: f"greatest(high.x{axis} - other_low.x{axis}, other_high.x{axis} - low.x{axis})",
-            lambda setting: setting.outer_radius,
-        )
+        return self._within("greatest(high# - other_low#, other_high# - low#)", lambda setting: setting.outer_radius)
 
-    def anchored(self) -> Column:
-        """Whether the anchors of a pair may count as neighbours, which proves contact between the boxes."""
-        return self._within(lambda axis: f"anchor.x{axis} - other_anchor.x{axis}", lambda setting: setting.outer_radius)
+    @property
+    def _setting_of_cell(self) -> str:
+        return f"shiftright(cell, {self._bits * self.space.dimensions})"
+
+    def _pack(self, setting: str, indexes: Iterable[str]) -> str:
+        fields = [*indexes, f"bigint({setting})"]
+        return " | ".join(f"shiftleft({field}, {position * self._bits})" for position, field in enumerate(fields))
 
-    def _within(self, component: Callable[[int], str], radius: Callable[[Setting], float]) -> Column:
-        limit = self._per_setting("cell.setting", lambda setting: radius(setting) ** 2)
-        return F.expr(f"{squared_length(self.dimensions, component)} <= {limit}")
+    def _within(self, component: str, radius: Callable[[Setting], float]) -> Column:
+        return F.expr(f"{self.space.squared_length(component)} <= {self._per_cell(lambda own: radius(own) ** 2)}")
 
-    def _side(self, setting: str) -> str:
-        return self._per_setting(setting, lambda own: own.radius / self._cells_per_radius)
+    def _side(self, setting: Setting) -> float:
+        return setting.radius / self._cells_per_radius
 
-    def _per_setting(self, setting: str, value: Callable[[Setting], float]) -> str:
-        values = [double_sql(value(own)) for own in self.settings]
-        return values[0] if len(values) == 1 else f"array({', '.join(values)})[{setting}]"
+    def _cells_per_unit(self, setting: Setting) -> float:
+        return 1 / self._side(setting)
+
+    def _per_cell(self, value: Callable[[Setting], float]) -> str:
+        return self._per_setting(self._setting_of_cell, value)
+
+    def _per_setting(self, number: str, value: Callable[[Setting], float]) -> str:
+        values = [double_sql(value(setting)) for setting in self.settings]
+        return values[0] if len(set(values)) == 1 else f"array({', '.join(values)})[{number}]"
+
+
+def as_other(frame: DataFrame) -> DataFrame:
+    """The same rows, named as the second half of a pair."""
+    return frame.toDF(*[f"other_{name}" for name in frame.columns])
 
 
-def as_boxes(points: DataFrame) -> DataFrame:
-    """Treat each ``point`` as a box of its own."""
-    return points.selectExpr("*", "point AS low", "point AS high", "point AS anchor")
+def as_placed(frame: DataFrame) -> DataFrame:
+    """The same rows, named like the columns that ``Grid.place`` adds."""
+    return frame.toDF(*[f"_{name}" for name in frame.columns])

@@ -6,76 +6,76 @@ fine where the points crowd, coarse where they are scattered.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayfinder.functions.numbers import double_sql
-from strayfinder.operators.density.grid import MAX_FEATURES, point_of, point_sql, squared_length
+from strayfinder.operators.density.grid import Space
 from strayfinder.operators.joins import lookup_join
-from strayfinder.operators.measures import column_moments
 from strayfinder.sources.scratch import materialize
 
 # The curve resolves this many chunks of this many bits on each axis, a little more than a double's precision.
-_CHUNKS = 8
-_CHUNK_BITS = 7
-_FINEST_LEVEL = _CHUNKS * _CHUNK_BITS
+_CHUNKS = 7
+_CHUNK_BITS = 8
 
 # Bounds are widened by this share, and probed cells by this share of the extent, so rounding loses no neighbour.
 _WIDENING = 1e-9
 _PLACE_ROUNDING = 2.0**-50
 
+Batches = Iterator[pa.RecordBatch]
 
-def with_core_distance(frame: DataFrame, features: Sequence[str], k: int = 20) -> DataFrame:
-    """The rows that have all ``features``, with ``core_distance``: the smallest radius that holds ``k`` points.
+
+def with_core_distance(frame: DataFrame, space: Space, k: int = 20) -> DataFrame:
+    """The rows that have all features, with ``core_distance``: the smallest radius that holds ``k`` points.
 
     The row itself is the first of them, and equal points count separately. With fewer than ``k`` points in
     all, the distance is null.
     """
-    if k < 1 or not 1 <= len(features) <= MAX_FEATURES:
-        raise ValueError(f"k must be positive, with 1 to {MAX_FEATURES} features")
-    moments = list(column_moments(frame, features).values())
-    extent = max((own.high - own.low for own in moments if own.varies), default=1.0)
-    places = [f"(x{axis} - {double_sql(own.low)}) / {double_sql(extent)}" for axis, own in enumerate(moments)]
-    rows = frame.withColumn("_point", point_of(features)).where("_point IS NOT NULL")
+    if k < 1:
+        raise ValueError("k must be positive")
+    place = space.each("_x#")
+    coordinates = [f"{sql} AS {name}" for sql, name in zip(space.coordinates_sql(), place)]
+    rows = frame.where(space.is_point_sql).selectExpr("*", *coordinates)
 
     # Copies of a point beyond the k-th cannot change anyone's k-th distance.
-    spots = rows.groupBy("_point").count().selectExpr("_point.*", f"explode(sequence(1, least(count, {k}))) AS copy")
-    on_curve = spots.withColumn("curve", _z_order(places)).repartitionByRange("curve").sortWithinPartitions("curve")
-    schema = ", ".join([*[f"x{axis} DOUBLE" for axis in range(len(features))], "copy BIGINT", "bound DOUBLE"])
-    bounded = on_curve.drop("curve").mapInArrow(_bounds_along_curve(k, extent * math.sqrt(len(features))), schema)
+    spots = rows.groupBy(*place).count().selectExpr(*place, f"explode(sequence(1, least(count, {k}))) AS copy")
+    schema = ", ".join([*space.each("_x# DOUBLE"), "copy BIGINT", "bound DOUBLE"])
+    append_bounds = _bounds_along_curve(k, space.extent * math.sqrt(space.dimensions))
+    bounded = _in_z_order(spots, space).mapInArrow(append_bounds, schema)
     spots = materialize(bounded.withColumn("id", F.monotonically_increasing_id()))
 
     nearest_first = Window.partitionBy("id").orderBy("squared")
-    kth = _pairs_within_bound(spots, places, extent).withColumn("rank", F.row_number().over(nearest_first))
-    distances = kth.where(F.col("rank") == k).selectExpr("centre AS _point", "sqrt(squared) AS core_distance")
-    return lookup_join(rows, materialize(distances), ["_point"]).drop("_point")
-
-
-def _z_order(places: Sequence[str]) -> Column:
-    """A sort key that interleaves the bits of coordinates in [0, 1], one chunk of bits per field."""
-    dimensions = len(places)
-    spread = [sum((chunk >> bit & 1) << bit * dimensions for bit in range(_CHUNK_BITS)) for chunk in range(2**_CHUNK_BITS)]
-    table = f"from_json('{spread}', 'ARRAY<BIGINT>')"
-    ticks = [f"least(floor({place} * {2**_FINEST_LEVEL}), {2**_FINEST_LEVEL - 1})" for place in places]
+    ranked = _pairs_within_bound(spots, space).withColumn("rank", F.row_number().over(nearest_first))
+    distances = ranked.where(F.col("rank") == k).selectExpr(*place, "sqrt(squared) AS core_distance")
+    return lookup_join(rows, materialize(distances), place).drop(*place)
+
+
+def _in_z_order(points: DataFrame, space: Space) -> DataFrame:
+    """Sort by the interleaved bits of the coordinates. A table spreads the bits of one chunk at a time."""
+    chunks = range(2**_CHUNK_BITS)
+    spread = [sum((chunk >> bit & 1) << bit * space.dimensions for bit in range(_CHUNK_BITS)) for chunk in chunks]
+    ticks_per_unit = double_sql(2.0 ** (_CHUNKS * _CHUNK_BITS - 1) / space.extent)
+    ticked = points.selectExpr(
+        "*", f"array({', '.join(f'{bits}L' for bits in spread)}) AS spread", *space.each(f"floor(_x# * {ticks_per_unit}) tick#")
+    )
     words = [
-        " | ".join(
-            f"shiftleft({table}[int(shiftright({tick}, {chunk * _CHUNK_BITS}) & {len(spread) - 1})], {axis})"
-            for axis, tick in enumerate(ticks)
-        )
+        " | ".join(space.each(f"shiftleft(spread[shiftright(tick#, {chunk * _CHUNK_BITS}) & {chunks[-1]}], #)"))
         for chunk in reversed(range(_CHUNKS))
     ]
-    return F.expr(f"struct({', '.join(words)})")
+    names = [f"word{position}" for position in range(_CHUNKS)]
+    keyed = ticked.selectExpr(*points.columns, *[f"{word} AS {name}" for word, name in zip(words, names)])
+    return keyed.repartitionByRange(*names).sortWithinPartitions(*names).drop(*names)
 
 
-def _bounds_along_curve(k: int, diameter: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _bounds_along_curve(k: int, diameter: float) -> Callable[[Batches], Batches]:
     """A batch function that appends each point's k-th smallest distance to the 2k points on either side of it."""
     reach, widening = 2 * k, 1 + _WIDENING
 
-    def append_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def append_bounds(batches):
         earlier = None
         for batch in batches:
             axes = np.array([column.to_numpy() for column in batch.columns[:-1]])
@@ -92,37 +92,29 @@ def _bounds_along_curve(k: int, diameter: float) -> Callable[[Iterator[pa.Record
     return append_bounds
 
 
-def _pairs_within_bound(spots: DataFrame, places: Sequence[str], extent: float) -> DataFrame:
-    """The ``squared`` distance from each distinct point (``id``, ``centre``) to every point within its bound.
+def _pairs_within_bound(spots: DataFrame, space: Space) -> DataFrame:
+    """The ``squared`` distance from each distinct point to every point within its bound.
 
     At ``level`` L, the extent is cut into 2 ** L cells. A point takes the finest level whose cells are at least
     as wide as its bound, so its ball meets about three cells per axis.
     """
-    axes = range(len(places))
-    level = f"int(least(floor(-log2(bound / {double_sql(extent)} + {_PLACE_ROUNDING}D)), {_FINEST_LEVEL}))"
-    queries = spots.where("copy = 1").selectExpr("*", f"{level} AS level")
+    each, extent = space.each, double_sql(space.extent)
+    queries = spots.where("copy = 1").selectExpr(
+        "*", f"bound / {extent} + {double_sql(_PLACE_ROUNDING)} AS share", "floor(-log2(share)) AS level"
+    )
     levels = [row.level for row in queries.select("level").distinct().collect()]
 
-    probes = queries.selectExpr(
-        "id",
-        "bound",
-        "level",
-        f"{point_sql(f'x{axis}' for axis in axes)} AS centre",
-        f"(bound / {double_sql(extent)} + {_PLACE_ROUNDING}D) * pow(2, level) AS reach",
-        *[f"{place} * pow(2, level) AS at{axis}" for axis, place in enumerate(places)],
-    )
-    for axis in axes:
-        probes = probes.selectExpr("*", f"explode(sequence(floor(at{axis} - reach), floor(at{axis} + reach))) c{axis}")
-    gap = squared_length(len(places), lambda axis: f"greatest(0, c{axis} - at{axis}, at{axis} - c{axis} - 1)")
-    cell = [*[f"c{axis}" for axis in axes], "level"]
-    probes = probes.where(f"{gap} <= reach * reach").select(*cell, "id", "centre", "bound")
+    probes = queries.selectExpr("*", "share * pow(2, level) AS reach", *each(f"_x# / {extent} * pow(2, level) AS at#"))
+    for cells_on_axis in each("explode(sequence(floor(at# - reach), floor(at# + reach))) AS c#"):
+        probes = probes.selectExpr("*", cells_on_axis)
+    cell = [*each("c#"), "level"]
+    in_ball = f"{space.squared_length('greatest(0D, c# - at#, at# - c# - 1)')} <= reach * reach"
+    probes = probes.where(in_ball).select(*cell, "id", *each("_x#"), "bound")
 
-    every_level = ", ".join(f"struct({level} AS level, {double_sql(2.0**level)} AS cells)" for level in levels or [0])
+    every_level = ", ".join(f"struct({level}L AS level, {double_sql(2.0**level)} AS cells)" for level in levels or [0])
     residents = spots.selectExpr("*", f"inline(array({every_level}))").selectExpr(
-        *[f"floor({place} * cells) AS c{axis}" for axis, place in enumerate(places)],
-        "level",
-        *[f"x{axis}" for axis in axes],
+        *each(f"floor(_x# / {extent} * cells) AS c#"), "level", *each("_x# AS other_x#")
     )
-    squared = squared_length(len(places), lambda axis: f"x{axis} - centre.x{axis}")
-    pairs = lookup_join(residents, probes, cell, "inner").selectExpr("id", "centre", "bound", f"{squared} AS squared")
-    return pairs.where("squared <= bound * bound").drop("bound")
+    pairs = lookup_join(residents, probes, cell, "inner")
+    measured = pairs.selectExpr("id", *each("_x#"), "bound", f"{space.squared_length('_x# - other_x#')} AS squared")
+    return measured.where("squared <= bound * bound").drop("bound")

@@ -4,26 +4,24 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import quoted
+from strayfinder.functions.numbers import measure_sql
 from strayfinder.operators.density.contact import in_contact
 from strayfinder.operators.density.cores import Census
-from strayfinder.operators.density.grid import Grid, Setting, as_boxes, point_of
+from strayfinder.operators.density.grid import Grid, Setting, Space, as_placed
 from strayfinder.operators.joins import lookup_join
 from strayfinder.operators.scaling import Scaler
 from strayfinder.sources.files import join_path
 from strayfinder.sources.scratch import literal_table, materialize
 from strayfinder.sources.versions import read_table, write_table
 
-_SCALED = "_scaled_{}"
-
 
 @dataclass(frozen=True)
 class DensityBaseline:
-    """The scaling of a baseline's features, its distinct ``cores``, and the boxes of the ``cells`` that hold them."""
+    """The space of a baseline's features, its ``cores``, and the boxes of the ``cells`` that hold them."""
 
-    scaler: Scaler
+    space: Space
     setting: Setting
     cells: DataFrame
     cores: DataFrame
@@ -31,21 +29,20 @@ class DensityBaseline:
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str], setting: Setting = Setting()) -> "DensityBaseline":
         """Scale the rows that have all ``features`` to the unit cube, and find their cores."""
-        complete = frame.where(point_of(features).isNotNull())
-        scaler = Scaler.fit(complete, features)
-        census = Census.take(scaler.transform(complete), features, [setting])
-        return cls(scaler, setting, census.core_cells().drop("key"), census.core_points().distinct())
+        complete = frame.where(" AND ".join(f"{measure_sql(name)} IS NOT NULL" for name in features))
+        census = Census.take(complete, Space.unit_cube(complete, features), [setting])
+        return cls(census.grid.space, setting, census.core_cells().drop("key"), census.core_points())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DensityBaseline":
         """The baseline that ``save`` stored in a folder."""
         setting, cells, cores = (read_table(spark, join_path(folder, name)) for name in ("setting", "cells", "cores"))
-        return cls(Scaler.load(spark, join_path(folder, "scaler")), Setting(*setting.collect()[0]), cells, cores)
+        return cls(Space(Scaler.load(spark, join_path(folder, "scaler"))), Setting(*setting.collect()[0]), cells, cores)
 
     def save(self, folder: str) -> None:
         """Store everything that ``score`` needs."""
         spark = self.cells.sparkSession
-        self.scaler.save(spark, join_path(folder, "scaler"))
+        self.space.scaler.save(spark, join_path(folder, "scaler"))
         setting = literal_table(spark, [astuple(self.setting)], "eps DOUBLE, min_samples INT, slack DOUBLE")
         for name, table in (("setting", setting), ("cells", self.cells), ("cores", self.cores)):
             write_table(table, join_path(folder, name))
@@ -55,18 +52,12 @@ class DensityBaseline:
 
         A row in a cell that has a core is familiar at once. Only the others are compared with nearby cells.
         """
-        features, scaled = list(self.scaler.scales), self.scaler.names(_SCALED)
-        grid = Grid(len(features), [self.setting])
-        # A row far outside the unit cube is near no core. It gets no point, and so counts as novel below.
-        reach = 0.5 + 2 * self.setting.outer_radius
-        in_reach = {name: F.expr(f"if(abs({quoted(name)} - 0.5D) <= {reach}D, {quoted(name)}, NULL)") for name in scaled}
-        placed = grid.place(self.scaler.transform(frame, _SCALED).withColumns(in_reach), scaled)
-
-        rows = lookup_join(placed, self.cells.selectExpr("cell AS _cell", "true AS _in_core_cell"), ["_cell"])
-        doubtful = rows.where("_point IS NOT NULL AND _in_core_cell IS NULL").selectExpr("_cell cell", "_point point")
-        pairs = grid.nearby(as_boxes(doubtful.distinct()), self.cells)
-        near = in_contact(grid, pairs, ["point"], self.cores, sides=["other_"])
-        judged = lookup_join(rows, materialize(near.selectExpr("point AS _point", "true AS _near_core")), ["_point"])
-
-        is_novel = F.when(point_of(features).isNotNull(), F.expr("_in_core_cell IS NULL AND _near_core IS NULL"))
-        return judged.select(*map(quoted, frame.columns), is_novel.alias("is_novel"))
+        grid, each = Grid(self.space, [self.setting]), self.space.each
+        rows = lookup_join(grid.place(frame), self.cells.selectExpr("cell AS _cell", "true AS _in_core_cell"), ["_cell"])
+        doubtful = rows.where("_cell >= 0 AND _in_core_cell IS NULL").selectExpr("_cell AS cell", *each("_x# AS x#"))
+        pairs = materialize(grid.nearby(grid.as_boxes(doubtful.distinct()), self.cells))
+        near = materialize(in_contact(grid, pairs, each("x#"), self.cores, sides=["other_"]))
+
+        judged = lookup_join(rows, as_placed(near.selectExpr("*", "true AS near_core")), each("_x#"))
+        is_novel = f"CASE WHEN {self.space.is_point_sql} THEN _in_core_cell IS NULL AND _near_core IS NULL END"
+        return judged.selectExpr(*map(quoted, frame.columns), f"{is_novel} AS is_novel")

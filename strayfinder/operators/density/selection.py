@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayfinder.operators.density.cores import Census
-from strayfinder.operators.density.grid import Setting
+from strayfinder.operators.density.grid import Setting, Space
 
 # Radii for features that are scaled to [0, 1], each about 1.4 times the one before.
 RADII = (0.025, 0.035, 0.05, 0.07, 0.1, 0.14, 0.2, 0.28)
@@ -36,20 +36,18 @@ class Candidate(NamedTuple):
 
 
 def score_settings(
-    frame: DataFrame,
-    features: Sequence[str],
-    radii: Sequence[float] = RADII,
-    min_samples: Sequence[int] = MIN_SAMPLES,
+    frame: DataFrame, space: Space, radii: Sequence[float] = RADII, min_samples: Sequence[int] = MIN_SAMPLES
 ) -> list[Candidate]:
     """Score every combination of the given values. The largest radius serves only to test the one before it."""
     radii = sorted(set(radii))
     if len(radii) < 2:
         raise ValueError("name at least two different radii")
     settings = [Setting(eps, count) for count in min_samples for eps in radii]
-    census = Census.take(frame, features, settings)
-    points = census.cells.where("cell.setting = 0").agg(F.sum("weight")).collect()[0][0] or 0
-    counted = dict(census.noise().groupBy("cell.setting").agg(F.sum("copies")).collect())
-    noise = {setting: counted.get(number, 0) for number, setting in enumerate(settings)}
+    census = Census.take(frame, space, settings)
+    number = census.grid.setting_number()
+    points = census.cells.where(number == 0).agg(F.sum("weight")).collect()[0][0] or 0
+    counted = dict(census.noise().groupBy(number).agg(F.sum("copies")).collect())
+    noise = {setting: counted.get(position, 0) for position, setting in enumerate(settings)}
 
     candidates = []
     for count in min_samples:

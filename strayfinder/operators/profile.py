@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DecimalType, IntegralType, NumericType, StructField
 
-from strayfinder.functions.columns import numeric_columns, quoted, text_literal
+from strayfinder.functions.columns import numeric_columns, quoted
 from strayfinder.functions.numbers import round_half_even
 from strayfinder.operators.binning import Bins
 from strayfinder.operators.cleaning import filled_counts, filled_in_row, null_non_finite

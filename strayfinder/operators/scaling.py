@@ -22,6 +22,10 @@ class Scale(NamedTuple):
     center: float | None
     divisor: float
 
+    def sql(self, value: str) -> str:
+        """SQL that scales a value."""
+        return f"({value} - {double_sql(self.center)}) / {double_sql(self.divisor)}"
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -61,10 +65,7 @@ class Scaler:
 
     def transform(self, frame: DataFrame, pattern: str = "{}") -> DataFrame:
         """Put each scaled column under its name in ``pattern``; the default replaces the original."""
-        scaled = {
-            pattern.format(name): F.expr(f"({measure_sql(name)} - {double_sql(center)}) / {double_sql(divisor)}")
-            for name, (center, divisor) in self.scales.items()
-        }
+        scaled = {pattern.format(name): F.expr(scale.sql(measure_sql(name))) for name, scale in self.scales.items()}
         return frame.withColumns(scaled)
 
     def invert(self, frame: DataFrame, pattern: str = "{}") -> DataFrame:

@@ -14,13 +14,8 @@ from strayfinder.functions.requests import normalize_request
 from strayfinder.functions.times import in_period, log_timestamp, period_end, period_start
 from strayfinder.operators.fences import EXTREME, group_fence_outliers
 from strayfinder.operators.joins import lookup_join
-from strayfinder.operators.rarity import (
-    RARE_EVENT,
-    RARE_VALUE,
-    RarityBaseline,
-    frequency_table,
-    score_values,
-)
+from strayfinder.operators.profile import describe
+from strayfinder.operators.rarity import RARE_EVENT, RARE_VALUE, RarityBaseline, frequency_table, score_values
 from strayfinder.sources.logs import accepted, parse_access_lines
 from strayfinder.sources.output import JobOutput
 from strayfinder.sources.scratch import materialize
@@ -54,6 +49,12 @@ def fit_baseline(events: DataFrame, period: Sequence[str] = BASELINE_PERIOD) ->
     return RarityBaseline.fit(events.where(in_period(F.col("ts"), *period)), "ip", "status", "request_method")
 
 
+def access_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize the events' statuses and response sizes by count, mean, deviation, extremes and exact quartiles."""
+    events = all_events(spark, data_dir)
+    return describe(materialize(events.select("status", bytes_to_mb(F.col("size_bytes")).alias("size_mb"))))
+
+
 def access_log_rare_ips(
     spark: SparkSession, data_dir: str, below: float = RARE_VALUE, output_dir: str | None = None
 ) -> DataFrame:
@@ -93,6 +94,13 @@ def baseline_ip_scores(spark: SparkSession, data_dir: str, period: Sequence[str]
     return score_values(events, materialize(frequencies), "ip")
 
 
+def newest_scored_events(
+    spark: SparkSession, data_dir: str, count: int = 5, period: Sequence[str] = BASELINE_PERIOD
+) -> DataFrame:
+    """The latest few events with their address scores: a quick look at what is arriving now."""
+    return baseline_ip_scores(spark, data_dir, period).orderBy(F.desc("ts"), "origin", F.desc("event_id")).limit(count)
+
+
 def status_given_ip_model(
     spark: SparkSession, data_dir: str, period: Sequence[str] = BASELINE_PERIOD, output_dir: str | None = None
 ) -> DataFrame:

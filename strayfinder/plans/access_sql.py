@@ -1,6 +1,6 @@
 """What the jobs of ``access`` return, as DuckDB SQL."""
 
-from strayfinder.plans.shared_sql import LOG_LINES
+from strayfinder.plans.shared_sql import LOG_LINES, summary
 
 IN_BASELINE = "ts BETWEEN TIMESTAMP '2019-04-16 19:34:42' AND TIMESTAMP '2019-04-17 12:55:14'"
 
@@ -32,6 +32,12 @@ def scored(events: str) -> str:
     )"""
 
 
+ACCESS_LOG_SUMMARY = f"""
+WITH {_EVENTS}
+SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, {summary("value")}
+FROM (SELECT unnest(['status', 'size_mb']) AS column_name, unnest([status, size_bytes / 1048576]) AS value FROM events)
+GROUP BY column_name"""
+
 ACCESS_LOG_RARE_IPS = f"""
 WITH {_EVENTS}
 SELECT ip, count(*) AS ip_count, count(*) / (SELECT nullif(count(ip), 0) FROM events) AS ip_proba
@@ -55,6 +61,8 @@ BASELINE_IP_SCORES = f"""
 WITH {_EVENTS}, {scored("events")}
 SELECT origin, event_id, ts, ip, ip_proba FROM scored"""
 
+NEWEST_SCORED_EVENTS = f"{BASELINE_IP_SCORES} ORDER BY ts DESC NULLS LAST, origin, event_id DESC LIMIT 5"
+
 STATUS_GIVEN_IP_MODEL = f"""
 WITH {LOG_LINES},
 baseline AS (

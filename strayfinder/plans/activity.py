@@ -1,11 +1,12 @@
 """Who reads what from where: counts over the page views, and the days, pages and addresses that stand out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from strayfinder.operators.density.grid import Setting
-from strayfinder.operators.density.scaled import label_counts, scaled_dbscan, scaled_noise
-from strayfinder.operators.rarity import RARE_EVENT, RARE_VALUE, extremes, with_total
+from strayfinder.operators.density.clusters import dbscan, label_counts
+from strayfinder.operators.density.cores import noise_rows
+from strayfinder.operators.density.grid import Setting, Space
+from strayfinder.operators.rarity import RARE_EVENT, RARE_VALUE, extremes, frequency_table, with_total
 from strayfinder.operators.sketches import CountMinSketch, approx_distinct
 from strayfinder.plans.traffic import user_days
 from strayfinder.sources.logs import clean_page_views, parse_page_view_lines
@@ -40,7 +41,8 @@ def anomalous_days(
     Stores the tables ``labelled_days`` and ``days_per_label``.
     """
     days = materialize(daily_activity(spark, data_dir))
-    labelled = scaled_dbscan(days, "view_date", ["pages_accessed", "users", "ips"], Setting(eps, min_samples))
+    space = Space.unit_cube(days, ["pages_accessed", "users", "ips"])
+    labelled = dbscan(days, "view_date", space, Setting(eps, min_samples))
     output = JobOutput(spark, output_dir)
     stored = output.write("labelled_days", labelled.select(*days.columns, "label"))
     output.write("days_per_label", label_counts(stored, "days"))
@@ -50,7 +52,12 @@ def anomalous_days(
 def user_day_density_outliers(spark: SparkSession, data_dir: str, eps: float = 0.1, min_samples: int = 20) -> DataFrame:
     """Find the user-days whose mix of requests, pages and addresses resembles hardly any other."""
     days = materialize(user_days(load(spark, data_dir, "page_views")))
-    return scaled_noise(days, ["pages", "endpoints", "ips"], Setting(eps, min_samples))
+    return noise_rows(days, Space.unit_cube(days, ["pages", "endpoints", "ips"]), Setting(eps, min_samples))
+
+
+def endpoint_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the views of every page, and of no page at all, each with its share of all requests."""
+    return frequency_table(load(spark, data_dir, "page_views"), "endpoint", "rows").toDF("endpoint", "views", "share")
 
 
 def endpoint_top_and_bottom(spark: SparkSession, data_dir: str, top: int = 5, bottom: int = 10) -> DataFrame:
@@ -136,5 +143,5 @@ def approx_ip_rarity_scores(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def _by_day(views: DataFrame):
+def _by_day(views: DataFrame) -> GroupedData:
     return views.dropna(subset="view_date").groupBy("view_date")

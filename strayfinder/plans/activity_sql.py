@@ -28,6 +28,10 @@ near AS (
 cores AS (SELECT point AS other FROM near GROUP BY point HAVING sum(copies) >= 20)
 SELECT days.* FROM days ANTI JOIN (FROM near JOIN cores USING (other)) ON point = (pages, endpoints, ips)"""
 
+ENDPOINT_FREQUENCIES = """
+SELECT endpoint, count(*) AS views, count(*) / (SELECT count(*) FROM page_views) AS share
+FROM page_views GROUP BY endpoint"""
+
 ENDPOINT_TOP_AND_BOTTOM = """
 WITH ranked AS (
     SELECT endpoint, count(*) AS views, row_number() OVER (ORDER BY count(*) DESC, endpoint) AS position,

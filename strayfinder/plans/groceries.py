@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.operators.binning import binned_counts, pair_grid
-from strayfinder.operators.density.clusters import NOISE, dbscan, dbscan_sweep
-from strayfinder.operators.density.grid import Setting
+from strayfinder.operators.density.clusters import NOISE, dbscan, dbscan_sweep, label_counts
+from strayfinder.operators.density.cores import noise_rows
+from strayfinder.operators.density.grid import Setting, Space
 from strayfinder.operators.density.neighbours import with_core_distance
-from strayfinder.operators.density.scaled import label_counts, scaled_dbscan, scaled_noise, with_scaled
 from strayfinder.operators.density.selection import MIN_SAMPLES, RADII, best_candidate, score_settings
 from strayfinder.operators.fences import MILD, count_outliers, fence_outliers, fit_approx_fences, fit_fences
 from strayfinder.operators.quantiles import group_quantiles
@@ -25,6 +25,8 @@ OTHER_PRODUCTS = ("frozen", "grocery", "delicassen")
 # Pairs of radius and minimum neighbours, from strict to lenient.
 SWEEP_SETTINGS = ((0.1, 20), (0.2, 20), (0.7, 5))
 
+_SCALED = "scaled_{}"
+
 
 def grocery_density_clusters(
     spark: SparkSession,
@@ -38,11 +40,12 @@ def grocery_density_clusters(
 
     Stores ``labelled_customers``, with all original columns, and ``customers_per_label``.
     """
-    customers, scaled = with_scaled(_customers(spark, data_dir), features)
+    customers, space = _in_unit_cube(spark, data_dir, features)
+    labelled = dbscan(customers, "customer_id", space, Setting(eps, min_samples))
     output = JobOutput(spark, output_dir)
-    stored = output.write("labelled_customers", dbscan(customers, "customer_id", scaled, Setting(eps, min_samples)))
+    stored = output.write("labelled_customers", space.scaler.transform(labelled, _SCALED))
     output.write("customers_per_label", label_counts(stored, "customers"))
-    return stored.select("customer_id", *scaled, "label")
+    return stored.select("customer_id", *space.scaler.names(_SCALED), "label")
 
 
 def grocery_dbscan_sweep(
@@ -56,10 +59,10 @@ def grocery_dbscan_sweep(
 
     Each customer's scaled features and label under every setting are stored as ``sweep_labels``.
     """
-    customers, scaled = with_scaled(_customers(spark, data_dir), features)
-    points = customers.select("customer_id", *scaled)
-    labels = dbscan_sweep(points, "customer_id", scaled, [Setting(*setting) for setting in settings])
-    stored = JobOutput(spark, output_dir).write("sweep_labels", labels)
+    customers, space = _in_unit_cube(spark, data_dir, features)
+    points = customers.select("customer_id", *features)
+    labels = dbscan_sweep(points, "customer_id", space, [Setting(*setting) for setting in settings])
+    stored = JobOutput(spark, output_dir).write("sweep_labels", space.scaler.transform(labels, _SCALED).drop(*features))
     sizes = stored.dropna(subset="label").groupBy("setting", "label").agg(F.count("*").alias("customers"))
     numbered = [(number, float(eps), count) for number, (eps, count) in enumerate(settings, start=1)]
     legend = literal_table(spark, numbered, "setting INT, eps DOUBLE, min_samples INT")
@@ -68,7 +71,8 @@ def grocery_dbscan_sweep(
 
 def grocery_cluster_profiles(spark: SparkSession, data_dir: str, features: Sequence[str] = MAIN_PRODUCTS) -> DataFrame:
     """Describe each cluster, and the noise, by size and typical spending, to judge which outliers are real."""
-    labelled = scaled_dbscan(_customers(spark, data_dir), "customer_id", features)
+    customers, space = _in_unit_cube(spark, data_dir, features)
+    labelled = dbscan(customers, "customer_id", space)
     members = materialize(labelled.dropna(subset="label").select("label", "is_core", *features))
     sizes = members.groupBy("label").agg(
         F.count("*").alias("customers"),
@@ -84,20 +88,29 @@ def grocery_cluster_profiles(spark: SparkSession, data_dir: str, features: Seque
     )
 
 
+def grocery_cluster_pair_grid(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = MAIN_PRODUCTS, cells: int = 10
+) -> DataFrame:
+    """The data behind scatter plots coloured by cluster: customers per grid cell and label, for each pair of features."""
+    customers, space = _in_unit_cube(spark, data_dir, features)
+    grid = pair_grid(dbscan(customers, "customer_id", space), features, ["label"], cells)
+    return grid.withColumnRenamed("row_count", "customers")
+
+
 def grocery_neighbour_distances(
     spark: SparkSession, data_dir: str, features: Sequence[str] = MAIN_PRODUCTS, min_samples: int = 20
 ) -> DataFrame:
     """Give each customer the smallest radius at which it would be a core, so the radius need not be guessed."""
-    customers, scaled = with_scaled(_customers(spark, data_dir), features)
-    return with_core_distance(customers, scaled, min_samples).select("customer_id", "core_distance")
+    customers, space = _in_unit_cube(spark, data_dir, features)
+    return with_core_distance(customers, space, min_samples).select("customer_id", "core_distance")
 
 
 def approx_density_clusters(
     spark: SparkSession, data_dir: str, eps: float = 0.1, min_samples: int = 20, slack: float = 0.1
 ) -> DataFrame:
     """Cluster on all five products. Distances up to ``slack`` beyond the radius may count, which saves work."""
-    labelled = scaled_dbscan(_customers(spark, data_dir), "customer_id", PRODUCTS, Setting(eps, min_samples, slack))
-    return labelled.select("customer_id", "label")
+    customers, space = _in_unit_cube(spark, data_dir, PRODUCTS)
+    return dbscan(customers, "customer_id", space, Setting(eps, min_samples, slack)).select("customer_id", "label")
 
 
 def dbscan_parameter_selection(
@@ -112,15 +125,15 @@ def dbscan_parameter_selection(
 
     Every row names the chosen setting. The scores of all settings are stored as ``candidates``.
     """
-    customers, scaled = with_scaled(_customers(spark, data_dir), features)
-    candidates = score_settings(customers, scaled, radii, min_samples)
+    customers, space = _in_unit_cube(spark, data_dir, features)
+    candidates = score_settings(customers, space, radii, min_samples)
     best = best_candidate(candidates)
 
     output = JobOutput(spark, output_dir)
     schema = "eps DOUBLE, min_samples INT, points BIGINT, noise BIGINT, persistent BIGINT, score DOUBLE"
     output.write("candidates", literal_table(spark, candidates, schema))
     output.report("chosen_setting", best._asdict())
-    return dbscan(customers, "customer_id", scaled, Setting(best.eps, best.min_samples)).select(
+    return dbscan(customers, "customer_id", space, Setting(best.eps, best.min_samples)).select(
         "customer_id",
         "label",
         (F.col("label") == NOISE).alias("is_outlier"),
@@ -136,7 +149,7 @@ def detector_agreement(spark: SparkSession, data_dir: str, features: Sequence[st
     suspects = {
         "by_fence": fence_outliers(customers, fit_fences(customers, features), key),
         "by_sigma": sigma_outliers(customers, features, key),
-        "by_density": scaled_noise(customers, features),
+        "by_density": noise_rows(customers, Space.unit_cube(customers, features)),
     }
     fence, sigma, density = (found.select(*key, F.lit(name).alias("detector")) for name, found in suspects.items())
     votes = fence.unionByName(sigma).unionByName(density).groupBy(*key)
@@ -165,3 +178,8 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str, multiplier: float = MI
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "grocery_customers")
+
+
+def _in_unit_cube(spark: SparkSession, data_dir: str, features: Sequence[str]) -> tuple[DataFrame, Space]:
+    customers = _customers(spark, data_dir)
+    return customers, Space.unit_cube(customers, features)

@@ -58,14 +58,21 @@ bins AS (
 SELECT column_name, bin, lo, hi, count(*) FILTER (reading > lo + margin AND reading <= hi + margin) AS row_count
 FROM bins JOIN readings USING (column_name) GROUP BY column_name, bin, lo, hi"""
 
-PAIR_DENSITY_GRID = f"""
-WITH {readings("grocery_customers", _PRODUCTS)},
-cells AS (
-    SELECT customer_id, channel, column_name, list_position({list(_PRODUCTS)}, column_name) AS position,
-        (reading - min(reading) OVER own) / nullif(max(reading) OVER own - min(reading) OVER own, 0) AS share,
-        least(floor((coalesce(share, 0) + 1e-9) * 10) + 1, 10)::INT AS cell
-    FROM readings WINDOW own AS (PARTITION BY column_name)
-)
-SELECT x.column_name AS x_column, y.column_name AS y_column, x.cell AS x_cell, y.cell AS y_cell, x.channel,
-    count(*) AS customers
-FROM cells x JOIN cells y USING (customer_id) WHERE x.position < y.position GROUP BY ALL"""
+
+def _pair_grid(table: str, columns: tuple[str, ...], group: str) -> str:
+    return f"""
+    WITH customers AS MATERIALIZED ({table}), {readings("customers", columns)},
+    cells AS (
+        SELECT customer_id, {group}, column_name, list_position({list(columns)}, column_name) AS position,
+            (reading - min(reading) OVER own) / nullif(max(reading) OVER own - min(reading) OVER own, 0) AS share,
+            least(floor((coalesce(share, 0) + 1e-9) * 10) + 1, 10)::INT AS cell
+        FROM readings WINDOW own AS (PARTITION BY column_name)
+    )
+    SELECT x.column_name AS x_column, y.column_name AS y_column, x.cell AS x_cell, y.cell AS y_cell, x.{group},
+        count(*) AS customers
+    FROM cells x JOIN cells y USING (customer_id) WHERE x.position < y.position GROUP BY ALL"""
+
+
+PAIR_DENSITY_GRID = _pair_grid("FROM grocery_customers", _PRODUCTS, "channel")
+
+GROCERY_CLUSTER_PAIR_GRID = _pair_grid(_LABELLED, _MAIN, "label")

@@ -13,8 +13,8 @@ from strayfinder.operators.cleaning import (
     keep_in_ranges,
     null_non_finite,
 )
-from strayfinder.operators.density.grid import Setting
-from strayfinder.operators.density.scaled import scaled_dbscan
+from strayfinder.operators.density.clusters import dbscan
+from strayfinder.operators.density.grid import Setting, Space
 from strayfinder.operators.encoding import Indicator, OneHotEncoder
 from strayfinder.operators.joins import latest_per_key, lookup_join
 from strayfinder.operators.kmeans import KMeans
@@ -174,7 +174,7 @@ def home_density_outliers(
     features = ["bedroomcnt", "calculatedfinishedsquarefeet"]
     homes = clean_homes(parcel_snapshot_extract(spark, data_dir, cache_dir=cache_dir))
     points = materialize(homes.dropna(subset="abs_logerror").select(KEY, "parcelid", *features))
-    return scaled_dbscan(points, KEY, features, Setting(eps, min_samples)).select(*points.columns, "label")
+    return dbscan(points, KEY, Space.unit_cube(points, features), Setting(eps, min_samples)).drop("is_core")
 
 
 def _stored_homes(spark: SparkSession, data_dir: str, cache_dir: str | None, output: JobOutput) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the exact jobs of ``profiles`` return, as DuckDB SQL."""
 
-from strayfinder.plans.shared_sql import finite
+from strayfinder.plans.shared_sql import finite, summary
 from strayfinder.sources.tables import SCHEMAS
 
 
@@ -23,8 +23,7 @@ cells AS MATERIALIZED (SELECT *, number_value IS NULL AND text_value IS NULL AS
 DESCRIBE_NUMERIC_COLUMNS = f"""
 WITH {_CELLS}
 SELECT column_name, count(number_value) AS n, avg(number_value) AS mean, stddev_samp(number_value) AS std,
-    min(number_value) AS min_value, quantile_cont(number_value, 0.25) AS q1, median(number_value) AS median,
-    quantile_cont(number_value, 0.75) AS q3, max(number_value) AS max_value
+    {summary("number_value")}
 FROM cells WHERE is_numeric GROUP BY column_name"""
 
 COLUMN_INFO = " UNION ALL ".join(

@@ -1,12 +1,15 @@
 """Telling staff from students by how they browse.
 
 Students read one program for the months of their course. Staff stay for years and move between the programs.
-A logistic regression learns that from the users whose cohort is known, and is applied to the others.
+A logistic regression learns that from the users whose cohort is known, and is applied to the others. A former
+student who joined the staff, but browses as before, cannot be recognized this way.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.operators.splitting import random_split, train_rows
@@ -18,6 +21,7 @@ from strayfinder.sources.tables import load
 # What the model sees of a user, as SQL over the totals of ``browsing_features``.
 FEATURES = {
     "years_present": "coalesce(datediff(last_day, first_day), 0) / 365.25D",
+    "years_spread": "coalesce(day_deviation, 0) / 365.25D",
     "log_active_days": "log1p(active_days)",
     "log_views_per_day": "log1p(views / greatest(active_days, 1))",
     "second_program_share": "least(web_views, data_views) / (web_views + data_views + 1)",
@@ -39,6 +43,7 @@ def browsing_features(views: DataFrame) -> DataFrame:
             F.count("view_date").alias("active_days"),
             F.min("view_date").alias("first_day"),
             F.max("view_date").alias("last_day"),
+            F.stddev_pop(F.unix_date("view_date")).alias("day_deviation"),
             F.expr("count_if(view_date IS NOT NULL AND web_views > 0 AND data_views > 0) AS mixed_days"),
         )
     )
@@ -59,12 +64,11 @@ def fit_staff_probability(labelled: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def staff_role_inference(
-    spark: SparkSession, data_dir: str, threshold: float = 0.5, output_dir: str | None = None
-) -> DataFrame:
+def staff_role_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer the role of each user whose views carry no listed cohort, with the evidence behind it.
 
-    A fifth of the other users is held out, and how the model does on them is reported as ``held_out``.
+    Staff are few, so the cut-off is not a fixed half but the one with the best F1 score on the training users.
+    A fifth of the users of known role is held out, and how the model does on them is reported as ``held_out``.
     """
     views = load(spark, data_dir, "page_views")
     listed = memberships(views, load(spark, data_dir, "cohorts")).where("is_listed")
@@ -73,26 +77,32 @@ def staff_role_inference(
 
     labelled, _ = random_split(users.where("is_staff IS NOT NULL"), "user_id", validate_share=0)
     probability = fit_staff_probability(train_rows(labelled))
-    outcomes = labelled.where("split = 'test'").groupBy("is_staff", probability >= threshold).count().collect()
-    JobOutput(spark, output_dir).report("held_out", _quality({(row[0], row[1]): row[2] for row in outcomes}))
+    percent = F.floor(probability * 100)
+    tallies = labelled.groupBy("split", "is_staff", percent.alias("percent")).agg(F.count("*").alias("users")).collect()
+    train, test = ([tally for tally in tallies if tally.split == split] for split in ("train", "test"))
+    cut_off = max(range(1, 100), key=lambda cut: (_quality(train, cut)["f1"] or 0, -abs(cut - 50)))
+    JobOutput(spark, output_dir).report("held_out", {"cut_off": cut_off / 100, **_quality(test, cut_off)})
 
-    role = F.when(probability >= threshold, "staff").otherwise("student")
+    role = F.when(percent >= cut_off, "staff").otherwise("student")
     unknown = users.where("is_staff IS NULL")
     return unknown.select("user_id", role.alias("inferred_role"), probability.alias("staff_probability"), *FEATURES)
 
 
-def _quality(outcomes: dict[tuple[bool, bool], int]) -> dict:
-    """Accuracy, precision and recall from the number of users per (is staff, taken for staff)."""
+def _quality(tallies: Sequence[Row], cut_off: int) -> dict:
+    """How well it works to take everyone for staff whose probability, in percent, reaches the cut-off."""
 
     def share(part: int, whole: int) -> float | None:
         return part / whole if whole else None
 
-    found, missed, mistaken = (outcomes.get(case, 0) for case in ((True, True), (True, False), (False, True)))
-    users = sum(outcomes.values())
+    users = sum(tally.users for tally in tallies)
+    staff = sum(tally.users for tally in tallies if tally.is_staff)
+    flagged = sum(tally.users for tally in tallies if tally.percent >= cut_off)
+    found = sum(tally.users for tally in tallies if tally.is_staff and tally.percent >= cut_off)
     return {
         "users": users,
-        "staff": found + missed,
-        "accuracy": share(users - missed - mistaken, users),
-        "precision": share(found, found + mistaken),
-        "recall": share(found, found + missed),
+        "staff": staff,
+        "accuracy": share(users - (staff - found) - (flagged - found), users),
+        "precision": share(found, flagged),
+        "recall": share(found, staff),
+        "f1": share(2 * found, staff + flagged),
     }

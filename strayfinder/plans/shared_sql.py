@@ -54,6 +54,12 @@ def readings(table: str, columns: Sequence[str]) -> str:
     return f"readings AS (SELECT * FROM ({stacked}) WHERE isfinite(reading))"
 
 
+def summary(value: str) -> str:
+    """Aggregates for the extremes and quartiles of a value."""
+    return f"""min({value}) AS min_value, quantile_cont({value}, 0.25) AS q1, median({value}) AS median,
+        quantile_cont({value}, 0.75) AS q3, max({value}) AS max_value"""
+
+
 def by_date(day: str) -> str:
     """The split of a row by its date."""
     return f"CASE WHEN {day} < '2017-08-01' THEN 'train' WHEN {day} < '2017-11-01' THEN 'validate' ELSE 'test' END"

@@ -21,7 +21,9 @@ from strayfinder.operators.fences import (
     fit_fences,
     group_fence_outliers,
 )
+from strayfinder.operators.joins import lookup_join
 from strayfinder.operators.measures import column_moments
+from strayfinder.operators.quantiles import group_quantiles
 from strayfinder.operators.scaling import MIN_MAX, STANDARD, Scaler
 from strayfinder.operators.sigma import normality, sigma_outliers, with_zscores
 from strayfinder.operators.splitting import time_split, train_rows
@@ -110,6 +112,25 @@ def drop_rare_null_rows(spark: SparkSession, data_dir: str, below: float = 0.01)
     return drop_rows_with_rare_nulls(load(spark, data_dir, "stand_days"), below)
 
 
+def stand_monthly_quartiles(spark: SparkSession, data_dir: str, column: str = "temperature") -> DataFrame:
+    """Show how a measure moves through the year: its extremes and exact quartiles in each month, over all stands."""
+    days = load(spark, data_dir, "stand_days").dropna(subset="sale_date").withColumn("month", F.month("sale_date"))
+    found = group_quantiles(days, ["month"], [column], (0, 0.25, 0.5, 0.75, 1))
+    names = ("min_value", "q1", "median", "q3", "max_value")
+    return found.select("month", *[F.col(column)[position].alias(name) for position, name in enumerate(names)])
+
+
+def stand_fault_context(spark: SparkSession, data_dir: str, days_around: int = 3) -> DataFrame:
+    """List each reported fault with its stand's temperatures on the days around it, to check it before repairing."""
+    reports = load(spark, data_dir, "stand_faults").dropna().distinct()
+    offsets = F.explode(F.sequence(F.lit(-days_around), F.lit(days_around)))
+    around = reports.withColumn("days_from_fault", offsets).withColumn("sale_date", F.date_add("fault_date", "days_from_fault"))
+    context = lookup_join(load(spark, data_dir, "stand_days"), around, ["stand_id", "sale_date"], "inner")
+    return context.select(
+        "stand_id", "fault_date", "days_from_fault", "row_id", "sale_date", measure("temperature").alias("temperature")
+    )
+
+
 def stand_readings_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make negative flyer counts positive, and give reported bad temperatures the previous day's value.
 
@@ -136,9 +157,9 @@ def stand_readings_repair(spark: SparkSession, data_dir: str, output_dir: str |
 
     output = JobOutput(spark, output_dir)
     output.write("repairs", repairs)
-    return output.write("repaired_days", repaired.drop("old_temperature", "old_flyers", "previous_value", "is_reported")).select(
-        "row_id", "stand_id", "sale_date", "temperature", "flyers", "temperature_repaired", "flyers_repaired"
-    )
+    flags = ["temperature_repaired", "flyers_repaired"]
+    stored = output.write("repaired_days", repaired.select(*days.columns, *flags))
+    return stored.select("row_id", "stand_id", "sale_date", "temperature", "flyers", *flags)
 
 
 def scale_append_columns(

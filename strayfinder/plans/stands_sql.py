@@ -1,6 +1,6 @@
 """What the jobs of ``stands`` return, as DuckDB SQL."""
 
-from strayfinder.plans.shared_sql import by_date, finite, min_max, readings
+from strayfinder.plans.shared_sql import by_date, finite, min_max, readings, summary
 
 _NORMAL = ("temperature", "rainfall", "flyers")
 _MEASURES = (*_NORMAL, "price", "cups_sold")
@@ -89,6 +89,15 @@ WITH {_DAYS}
 SELECT * FROM days
 QUALIFY {" AND ".join(f"({name} IS NOT NULL OR 100 * count({name}) OVER () <= 99 * count(*) OVER ())" for name in _COLUMNS)}"""
 
+STAND_MONTHLY_QUARTILES = f"""
+WITH {_DAYS}
+SELECT month(sale_date)::INT AS month, {summary("temperature")} FROM days WHERE sale_date IS NOT NULL GROUP BY ALL"""
+
+STAND_FAULT_CONTEXT = f"""
+WITH {_DAYS}
+SELECT stand_id, fault_date, (sale_date - fault_date)::INT AS days_from_fault, row_id, sale_date, temperature
+FROM (SELECT DISTINCT * FROM stand_faults) JOIN days USING (stand_id) WHERE abs(days_from_fault) <= 3"""
+
 STAND_READINGS_REPAIR = f"""
 WITH {_DAYS},
 marked AS (

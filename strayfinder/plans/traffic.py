@@ -75,18 +75,34 @@ def user_bollinger_bands(
     return bollinger_bands(daily, ["user_id"], "view_date", "pages", span, weight)
 
 
+def user_daily_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's page count on each day from their first to their last, with 0 for quiet days."""
+    return fill_quiet_days(daily_pages(load(spark, data_dir, "page_views"), "user_id"), ["user_id"], "view_date")
+
+
+def site_daily_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole site's page count on each day from the first to the last, with 0 for quiet days."""
+    return fill_quiet_days(daily_pages(load(spark, data_dir, "page_views")), [], "view_date")
+
+
+def site_bollinger_bands(
+    spark: SparkSession, data_dir: str, span: float = SPAN, weight: float = CHECK_WEIGHT
+) -> DataFrame:
+    """The whole site's gap-free daily counts with their bands."""
+    return bollinger_bands(daily_pages(load(spark, data_dir, "page_views")), [], "view_date", "pages", span, weight)
+
+
 def site_traffic_spikes(
     spark: SparkSession, data_dir: str, span: float = SPAN, weight: float = CHECK_WEIGHT, output_dir: str | None = None
 ) -> DataFrame:
     """Find the spikes of the whole site, and store the bands of every day as the table ``site_bands``."""
-    bands = bollinger_bands(daily_pages(load(spark, data_dir, "page_views")), [], "view_date", "pages", span, weight)
+    bands = site_bollinger_bands(spark, data_dir, span, weight)
     return JobOutput(spark, output_dir).write("site_bands", bands).where("pct_b > 1").drop("stdev")
 
 
 def site_moving_averages(spark: SparkSession, data_dir: str, spans: Sequence[int] = (7, 14, 30, 90)) -> DataFrame:
     """The site's gap-free daily page views, smoothed over several spans side by side."""
-    daily = fill_quiet_days(daily_pages(load(spark, data_dir, "page_views")), [], "view_date")
-    return with_weighted_means(daily, [], "view_date", "pages", spans)
+    return with_weighted_means(site_daily_pages(spark, data_dir), [], "view_date", "pages", spans)
 
 
 def ip_traffic_spikes(

@@ -10,9 +10,19 @@ USER_BOLLINGER_BANDS = f"""
 WITH {bands("page_views", "user_id", 3.5)}
 SELECT entity AS user_id, view_date, pages, midband, stdev, ub, lb, pct_b FROM bands"""
 
-SITE_TRAFFIC_SPIKES = f"""
+USER_DAILY_PAGES = f"""
+WITH {series("page_views", "user_id")}
+SELECT entity AS user_id, view_date, pages FROM series"""
+
+SITE_DAILY_PAGES = f"""
+WITH {series("page_views", "'site'")}
+SELECT view_date, pages FROM series"""
+
+SITE_BOLLINGER_BANDS = f"""
 WITH {bands("page_views", "'site'", 3)}
-SELECT view_date, pages, midband, ub, lb, pct_b FROM bands WHERE pct_b > 1"""
+SELECT view_date, pages, midband, stdev, ub, lb, pct_b FROM bands"""
+
+SITE_TRAFFIC_SPIKES = f"SELECT * EXCLUDE (stdev) FROM ({SITE_BOLLINGER_BANDS}) WHERE pct_b > 1"
 
 SITE_MOVING_AVERAGES = f"""
 WITH {series("page_views", "'site'")}

@@ -7,7 +7,7 @@ number. The jobs here name every write after that number, so a replay finds its
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from strayfinder.sources.files import join_path
 from strayfinder.sources.scratch import scratch_scope
@@ -16,7 +16,13 @@ from strayfinder.sources.tables import SCHEMAS
 
 def arriving(spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, with the declared schema of the named input table."""
-    return spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch).parquet(str(input_dir))
+    return _reader(spark, SCHEMAS[table], files_per_batch).parquet(str(input_dir))
+
+
+def arriving_lines(spark: SparkSession, log_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the lines of the text files that arrive in a folder. Such lines have no ``line_id``."""
+    lines = _reader(spark, "line STRING", files_per_batch).text(str(log_dir))
+    return lines.selectExpr("bigint(NULL) AS line_id", "line")
 
 
 def start(writer: DataStreamWriter, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -36,3 +42,8 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> Da
             apply(batch, f"batch-{number}")
 
     return stream.writeStream.foreachBatch(run)
+
+
+def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
