@@ -75,14 +75,14 @@ def drop_sparse(
     rows, filled = filled_counts(frame.drop(*exempt))
     kept = [name for name, count in filled.items() if count >= round(column_share * rows)]
     thinned = null_non_finite(frame.drop(*[name for name in filled if name not in kept]))
-    return thinned.where(filled_in_row(kept) >= round(row_share * len(kept)))
+    return thinned.dropna(thresh=round(row_share * len(kept)), subset=list(map(quoted, kept)))
 
 
 def drop_rows_with_rare_nulls(frame: DataFrame, below: float = 0.01) -> DataFrame:
     """Drop the rows that miss a value in a column that strictly under ``below`` of all rows miss."""
     rows, filled = filled_counts(frame)
     almost_complete = [name for name, count in filled.items() if count < rows and (rows - count) / rows < below]
-    return null_non_finite(frame).where(filled_in_row(almost_complete) == len(almost_complete))
+    return null_non_finite(frame).dropna(subset=list(map(quoted, almost_complete)))
 
 
 def with_previous_day_value(

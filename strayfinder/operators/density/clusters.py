@@ -9,9 +9,10 @@ from strayfinder.functions.columns import quoted
 from strayfinder.operators.components import connected_components, rename_nodes
 from strayfinder.operators.density.contact import in_contact
 from strayfinder.operators.density.cores import Census
-from strayfinder.operators.density.grid import Setting, Space, as_placed
+from strayfinder.operators.density.grid import Setting, Space, as_other, as_placed
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.scratch import materialize
+from strayfinder.sources.sizes import spread
 
 NOISE = -1
 
@@ -53,14 +54,16 @@ def _label(frame: DataFrame, key: str, space: Space, settings: Sequence[Setting]
 
 def _connect_cells(census: Census) -> DataFrame:
     """Each ``cell`` with cores, its ``setting``, their smallest ``key``, and its ``part`` of the graph."""
-    grid, cells = census.grid, census.core_cells()
-    pairs = materialize(grid.nearby(cells, cells).where("cell <= other_cell"))
+    grid, cells = census.grid, materialize(census.core_cells())
+    pairs = grid.nearby(spread(cells, "cell"), cells).where("cell < other_cell")
+    pairs = materialize(pairs.select("cell", "other_cell", grid.anchored().alias("is_linked")))
 
     # Anchors alone connect nearly everything. Only cells that they leave in different parts need a closer look.
-    parts = connected_components(pairs.where(grid.anchored()).select("cell", "other_cell"))
-    pairs = rename_nodes(pairs.selectExpr("*", "cell AS part", "other_cell AS other_part"), parts, "part")
-    members = pairs.where("cell = other_cell").select("cell", grid.setting_number().alias("setting"), "key", "part")
-    doubtful = rename_nodes(pairs, parts, "other_part").where("part != other_part")
+    parts = connected_components(pairs.where("is_linked").drop("is_linked"))
+    cells = rename_nodes(cells.withColumn("part", F.col("cell")), parts, "part")
+    members = cells.select("cell", grid.setting_number().alias("setting"), "key", "part")
+    unlinked = pairs.where("NOT is_linked").join(cells, "cell").join(as_other(cells), "other_cell")
+    doubtful = unlinked.where("part != other_part")
     if doubtful.isEmpty():
         return members
     bridges = in_contact(grid, materialize(doubtful), ["part", "other_part"], census.core_points())

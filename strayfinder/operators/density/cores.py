@@ -16,6 +16,7 @@ from strayfinder.functions.columns import quoted
 from strayfinder.operators.density.grid import Grid, Setting, Space, as_other, as_placed
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.scratch import materialize
+from strayfinder.sources.sizes import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -91,14 +92,17 @@ def _classify_sparse(grid: Grid, points: DataFrame, cells: DataFrame) -> DataFra
     place = ["cell", *each("x#")]
     identity, same_point = [*place, "key", "copies"], Window.partitionBy(*place)
     in_sparse = lookup_join(points, cells.where(~grid.enough("weight")).select("cell"), ["cell"], "left_semi")
+    # These rows are few but fan out widely, so their number of tasks is fixed before Spark can merge them into one.
+    in_sparse = in_sparse.repartition(shuffle_partitions(points.sparkSession), "cell")
     distinct = in_sparse.groupBy(*place).agg(F.min("key").alias("key"), F.count("*").alias("copies"))
 
     in_reach = materialize(
         grid.nearby(grid.as_boxes(distinct), cells)
         .select(*identity, "other_cell", "other_weight", grid.covered().alias("is_covered"))
         .withColumn("certain", F.expr("sum(if(is_covered, other_weight, 0))").over(same_point))
-        .select(*identity, "other_cell", grid.enough("other_weight").alias("is_dense"), grid.enough("certain").alias("is_core"))
+        .withColumns({"is_core": grid.enough("certain"), "is_dense": grid.enough("other_weight")})
         .where("NOT is_core OR cell = other_cell")
+        .select(*identity, "is_core", "other_cell", "is_dense")
     )
 
     candidates = lookup_join(as_other(points.drop("key")), in_reach.where("NOT is_core"), ["other_cell"], "inner")

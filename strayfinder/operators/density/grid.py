@@ -215,7 +215,7 @@ class Grid:
 
     def _per_setting(self, number: str, value: Callable[[Setting], float]) -> str:
         values = [double_sql(value(setting)) for setting in self.settings]
-        return values[0] if len(set(values)) == 1 else f"array({', '.join(values)})[{number}]"
+        return values[0] if len(set(values)) == 1 else f"get(array({', '.join(values)}), int({number}))"
 
 
 def as_other(frame: DataFrame) -> DataFrame:

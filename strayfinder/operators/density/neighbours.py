@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayfinder.functions.numbers import double_sql
@@ -22,6 +22,9 @@ from strayfinder.sources.scratch import materialize
 _CHUNKS = 7
 _CHUNK_BITS = 8
 
+# A point's bound comes from its own run of this many points on the curve, and from the runs before and after it.
+_RUN_LENGTH = 192
+
 # Bounds are widened by this share, and probed cells by this share of the extent, so rounding loses no neighbour.
 _WIDENING = 1e-9
 _PLACE_ROUNDING = 2.0**-50
@@ -50,7 +53,7 @@ def with_core_distance(frame: DataFrame, space: Space, k: int = 20) -> DataFrame
 
     nearest_first = Window.partitionBy("id").orderBy("squared")
     ranked = _pairs_within_bound(spots, space).withColumn("rank", F.row_number().over(nearest_first))
-    distances = ranked.where(F.col("rank") == k).selectExpr(*place, "sqrt(squared) AS core_distance")
+    distances = ranked.where(F.col("rank") == k).join(spots, "id").selectExpr(*place, "sqrt(squared) AS core_distance")
     return lookup_join(rows, materialize(distances), place).drop(*place)
 
 
@@ -72,28 +75,29 @@ def _in_z_order(points: DataFrame, space: Space) -> DataFrame:
 
 
 def _bounds_along_curve(k: int, diameter: float) -> Callable[[Batches], Batches]:
-    """A batch function that appends each point's k-th smallest distance to the 2k points on either side of it."""
-    reach, widening = 2 * k, 1 + _WIDENING
+    """A batch function that appends each point's k-th smallest distance within three runs of the curve."""
+    run, widening = max(_RUN_LENGTH, k), 1 + _WIDENING
 
     def append_bounds(batches):
         earlier = None
         for batch in batches:
             axes = np.array([column.to_numpy() for column in batch.columns[:-1]])
             axes = axes if earlier is None else np.hstack([earlier, axes])
-            squared = np.full((2 * reach + 1, axes.shape[1]), diameter**2)
-            squared[reach] = 0
-            for step in range(1, min(reach + 1, axes.shape[1])):
-                between = ((axes[:, step:] - axes[:, :-step]) ** 2).sum(axis=0)
-                squared[reach - step, step:] = squared[reach + step, :-step] = between
-            own = np.ascontiguousarray(squared.T[axes.shape[1] - batch.num_rows :])
-            yield batch.append_column("bound", pa.array(np.sqrt(np.partition(own, k - 1)[:, k - 1]) * widening))
-            earlier = axes[:, -reach:]
+            bounds = np.full(axes.shape[1], diameter)
+            first = axes.shape[1] - batch.num_rows
+            for start in range(first, axes.shape[1], run):
+                own, around = slice(start, start + run), slice(max(start - run, 0), start + 2 * run)
+                squared = sum((axis[own, None] - axis[around]) ** 2 for axis in axes)
+                if squared.shape[1] >= k:
+                    bounds[own] = np.sqrt(np.partition(squared, k - 1)[:, k - 1])
+            yield batch.append_column("bound", pa.array(bounds[first:] * widening))
+            earlier = axes[:, -run:]
 
     return append_bounds
 
 
 def _pairs_within_bound(spots: DataFrame, space: Space) -> DataFrame:
-    """The ``squared`` distance from each distinct point to every point within its bound.
+    """The ``squared`` distance from each distinct point, by ``id``, to every point within its bound.
 
     At ``level`` L, the extent is cut into 2 ** L cells. A point takes the finest level whose cells are at least
     as wide as its bound, so its ball meets about three cells per axis.
@@ -107,14 +111,24 @@ def _pairs_within_bound(spots: DataFrame, space: Space) -> DataFrame:
     probes = queries.selectExpr("*", "share * pow(2, level) AS reach", *each(f"_x# / {extent} * pow(2, level) AS at#"))
     for cells_on_axis in each("explode(sequence(floor(at# - reach), floor(at# + reach))) AS c#"):
         probes = probes.selectExpr("*", cells_on_axis)
-    cell = [*each("c#"), "level"]
     in_ball = f"{space.squared_length('greatest(0D, c# - at#, at# - c# - 1)')} <= reach * reach"
-    probes = probes.where(in_ball).select(*cell, "id", *each("_x#"), "bound")
+    probes = probes.where(in_ball).select(_cell_number(space), "id", *each("_x#"), "bound")
 
     every_level = ", ".join(f"struct({level}L AS level, {double_sql(2.0**level)} AS cells)" for level in levels or [0])
-    residents = spots.selectExpr("*", f"inline(array({every_level}))").selectExpr(
-        *each(f"floor(_x# / {extent} * cells) AS c#"), "level", *each("_x# AS other_x#")
+    residents = (
+        spots.selectExpr("*", f"inline(array({every_level}))")
+        .selectExpr("level", *each(f"floor(_x# / {extent} * cells) AS c#"), *each("_x# AS other_x#"))
+        .select(_cell_number(space), *each("other_x#"))
     )
-    pairs = lookup_join(residents, probes, cell, "inner")
-    measured = pairs.selectExpr("id", *each("_x#"), "bound", f"{space.squared_length('_x# - other_x#')} AS squared")
+    pairs = lookup_join(residents, probes, ["cell"], "inner")
+    measured = pairs.selectExpr("id", "bound", f"{space.squared_length('_x# - other_x#')} AS squared")
     return measured.where("squared <= bound * bound").drop("bound")
+
+
+def _cell_number(space: Space) -> Column:
+    """One number for a level and its indexes, which sorts much faster than the columns themselves.
+
+    The low bits tell levels and nearby cells apart exactly, so no pair is ever met twice. The rest is a hash.
+    """
+    hashed = f"shiftleft(xxhash64(level, {', '.join(space.each('c#'))}), {6 + 2 * space.dimensions})"
+    return F.expr(f"{hashed} | {' | '.join(space.each('shiftleft(c# & 3, 6 + 2 * #)'))} | (level & 63) AS cell")

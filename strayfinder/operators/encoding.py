@@ -80,18 +80,21 @@ class OneHotEncoder:
     def transform(self, frame: DataFrame) -> DataFrame:
         """Drop the categorical columns and append the indicators."""
         require_columns(frame, self.columns)
-        return frame.selectExpr(
-            *[quoted(name) for name in frame.columns if name not in self.columns],
-            *[
-                f"int(string({quoted(column)}) <=> {text_literal(value)}) AS {quoted(name)}"
-                for column, value, name in self.indicators
-            ],
-        )
+        kept = [quoted(name) for name in frame.columns if name not in self.columns]
+        flags = [
+            f"int(string({quoted(column)}) <=> {text_literal(value)}) AS {quoted(name)}"
+            for column, value, name in self.indicators
+        ]
+        return frame.selectExpr(*kept, *flags)
 
     def hot_labels(self) -> Column:
         """For an encoded row, the labels of its indicators that are 1, in the order of the columns."""
-        labels = [f"CASE WHEN {quoted(entry.name)} = 1 THEN {text_literal(entry.label)} END" for entry in self.indicators]
-        return F.expr(f"array_compact(array({', '.join([*labels, 'string(NULL)'])}))")
+        hot = ["string(NULL)"]
+        for own in filter(None, map(self._of, self.columns)):
+            labels = ", ".join(text_literal(indicator.label) for indicator in own)
+            flags = ", ".join(quoted(indicator.name) for indicator in own)
+            hot.append(f"get(array({labels}), int(array_position(array({flags}), 1)) - 1)")
+        return F.expr(f"array_compact(array({', '.join(hot)}))")
 
     def _of(self, column: str) -> list[Indicator]:
         return [indicator for indicator in self.indicators if indicator.column == column]

@@ -20,6 +20,8 @@ QUARTILES = (0.25, 0.75)
 # A value this close to a limit counts as on it, so that rounding never decides.
 TOLERANCE = 1e-9
 
+_SCHEMA = "column_name STRING, multiplier DOUBLE, q1 DOUBLE, q3 DOUBLE, lower_bound DOUBLE, upper_bound DOUBLE"
+
 
 class Fence(NamedTuple):
     """The quartiles and limits of one column at one multiplier; None for a column without values."""
@@ -59,8 +61,7 @@ def fit_approx_fences(
 
 def fence_table(spark: SparkSession, fences: Sequence[Fence]) -> DataFrame:
     """Fences as a table, for storing them."""
-    schema = "column_name STRING, multiplier DOUBLE, q1 DOUBLE, q3 DOUBLE, lower_bound DOUBLE, upper_bound DOUBLE"
-    return literal_table(spark, fences, schema)
+    return literal_table(spark, fences, _SCHEMA)
 
 
 def fences_from_table(table: DataFrame) -> list[Fence]:
@@ -82,18 +83,12 @@ def fence_outliers(frame: DataFrame, fences: Sequence[Fence], keep: Sequence[str
 
 def count_outliers(frame: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     """The fence table with each column's number of values ``n``, ``low_outliers`` and ``high_outliers``."""
-    limits = fence_table(frame.sparkSession, fences)
-    values = readings(frame, list(dict.fromkeys(fence.column_name for fence in fences)))
-    counts = (
-        values.join(F.broadcast(limits), "column_name")
-        .groupBy("column_name", "multiplier")
-        .agg(
-            F.count("*").alias("n"),
-            F.expr("count_if(reading < lower_bound) AS low_outliers"),
-            F.expr("count_if(reading > upper_bound) AS high_outliers"),
-        )
-    )
-    return limits.join(counts, ["column_name", "multiplier"], "left").fillna(0, ["n", "low_outliers", "high_outliers"])
+    lower = f"array({', '.join(double_sql(fence.lower_bound) for fence in fences)})[_position]"
+    upper = f"array({', '.join(double_sql(fence.upper_bound) for fence in fences)})[_position]"
+    tally = F.expr(f"struct(count(*), count_if(reading < {lower}), count_if(reading > {upper}))")
+    counts = dict(readings(frame, [fence.column_name for fence in fences]).groupBy("_position").agg(tally).collect())
+    rows = [(*fence, *counts.get(position, (0, 0, 0))) for position, fence in enumerate(fences)]
+    return literal_table(frame.sparkSession, rows, f"{_SCHEMA}, n BIGINT, low_outliers BIGINT, high_outliers BIGINT")
 
 
 def group_fences(frame: DataFrame, by: Sequence[str], columns: Sequence[str], multiplier: float = MILD) -> DataFrame:

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strayfinder.functions.columns import quoted, require_columns, text_literal
-from strayfinder.functions.numbers import measure_sql
+from strayfinder.functions.columns import quoted, require_columns
+from strayfinder.functions.numbers import is_finite_sql
 
 
 class Moments(NamedTuple):
@@ -30,23 +31,24 @@ class Moments(NamedTuple):
 
 
 def readings(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-missing value: the ``keep`` columns, ``column_name`` and ``reading``."""
+    """One row per non-missing value: the ``keep`` columns, its column's ``_position`` in the list, and ``reading``.
+
+    Exploding one array and filtering afterwards generates little code, however many columns there are.
+    """
     require_columns(frame, columns)
     if not columns:
         raise ValueError("name at least one numeric column")
-    cells = ", ".join(f"{text_literal(name)}, {measure_sql(name)}" for name in columns)
-    stacked = frame.selectExpr(*map(quoted, keep), f"stack({len(columns)}, {cells}) AS (column_name, reading)")
-    return stacked.where("reading IS NOT NULL")
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    exploded = frame.selectExpr(*map(quoted, keep), f"posexplode(array({values})) AS (_position, reading)")
+    return exploded.where(is_finite_sql("reading"))
 
 
 def column_moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of each named column, from one pass over the table."""
-    require_columns(frame, columns)
-    values = frame.selectExpr(*[f"{measure_sql(name)} AS v{i}" for i, name in enumerate(columns)])
-    summary = values.selectExpr(
-        *[f"struct(count(v{i}), avg(v{i}), stddev_samp(v{i}), min(v{i}), max(v{i}))" for i in range(len(columns))]
-    ).collect()[0]
-    return {name: _without_rounding_noise(Moments(*found)) for name, found in zip(columns, summary)}
+    summary = F.expr("struct(count(*), avg(reading), stddev_samp(reading), min(reading), max(reading))")
+    found = dict(readings(frame, columns).groupBy("_position").agg(summary).collect())
+    nothing = (0, None, None, None, None)
+    return {name: _without_rounding_noise(Moments(*found.get(i, nothing))) for i, name in enumerate(columns)}
 
 
 def _without_rounding_noise(moments: Moments) -> Moments:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strayfinder.functions.columns import quoted, text_literal
+from strayfinder.functions.columns import quoted
 from strayfinder.functions.numbers import double_sql, measure_sql
 from strayfinder.operators.joins import lookup_join
 from strayfinder.operators.measures import readings
@@ -21,7 +21,7 @@ from strayfinder.sources.scratch import localize, materialize
 SMALL_GROUP_ROWS = 100_000
 
 # How many slices a bracket is divided into at a time.
-SLICES = 16_384
+SLICES = 65_536
 
 _BUCKETS_PER_DOUBLING = 64
 
@@ -30,9 +30,9 @@ def column_quantiles(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float], slices: int = SLICES
 ) -> dict[str, list[float | None]]:
     """The quantiles of each column's non-missing values; all None for a column that has none."""
-    found = _by_counting(readings(frame, columns), ["column_name"], probabilities, slices, localize)
-    by_column = dict(found.collect())
-    return {name: by_column.get(name, [None] * len(probabilities)) for name in columns}
+    found = _by_counting(readings(frame, columns), ["_position"], probabilities, slices, localize)
+    by_position = dict(found.collect())
+    return {name: by_position.get(position, [None] * len(probabilities)) for position, name in enumerate(columns)}
 
 
 def group_quantiles(
@@ -54,10 +54,8 @@ def group_quantiles(
 
     of_small = lookup_join(values, large, by, "left_anti", null_matches=True).groupBy(*by).agg(*in_memory)
     large_values = readings(lookup_join(values, large, by, "left_semi", null_matches=True), columns, by)
-    side_by_side = [
-        F.expr(f"max(CASE WHEN column_name = {text_literal(name)} THEN quantiles END)").alias(name) for name in columns
-    ]
-    of_large = _by_counting(large_values, [*by, "column_name"], probabilities, SLICES, materialize)
+    side_by_side = [F.expr(f"max(if(_position = {i}, quantiles, NULL))").alias(name) for i, name in enumerate(columns)]
+    of_large = _by_counting(large_values, [*by, "_position"], probabilities, SLICES, materialize)
     return of_small.unionByName(of_large.groupBy(*by).agg(*side_by_side))
 
 

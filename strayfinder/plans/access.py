@@ -19,6 +19,7 @@ from strayfinder.operators.rarity import RARE_EVENT, RARE_VALUE, RarityBaseline,
 from strayfinder.sources.logs import accepted, parse_access_lines
 from strayfinder.sources.output import JobOutput
 from strayfinder.sources.scratch import materialize
+from strayfinder.sources.sizes import spread
 from strayfinder.sources.tables import load
 
 # The first and the last second, in UTC, of the period that is known to be normal.
@@ -29,7 +30,7 @@ _FIELDS = ("ts", "ip", "request_method", "status", "size_bytes", "destination",
 
 def log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed log lines, with ``origin`` 'log' and their line number as ``event_id``."""
-    lines = accepted(parse_access_lines(load(spark, data_dir, "access_log")))
+    lines = accepted(parse_access_lines(spread(load(spark, data_dir, "access_log"), "line_id")))
     return lines.selectExpr("'log' AS origin", "line_id AS event_id", *_FIELDS)
 
 

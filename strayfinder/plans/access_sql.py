@@ -1,6 +1,6 @@
 """What the jobs of ``access`` return, as DuckDB SQL."""
 
-from strayfinder.plans.shared_sql import LOG_LINES, summary
+from strayfinder.plans.shared_sql import LOG_LINES, described
 
 IN_BASELINE = "ts BETWEEN TIMESTAMP '2019-04-16 19:34:42' AND TIMESTAMP '2019-04-17 12:55:14'"
 
@@ -33,10 +33,8 @@ def scored(events: str) -> str:
 
 
 ACCESS_LOG_SUMMARY = f"""
-WITH {_EVENTS}
-SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, {summary("value")}
-FROM (SELECT unnest(['status', 'size_mb']) AS column_name, unnest([status, size_bytes / 1048576]) AS value FROM events)
-GROUP BY column_name"""
+WITH {_EVENTS}, sized AS (SELECT status, size_bytes / 1048576 AS size_mb FROM events)
+FROM ({described("sized", ("status", "size_mb"))})"""
 
 ACCESS_LOG_RARE_IPS = f"""
 WITH {_EVENTS}

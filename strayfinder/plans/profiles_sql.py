@@ -1,6 +1,6 @@
 """What the exact jobs of ``profiles`` return, as DuckDB SQL."""
 
-from strayfinder.plans.shared_sql import finite, summary
+from strayfinder.plans.shared_sql import described, finite
 from strayfinder.sources.tables import SCHEMAS
 
 
@@ -20,11 +20,7 @@ stacked(parcelid, column_name, is_numeric, number_value, text_value) AS (
 ),
 cells AS MATERIALIZED (SELECT *, number_value IS NULL AND text_value IS NULL AS is_missing FROM stacked)"""
 
-DESCRIBE_NUMERIC_COLUMNS = f"""
-WITH {_CELLS}
-SELECT column_name, count(number_value) AS n, avg(number_value) AS mean, stddev_samp(number_value) AS std,
-    {summary("number_value")}
-FROM cells WHERE is_numeric GROUP BY column_name"""
+DESCRIBE_NUMERIC_COLUMNS = described("parcels", [name for name, kind in _fields("parcels") if kind != "STRING"])
 
 COLUMN_INFO = " UNION ALL ".join(
     f"""

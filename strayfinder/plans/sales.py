@@ -16,6 +16,7 @@ from strayfinder.operators.splitting import SEED, features_and_target, time_spli
 from strayfinder.plans.homes import KEY, LOCATION_PRICE, LOCATION_PRICE_CLUSTERS
 from strayfinder.sources.output import JobOutput
 from strayfinder.sources.scratch import localize, materialize
+from strayfinder.sources.sizes import spread
 from strayfinder.sources.tables import load
 
 VALIDATE_FROM = "2017-08-01"
@@ -93,7 +94,9 @@ def one_hot_encode(
     sales = split_sales(spark, data_dir, categoricals)
     encoder = OneHotEncoder.fit(train_rows(sales), categoricals, LEFT_OUT_LEVELS)
     encoder.save(spark, output.path("vocabulary"))
-    encoded = output.write("encoded_sales", encoder.transform(sales), partition_by=["split"])
+    # Sorting while the rows are narrow spares the writer from sorting them once they are hundreds of columns wide.
+    widened = encoder.transform(spread(sales, KEY).sortWithinPartitions("split"))
+    encoded = output.write("encoded_sales", widened, partition_by=["split"])
     count = F.lit(len(encoder.indicators)).alias("indicator_count")
     return encoded.select(KEY, "split", count, encoder.hot_labels().alias("hot_indicators"))
 

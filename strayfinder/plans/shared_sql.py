@@ -60,6 +60,14 @@ def summary(value: str) -> str:
         quantile_cont({value}, 0.75) AS q3, max({value}) AS max_value"""
 
 
+def described(table: str, columns: Sequence[str]) -> str:
+    """A query for the count, mean, deviation, extremes and quartiles of each column."""
+    return f"""
+    WITH {readings(table, columns)}
+    SELECT column_name, count(reading) AS n, avg(reading) AS mean, stddev_samp(reading) AS std, {summary("reading")}
+    FROM (SELECT unnest({list(columns)}) AS column_name) LEFT JOIN readings USING (column_name) GROUP BY column_name"""
+
+
 def by_date(day: str) -> str:
     """The split of a row by its date."""
     return f"CASE WHEN {day} < '2017-08-01' THEN 'train' WHEN {day} < '2017-11-01' THEN 'validate' ELSE 'test' END"

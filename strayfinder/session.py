@@ -2,10 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+# On one machine, jobs spend much of their time starting queries and tasks. These settings make that cheaper.
+_LOW_OVERHEAD = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
     """Start a local session, or return the running one. On a cluster, pass the jobs your own session."""
-    return (
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("strayfinder")
         .config("spark.driver.memory", memory)
@@ -13,5 +23,6 @@ def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=_LOW_OVERHEAD)
         .getOrCreate()
     )

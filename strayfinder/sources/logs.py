@@ -12,7 +12,7 @@ from strayfinder.functions.requests import strip_page_number
 from strayfinder.functions.times import iso_date, log_timestamp
 
 # ip ident login [time] "request" status size "referrer" "agent"
-_ACCESS_LAYOUT = r'\A([^ ]++) [^ ]++ [^ ]++ (\[[^\]]*+\]) "([^"]*+)" ({status}) ({size}) "([^"]*+)" "([^"]*+)"\z'
+_ACCESS_LAYOUT = r'\A[^ ]++ [^ ]++ [^ ]++ \[[\w/: +-]*+\] "[^"]*+" (?:{status}) (?:{size}) "[^"]*+" "[^"]*+"\z'
 _STATUS = r"\d{3}|-"
 _SIZE = r"\d{1,18}|-"
 _ANY_FIELD = r"[^ ]*+"
@@ -32,31 +32,32 @@ def read_lines(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Add the fields of each access log ``line``, with ``-`` as null and the time in UTC, and a ``reason``."""
-    # One match yields all seven fields, joined by line breaks; any other line yields only empty fields.
-    pattern = _ACCESS_LAYOUT.format(status=_STATUS, size=_SIZE) + r"|(?s:.+)"
-    joined = F.regexp_replace("line", pattern, "\n".join(f"${group}" for group in range(1, 8)))
-    split = _compute_once(lines, "_fields", F.split(joined, "\n")).withColumn("_time", F.get("_fields", 1))
-    timed = _compute_once(split, "ts", log_timestamp("_time"))
-
     line = F.col("line")
-    layout_fault = (
-        F.when(line == "", "empty line")
-        .when(line.rlike(_ACCESS_LAYOUT.format(status=_STATUS, size=_ANY_FIELD)), "size is not 1 to 18 digits")
-        .when(line.rlike(_ACCESS_LAYOUT.format(status=_ANY_FIELD, size=_ANY_FIELD)), "status is not three digits")
+
+    def follows(status: str, size: str) -> Column:
+        return line.rlike(_ACCESS_LAYOUT.format(status=status, size=size))
+
+    # Only the first three fields can hold quotes of their own, so the pieces between quotes are counted from the end.
+    pieces = _compute_once(lines, "_pieces", F.when(follows(_STATUS, _SIZE), F.split(line, '"')))
+    time = F.expr("'[' || rtrim(substring_index(element_at(_pieces, -7), '[', -1))")
+    timed = _compute_once(_compute_once(pieces, "_time", time), "ts", log_timestamp("_time"))
+    fields = {
+        "ip": "nullif(substring_index(line, ' ', 1), '-')",
+        "request_method": "nullif(element_at(_pieces, -6), '-')",
+        "status": "int(nullif(substring_index(trim(element_at(_pieces, -5)), ' ', 1), '-'))",
+        "size_bytes": "bigint(nullif(substring_index(trim(element_at(_pieces, -5)), ' ', -1), '-'))",
+        "destination": "nullif(element_at(_pieces, -4), '-')",
+        "request_agent": "nullif(element_at(_pieces, -2), '-')",
+    }
+    fault = (
+        F.when(F.isnotnull("_pieces"), "time is not a real time with a valid offset")
+        .when(line == "", "empty line")
+        .when(follows(_STATUS, _ANY_FIELD), "size is not 1 to 18 digits")
+        .when(follows(_ANY_FIELD, _ANY_FIELD), "status is not three digits")
         .otherwise("fields do not follow the layout")
     )
-    time_fault = F.when(F.isnull("ts"), "time is not a real time with a valid offset")
-    return timed.withColumns(
-        {
-            "ip": _field(0, missing="-"),
-            "request_method": _field(2, missing="-"),
-            "status": _field(3, missing="-").try_cast("int"),
-            "size_bytes": _field(4, missing="-").try_cast("bigint"),
-            "destination": _field(5, missing="-"),
-            "request_agent": _field(6, missing="-"),
-            "reason": F.when(F.col("_time") != "", time_fault).otherwise(layout_fault),
-        }
-    ).drop("_fields", "_time")
+    parsed = timed.withColumns({name: F.expr(sql) for name, sql in fields.items()})
+    return parsed.withColumn("reason", F.when(F.isnull("ts"), fault)).drop("_pieces", "_time")
 
 
 def clean_access_events(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -89,10 +90,10 @@ def parse_page_view_lines(lines: DataFrame) -> DataFrame:
     )
     return dated.withColumns(
         {
-            "endpoint": _field(2, missing=""),
-            "user_id": _field(3, missing="").try_cast("bigint"),
-            "cohort_id": _field(4, missing="").try_cast("bigint"),
-            "source_ip": _field(5, missing=""),
+            "endpoint": _field(2),
+            "user_id": _field(3).try_cast("bigint"),
+            "cohort_id": _field(4).try_cast("bigint"),
+            "source_ip": _field(5),
             "reason": reason,
         }
     ).drop("_fields")
@@ -115,8 +116,8 @@ def rejected(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _field(position: int, missing: str) -> Column:
-    return F.expr(f"nullif(get(_fields, {position}), '{missing}')")
+def _field(position: int) -> Column:
+    return F.expr(f"nullif(get(_fields, {position}), '')")
 
 
 def _compute_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

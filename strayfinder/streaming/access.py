@@ -20,15 +20,12 @@ _FREQUENCY_SCHEMA = "ip STRING, ip_count BIGINT, first_seen TIMESTAMP_NTZ, last_
 def ingest_lines(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Parse arriving lines, and append each exactly once to either ``events`` or ``quarantine``."""
 
-    def append(parsed: DataFrame, delivery: str) -> None:
-        parsed.persist()
-        try:
-            append_once(rejected(parsed), join_path(output_dir, "quarantine"), delivery)
-            append_once(clean_access_events(parsed, "line_id"), join_path(output_dir, "events"), delivery)
-        finally:
-            parsed.unpersist()
-
-    return start(each_batch(parse_access_lines(lines), append), output_dir, every)
+    def append(batch: DataFrame, delivery: str) -> None:
+        parsed = parse_access_lines(batch)
+        append_once(rejected(parsed), join_path(output_dir, "quarantine"), delivery)
+        append_once(clean_access_events(parsed, "line_id"), join_path(output_dir, "events"), delivery)
+
+    return start(each_batch(lines, append), output_dir, every)
 
 
 def ingested_events(spark: SparkSession, output_dir: str) -> DataFrame:
