@@ -29,14 +29,14 @@ from strayfinder.sources.database import read_query
 from strayfinder.sources.scratch import scratch_scope
 from strayfinder.sources.versions import write_table
 
-_JOB_MODULES = (traffic, activity, cohorts, roles, access, ingest, stands, groceries, homes, sales, profiles, incremental)
+_MODULES = (traffic, activity, cohorts, roles, access, ingest, stands, groceries, homes, sales, profiles, incremental)
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session first, and the two acquisition jobs."""
     jobs = {
         name: function
-        for module in _JOB_MODULES
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -51,7 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in batch_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--save-to", help="store the result as a table here, instead of showing its first rows")
         command.add_argument("--local", metavar="CORES", help="run on this machine; leave out under spark-submit")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -16,7 +16,7 @@ from strayfinder.functions.columns import quoted
 from strayfinder.operators.density.grid import Grid, Setting, Space, as_other, as_placed
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.scratch import materialize
-from strayfinder.sources.sizes import shuffle_partitions
+from strayfinder.sources.sizes import spread
 
 
 @dataclass(frozen=True)
@@ -92,8 +92,7 @@ def _classify_sparse(grid: Grid, points: DataFrame, cells: DataFrame) -> DataFra
     place = ["cell", *each("x#")]
     identity, same_point = [*place, "key", "copies"], Window.partitionBy(*place)
     in_sparse = lookup_join(points, cells.where(~grid.enough("weight")).select("cell"), ["cell"], "left_semi")
-    # These rows are few but fan out widely, so their number of tasks is fixed before Spark can merge them into one.
-    in_sparse = in_sparse.repartition(shuffle_partitions(points.sparkSession), "cell")
+    in_sparse = spread(in_sparse, "cell", as_large_as=cells)
     distinct = in_sparse.groupBy(*place).agg(F.min("key").alias("key"), F.count("*").alias("copies"))
 
     in_reach = materialize(

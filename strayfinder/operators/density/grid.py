@@ -131,7 +131,8 @@ class Grid:
         coordinates = [f"{sql} AS _x{axis}" for axis, sql in enumerate(space.coordinates_sql())]
         reach = self._per_setting("_setting", lambda setting: space.extent / 2 + setting.radius * (1 + _MARGIN / 2))
         inside = " AND ".join(space.each(f"abs(_x# - {double_sql(space.extent / 2)}) <= {reach}"))
-        indexes = space.each(f"floor(_x# * {self._per_setting('_setting', self._cells_per_unit)} + {self._first_index})")
+        cells_per_unit = self._per_setting("_setting", self._cells_per_unit)
+        indexes = space.each(f"floor(_x# * {cells_per_unit} + {self._first_index})")
         placed = frame.selectExpr("*", *coordinates, f"{numbers} AS _setting")
         return placed.selectExpr("*", f"coalesce(if({inside}, {self._pack('_setting', indexes)}, NULL), -1) AS _cell")
 

@@ -63,7 +63,9 @@ def _in_z_order(points: DataFrame, space: Space) -> DataFrame:
     spread = [sum((chunk >> bit & 1) << bit * space.dimensions for bit in range(_CHUNK_BITS)) for chunk in chunks]
     ticks_per_unit = double_sql(2.0 ** (_CHUNKS * _CHUNK_BITS - 1) / space.extent)
     ticked = points.selectExpr(
-        "*", f"array({', '.join(f'{bits}L' for bits in spread)}) AS spread", *space.each(f"floor(_x# * {ticks_per_unit}) tick#")
+        "*",
+        f"array({', '.join(f'{bits}L' for bits in spread)}) AS spread",
+        *space.each(f"floor(_x# * {ticks_per_unit}) AS tick#"),
     )
     words = [
         " | ".join(space.each(f"shiftleft(spread[shiftright(tick#, {chunk * _CHUNK_BITS}) & {chunks[-1]}], #)"))

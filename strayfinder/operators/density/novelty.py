@@ -53,7 +53,8 @@ class DensityBaseline:
         A row in a cell that has a core is familiar at once. Only the others are compared with nearby cells.
         """
         grid, each = Grid(self.space, [self.setting]), self.space.each
-        rows = lookup_join(grid.place(frame), self.cells.selectExpr("cell AS _cell", "true AS _in_core_cell"), ["_cell"])
+        core_cells = self.cells.selectExpr("cell AS _cell", "true AS _in_core_cell")
+        rows = lookup_join(grid.place(frame), core_cells, ["_cell"])
         doubtful = rows.where("_cell >= 0 AND _in_core_cell IS NULL").selectExpr("_cell AS cell", *each("_x# AS x#"))
         pairs = materialize(grid.nearby(grid.as_boxes(doubtful.distinct()), self.cells))
         near = materialize(in_contact(grid, pairs, each("x#"), self.cores, sides=["other_"]))

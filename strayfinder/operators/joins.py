@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType
 
 from strayfinder.functions.columns import quoted
 from strayfinder.sources.scratch import localize
-from strayfinder.sources.sizes import is_small, shuffle_partitions
+from strayfinder.sources.sizes import is_small
 
 # Hot keys are looked for in this share of the rows. It steers only how rows are spread, never the result.
 SKEW_SAMPLE = 0.01
@@ -52,7 +52,7 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], time: str) -> DataFram
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with over half a task's fair share of rows, so at most two per shuffle partition."""
-    partitions = shuffle_partitions(facts.sparkSession)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = facts.select(*keys).sample(SKEW_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
     task_loads = F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar()
     hot = counts.where((task_loads > 0.5) & (F.col("_rows") >= _MIN_SAMPLED_ROWS))

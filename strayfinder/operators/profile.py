@@ -96,7 +96,8 @@ def overview(frame: DataFrame, list_up_to: int = 10, bin_below: int = 150, bins:
         .agg(F.max("number_value").alias("number_value"), F.sum("row_count").alias("row_count"))
     )
 
-    columns = literal_table(spark, kinds, "column_position INT, column_name STRING, distinct_values BIGINT, kind STRING")
+    schema = "column_position INT, column_name STRING, distinct_values BIGINT, kind STRING"
+    columns = literal_table(spark, kinds, schema)
     return (
         listed.unionByName(summed, allowMissingColumns=True)
         .join(F.broadcast(columns), "column_position")

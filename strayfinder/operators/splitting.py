@@ -64,7 +64,9 @@ def train_rows(frame: DataFrame) -> DataFrame:
     return frame.where("split = 'train'")
 
 
-def features_and_target(frame: DataFrame, key: str, features: Sequence[str], target: str) -> tuple[DataFrame, DataFrame]:
+def features_and_target(
+    frame: DataFrame, key: str, features: Sequence[str], target: str
+) -> tuple[DataFrame, DataFrame]:
     """The feature table and the target table of split rows. Both keep ``key`` and ``split``, to stay aligned."""
     require_columns(frame, [key, "split", *features, target])
     if target in features:

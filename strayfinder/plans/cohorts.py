@@ -81,8 +81,9 @@ def cohort_daily_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     grain = ["cohort_id", "view_date"]
     views = load(spark, data_dir, "page_views").dropna(subset=grain)
     daily = views.groupBy(*grain).agg(F.count("endpoint").alias("pages"), F.count_distinct("user_id").alias("users"))
-    days = fill_quiet_days(daily, ["cohort_id"], "view_date").join(load(spark, data_dir, "cohorts"), "cohort_id", "left")
-    in_course = "CASE WHEN start_date IS NOT NULL AND end_date IS NOT NULL THEN view_date BETWEEN start_date AND end_date END"
+    cohorts = load(spark, data_dir, "cohorts")
+    days = fill_quiet_days(daily, ["cohort_id"], "view_date").join(cohorts, "cohort_id", "left")
+    in_course = "if(start_date IS NULL OR end_date IS NULL, NULL, view_date BETWEEN start_date AND end_date)"
     return days.select(*grain, "cohort_name", "pages", "users", F.expr(in_course).alias("in_course"))
 
 

@@ -91,7 +91,7 @@ def grocery_cluster_profiles(spark: SparkSession, data_dir: str, features: Seque
 def grocery_cluster_pair_grid(
     spark: SparkSession, data_dir: str, features: Sequence[str] = MAIN_PRODUCTS, cells: int = 10
 ) -> DataFrame:
-    """The data behind scatter plots coloured by cluster: customers per grid cell and label, for each pair of features."""
+    """The data behind scatter plots coloured by cluster: customers per pair of features, grid cell and label."""
     customers, space = _in_unit_cube(spark, data_dir, features)
     grid = pair_grid(dbscan(customers, "customer_id", space), features, ["label"], cells)
     return grid.withColumnRenamed("row_count", "customers")

@@ -28,7 +28,8 @@ WITH points AS MATERIALIZED (
     FROM grocery_customers QUALIFY x + y + z IS NOT NULL
 )
 SELECT a.customer_id,
-    sqrt(min((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z), 20)[20]) AS core_distance
+    sqrt(min((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z), 20)[20])
+        AS core_distance
 FROM points a, points b GROUP BY a.customer_id"""
 
 DETECTOR_AGREEMENT = f"""

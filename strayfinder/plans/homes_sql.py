@@ -62,7 +62,8 @@ plausible AS MATERIALIZED (
 ),
 final_columns AS (FROM dense_columns WHERE column_name NOT IN {UNUSED_COLUMNS} UNION ALL SELECT unnest({list(_ADDED)})),
 holed AS (
-    SELECT transaction_id FROM ({_cells("plausible", [*SNAPSHOT_COLUMNS, *_ADDED])}) JOIN final_columns USING (column_name)
+    SELECT transaction_id
+    FROM ({_cells("plausible", [*SNAPSHOT_COLUMNS, *_ADDED])}) JOIN final_columns USING (column_name)
     WINDOW own AS (PARTITION BY column_name)
     QUALIFY NOT filled AND 100 * count(*) FILTER (NOT filled) OVER own < count(*) OVER own
 )

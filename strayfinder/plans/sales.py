@@ -102,7 +102,11 @@ def one_hot_encode(
 
 
 def location_price_clusters(
-    spark: SparkSession, data_dir: str, k: int = LOCATION_PRICE_CLUSTERS, seed: int = SEED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int = LOCATION_PRICE_CLUSTERS,
+    seed: int = SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Fit k-means on the train sales' location and unit price, and assign the sales of every split.
 
@@ -112,7 +116,8 @@ def location_price_clusters(
     output = JobOutput(spark, output_dir)
     scaler.save(spark, output.path("scaler"))
     model.save(spark, output.path("centres"))
-    return sales.select(KEY, "split", *model.columns, "cluster_id", model.centre_of(F.col("cluster_id")).alias("centre"))
+    centre = model.centre_of(F.col("cluster_id")).alias("centre")
+    return sales.select(KEY, "split", *model.columns, "cluster_id", centre)
 
 
 def cluster_error_outliers(

@@ -25,7 +25,8 @@ log_times AS (
         AND time_text[-5:-2] <= '1800' AND time_text[9:12] != '0000'
 ),
 log_lines AS (
-    SELECT line_id, nullif(ip, '-') AS ip, ts, nullif(request, '-') AS request, try_cast(nullif(status, '-') AS INT) AS status,
+    SELECT line_id, nullif(ip, '-') AS ip, ts, nullif(request, '-') AS request,
+        try_cast(nullif(status, '-') AS INT) AS status,
         try_cast(nullif(size, '-') AS BIGINT) AS size_bytes, nullif(referrer, '-') AS destination,
         nullif(agent, '-') AS request_agent
     FROM log_fields JOIN log_times USING (time_text)
@@ -50,7 +51,9 @@ def finite(name: str) -> str:
 
 def readings(table: str, columns: Sequence[str]) -> str:
     """Defines ``readings``: the table's rows once per non-missing value, with ``column_name`` and ``reading``."""
-    stacked = " UNION ALL ".join(f"SELECT *, '{name}' AS column_name, {name}::DOUBLE AS reading FROM {table}" for name in columns)
+    stacked = " UNION ALL ".join(
+        f"SELECT *, '{name}' AS column_name, {name}::DOUBLE AS reading FROM {table}" for name in columns
+    )
     return f"readings AS (SELECT * FROM ({stacked}) WHERE isfinite(reading))"
 
 

@@ -124,7 +124,8 @@ def stand_fault_context(spark: SparkSession, data_dir: str, days_around: int = 3
     """List each reported fault with its stand's temperatures on the days around it, to check it before repairing."""
     reports = load(spark, data_dir, "stand_faults").dropna().distinct()
     offsets = F.explode(F.sequence(F.lit(-days_around), F.lit(days_around)))
-    around = reports.withColumn("days_from_fault", offsets).withColumn("sale_date", F.date_add("fault_date", "days_from_fault"))
+    around = reports.withColumn("days_from_fault", offsets)
+    around = around.withColumn("sale_date", F.date_add("fault_date", "days_from_fault"))
     context = lookup_join(load(spark, data_dir, "stand_days"), around, ["stand_id", "sale_date"], "inner")
     return context.select(
         "stand_id", "fault_date", "days_from_fault", "row_id", "sale_date", measure("temperature").alias("temperature")
@@ -151,7 +152,8 @@ def stand_readings_repair(spark: SparkSession, data_dir: str, output_dir: str |
     )
     changes = (
         "stack(2, 'temperature', temperature_repaired, old_temperature, temperature, "
-        "'flyers', flyers_repaired, double(old_flyers), double(flyers)) AS (column_name, repaired, old_value, new_value)"
+        "'flyers', flyers_repaired, double(old_flyers), double(flyers)) "
+        "AS (column_name, repaired, old_value, new_value)"
     )
     repairs = repaired.selectExpr("row_id", "stand_id", "sale_date", changes).where("repaired").drop("repaired")
 

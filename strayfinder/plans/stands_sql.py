@@ -87,7 +87,7 @@ FROM stand_days WHERE sale_date IS NOT NULL GROUP BY ALL"""
 DROP_RARE_NULL_ROWS = f"""
 WITH {_DAYS}
 SELECT * FROM days
-QUALIFY {" AND ".join(f"({name} IS NOT NULL OR 100 * count({name}) OVER () <= 99 * count(*) OVER ())" for name in _COLUMNS)}"""
+QUALIFY {" AND ".join(f"({c} IS NOT NULL OR 100 * count({c}) OVER () <= 99 * count(*) OVER ())" for c in _COLUMNS)}"""
 
 STAND_MONTHLY_QUARTILES = f"""
 WITH {_DAYS}

@@ -26,7 +26,8 @@ def connection_options(spark: SparkSession, database: str) -> dict[str, str]:
     }
     if "url" not in options:
         raise ValueError(f"set {SETTINGS_PREFIX}url to a JDBC URL, with {{database}} for the database name")
-    return {**options, "url": options["url"].replace("{database}", database)}
+    defaults = {"fetchsize": str(ROWS_PER_ROUND_TRIP), "batchsize": str(ROWS_PER_ROUND_TRIP)}
+    return {**defaults, **options, "url": options["url"].replace("{database}", database)}
 
 
 def read_query(
@@ -44,7 +45,7 @@ def read_query(
 
     def read(**partitioning: str) -> DataFrame:
         options = {**connection_options(spark, database), **partitioning}
-        return spark.read.load(format="jdbc", dbtable=f"({query}) extract_rows", fetchsize=ROWS_PER_ROUND_TRIP, **options)
+        return spark.read.load(format="jdbc", dbtable=f"({query.strip().removesuffix(';')}) extract_rows", **options)
 
     whole = read()
     if split_by is None:
@@ -58,4 +59,4 @@ def read_query(
 def write_database_table(frame: DataFrame, database: str, table: str, connections: int = DEFAULT_CONNECTIONS) -> None:
     """Create a table in the named database and load the rows into it. It is an error if the table exists."""
     options = connection_options(frame.sparkSession, database)
-    frame.write.save(format="jdbc", dbtable=table, numPartitions=connections, batchsize=ROWS_PER_ROUND_TRIP, **options)
+    frame.write.save(format="jdbc", dbtable=table, numPartitions=connections, **options)

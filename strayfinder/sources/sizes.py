@@ -1,6 +1,6 @@
 """Decisions that depend on how large a table is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -9,12 +9,10 @@ def is_small(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is planned for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def spread(frame: DataFrame, key: str, as_large_as: DataFrame | None = None) -> DataFrame:
+    """Share a small table, which Spark would give to a single task, among all cores before costly work on it.
 
-
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share a small table, which Spark would give to a single task, among all cores before costly work on it."""
+    Where the optimizer cannot know the size, ``as_large_as`` names a stored table that indicates it.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if is_small(frame) else frame
+    return frame.repartition(cores, key) if is_small(frame if as_large_as is None else as_large_as) else frame

@@ -16,6 +16,7 @@ from strayfinder.sources.scratch import materialize
 from strayfinder.streaming.runner import each_batch, start
 
 _SIGHTING = ["view_date", "kind", "visitor"]
+_SIGHTING_SCHEMA = "view_date DATE, kind STRING, visitor STRING"
 
 
 def track_user_spikes(
@@ -58,7 +59,7 @@ def _add_activity(views: DataFrame, output_dir: str, delivery: str) -> None:
     """Add to each day its pages, and those of its users and addresses that it had not seen before."""
     spark = views.sparkSession
     days = _day_table(spark, output_dir)
-    seen = KeyedTable(spark, join_path(output_dir, "sightings"), "view_date DATE, kind STRING, visitor STRING", _SIGHTING)
+    seen = KeyedTable(spark, join_path(output_dir, "sightings"), _SIGHTING_SCHEMA, _SIGHTING)
 
     facts = (
         "stack(3, 'page', '', int(endpoint IS NOT NULL), 'user', string(user_id), 0, 'ip', source_ip, 0) "

@@ -35,7 +35,8 @@ def alert_on_readings(
     """
     fences = fences_from_table(read_table(days.sparkSession, fences_dir))
     alerts = fence_outliers(days.where(F.col("sale_date") >= since), fences, ["row_id", "stand_id", "sale_date"])
-    return start(alerts.writeStream.format("parquet").option("path", join_path(output_dir, "alerts")), output_dir, every)
+    writer = alerts.writeStream.format("parquet").option("path", join_path(output_dir, "alerts"))
+    return start(writer, output_dir, every)
 
 
 def reading_alerts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -93,7 +93,8 @@ MALFORMED_VIEW_LINES = [
 def arrow_table(name: str, rows: Sequence[Sequence | Mapping]) -> pa.Table:
     """Rows, as tuples or as dicts that may leave columns out, in the schema of the named input table."""
     schema = pa.schema([(field.split()[0], _TYPES[field.split()[1]]) for field in SCHEMAS[name].split(",")])
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence]) -> str:

@@ -44,7 +44,8 @@ def pandas_bands(name, values, span, weight):
 
 def test_quiet_days_count_as_zero_between_a_keys_own_first_and_last_day(table):
     days = [START + dt.timedelta(offset) for offset in range(5)]
-    events = [("a", days[0], "x")] * 2 + [("a", days[3], "x")] * 6 + [("b", days[4], None), (None, days[0], "x"), ("a", None, "x")]
+    events = [("a", days[0], "x")] * 2 + [("a", days[3], "x")] * 6
+    events += [("b", days[4], None), (None, days[0], "x"), ("a", None, "x")]
     counts = daily_counts(table("key STRING, day DATE, page STRING", events), ["key"], "day", "page", "n")
     assert_rows(fill_quiet_days(counts, ["key"], "day"), [*zip("aaaab", days, [2, 0, 0, 6, 0])])
 
@@ -77,7 +78,8 @@ def test_a_tiny_deviation_beside_a_huge_level_stays_exact(daily):
 
 
 def test_band_position_is_null_exactly_while_the_series_is_constant(daily):
-    bands = bollinger_bands(daily(flat=[7, 7, 7, 8], idle=[0, 0, 0], faded=[1, *[0] * 2_000]), ["key"], "day", "n", 2, 1)
+    series = daily(flat=[7, 7, 7, 8], idle=[0, 0, 0], faded=[1, *[0] * 2_000])
+    bands = bollinger_bands(series, ["key"], "day", "n", 2, 1)
     undefined = bands.where("pct_b IS NULL").select("key", "stdev")
     flat_start = [(name, deviation) for name in ("flat", "idle") for deviation in (None, 0.0, 0.0)]
     assert_rows(undefined, [*flat_start, ("faded", None)])

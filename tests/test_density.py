@@ -80,11 +80,12 @@ def test_a_grid_that_cannot_be_numbered_is_refused(points_table):
 def test_novelty_equals_brute_force_near_the_edge_of_a_crowd(spark, points_table, tmp_path):
     chance = np.random.default_rng(8)
     past = np.vstack([diagonal(chance, 2_000, 0), [(0, 0), (1, 1)]])
-    later = np.vstack([diagonal(chance, 40, 0.0999), diagonal(chance, 40, -0.1001), chance.uniform(-0.3, 1.3, (200, 2))])
+    just_inside, just_outside = diagonal(chance, 40, 0.0999), diagonal(chance, 40, -0.1001)
+    later = np.vstack([just_inside, just_outside, chance.uniform(-0.3, 1.3, (200, 2))])
     DensityBaseline.fit(*points_table(past.tolist())).save(tmp_path)
 
     frame, _ = points_table([*later.tolist(), (1e300, 0.0), (None, 0.0)])
-    novel = [row[0] for row in rows_of(DensityBaseline.load(spark, tmp_path).score(frame).orderBy("id").select("is_novel"))]
+    novel = [row.is_novel for row in DensityBaseline.load(spark, tmp_path).score(frame).orderBy("id").collect()]
     cores = past[brute_force.dbscan(past, 0.1, 20)[1]]
     assert novel == [*(brute_force.distances(later, cores).min(axis=1) > 0.1), True, None]
     assert set(novel[:40]) == {False} and set(novel[40:80]) == {True}
@@ -94,7 +95,8 @@ def test_novelty_equals_brute_force_near_the_edge_of_a_crowd(spark, points_table
 def test_core_distances_equal_brute_force_at_very_different_densities(points_table, dimensions, k):
     chance = np.random.default_rng(9)
     blobs = [chance.normal(0.5, spread, (300, dimensions)) for spread in (1e-12, 1e-3, 1)]
-    points = np.vstack([*blobs, np.zeros((50, dimensions)), np.ones((k // 2, dimensions)), np.full((1, dimensions), 40)])
+    copies = [np.full((count, dimensions), place) for count, place in ((50, 0), (k // 2, 1), (1, 40))]
+    points = np.vstack([*blobs, *copies])
     frame, features = points_table(points.tolist())
     found = with_core_distance(frame, Space.own_units(frame, features), k).orderBy("id").toArrow()["core_distance"]
     np.testing.assert_allclose(found, np.sort(brute_force.distances(points, points))[:, k - 1], rtol=1e-12, atol=2e-15)

@@ -27,7 +27,9 @@ def assert_good_clustering(points, clusters, centres):
     assert (gaps.min(axis=1) ** 2).sum() <= 1.1 * brute_force.best_kmeans_cost(points, len(centres))
 
 
-@pytest.mark.parametrize("rows, sizes", [(0, (0, 0, 0)), (1, (0, 0, 1)), (2, (0, 1, 1)), (13, (7, 3, 3)), (100, (56, 24, 20))])
+@pytest.mark.parametrize(
+    "rows, sizes", [(0, (0, 0, 0)), (1, (0, 0, 1)), (2, (0, 1, 1)), (13, (7, 3, 3)), (100, (56, 24, 20))]
+)
 def test_held_out_sizes_are_rounded_up(spark, rows, sizes):
     split, reported = random_split(spark.range(rows), "id")
     assert tuple(reported.values()) == sizes
@@ -43,7 +45,8 @@ def test_a_split_depends_only_on_keys_and_seed(spark):
 
 def test_a_split_is_exact_and_unrelated_to_key_order(spark, data_dir, tmp_path):
     tables = data_dir(parcels=[{"parcelid": key} for key in range(10_001)])
-    names = np.array([name for _, name in sorted(rows_of(profiles.train_validate_test_split(spark, tables, output_dir=tmp_path)))])
+    split = profiles.train_validate_test_split(spark, tables, output_dir=tmp_path)
+    names = np.array([name for _, name in sorted(rows_of(split))])
     assert Counter(names) == split_sizes(10_001)
     for name, share in (("train", 0.56), ("validate", 0.24), ("test", 0.2)):
         shares = np.array([(tenth == name).mean() for tenth in np.array_split(names, 10)])
@@ -53,7 +56,8 @@ def test_a_split_is_exact_and_unrelated_to_key_order(spark, data_dir, tmp_path):
 
 def test_scaling_is_unclipped_and_can_be_undone_from_storage(spark, table, tmp_path):
     schema = "x DOUBLE, constant INT, empty DOUBLE"
-    train, later = table(schema, [(0.0, 5, None), (10.0, 5, math.nan)]), table(schema, [(20.0, 7, 1.0), (math.inf, 5, None)])
+    train = table(schema, [(0.0, 5, None), (10.0, 5, math.nan)])
+    later = table(schema, [(20.0, 7, 1.0), (math.inf, 5, None)])
     assert_rows(Scaler.fit(train, train.columns).transform(later), [(2.0, 2.0, None), (None, 0.0, None)])
 
     standard = Scaler.fit(train, train.columns, STANDARD)
@@ -63,7 +67,8 @@ def test_scaling_is_unclipped_and_can_be_undone_from_storage(spark, table, tmp_p
 
 
 def test_levels_that_differ_only_slightly_get_their_own_indicators(spark, table, tmp_path):
-    schema, zones = "id INT, zone STRING, code INT, empty STRING", ["R1", "r1", " r1", "r1_2", "", "it's ${env:HOME}", "x" * 500]
+    schema = "id INT, zone STRING, code INT, empty STRING"
+    zones = ["R1", "r1", " r1", "r1_2", "", "it's ${env:HOME}", "x" * 500]
     train = table(schema, [(number, zone, number % 2, None) for number, zone in enumerate(zones)])
     OneHotEncoder.fit(train, ["zone", "code", "empty"], leave_out={"code": 0}).save(spark, tmp_path)
 
@@ -79,7 +84,8 @@ def test_levels_that_differ_only_slightly_get_their_own_indicators(spark, table,
 def test_kmeans_finds_a_rare_remote_cluster_whatever_the_partitioning(spark, table, tmp_path):
     chance = np.random.default_rng(12)
     points = np.vstack([*[chance.normal(centre, 0.001, (7_000, 2)) for centre in (0, 0.01, 0.02)], [(1, 1)]])
-    frame = table("id BIGINT, x DOUBLE, y DOUBLE", [(-1, None, 0.0), *[(n, *point) for n, point in enumerate(points.tolist())]])
+    rows = [(number, *point) for number, point in enumerate(points.tolist())]
+    frame = table("id BIGINT, x DOUBLE, y DOUBLE", [(-1, None, 0.0), *rows])
     KMeans.fit(frame, "id", ["x", "y"], 4).save(spark, tmp_path)
 
     model = KMeans.load(spark, tmp_path)
@@ -106,9 +112,11 @@ def test_sales_are_clustered_on_train_and_judged_by_their_clusters_fence(spark,
     assert_matches_sql(clustered.drop("cluster_id", "centre"), expected, awkward_dir)
     rows = clustered.toArrow().to_pandas()
     train = rows[rows.split == "train"]
-    assert_good_clustering(train[features].to_numpy(), train.cluster_id.to_numpy(), np.stack(train.groupby("cluster_id").centre.first()))
+    centres = np.stack(train.groupby("cluster_id").centre.first())
+    assert_good_clustering(train[features].to_numpy(), train.cluster_id.to_numpy(), centres)
 
-    judged = sales.cluster_error_outliers(spark, awkward_dir).toArrow().to_pandas().merge(rows, on=["transaction_id", "cluster_id"])
+    judged = sales.cluster_error_outliers(spark, awkward_dir).toArrow().to_pandas()
+    judged = judged.merge(rows, on=["transaction_id", "cluster_id"])
     errors = judged[judged.split == "train"].groupby("cluster_id").abs_logerror
     bounds = judged.cluster_id.map(errors.quantile(0.75) + 3 * (errors.quantile(0.75) - errors.quantile(0.25)))
     assert len(judged) == len(rows)

@@ -73,7 +73,8 @@ def test_unknown_codes_pass_through(evaluate):
 
 def test_requests_are_normalized_in_one_sweep(evaluate):
     requests = ['"GET /a?page=2 HTTP/1.1"', "GET /a?pa?page=1ge=2 HTTP/2", "get /a?Page=2&page=3?page=last", None]
-    assert evaluate("STRING", requests, normalize_request(F.col("x"))) == ["GET /a ", "GET /a?page=2 HTTP/2", *requests[2:]]
+    expected = ["GET /a ", "GET /a?page=2 HTTP/2", *requests[2:]]
+    assert evaluate("STRING", requests, normalize_request(F.col("x"))) == expected
     assert evaluate("STRING", requests[:1], normalize_request(F.col("x"), trim=True)) == ["GET /a"]
 
 
@@ -93,7 +94,7 @@ def test_dates_are_read_strictly_and_months_named_in_full(evaluate):
 
 
 def test_a_period_includes_both_ends_and_a_whole_last_day(evaluate):
-    times = [dt.datetime(2020, 1, 1, 9), dt.datetime(2020, 1, 1, 10), dt.datetime(2020, 1, 2, 23, 59, 59), dt.datetime(2020, 1, 3)]
+    times = [dt.datetime(2020, 1, *day_and_time) for day_and_time in ((1, 9), (1, 10), (2, 23, 59, 59), (3, 0))]
     whole_day = in_period(F.col("x"), "2020-01-01 10:00", "2020-01-02")
     assert evaluate("TIMESTAMP_NTZ", times, whole_day) == [False, True, True, False]
     with_offset = in_period(F.col("x"), "2020-01-01", "2020-01-01T11:00+01:00")

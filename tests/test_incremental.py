@@ -104,7 +104,8 @@ def test_streamed_address_counts_survive_a_replay(spark, awkward_dir, interrupte
 def test_streamed_rare_events_equal_the_batch_scores(spark, awkward_dir, interrupted, tmp_path):
     fit_baseline(log_events(spark, awkward_dir)).save(tmp_path / "baseline")
     output = interrupted(
-        "access_log", lambda lines, out: access.alert_on_rare_events(lines, tmp_path / "baseline", BASELINE_PERIOD[1], out)
+        "access_log",
+        lambda lines, out: access.alert_on_rare_events(lines, tmp_path / "baseline", BASELINE_PERIOD[1], out),
     )
     expected = f"""
         WITH {LOG_LINES}, {scored("log_lines")}
@@ -117,9 +118,12 @@ def test_streamed_readings_raise_each_alert_once(spark, awkward_dir, interrupted
     days, since = load(spark, awkward_dir, "stand_days"), "2017-08-01"
     past, later = days.where(days.sale_date < since), days.where(days.sale_date >= since)
     readings.learn_fences(past, tmp_path / "fences")
-    output = interrupted("stand_days", lambda rows, out: readings.alert_on_readings(rows, tmp_path / "fences", since, out))
+    output = interrupted(
+        "stand_days", lambda rows, out: readings.alert_on_readings(rows, tmp_path / "fences", since, out)
+    )
     alerts = readings.reading_alerts(spark, output)
-    expected = fence_outliers(later, fit_fences(past, readings.WATCHED_MEASURES, [3]), ["row_id", "stand_id", "sale_date"])
+    fences = fit_fences(past, readings.WATCHED_MEASURES, [3])
+    expected = fence_outliers(later, fences, ["row_id", "stand_id", "sale_date"])
     assert_rows(alerts, expected.select(*alerts.columns))
     assert not alerts.isEmpty()
 

@@ -33,7 +33,8 @@ def test_access_log_lines_end_up_either_as_events_or_in_quarantine(spark, tmp_pa
 
     rows = rows_of(events)
     assert len(rows) == len(valid)
-    assert rows.count(("192.0.2.1", dt.datetime(2019, 4, 16, 23), "GET /a&page=3 HTTP/1.1", 200, 1.0, None, "demo agent/1.0")) == 2
+    cleaned = ("192.0.2.1", dt.datetime(2019, 4, 16, 23), "GET /a&page=3 HTTP/1.1", 200, 1.0, None, "demo agent/1.0")
+    assert rows.count(cleaned) == 2
     assert (None, dt.datetime(2019, 4, 17, 4, 11, 50), None, None, None, None, None) in rows
     assert_rows(read_table(spark, tmp_path / "out/quarantine").select("line"), zip(tables.MALFORMED_ACCESS_LINES))
     stored_times = [time for path in sorted(events.inputFiles()) for time in pq.read_table(path)["ts"].to_pylist()]
@@ -115,8 +116,10 @@ def test_a_crowded_sketch_never_underestimates_and_keeps_its_size(spark, table,
 
 
 def test_sketched_address_counts_are_within_their_error(spark, awkward_dir):
-    history = Counter(row["source_ip"] for row in tables.read_rows(awkward_dir, "page_views") if row["source_ip"] is not None)
-    new_lines = run_sql(f"WITH {NEW_VIEWS} SELECT source_ip, count(*) FROM new_views WHERE source_ip NOTNULL GROUP BY 1", awkward_dir)
+    history = Counter(row["source_ip"] for row in tables.read_rows(awkward_dir, "page_views"))
+    del history[None]
+    per_address = "SELECT source_ip, count(*) FROM new_views WHERE source_ip IS NOT NULL GROUP BY source_ip"
+    new_lines = run_sql(f"WITH {NEW_VIEWS} {per_address}", awkward_dir)
     scores = rows_of(activity.approx_ip_rarity_scores(spark, awkward_dir))
     assert_rows([row[:2] for row in scores], rows_of(new_lines))
     for address, _, rows, estimate, proba in scores:

@@ -48,7 +48,8 @@ def test_quantiles_of_arbitrary_values(spark, values):
 @pytest.mark.parametrize("small_group_rows", [50, 100_000])
 def test_group_quantiles_are_the_same_for_small_and_large_groups(table, small_group_rows):
     chance = np.random.default_rng(4)
-    groups = {name: chance.lognormal(0, 1, size) for name, size in (("hot", 2_000), (None, 500), ("few", 6), ("one", 1))}
+    sizes = {"hot": 2_000, None: 500, "few": 6, "one": 1}
+    groups = {name: chance.lognormal(0, 1, size) for name, size in sizes.items()}
     frame = table("g STRING, x DOUBLE, y DOUBLE", [(name, x, None) for name, values in groups.items() for x in values])
     found = rows_of(group_quantiles(frame, ["g"], ["x", "y"], PROBABILITIES, small_group_rows))
     assert len(found) == len(groups)
@@ -78,7 +79,8 @@ def test_scores_use_the_sample_deviation_and_skip_constant_columns(readings):
     [(name, value, score)] = rows_of(sigma_outliers(readings, readings.columns, [], sigmas=2))
     assert (name, value, round(score, 6)) == ("x", 30.0, 2.455107)
     assert sigma_outliers(readings, readings.columns, [], sigmas=3).isEmpty()
-    assert with_zscores(readings, ["constant", "empty"]).dropna("all", subset=["z_score_constant", "z_score_empty"]).isEmpty()
+    scored = with_zscores(readings, ["constant", "empty"])
+    assert set(rows_of(scored.select("z_score_constant", "z_score_empty"))) == {(None, None)}
 
 
 def test_normality_recognizes_a_bell_at_any_level(table):

@@ -18,7 +18,8 @@ from tests.comparing import assert_rows, rows_of
 @pytest.fixture
 def oddities(table):
     """Whole numbers that a double cannot tell apart, both zeros, near-equal texts, and awkward column names."""
-    rows = [(2**60, 0.0, "", None), (2**60 + 1, -0.0, "é", None), (None, math.nan, "é", None), (1, math.inf, None, None)]
+    texts = ["", "\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}", None]
+    rows = zip([2**60, 2**60 + 1, None, 1], [0.0, -0.0, math.nan, math.inf], texts, [None] * 4)
     return table("`big.id` BIGINT, `a b` DOUBLE, value STRING, empty INT", rows)
 
 
@@ -54,7 +55,8 @@ def test_estimated_cardinality_is_within_five_percent(spark, awkward_dir):
     [(_, filled, estimate)] = rows_of(profile.approx_cardinality(spark.range(300_000)))
     assert 0.95 * filled <= estimate <= filled == 300_000
     exact = profiles.column_info(spark, awkward_dir, "parcels").select("column_name", "non_missing", "distinct_values")
-    for found, truth in zip(sorted(rows_of(profiles.approx_column_cardinality(spark, awkward_dir))), sorted(rows_of(exact))):
+    estimated = profiles.approx_column_cardinality(spark, awkward_dir)
+    for found, truth in zip(sorted(rows_of(estimated)), sorted(rows_of(exact)), strict=True):
         assert found == (*truth[:2], pytest.approx(truth[2], rel=0.05))
 
 
@@ -70,7 +72,8 @@ def test_bins_equal_those_of_pandas_and_numpy_for_values_on_the_edges(table):
         counts, edges = np.histogram(column)
         expected += zip([name] * 10, range(1, 11), edges.tolist(), edges[1:].tolist(), counts.tolist())
     assert_rows(histograms(frame, frame.columns), expected)
-    assert_rows(pair_grid(frame, frame.columns).select("x_cell", "y_cell", "row_count"), [(1, 1, 1), (2, 1, 3), (3, 1, 1), (10, 1, 2)])
+    cells = pair_grid(frame, frame.columns).select("x_cell", "y_cell", "row_count")
+    assert_rows(cells, [(1, 1, 1), (2, 1, 3), (3, 1, 1), (10, 1, 2)])
 
 
 def test_sparse_thresholds_round_half_to_even(table):

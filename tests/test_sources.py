@@ -86,7 +86,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_csv_gives_back_exactly_what_was_written(spark, table, tmp_path):
-    texts = [None, "", "NULL", '""', '"', " padded ", "a,b", 'say "hi"', "back\\", "\\\"", "a\nb", "a\r\nb", "a\rb", "\r", "# x"]
+    texts = [None, "", "NULL", '""', '"', " padded ", "a,b", 'say "hi"', "back\\", '\\"', "# x"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\r"]
     texts += ["\t", "é☀", "nul\0byte", "x" * 50_000]
     numbers = [None, math.nan, math.inf, -math.inf, 0.1, 1e-320]
     time = dt.datetime(2019, 3, 10, 2, 30, 0, 123456)
