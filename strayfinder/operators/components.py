@@ -35,10 +35,12 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
 
 def rename_nodes(frame: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` by their components. A node that is not listed stays as it is."""
+    renamed = frame
     for column in columns:
-        renamed = lookup_join(frame, components.select("node", "component").toDF(column, "_merged"), [column])
-        frame = renamed.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
-    return frame
+        merged = components.select("node", "component").toDF(column, "_merged")
+        renamed = lookup_join(renamed, merged, [column], skew_of=frame)
+        renamed = renamed.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    return renamed
 
 
 def _in_memory(edges: pa.Table) -> pa.Table:

@@ -43,8 +43,9 @@ def _label(frame: DataFrame, key: str, space: Space, settings: Sequence[Setting]
     adjacent = census.fringe().join(clusters.toDF("other_cell", "label"), "other_cell", "left")
     fringe = materialize(adjacent.groupBy(*census.place).agg(F.expr(f"coalesce(min(label), {NOISE}) AS fringe_label")))
 
-    rows = lookup_join(census.grid.place(frame), as_placed(clusters), ["_cell"])
-    return lookup_join(rows, as_placed(fringe), as_placed(fringe).columns[:-1]).selectExpr(
+    placed = census.grid.place(frame)
+    rows = lookup_join(placed, as_placed(clusters), ["_cell"])
+    return lookup_join(rows, as_placed(fringe), ["_cell", *space.each("_x#")], skew_of=placed).selectExpr(
         *map(quoted, frame.columns),
         "_setting",
         "coalesce(_fringe_label, _label) AS label",

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import quoted, require_columns
 from strayfinder.functions.numbers import double_sql, is_finite_sql
-from strayfinder.operators.joins import lookup_join
+from strayfinder.operators.joins import salted_join
 from strayfinder.operators.scaling import Scale, Scaler
+from strayfinder.sources.sizes import is_small
 
 # Added to eps, so that rounding cannot part two points that are exactly eps apart.
 RADIUS_TOLERANCE = 1e-12
@@ -167,7 +168,12 @@ class Grid:
         ]
         homed = boxes.selectExpr("*", f"{block} AS block").selectExpr("*", f"explode(array({', '.join(steps)})) step")
         probes = homed.withColumn("other_block", F.expr("block + step"))
-        pairs = lookup_join(probes, as_other(cells.selectExpr("*", f"{block} AS block")), ["other_block"], "inner")
+        others = as_other(cells.selectExpr("*", f"{block} AS block"))
+        # The optimizer does not see how far the probes fan out, so it must not get the chance to broadcast them.
+        if is_small(cells):
+            pairs = probes.join(F.broadcast(others), "other_block")
+        else:
+            pairs = salted_join(probes, others, ["other_block"], "inner")
         return pairs.where(~self.apart()).drop("block", "step", "other_block")
 
     def setting_number(self) -> Column:

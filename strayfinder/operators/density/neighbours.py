@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strayfinder.functions.numbers import double_sql
 from strayfinder.operators.density.grid import Space
-from strayfinder.operators.joins import lookup_join
+from strayfinder.operators.joins import lookup_join, salted_join
 from strayfinder.sources.scratch import materialize
 
 # The curve resolves this many chunks of this many bits on each axis, a little more than a double's precision.
@@ -122,7 +122,7 @@ def _pairs_within_bound(spots: DataFrame, space: Space) -> DataFrame:
         .selectExpr("level", *each(f"floor(_x# / {extent} * cells) AS c#"), *each("_x# AS other_x#"))
         .select(_cell_number(space), *each("other_x#"))
     )
-    pairs = lookup_join(residents, probes, ["cell"], "inner")
+    pairs = salted_join(residents, probes, ["cell"], "inner")
     measured = pairs.selectExpr("id", "bound", f"{space.squared_length('_x# - other_x#')} AS squared")
     return measured.where("squared <= bound * bound").drop("bound")
 

@@ -54,11 +54,12 @@ class DensityBaseline:
         """
         grid, each = Grid(self.space, [self.setting]), self.space.each
         core_cells = self.cells.selectExpr("cell AS _cell", "true AS _in_core_cell")
-        rows = lookup_join(grid.place(frame), core_cells, ["_cell"])
+        placed = grid.place(frame)
+        rows = lookup_join(placed, core_cells, ["_cell"])
         doubtful = rows.where("_cell >= 0 AND _in_core_cell IS NULL").selectExpr("_cell AS cell", *each("_x# AS x#"))
         pairs = materialize(grid.nearby(grid.as_boxes(doubtful.distinct()), self.cells))
         near = materialize(in_contact(grid, pairs, each("x#"), self.cores, sides=["other_"]))
 
-        judged = lookup_join(rows, as_placed(near.selectExpr("*", "true AS near_core")), each("_x#"))
+        judged = lookup_join(rows, as_placed(near.selectExpr("*", "true AS near_core")), each("_x#"), skew_of=placed)
         is_novel = f"CASE WHEN {self.space.is_point_sql} THEN _in_core_cell IS NULL AND _near_core IS NULL END"
         return judged.selectExpr(*map(quoted, frame.columns), f"{is_novel} AS is_novel")

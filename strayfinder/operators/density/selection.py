@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from strayfinder.operators.density.cores import Census
 from strayfinder.operators.density.grid import Setting, Space
 
-# Radii for features that are scaled to [0, 1], each about 1.4 times the one before.
-RADII = (0.025, 0.035, 0.05, 0.07, 0.1, 0.14, 0.2, 0.28)
+# The radii to try, as multiples of the spacing that the points would have if they filled the space evenly.
+SPACINGS = (0.7, 1.0, 1.4, 2.0, 2.8)
 MIN_SAMPLES = (5, 10, 20)
 
 # Outliers are rare by definition: a setting that rejects more than this share has missed the clusters.
@@ -36,17 +36,20 @@ class Candidate(NamedTuple):
 
 
 def score_settings(
-    frame: DataFrame, space: Space, radii: Sequence[float] = RADII, min_samples: Sequence[int] = MIN_SAMPLES
+    frame: DataFrame, space: Space, radii: Sequence[float] = (), min_samples: Sequence[int] = MIN_SAMPLES
 ) -> list[Candidate]:
-    """Score every combination of the given values. The largest radius serves only to test the one before it."""
-    radii = sorted(set(radii))
+    """Score every combination of the given values. The largest radius serves only to test the one before it.
+
+    Without ``radii``, they follow from the number of points: among more points, outliers too lie closer together.
+    """
+    points = frame.where(space.is_point_sql).count()
+    spacing = space.extent / max(points, 1) ** (1 / space.dimensions)
+    radii = sorted(set(radii or [float(f"{multiple * spacing:.2g}") for multiple in SPACINGS]))
     if len(radii) < 2:
         raise ValueError("name at least two different radii")
     settings = [Setting(eps, count) for count in min_samples for eps in radii]
     census = Census.take(frame, space, settings)
-    number = census.grid.setting_number()
-    points = census.cells.where(number == 0).agg(F.sum("weight")).collect()[0][0] or 0
-    counted = dict(census.noise().groupBy(number).agg(F.sum("copies")).collect())
+    counted = dict(census.noise().groupBy(census.grid.setting_number()).agg(F.sum("copies")).collect())
     noise = {setting: counted.get(position, 0) for position, setting in enumerate(settings)}
 
     candidates = []

@@ -16,24 +16,40 @@ _MIN_SAMPLED_ROWS = 10
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", null_matches: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_matches: bool = False,
+    skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, which may be skewed, to a ``lookup`` table that has few rows per key.
 
-    If a side is under the session's broadcast limit, this is a plain join. Otherwise the keys that would
-    overload a task are salted: their facts are spread in proportion to their share, and only their lookup
-    rows are copied. Finding them reads ``facts`` once more, so materialize it first if it is costly.
-
+    If a side is under the session's broadcast limit, this is a plain join, and otherwise a ``salted_join``.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_matches``, null equals null.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be joined as {how!r}")
     if is_small(lookup) or is_small(facts):
         return _join(facts, lookup, keys, how, null_matches)
+    return salted_join(facts, lookup, keys, how, null_matches, skew_of)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_matches: bool = False,
+    skew_of: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup_join`` that shuffles both sides, and divides each key that would overload a task.
 
-    hot = F.broadcast(_hot_keys(facts, keys))
+    The facts of such a key are spread in proportion to its share, and only its lookup rows are copied. Finding
+    those keys reads ``facts`` once more. If that is costly, as after an earlier join, ``skew_of`` names a cheaper
+    table in which the keys are spread alike.
+    """
+    hot = F.broadcast(_hot_keys(facts if skew_of is None else skew_of, keys))
     if hot.isEmpty():
-        return _join(facts, lookup, keys, how, null_matches)
+        return _join(facts, lookup.hint("merge"), keys, how, null_matches)
 
     # The salt depends on no row order, so a retried task repeats it. The partition number parts exact copies.
     content = [quoted(field.name) for field in facts.schema if isinstance(field.dataType, AtomicType)]
@@ -41,7 +57,7 @@ def lookup_join(
     salted = _join(facts, hot, keys, "left", True).withColumn("_salt", salt).drop("_ways")
     every_salt = F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
     copied = _join(lookup, hot, keys, "left", True).withColumn("_salt", every_salt).drop("_ways")
-    return _join(salted, copied, [*keys, "_salt"], how, null_matches).drop("_salt")
+    return _join(salted, copied.hint("merge"), [*keys, "_salt"], how, null_matches).drop("_salt")
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -60,6 +76,8 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_matches: bool) -> DataFrame:
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be joined as {how!r}")
     renamed = {key: f"_right_{position}" for position, key in enumerate(keys)}
     operator = "<=>" if null_matches else "="
     condition = " AND ".join(f"{quoted(key)} {operator} {other}" for key, other in renamed.items())

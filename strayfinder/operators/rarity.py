@@ -37,7 +37,7 @@ def with_total(counts: DataFrame, source: DataFrame, by: str, count: str, name:
 
     Summing first and joining back keeps a value that has very many partners out of any single task.
     """
-    return lookup_join(counts, source.groupBy(by).agg(F.sum(count).alias(name)), [by], "inner")
+    return lookup_join(counts, source.groupBy(by).agg(F.sum(count).alias(name)), [by], "inner", skew_of=source)
 
 
 def extremes(counts: DataFrame, column: str, count: str, top: int, bottom: int) -> DataFrame:
@@ -79,11 +79,11 @@ def conditional_table(pairs: DataFrame, given: str, outcome: str) -> DataFrame:
     )
 
 
-def score_values(events: DataFrame, frequencies: DataFrame, column: str) -> DataFrame:
+def score_values(events: DataFrame, frequencies: DataFrame, column: str, skew_of: DataFrame | None = None) -> DataFrame:
     """Add ``<column>_proba`` from a frequency table. Null matches null, and an unseen value scores 0."""
     score = f"{column}_proba"
     known = frequencies.select(column, F.col("proba").alias(score))
-    return lookup_join(events, known, [column], null_matches=True).fillna(0, [score])
+    return lookup_join(events, known, [column], null_matches=True, skew_of=skew_of).fillna(0, [score])
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,7 @@ class RarityBaseline:
         pair = [self.given, self.outcome]
         scores = [self._conditional_score, f"{self.given}_{self.outcome}_count"]
         with_pair = lookup_join(events, self.conditional.select(*pair, *scores), pair).fillna(0, scores)
-        scored = score_values(with_pair, self.marginal, self.given)
+        scored = score_values(with_pair, self.marginal, self.given, skew_of=events)
         return scored.select(*events.columns, f"{self.given}_proba", *scores)
 
     def is_rare(self, marginal_below: float = RARE_EVENT, conditional_below: float = RARE_EVENT) -> Column:

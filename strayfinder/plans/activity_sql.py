@@ -1,6 +1,6 @@
 """What the exact jobs of ``activity`` return, as DuckDB SQL."""
 
-from strayfinder.plans.shared_sql import density_labels, min_max
+from strayfinder.plans.shared_sql import NEW_VIEWS, density_labels, min_max
 
 DAILY_ACTIVITY = """
 SELECT view_date, count(endpoint) AS pages_accessed, count(DISTINCT user_id) AS users, count(DISTINCT source_ip) AS ips
@@ -75,3 +75,8 @@ SELECT cohort_id, endpoint, count(*) AS views, count(*) / of_cohort AS proba_in_
     site_views / everything AS site_proba
 FROM counted WHERE cohort_id IS NOT NULL
 GROUP BY cohort_id, endpoint, of_cohort, site_views, everything HAVING 100 * count(*) < of_cohort"""
+
+# The exact part of approx_ip_rarity_scores.
+NEW_LINES_PER_IP = f"""
+WITH {NEW_VIEWS}
+SELECT source_ip, count(*) AS new_lines FROM new_views WHERE source_ip IS NOT NULL GROUP BY source_ip"""

@@ -10,7 +10,7 @@ from strayfinder.operators.density.clusters import NOISE, dbscan, dbscan_sweep,
 from strayfinder.operators.density.cores import noise_rows
 from strayfinder.operators.density.grid import Setting, Space
 from strayfinder.operators.density.neighbours import with_core_distance
-from strayfinder.operators.density.selection import MIN_SAMPLES, RADII, best_candidate, score_settings
+from strayfinder.operators.density.selection import MIN_SAMPLES, best_candidate, score_settings
 from strayfinder.operators.fences import MILD, count_outliers, fence_outliers, fit_approx_fences, fit_fences
 from strayfinder.operators.quantiles import group_quantiles
 from strayfinder.operators.sigma import sigma_outliers
@@ -117,7 +117,7 @@ def dbscan_parameter_selection(
     spark: SparkSession,
     data_dir: str,
     features: Sequence[str] = MAIN_PRODUCTS,
-    radii: Sequence[float] = RADII,
+    radii: Sequence[float] = (),
     min_samples: Sequence[int] = MIN_SAMPLES,
     output_dir: str | None = None,
 ) -> DataFrame:

@@ -89,10 +89,11 @@ def latest_snapshot(parcels: DataFrame, sales: DataFrame, codes: DataFrame, year
     recent = sales.where(F.col("transactiondate") >= f"{year:04d}-01-01")
     latest = latest_per_key(recent, ["parcelid"], "transactiondate").where(F.year("transactiondate") == year)
     located = null_non_finite(parcels).dropna(subset=["latitude", "longitude"])
-    snapshot = lookup_join(null_non_finite(latest), located, ["parcelid"], "inner")
+    snapshot = lookup_join(null_non_finite(latest), located, ["parcelid"], "inner", skew_of=recent)
     for name in DESCRIBED_CODES:
         code_list = codes.where(F.col("code_list") == f"{name}type").select("type_id", "type_desc")
-        snapshot = lookup_join(snapshot, code_list.toDF(f"{name}typeid", f"{name}desc"), [f"{name}typeid"])
+        code = f"{name}typeid"
+        snapshot = lookup_join(snapshot, code_list.toDF(code, f"{name}desc"), [code], skew_of=parcels)
     return snapshot.select(KEY, *SNAPSHOT_COLUMNS)
 
 

@@ -76,3 +76,10 @@ _HOMES_WITH_ERROR = f"(FROM ({PARCEL_WRANGLE_CLEAN}) WHERE abs_logerror IS NOT N
 HOME_DENSITY_OUTLIERS = f"""
 SELECT transaction_id, parcelid, bedroomcnt, calculatedfinishedsquarefeet, label
 FROM ({density_labels(_HOMES_WITH_ERROR, "transaction_id", ("bedroomcnt", "calculatedfinishedsquarefeet"))})"""
+
+# The exact part of parcel_model_ready, once its scaling is undone.
+UNSCALED_HOME_FEATURES = f"""
+SELECT transaction_id, bathroomcnt, ppsqft, tax_rate, age, abs_logerror,
+    ((yearbuilt_bin = 1) IS TRUE)::INT AS built_before_1978, ((yearbuilt_bin = 3) IS TRUE)::INT AS built_after_2000,
+    ((county = 'LA') IS TRUE)::INT AS county_la, ((county = 'Orange') IS TRUE)::INT AS county_orange
+FROM ({PARCEL_WRANGLE_CLEAN})"""

@@ -23,6 +23,12 @@ HISTORY = "history"
 _USER_DAY = ["user_id", "view_date"]
 
 
+def on_days_of(stored: DataFrame, views: DataFrame) -> DataFrame:
+    """The stored rows of the days that occur in ``views``. A literal filter lets the scan skip all other days."""
+    days = views.dropna(subset="view_date").selectExpr("unix_date(view_date)").distinct().collect()
+    return stored.where(f"view_date IN ({', '.join(f'date_from_unix_date({day})' for [day] in days) or 'NULL'})")
+
+
 class DailyCounts:
     """The ``pages`` per user and day, with the last ``delivery`` that changed them and the count before that."""
 
@@ -32,7 +38,7 @@ class DailyCounts:
 
     def apply(self, views: DataFrame, delivery: str) -> None:
         """Add page views to the counts of their days, however old those are."""
-        stored = self.table.read().select(*_USER_DAY, F.col("pages").alias("previous_pages"))
+        stored = on_days_of(self.table.read(), views).select(*_USER_DAY, F.col("pages").alias("previous_pages"))
         merged = daily_pages(views, "user_id").join(stored, _USER_DAY, "left")
         totals = {"pages": F.expr("pages + coalesce(previous_pages, 0)"), "delivery": F.lit(delivery)}
         self.table.merge(merged.withColumns(totals), delivery)

@@ -39,3 +39,13 @@ vocabulary AS (SELECT DISTINCT level, true AS is_known FROM levels WHERE split =
 SELECT transaction_id, split, (SELECT count(*) FROM vocabulary)::INT AS indicator_count,
     coalesce(list(level ORDER BY position) FILTER (is_known), []) AS hot_indicators
 FROM levels LEFT JOIN vocabulary USING (level) GROUP BY transaction_id, split"""
+
+# The exact part of location_price_clusters.
+SCALED_LOCATIONS_AND_PRICES = f"""
+WITH {_SPLIT_SALES},
+priced AS (SELECT *, taxvaluedollarcnt / nullif(calculatedfinishedsquarefeet, 0) AS ppsqft FROM split_sales)
+SELECT transaction_id, split,
+    {min_max("latitude", "split = 'train'")} AS scaled_latitude,
+    {min_max("longitude", "split = 'train'")} AS scaled_longitude,
+    {min_max("ppsqft", "split = 'train'")} AS scaled_ppsqft
+FROM priced WHERE latitude + longitude + ppsqft IS NOT NULL"""

@@ -135,7 +135,7 @@ def spike_drilldown_views(spark: SparkSession, data_dir: str, output_dir: str |
     suspects = theirs.groupBy("user_id").agg(F.count("*").alias("user_spikes"))
     spike_days = theirs.select("user_id", "view_date", F.col("pages").alias("spike_pages"))
     history = lookup_join(views, suspects, ["user_id"], "inner")
-    marked = lookup_join(history, spike_days, ["user_id", "view_date"])
+    marked = lookup_join(history, spike_days, ["user_id", "view_date"], skew_of=views)
     return marked.select(*views.columns, "spike_pages", "user_spikes")
 
 

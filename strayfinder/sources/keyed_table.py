@@ -63,6 +63,14 @@ class KeyedTable:
         if len(versions) >= self._compact_after:
             self._write(self.read(), F.lit(False), position, _SNAPSHOT)
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that neither a read nor the latest merge needs any more.
+
+        They may be deleted once their deliveries will not be offered again, for they are also the record of those.
+        """
+        versions = complete_versions(self.spark, self.path)
+        return [version.path for version in versions[: -len(self._live_versions()) - 1]]
+
     def _write(self, rows: DataFrame, deleted: Column, position: int, label: str) -> None:
         stored = rows.select(*self.columns, deleted.alias("_deleted"), F.lit(position).alias("_version"))
         typed = stored.to(StructType.fromDDL(self._stored_schema))

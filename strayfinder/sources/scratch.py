@@ -4,11 +4,13 @@ A result that several later steps read is written there as Parquet. It then surv
 its lineage is cut, and the optimizer knows its real size when it chooses a join.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +26,16 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The library's folder on the storage that all executors share.
 
-    Only a local session without the setting falls back to a temporary folder.
+    Only a local session without the setting falls back to a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="strayfinder-"))
+        temporary = tempfile.TemporaryDirectory(prefix="strayfinder-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(Path(temporary.name).as_uri())
         root = context.getCheckpointDir()
     return join_path(root, "strayfinder")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strayfinder.plans.incremental import SpikeTable
+from strayfinder.plans.incremental import SpikeTable, on_days_of
 from strayfinder.plans.traffic import SEARCH_WEIGHT, SPAN
 from strayfinder.sources.files import join_path
 from strayfinder.sources.keyed_table import KeyedTable
@@ -66,7 +66,8 @@ def _add_activity(views: DataFrame, output_dir: str, delivery: str) -> None:
         "AS (kind, visitor, pages)"
     )
     distinct = views.selectExpr("view_date", facts).where("visitor IS NOT NULL").groupBy(*_SIGHTING)
-    news = materialize(distinct.agg(F.sum("pages").alias("pages")).join(seen.read(), _SIGHTING, "left_anti"))
+    known = on_days_of(seen.read(), views)
+    news = materialize(distinct.agg(F.sum("pages").alias("pages")).join(known, _SIGHTING, "left_anti"))
 
     added = news.groupBy("view_date").agg(
         F.sum("pages").alias("new_pages"),

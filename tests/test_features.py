@@ -11,11 +11,11 @@ from strayfinder.operators.kmeans import KMeans
 from strayfinder.operators.scaling import STANDARD, Scaler
 from strayfinder.operators.splitting import random_split, split_sizes
 from strayfinder.plans import homes, profiles, sales
-from strayfinder.plans.homes_sql import PARCEL_WRANGLE_CLEAN, SALES
-from strayfinder.plans.shared_sql import by_date, min_max
+from strayfinder.plans.homes_sql import UNSCALED_HOME_FEATURES
+from strayfinder.plans.sales_sql import SCALED_LOCATIONS_AND_PRICES
 from strayfinder.sources.versions import read_table
 from tests import brute_force
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.tables import read_rows
 
 
@@ -102,14 +102,7 @@ def test_kmeans_ends_with_fewer_distinct_points_than_clusters(table):
 def test_sales_are_clustered_on_train_and_judged_by_their_clusters_fence(spark, awkward_dir):
     clustered = sales.location_price_clusters(spark, awkward_dir)
     features = [f"scaled_{name}" for name in homes.LOCATION_PRICE]
-    scaled = ", ".join(min_max(name, "split = 'train'") + f" AS scaled_{name}" for name in homes.LOCATION_PRICE)
-    expected = f"""
-        WITH {SALES}
-        SELECT transaction_id, split, {scaled} FROM (
-            SELECT *, {by_date("transactiondate")} AS split,
-                taxvaluedollarcnt / nullif(calculatedfinishedsquarefeet, 0) AS ppsqft
-            FROM sales WHERE transactiondate IS NOT NULL AND latitude + longitude + ppsqft IS NOT NULL)"""
-    assert_matches_sql(clustered.drop("cluster_id", "centre"), expected, awkward_dir)
+    assert_matches_sql(clustered.drop("cluster_id", "centre"), SCALED_LOCATIONS_AND_PRICES, awkward_dir)
     rows = clustered.toArrow().to_pandas()
     train = rows[rows.split == "train"]
     centres = np.stack(train.groupby("cluster_id").centre.first())
@@ -126,15 +119,9 @@ def test_sales_are_clustered_on_train_and_judged_by_their_clusters_fence(spark,
 
 def test_model_ready_homes_are_the_clean_homes_scaled_clustered_and_encoded(spark, awkward_dir, tmp_path):
     ready = homes.parcel_model_ready(spark, awkward_dir, output_dir=tmp_path)
-    kept = "transaction_id, bathroomcnt, ppsqft, tax_rate, age, abs_logerror"
-    expected = f"""
-        SELECT {kept}, ((yearbuilt_bin = 1) IS TRUE)::INT AS built_before_1978,
-            ((yearbuilt_bin = 3) IS TRUE)::INT AS built_after_2000, ((county = 'LA') IS TRUE)::INT AS county_la,
-            ((county = 'Orange') IS TRUE)::INT AS county_orange
-        FROM ({PARCEL_WRANGLE_CLEAN})"""
     restored = Scaler.load(spark, tmp_path / "scaler").invert(ready)
-    compared = [*kept.split(", "), "built_before_1978", "built_after_2000", "county_la", "county_orange"]
-    assert_matches_sql(restored.select(*compared), expected, awkward_dir)
+    compared = run_sql(UNSCALED_HOME_FEATURES, awkward_dir).schema.names
+    assert_matches_sql(restored.select(*compared), UNSCALED_HOME_FEATURES, awkward_dir)
 
     rows = ready.toArrow().to_pandas()
     train = rows[rows.split == "train"]

@@ -6,17 +6,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from strayfinder.operators.fences import fence_outliers, fit_fences
 from strayfinder.plans.access import BASELINE_PERIOD, fit_baseline, log_events
-from strayfinder.plans.access_sql import scored
 from strayfinder.plans.activity_sql import DAILY_ACTIVITY
 from strayfinder.plans.incremental import LatestSales, SpikeTable, merge_new_lines_into_counts
-from strayfinder.plans.shared_sql import LOG_LINES
 from strayfinder.plans.traffic_sql import USER_TRAFFIC_SPIKES
 from strayfinder.sources.tables import SCHEMAS, load, table_path
 from strayfinder.streaming import access, page_views, readings
+from strayfinder.streaming.access_sql import IP_FREQUENCIES, RARE_EVENT_ALERTS
 from strayfinder.streaming.runner import arriving, arriving_lines
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import forget_last_batch, undo_last_commit
@@ -97,8 +95,7 @@ def test_streamed_daily_activity_counts_each_visitor_once(spark, awkward_dir, in
 
 def test_streamed_address_counts_survive_a_replay(spark, awkward_dir, interrupted):
     output = interrupted("access_log", access.track_ip_frequencies)
-    expected = log_events(spark, awkward_dir).groupBy("ip").agg(F.count("*"), F.min("ts"), F.max("ts"))
-    assert_rows(access.ip_frequencies(spark, output).drop("ip_proba"), expected)
+    assert_matches_sql(access.ip_frequencies(spark, output), IP_FREQUENCIES, awkward_dir)
 
 
 def test_streamed_rare_events_equal_the_batch_scores(spark, awkward_dir, interrupted, tmp_path):
@@ -107,11 +104,7 @@ def test_streamed_rare_events_equal_the_batch_scores(spark, awkward_dir, interru
         "access_log",
         lambda lines, out: access.alert_on_rare_events(lines, tmp_path / "baseline", BASELINE_PERIOD[1], out),
     )
-    expected = f"""
-        WITH {LOG_LINES}, {scored("log_lines")}
-        SELECT line_id, ts, ip, status, ip_proba, proba_status_given_ip
-        FROM scored WHERE is_rare AND ts > '{BASELINE_PERIOD[1]}'"""
-    assert assert_matches_sql(access.rare_event_alerts(spark, output), expected, awkward_dir) > 0
+    assert assert_matches_sql(access.rare_event_alerts(spark, output), RARE_EVENT_ALERTS, awkward_dir) > 0
 
 
 def test_streamed_readings_raise_each_alert_once(spark, awkward_dir, interrupted, tmp_path):

@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 from strayfinder.operators.rarity import RarityBaseline, extremes, frequency_table
 from strayfinder.operators.sketches import CountMinSketch
 from strayfinder.plans import activity, ingest
-from strayfinder.plans.activity_sql import DAILY_ACTIVITY
-from strayfinder.plans.shared_sql import LOG_LINES, NEW_VIEWS, user_spikes
+from strayfinder.plans.activity_sql import DAILY_ACTIVITY, NEW_LINES_PER_IP
+from strayfinder.plans.ingest_sql import REJECTED_LINES
+from strayfinder.plans.shared_sql import NEW_VIEWS, user_spikes
 from strayfinder.sources.versions import read_table
 from tests import tables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -62,11 +63,7 @@ def test_spikes_are_found_straight_from_log_files(spark, awkward_dir, tmp_path):
 
 def test_exactly_the_rejected_lines_are_listed_and_counted(spark, awkward_dir, tmp_path):
     listed = ingest.malformed_log_lines(spark, awkward_dir, tmp_path)
-    expected = f"""
-        WITH {LOG_LINES}, {NEW_VIEWS}
-        SELECT 'access_log' AS log_name, * FROM access_log ANTI JOIN log_lines USING (line_id)
-        UNION ALL SELECT 'page_view_lines', * FROM page_view_lines ANTI JOIN new_views USING (line_id)"""
-    assert_matches_sql(listed.drop("reason"), expected, awkward_dir)
+    assert_matches_sql(listed.drop("reason"), REJECTED_LINES, awkward_dir)
     assert all(row.reason for row in listed.collect())
 
     [report] = (tmp_path / "reports").glob("line_counts-*.json")
@@ -118,8 +115,7 @@ def test_a_crowded_sketch_never_underestimates_and_keeps_its_size(spark, table,
 def test_sketched_address_counts_are_within_their_error(spark, awkward_dir):
     history = Counter(row["source_ip"] for row in tables.read_rows(awkward_dir, "page_views"))
     del history[None]
-    per_address = "SELECT source_ip, count(*) FROM new_views WHERE source_ip IS NOT NULL GROUP BY source_ip"
-    new_lines = run_sql(f"WITH {NEW_VIEWS} {per_address}", awkward_dir)
+    new_lines = run_sql(NEW_LINES_PER_IP, awkward_dir)
     scores = rows_of(activity.approx_ip_rarity_scores(spark, awkward_dir))
     assert_rows([row[:2] for row in scores], rows_of(new_lines))
     for address, _, rows, estimate, proba in scores:

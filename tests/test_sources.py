@@ -66,6 +66,9 @@ def test_a_keyed_table_takes_upserts_deletes_and_replays(spark, table, tmp_path,
         keyed.merge(table("key STRING, n INT", rows), delivery, delete_where=F.isnull("n"))
     assert_rows(keyed.read(), [("x", 2), ("y", 4), (None, 3)])
     assert_rows(keyed.changed_keys("b"), zip("xy"))
+    superseded = set(map(local_path, keyed.superseded_paths()))
+    assert len(superseded) == (2 if compact_after == 2 else 0)
+    assert not superseded & {local_path(uri).parent for uri in keyed.read().inputFiles()}
 
 
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
