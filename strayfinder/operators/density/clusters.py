@@ -11,8 +11,9 @@ from strayfinder.operators.density.contact import in_contact
 from strayfinder.operators.density.cores import Census
 from strayfinder.operators.density.grid import Setting, Space, as_other, as_placed
 from strayfinder.operators.joins import lookup_join
+from strayfinder.operators.ranking import number_rows
 from strayfinder.sources.scratch import materialize
-from strayfinder.sources.sizes import spread
+from strayfinder.sources.sizes import is_small, spread
 
 NOISE = -1
 
@@ -20,8 +21,8 @@ NOISE = -1
 def dbscan(frame: DataFrame, key: str, space: Space, setting: Setting = Setting()) -> DataFrame:
     """Add ``label`` and ``is_core``; both are null for a row that lacks a feature.
 
-    Clusters are numbered from 0 in the order of their smallest core ``key``. A row that is no core takes the
-    lowest cluster among its neighbouring cores, or -1. That is what a sequential scan in key order would give.
+    Clusters are numbered from 0 in the order of their smallest core ``key``, which must be unique. A row that is no
+    core takes the lowest cluster among its neighbouring cores, or -1. A sequential scan in key order gives the same.
     ``frame`` is read several times, so materialize it first if it is costly.
     """
     return _label(frame, key, space, [setting]).drop("_setting")
@@ -39,7 +40,8 @@ def label_counts(labelled: DataFrame, name: str) -> DataFrame:
 
 def _label(frame: DataFrame, key: str, space: Space, settings: Sequence[Setting]) -> DataFrame:
     census = Census.take(frame, space, settings, key)
-    clusters = materialize(_number_clusters(_connect_cells(census)))
+    cells = materialize(census.core_cells())
+    clusters = materialize(_number_clusters(_connect_cells(census, cells), are_few=is_small(cells)))
     adjacent = census.fringe().join(clusters.toDF("other_cell", "label"), "other_cell", "left")
     fringe = materialize(adjacent.groupBy(*census.place).agg(F.expr(f"coalesce(min(label), {NOISE}) AS fringe_label")))
 
@@ -53,10 +55,10 @@ def _label(frame: DataFrame, key: str, space: Space, settings: Sequence[Setting]
     )
 
 
-def _connect_cells(census: Census) -> DataFrame:
+def _connect_cells(census: Census, cells: DataFrame) -> DataFrame:
     """Each ``cell`` with cores, its ``setting``, their smallest ``key``, and its ``part`` of the graph."""
-    grid, cells = census.grid, materialize(census.core_cells())
-    pairs = grid.nearby(spread(cells, "cell"), cells).where("cell < other_cell")
+    grid = census.grid
+    pairs = grid.nearby(spread(cells, "cell", grid.fan_out), cells).where("cell < other_cell")
     pairs = materialize(pairs.select("cell", "other_cell", grid.anchored().alias("is_linked")))
 
     # Anchors alone connect nearly everything. Only cells that they leave in different parts need a closer look.
@@ -71,8 +73,11 @@ def _connect_cells(census: Census) -> DataFrame:
     return rename_nodes(members, connected_components(bridges), "part")
 
 
-def _number_clusters(members: DataFrame) -> DataFrame:
-    """The ``label`` of each cell. Only one row per cluster is sorted."""
+def _number_clusters(members: DataFrame, are_few: bool) -> DataFrame:
+    """The ``label`` of each cell: the rank of its part's smallest key among the parts of its setting."""
     firsts = members.groupBy("setting", "part").agg(F.min("key").alias("key"))
-    number = F.row_number().over(Window.partitionBy("setting").orderBy("key", "part")) - 1
-    return lookup_join(members, firsts.select("part", number.alias("label")), ["part"]).select("cell", "label")
+    if are_few:
+        numbered = firsts.withColumn("label", F.row_number().over(Window.partitionBy("setting").orderBy("key")) - 1)
+    else:
+        numbered = number_rows(firsts, ["setting"], ["key"], "label")
+    return lookup_join(members, numbered.selectExpr("part", "int(label) AS label"), ["part"]).select("cell", "label")

@@ -92,7 +92,7 @@ def _classify_sparse(grid: Grid, points: DataFrame, cells: DataFrame) -> DataFra
     place = ["cell", *each("x#")]
     identity, same_point = [*place, "key", "copies"], Window.partitionBy(*place)
     in_sparse = lookup_join(points, cells.where(~grid.enough("weight")).select("cell"), ["cell"], "left_semi")
-    in_sparse = spread(in_sparse, "cell", as_large_as=cells)
+    in_sparse = spread(in_sparse, "cell", grid.fan_out, as_large_as=cells)
     distinct = in_sparse.groupBy(*place).agg(F.min("key").alias("key"), F.count("*").alias("copies"))
 
     in_reach = materialize(

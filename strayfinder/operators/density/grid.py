@@ -105,15 +105,19 @@ class Space:
 
 
 class Grid:
-    """The cells of a space under one or more settings, numbered from 0."""
+    """The cells of a space under one or more settings, numbered from 0.
+
+    ``fan_out`` is the number of blocks that ``nearby`` searches for each box.
+    """
 
     def __init__(self, space: Space, settings: Sequence[Setting]):
         if not settings:
             raise ValueError("name at least one setting")
         self.space = space
         self.settings = list(settings)
+        self.fan_out = 3**space.dimensions
         self._cells_per_radius = math.sqrt(space.dimensions) / (1 - _MARGIN)
-        # Two spare indexes on either side leave room for points just outside the space, and for their blocks.
+        # Two spare blocks on either side leave room for points just outside the space, and for their surroundings.
         self._block_width = math.ceil(self._cells_per_radius)
         self._first_index = 2 * self._block_width
         most_cells = max(math.ceil(space.extent / self._side(setting)) for setting in settings)

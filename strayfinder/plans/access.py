@@ -30,8 +30,8 @@ _FIELDS = ("ts", "ip", "request_method", "status", "size_bytes", "destination",
 
 def log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed log lines, with ``origin`` 'log' and their line number as ``event_id``."""
-    lines = accepted(parse_access_lines(spread(load(spark, data_dir, "access_log"), "line_id")))
-    return lines.selectExpr("'log' AS origin", "line_id AS event_id", *_FIELDS)
+    lines = spread(load(spark, data_dir, "access_log"), "line_id", effort=10)
+    return accepted(parse_access_lines(lines)).selectExpr("'log' AS origin", "line_id AS event_id", *_FIELDS)
 
 
 def probe_events(spark: SparkSession, data_dir: str) -> DataFrame:

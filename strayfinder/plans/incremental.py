@@ -45,7 +45,10 @@ class DailyCounts:
 
 
 class SpikeTable:
-    """Every user's spikes, each with the delivery that it was ``found_by``, and the daily counts behind them."""
+    """Every user's spikes, each with the delivery that it was ``found_by``, and the daily counts behind them.
+
+    Open a folder with the same span and weight every time: users without new views are not computed again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, span: float = SPAN, weight: float = SEARCH_WEIGHT):
         schema = (

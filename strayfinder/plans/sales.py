@@ -95,7 +95,7 @@ def one_hot_encode(
     encoder = OneHotEncoder.fit(train_rows(sales), categoricals, LEFT_OUT_LEVELS)
     encoder.save(spark, output.path("vocabulary"))
     # Sorting while the rows are narrow spares the writer from sorting them once they are hundreds of columns wide.
-    widened = encoder.transform(spread(sales, KEY).sortWithinPartitions("split"))
+    widened = encoder.transform(spread(sales, KEY, effort=len(encoder.indicators)).sortWithinPartitions("split"))
     encoded = output.write("encoded_sales", widened, partition_by=["split"])
     count = F.lit(len(encoder.indicators)).alias("indicator_count")
     return encoded.select(KEY, "split", count, encoder.hot_labels().alias("hot_indicators"))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strayfinder import __version__
 from strayfinder.sources.files import join_path, list_files
 from strayfinder.sources.scratch import shared_folder
 from strayfinder.sources.versions import complete_versions, read_table, write_table
@@ -20,11 +21,11 @@ def cached_extract(
 ) -> DataFrame:
     """Read the stored copy of an extract, calling ``build`` only if there is no complete copy or on ``refresh``.
 
-    A copy belongs to the paths, sizes and change times of the files under ``inputs``, so changed input is
-    never answered from an old copy.
+    A copy belongs to this release of the library and to the paths, sizes and change times of the files under
+    ``inputs``, so changed input is never answered from an old copy.
     """
     listing = [list_files(spark, path) for path in inputs]
-    fingerprint = hashlib.sha256(repr(listing).encode()).hexdigest()[:24]
+    fingerprint = hashlib.sha256(repr((__version__, listing)).encode()).hexdigest()[:24]
     table = join_path(cache_dir or join_path(shared_folder(spark), "extracts"), f"{name}-{fingerprint}")
     if refresh or not complete_versions(spark, table):
         return write_table(build(), table)

@@ -1,18 +1,30 @@
 """Decisions that depend on how large a table is."""
 
+import math
+
 from pyspark.sql import DataFrame
 
+# A task is worth starting for about this much plain reading.
+_BYTES_PER_TASK = 4 * 1024 * 1024
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a table's size: close for stored tables, and generous after joins."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether the optimizer's estimate of a table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= limit
 
 
-def spread(frame: DataFrame, key: str, as_large_as: DataFrame | None = None) -> DataFrame:
-    """Share a small table, which Spark would give to a single task, among all cores before costly work on it.
+def spread(frame: DataFrame, key: str, effort: int, as_large_as: DataFrame | None = None) -> DataFrame:
+    """Share a small table among more tasks than Spark would, ahead of work that costs ``effort`` times a read.
 
     Where the optimizer cannot know the size, ``as_large_as`` names a stored table that indicates it.
     """
+    measured = frame if as_large_as is None else as_large_as
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if is_small(frame if as_large_as is None else as_large_as) else frame
+    tasks = min(cores, math.ceil(estimated_bytes(measured) * effort / _BYTES_PER_TASK))
+    return frame.repartition(tasks, key) if tasks > 1 and is_small(measured) else frame

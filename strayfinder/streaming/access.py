@@ -9,7 +9,6 @@ from strayfinder.operators.rarity import RARE_EVENT, RarityBaseline, with_probab
 from strayfinder.sources.files import join_path
 from strayfinder.sources.keyed_table import KeyedTable
 from strayfinder.sources.logs import ACCESS_EVENT_SCHEMA, accepted, clean_access_events, parse_access_lines, rejected
-from strayfinder.sources.scratch import materialize
 from strayfinder.sources.versions import append_once, read_appended
 from strayfinder.streaming.runner import each_batch, start
 
@@ -72,8 +71,12 @@ def track_ip_frequencies(lines: DataFrame, output_dir: str, every: str | None =
     )
 
     def upsert(changed: DataFrame, delivery: str) -> None:
-        # Spark commits its state only as the batch is read, so a replay that is not merged must still be read.
-        _frequency_table(changed.sparkSession, output_dir).merge(materialize(changed), delivery)
+        table = _frequency_table(changed.sparkSession, output_dir)
+        if table.has_merged(delivery):
+            # Spark commits its state only as a batch is read, so a replay must be read even though it is not needed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.merge(changed, delivery)
 
     return start(each_batch(totals, upsert).outputMode("update"), output_dir, every)
 

@@ -1,4 +1,4 @@
-"""Skew-safe joins and connected components."""
+"""Skew-safe joins, numbering and connected components."""
 
 import datetime as dt
 import random
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strayfinder.operators.components import connected_components
 from strayfinder.operators.joins import latest_per_key, lookup_join
+from strayfinder.operators.ranking import number_rows
 from tests.comparing import assert_rows, rows_of
 
 
@@ -46,6 +47,16 @@ def test_all_rows_of_the_latest_date_are_kept(table):
     assert_rows(latest_per_key(table("id INT, key INT, day DATE", rows), ["key"], "day").select("id"), zip([1, 2, 4]))
 
 
+def test_numbering_runs_on_across_ranges(spark):
+    rows = spark.range(3_000).selectExpr("id % 3 AS team", "-id AS key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(rows, ["team"], ["key"], "number")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_rows(numbered, [(n % 3, -n, 999 - n // 3) for n in range(3_000)])
+
+
 @pytest.mark.parametrize("small_graph_edges", [10, 10_000])
 def test_components_of_a_path_a_star_and_a_loner(table, small_graph_edges):
     path = random.Random(6).sample(range(60), 60)
