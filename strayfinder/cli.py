@@ -28,15 +28,16 @@ from strayfinder.sources.csv_files import acquire_csv
 from strayfinder.sources.database import read_query
 from strayfinder.sources.scratch import scratch_scope
 from strayfinder.sources.versions import write_table
+from strayfinder.streaming import jobs as streams
 
-_MODULES = (traffic, activity, cohorts, roles, access, ingest, stands, groceries, homes, sales, profiles, incremental)
+_PLANS = (traffic, activity, cohorts, roles, access, ingest, stands, groceries, homes, sales, profiles, incremental)
 
 
-def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session first, and the two acquisition jobs."""
     jobs = {
         name: function
-        for module in _MODULES
+        for module in (*_PLANS, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -49,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="strayfinder", description="Anomaly detection jobs for Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in batch_jobs().items():
+    for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -70,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and free its scratch space afterwards."""
     options = vars(build_parser().parse_args(arguments))
-    job, save_to, cores = batch_jobs()[options.pop("job")], options.pop("save_to"), options.pop("local")
+    job, save_to, cores = all_jobs()[options.pop("job")], options.pop("save_to"), options.pop("local")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("strayfinder").setLevel(logging.INFO)
     spark = local_session(cores) if cores else SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()

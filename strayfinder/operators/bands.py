@@ -1,8 +1,8 @@
 """Exponentially weighted means and Bollinger bands over daily series, for all keys at once.
 
-The input has at most one row per key and day. A day without a row, between a key's first and last day, is a
-*quiet day* and counts as 0. With ``r = (span - 1) / (span + 1)``, the day ``i`` days back has weight ``r ** i``,
-and the deviation is corrected for bias, as in pandas' ``ewm(span)``.
+The input has at most one row per key and day, and no missing value. A day without a row, between a key's first
+and last day, is a *quiet day* and counts as 0. With ``r = (span - 1) / (span + 1)``, the day ``i`` days back has
+weight ``r ** i``, and the deviation is corrected for bias, as in pandas' ``ewm(span)``.
 
 Three choices make this cheap and accurate:
 
@@ -19,7 +19,7 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import quoted
@@ -72,7 +72,7 @@ def fill_quiet_days(daily: DataFrame, keys: Sequence[str], day: str) -> DataFram
     """Add a row for each quiet day, with 0 in every column other than the keys and the day."""
     following = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
     gaps = daily.withColumn("_gap", F.coalesce(F.datediff(following, day) - 1, F.lit(0)))
-    return _spread_over_gaps(gaps, daily.columns, keys, day).drop("_gap", "_quiet")
+    return _repeat_over_gaps(gaps, daily.columns, keys, day).drop("_gap", "_quiet")
 
 
 def with_weighted_means(
@@ -99,7 +99,7 @@ def bollinger_bands(
     decay = _Decay(span)
     state = _with_spread(_with_means(daily, keys, day, value, decay), keys, decay).where("_is_home")
     if quiet_days:
-        state = _through_quiet_days(_spread_over_gaps(state, daily.columns, keys, day), decay)
+        state = _through_quiet_days(_repeat_over_gaps(state, daily.columns, keys, day), decay)
 
     width = f"{double_sql(weight)} * stdev"
     stdev = F.expr(f"sqrt(try_divide(_spread * {double_sql((1 + decay.ratio) / 2)}, _past))")
@@ -130,57 +130,74 @@ def highest_score(span: float) -> float:
     return ratio * math.sqrt(2 / (1 - ratio**2))
 
 
-def _over(keys: Sequence[str], order: str, rows: str = "") -> str:
-    partition = f"PARTITION BY {', '.join(map(quoted, keys))} " if keys else ""
-    return f"OVER ({partition}ORDER BY {order} {rows and 'ROWS BETWEEN UNBOUNDED PRECEDING AND ' + rows})"
+def _with_calendar(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
+    """Add each row's place in its series, and what it needs to know of the rows beside it.
 
+    ``_x`` is the value, ``_day`` counts from the start of the series, and ``_gap`` is the quiet days that follow.
+    """
+    date, x = quoted(day), F.col(quoted(value)).cast("double")
+    in_order = Window.partitionBy(*keys).orderBy(date)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    beside = {
+        "_x": x,
+        "_x_before": F.lag(x, 1, 0.0).over(in_order),
+        "_previous": F.lag(date).over(in_order),
+        "_next": F.lead(date).over(in_order),
+        "_first": F.min(date).over(whole),
+        "_last": F.max(date).over(whole),
+        "_observed": F.row_number().over(in_order),
+        "_differs": F.min(x).over(so_far) < F.max(x).over(so_far),
+    }
+    return daily.withColumns(beside).selectExpr(
+        "*",
+        f"datediff({date}, _first) AS _day",
+        f"coalesce(datediff(_next, {date}) - 1, 0) AS _gap",
+        f"coalesce(datediff({date}, _previous) - 1, 0) AS _gap_before",
+        "_differs OR (_x != 0 AND _observed <= _day) AS _has_varied",
+    )
 
-def _with_means(daily: DataFrame, keys: Sequence[str], day: str, value: str, decay: _Decay) -> DataFrame:
-    """Add each row's ``_mean`` and its ``_excess`` over that mean.
+
+def _in_blocks(rows: DataFrame, decay: _Decay) -> DataFrame:
+    """Add the ``_block`` in which a row is summed, and its ``_scale`` there.
 
     A row appears in its home block and, if the series goes on that long, also in the next one, where it only
     supplies history. ``_is_home`` tells the two apart.
     """
-    date, x = quoted(day), f"double({quoted(value)})"
-    beside, so_far, whole = (_over(keys, date, rows) for rows in ("", "CURRENT ROW", "UNBOUNDED FOLLOWING"))
-    placed = daily.selectExpr(
-        "*",
-        f"{x} AS _x",
-        f"datediff({date}, min({date}) {whole}) AS _day",
-        f"datediff(max({date}) {whole}, min({date}) {whole}) AS _last_day",
-        f"coalesce(datediff(lead({date}) {beside}, {date}) - 1, 0) AS _gap",
-        f"coalesce(datediff({date}, lag({date}) {beside}) - 1, 0) AS _gap_before",
-        f"coalesce(lag({x}) {beside}, 0) AS _x_before",
-        f"min({x}) {so_far} < max({x}) {so_far} AS _differs",
-        f"row_number() {beside} - 1 AS _earlier_rows",
-    )
     length = decay.block_days
-    blocks = f"explode(sequence(_day div {length}, least(_day div {length} + 1, _last_day div {length}))) AS _block"
-    # The series steps down from the previous value on the day after that value, and up to its own value today.
+    home, last = f"_day div {length}", f"datediff(_last, _first) div {length}"
+    copies = rows.selectExpr("*", f"explode(sequence({home}, least({home} + 1, {last}))) AS _block")
+    return copies.selectExpr("*", f"_block = {home} AS _is_home", f"{decay.after(f'_block * {length} - _day')} _scale")
+
+
+def _decayed_sum(term: str, keys: Sequence[str], through: int = Window.currentRow) -> Column:
+    """The sum of a term over the rows so far, each weighted by its age."""
+    rows = Window.partitionBy(*keys, "_block").orderBy("_day").rowsBetween(Window.unboundedPreceding, through)
+    return F.coalesce(F.expr(f"sum(({term}) * _scale)").over(rows), F.lit(0.0)) / F.col("_scale")
+
+
+def _with_means(daily: DataFrame, keys: Sequence[str], day: str, value: str, decay: _Decay) -> DataFrame:
+    """Add each row's ``_mean``, its ``_excess`` over that mean, and the summed weight of its ``_past``.
+
+    When the series changes, it moves away from all of its past by that much. So the excess, times the total
+    weight, is the decayed sum of each change times the weight of the past on its day.
+    """
+    # Around a gap there are two changes: down to 0 on the first quiet day, and up again today.
     step_down = f"_x_before * {decay.past('_day - _gap_before')} * {decay.after('_gap_before')}"
     step = f"if(_gap_before = 0, (_x - _x_before) * _past, _x * _past - {step_down})"
     return (
-        placed.selectExpr("*", f"{decay.past('_day')} AS _past", blocks)
-        .selectExpr(
-            "*",
-            f"_block = _day div {length} AS _is_home",
-            f"{decay.after(f'_block * {length} - _day')} AS _scale",
-            "_differs OR (_x != 0 AND _earlier_rows < _day) AS _has_varied",
-        )
-        .selectExpr("*", f"sum({step} * _scale) {_over([*keys, '_block'], '_day', 'CURRENT ROW')} AS _steps")
-        .selectExpr("*", "_steps / _scale / (_past + 1) AS _excess", "_x - _excess AS _mean")
+        _in_blocks(_with_calendar(daily, keys, day, value), decay)
+        .withColumn("_past", F.expr(decay.past("_day")))
+        .withColumn("_steps", _decayed_sum(step, keys))
+        .selectExpr("*", "_steps / (_past + 1) AS _excess", "_x - _excess AS _mean")
     )
 
 
 def _with_spread(means: DataFrame, keys: Sequence[str], decay: _Decay) -> DataFrame:
     """Add ``_spread``, the weighted sum of squared deviations from the mean, by Welford's increments."""
-    through_today, before_today = (_over([*keys, "_block"], "_day", rows) for rows in ("CURRENT ROW", "1 PRECEDING"))
-    own_increment = "if(_day = 0, 0, _excess * _excess * (_past + 1) / _past)"
-    return means.selectExpr(
-        "*",
-        f"(sum({own_increment} * _scale) {through_today}"
-        f" + coalesce(sum({_quiet_increment('_gap', decay)} * _scale) {before_today}, 0)) / _scale AS _spread",
-    )
+    of_observed_days = _decayed_sum("if(_day = 0, 0, _excess * _excess * (_past + 1) / _past)", keys)
+    of_earlier_gaps = _decayed_sum(_quiet_increment("_gap", decay), keys, through=-1)
+    return means.withColumn("_spread", of_observed_days + of_earlier_gaps)
 
 
 def _quiet_increment(days: str, decay: _Decay) -> str:
@@ -202,7 +219,7 @@ def _through_quiet_days(state: DataFrame, decay: _Decay) -> DataFrame:
     return state.withColumns({name: F.expr(sql) for name, sql in advanced.items()})
 
 
-def _spread_over_gaps(frame: DataFrame, columns: Sequence[str], keys: Sequence[str], day: str) -> DataFrame:
+def _repeat_over_gaps(frame: DataFrame, columns: Sequence[str], keys: Sequence[str], day: str) -> DataFrame:
     """Repeat each row for the ``_gap`` quiet days after it, numbered by ``_quiet``, with its counts at 0."""
     counts = {name: F.expr(f"if(_quiet = 0, {quoted(name)}, 0)") for name in columns if name not in (*keys, day)}
     repeated = frame.selectExpr("*", "explode(sequence(0, _gap)) AS _quiet")

@@ -28,6 +28,11 @@ class Bins(NamedTuple):
         """The upper edge of a bin; number 0 gives the lower edge of the first."""
         return self.low + number * (self.high - self.low) / self.count
 
+    def first_edge_reaching(self, value: float) -> int:
+        """The number of the first bin whose upper edge a value does not exceed."""
+        margin = EDGE_TOLERANCE * (self.high - self.low)
+        return 1 + sum(value > self.edge(number) + margin for number in range(1, self.count))
+
     def number_sql(self, value: str) -> str:
         """SQL for the bin of a value. Without any width, all values are in the first."""
         if self.low == self.high:

@@ -59,9 +59,9 @@ def _connect_cells(census: Census, cells: DataFrame) -> DataFrame:
     """Each ``cell`` with cores, its ``setting``, their smallest ``key``, and its ``part`` of the graph."""
     grid = census.grid
     pairs = grid.nearby(spread(cells, "cell", grid.fan_out), cells).where("cell < other_cell")
-    pairs = materialize(pairs.select("cell", "other_cell", grid.anchored().alias("is_linked")))
+    pairs = materialize(pairs.select("cell", "other_cell", grid.touching().alias("is_linked")))
 
-    # Anchors alone connect nearly everything. Only cells that they leave in different parts need a closer look.
+    # The boxes alone connect nearly everything. Only cells that they leave in different parts need a closer look.
     parts = connected_components(pairs.where("is_linked").drop("is_linked"))
     cells = rename_nodes(cells.withColumn("part", F.col("cell")), parts, "part")
     members = cells.select("cell", grid.setting_number().alias("setting"), "key", "part")

@@ -1,6 +1,6 @@
 """Whether two sets of points come within the radius of each other, without comparing all their pairs.
 
-A pair of boxes is dropped once the boxes are apart, and answers its question once their anchors are neighbours.
+A pair of boxes is dropped once the boxes are apart, and answers its question once they are sure to touch.
 The pairs in between are divided into smaller boxes and looked at again. Points are compared directly only in
 boxes that hold few of them.
 """
@@ -33,7 +33,7 @@ def in_contact(
     points = points.withColumn("subcell", F.lit(0))
     answers, halvings = [], 0
     while True:
-        answers.append(pairs.where(grid.anchored()).select(*question))
+        answers.append(pairs.where(grid.touching()).select(*question))
         undecided = lookup_join(pairs, answers[-1].distinct(), question, "left_anti")
         heaviest = undecided.agg(F.max(F.greatest(F.lit(0), *[f"{side}weight" for side in sides]))).collect()[0][0]
         if heaviest is None:
@@ -44,7 +44,7 @@ def in_contact(
         inside = materialize(lookup_join(points, wanted, ["cell", "subcell"], "left_semi").distinct())
         inside = inside.withColumnRenamed("subcell", "parent")
         if heaviest <= SMALL_BOX or halvings >= _MAX_HALVINGS:
-            answers.append(_divide(undecided, inside, sides).where(grid.anchored()).select(*question))
+            answers.append(_divide(undecided, inside, sides).where(grid.neighbours()).select(*question))
             break
 
         halvings = min(halvings + max(1, 6 // grid.space.dimensions), _MAX_HALVINGS)

@@ -30,6 +30,10 @@ MAX_FEATURES = 6
 _MARGIN = 1e-6
 _MAX_INDEX_BITS = 30
 
+# The least and the greatest distance, along one axis, between the boxes of a pair.
+_NEAREST = "greatest(0D, low# - other_high#, other_low# - high#)"
+_FARTHEST = "greatest(high# - other_low#, other_high# - low#)"
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -192,17 +196,24 @@ class Grid:
         """Whether the two points of a pair are within the radius."""
         return self._within("x# - other_x#", lambda setting: setting.radius)
 
-    def anchored(self) -> Column:
-        """Whether the anchors of a pair may count as neighbours, which proves contact between the boxes."""
-        return self._within("x# - other_x#", lambda setting: setting.outer_radius)
+    def touching(self) -> Column:
+        """Whether the boxes of a pair are sure to hold two points that may count as neighbours.
+
+        The anchors can prove it. So can two facing sides that lie wholly within reach, for every side has a point.
+        """
+        between_sides = "least(abs(low# - other_high#), abs(other_low# - high#))"
+        savings = ", ".join(self.space.each(f"pow({_FARTHEST}, 2) - pow({between_sides}, 2)"))
+        by_sides = f"{self.space.squared_length(_FARTHEST)} - greatest(0D, {savings})"
+        by_anchors = self.space.squared_length("x# - other_x#")
+        return F.expr(f"least({by_anchors}, {by_sides}) <= {self._per_cell(lambda setting: setting.outer_radius**2)}")
 
     def apart(self) -> Column:
         """Whether the boxes of a pair are too far apart to hold any neighbours."""
-        return ~self._within("greatest(0D, low# - other_high#, other_low# - high#)", lambda setting: setting.radius)
+        return ~self._within(_NEAREST, lambda setting: setting.radius)
 
     def covered(self) -> Column:
         """Whether every point of a pair's one box may count as a neighbour of every point of the other."""
-        return self._within("greatest(high# - other_low#, other_high# - low#)", lambda setting: setting.outer_radius)
+        return self._within(_FARTHEST, lambda setting: setting.outer_radius)
 
     @property
     def _setting_of_cell(self) -> str:

@@ -1,8 +1,9 @@
 """First looks at a table of any width. Null, NaN and infinities are missing; empty text is a value."""
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DecimalType, IntegralType, NumericType, StructField
 
@@ -63,46 +64,29 @@ def overview(frame: DataFrame, list_up_to: int = 10, bin_below: int = 150, bins:
     and a last one for missing. It is ``bins`` for a numeric column with fewer than ``bin_below``: one row per
     right-closed bin, with its upper edge. Any other column has one row of kind ``none``.
     """
-    spark = frame.sparkSession
     counts = materialize(_value_counts(frame))
-    found = counts.groupBy("column_position").agg(
-        F.expr("count_if(NOT is_missing)"), F.min("number_value"), F.max("number_value")
-    )
-
-    kinds, layout, buckets = [], {}, []
-    for position, distinct, low, high in found.collect():
-        if distinct <= list_up_to:
-            kind = "values"
-        elif distinct < bin_below and low is not None:
-            kind, layout[position] = "bins", Bins(low, high, bins, right_closed=True)
-            buckets += [(position, number, layout[position].edge(number), 0) for number in range(1, bins + 1)]
+    distinct = dict(counts.groupBy("column_position").agg(F.expr("count_if(NOT is_missing)")).collect())
+    # Only the columns with few values are fetched, so what is laid out below is bounded by the schema.
+    few = [position for position, count in distinct.items() if count <= list_up_to or count < bin_below]
+    values = defaultdict(list)
+    for row in counts.where(F.col("column_position").isin(few)).collect():
+        values[row.column_position].append(row)
+
+    rows, numeric = [], numeric_columns(frame)
+    for position, count in sorted(distinct.items()):
+        name = frame.columns[position]
+        if count <= list_up_to:
+            kind, buckets = "values", _value_buckets(values[position])
+        elif count < bin_below and name in numeric:
+            kind, buckets = "bins", _bin_buckets(values[position], bins)
         else:
-            kind = "none"
-            buckets.append((position, 0, None, None))
-        kinds.append((position, frame.columns[position], distinct, kind))
-
-    in_order = "PARTITION BY column_position ORDER BY is_missing, number_value, whole_value, text_value"
-    listed = counts.where(F.col("column_position").isin([row[0] for row in kinds if row[-1] == "values"]))
-    listed = listed.withColumn("bucket", F.expr(f"row_number() OVER ({in_order})"))
-
-    choices = "".join(f"WHEN {position} THEN {own.number_sql('number_value')} " for position, own in layout.items())
-    in_bins = counts.where(F.col("column_position").isin(list(layout)) & ~F.col("is_missing")).selectExpr(
-        "column_position", f"CASE column_position {choices} WHEN -1 THEN 0 END AS bucket", "row_count"
-    )
-    empty = literal_table(spark, buckets, "column_position INT, bucket INT, number_value DOUBLE, row_count BIGINT")
-    summed = (
-        empty.unionByName(in_bins, allowMissingColumns=True)
-        .groupBy("column_position", "bucket")
-        .agg(F.max("number_value").alias("number_value"), F.sum("row_count").alias("row_count"))
-    )
-
-    schema = "column_position INT, column_name STRING, distinct_values BIGINT, kind STRING"
-    columns = literal_table(spark, kinds, schema)
-    return (
-        listed.unionByName(summed, allowMissingColumns=True)
-        .join(F.broadcast(columns), "column_position")
-        .select("column_name", "bucket", "distinct_values", "kind", "number_value", "text_value", "row_count")
+            kind, buckets = "none", [(0, None, None, None)]
+        rows += [(name, bucket, count, kind, *content) for bucket, *content in buckets]
+    schema = (
+        "column_name STRING, bucket INT, distinct_values BIGINT, kind STRING, number_value DOUBLE, "
+        "text_value STRING, row_count BIGINT"
     )
+    return literal_table(frame.sparkSession, rows, schema)
 
 
 def missing_per_column(frame: DataFrame) -> DataFrame:
@@ -127,6 +111,21 @@ def missing_per_row(frame: DataFrame) -> DataFrame:
     )
 
 
+def _value_buckets(values: Sequence[Row]) -> list[tuple]:
+    """Each value's number in ascending order, the value as a number and as a text, and its count."""
+    ascending = sorted(values, key=lambda row: (row.is_missing, row.number_value, row.whole_value, row.text_value))
+    return [(n, row.number_value, row.text_value, row.row_count) for n, row in enumerate(ascending, start=1)]
+
+
+def _bin_buckets(values: Sequence[Row], count: int) -> list[tuple]:
+    """Like ``_value_buckets``, for right-closed bins that are named by their upper edge."""
+    present = [(row.number_value, row.row_count) for row in values if not row.is_missing]
+    bins, totals = Bins(min(present)[0], max(present)[0], count, right_closed=True), Counter()
+    for value, rows in present:
+        totals[bins.first_edge_reaching(value)] += rows
+    return [(number, bins.edge(number), None, totals[number]) for number in range(1, count + 1)]
+
+
 def _column_list(frame: DataFrame) -> DataFrame:
     rows = [(position, name, data_type) for position, (name, data_type) in enumerate(frame.dtypes)]
     return literal_table(frame.sparkSession, rows, "column_position INT, column_name STRING, data_type STRING")

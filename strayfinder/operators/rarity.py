@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.files import join_path
 from strayfinder.sources.scratch import materialize
-from strayfinder.sources.versions import read_table, write_table
+from strayfinder.sources.versions import complete_versions, read_table, write_table
 
 RARE_VALUE = 0.01
 RARE_EVENT = 0.2
@@ -112,6 +112,11 @@ class RarityBaseline:
         conditional = read_table(spark, join_path(folder, "conditional"))
         return cls(*conditional.columns[:2], read_table(spark, join_path(folder, "marginal")), conditional)
 
+    @staticmethod
+    def is_stored(spark: SparkSession, folder: str) -> bool:
+        """Whether a ``save`` to this folder has run to its end."""
+        return bool(complete_versions(spark, join_path(folder, "conditional")))
+
     def save(self, folder: str) -> "RarityBaseline":
         """Store both tables, and return the baseline that reads them from there."""
         marginal = write_table(self.marginal, join_path(folder, "marginal"))

@@ -61,5 +61,5 @@ class CountMinSketch:
 
 
 def _slots(column: str, depth: int, width: int) -> Column:
-    hashes = ", ".join(f"pmod(xxhash64({level}, {quoted(column)}), {width})" for level in range(depth))
+    hashes = ", ".join(f"pmod(xxhash64({level}, xxhash64({quoted(column)})), {width})" for level in range(depth))
     return F.expr(f"posexplode(array({hashes})) AS (level, slot)")

@@ -149,18 +149,17 @@ def rarity_score_grid(spark: SparkSession, data_dir: str, period: Sequence[str]
 
 def response_size_outliers(spark: SparkSession, data_dir: str, multiplier: float = EXTREME) -> DataFrame:
     """Find the responses that are far larger than is usual for their kind of request."""
-    return _oversized(materialize(_response_sizes(all_events(spark, data_dir))), multiplier)
+    return _oversized(materialize(_by_kind(all_events(spark, data_dir))), multiplier)
 
 
 def probe_detection_report(spark: SparkSession, data_dir: str, period: Sequence[str] = BASELINE_PERIOD) -> DataFrame:
     """Tell, for each probe, which of the detectors catch it."""
-    events = materialize(all_events(spark, data_dir).drop("destination", "request_agent"))
+    events = materialize(_by_kind(all_events(spark, data_dir), "ts", "ip", "status"))
     probes = probe_events(spark, data_dir)
     baseline = fit_baseline(events, period)
     shares = frequency_table(events, "ip").select("ip", F.col("proba").alias("overall_proba"))
 
-    probed_kinds = _response_sizes(probes).select("request_method").distinct()
-    comparable = lookup_join(_response_sizes(events), probed_kinds, ["request_method"], "left_semi")
+    comparable = lookup_join(events, _by_kind(probes).select("request_method"), ["request_method"], "left_semi")
     oversized = _oversized(comparable, EXTREME).where("origin = 'probe'").select("event_id", "upper_bound")
 
     scored = lookup_join(baseline.score(probes), shares, ["ip"]).join(oversized, "event_id", "left")
@@ -175,10 +174,12 @@ def probe_detection_report(spark: SparkSession, data_dir: str, period: Sequence[
     return flags.withColumn("caught", F.expr("rare_ip OR unseen_ip OR rare_event OR oversized"))
 
 
-def _response_sizes(events: DataFrame) -> DataFrame:
-    return events.dropna(subset=["request_method", "size_bytes"]).select(
+def _by_kind(events: DataFrame, *keep: str) -> DataFrame:
+    """Each event's identity, the ``keep`` columns, its normalized request and its size in megabytes."""
+    return events.select(
         "origin",
         "event_id",
+        *keep,
         normalize_request(F.col("request_method")).alias("request_method"),
         bytes_to_mb(F.col("size_bytes")).alias("size_mb"),
     )
@@ -186,5 +187,6 @@ def _response_sizes(events: DataFrame) -> DataFrame:
 
 def _oversized(sizes: DataFrame, multiplier: float) -> DataFrame:
     keep = ["origin", "event_id", "request_method"]
-    outliers = group_fence_outliers(sizes, ["request_method"], ["size_mb"], keep, multiplier)
+    complete = sizes.dropna(subset=["request_method", "size_mb"])
+    outliers = group_fence_outliers(complete, ["request_method"], ["size_mb"], keep, multiplier)
     return outliers.where("side = 'high'").select(*keep, F.col("reading").alias("size_mb"), "upper_bound")

@@ -126,6 +126,13 @@ def user_spikes_refresh(
     return spikes.table.read().withColumn("is_new", F.col("found_by") == delivery).drop("found_by")
 
 
+def merge_bookings(spark: SparkSession, bookings_dir: str, delivery: str, output_dir: str) -> DataFrame:
+    """Merge one named delivery of Parquet files of parcel sales into the stored ``latest_sales``."""
+    latest = LatestSales(spark, output_dir)
+    latest.apply(spark.read.schema(SCHEMAS["parcel_transactions"]).parquet(str(bookings_dir)), delivery)
+    return latest.table.read()
+
+
 def _catch_up(
     target: DailyCounts | SpikeTable, spark: SparkSession, data_dir: str, delivery: str, output: JobOutput
 ) -> None:

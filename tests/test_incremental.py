@@ -2,23 +2,23 @@
 
 import datetime as dt
 import math
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from strayfinder.operators.fences import fence_outliers, fit_fences
-from strayfinder.plans.access import BASELINE_PERIOD, fit_baseline, log_events
 from strayfinder.plans.activity_sql import DAILY_ACTIVITY
-from strayfinder.plans.incremental import LatestSales, SpikeTable, merge_new_lines_into_counts
+from strayfinder.plans.incremental import SpikeTable, merge_bookings, merge_new_lines_into_counts
 from strayfinder.plans.traffic_sql import USER_TRAFFIC_SPIKES
-from strayfinder.sources.tables import SCHEMAS, load, table_path
-from strayfinder.streaming import access, page_views, readings
+from strayfinder.sources.tables import load, table_path
+from strayfinder.streaming import access, jobs, readings
 from strayfinder.streaming.access_sql import IP_FREQUENCIES, RARE_EVENT_ALERTS
-from strayfinder.streaming.runner import arriving, arriving_lines
+from strayfinder.streaming.runner import arriving_lines
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import forget_last_batch, undo_last_commit
-from tests.tables import MALFORMED_ACCESS_LINES, ODD_BUT_VALID_ACCESS_LINES
+from tests.tables import MALFORMED_ACCESS_LINES, ODD_BUT_VALID_ACCESS_LINES, arrow_table
 
 DAYS = [dt.date(2021, 1, 1) + dt.timedelta(offset) for offset in range(100)]
 
@@ -27,17 +27,16 @@ DAYS = [dt.date(2021, 1, 1) + dt.timedelta(offset) for offset in range(100)]
 def interrupted(spark, awkward_dir, tmp_path):
     """Streams a table in two halves, with a stop during the first that leaves the named tables unfinished."""
 
-    def run(name, start, unfinished=()):
+    def run(name, job, unfinished=()):
         rows, inbox, output = pq.read_table(table_path(awkward_dir, name)), tmp_path / "inbox", tmp_path / "output"
         inbox.mkdir()
         pq.write_table(rows[: len(rows) // 2], inbox / "first.parquet")
-        start(arriving(spark, inbox, name), output).awaitTermination()
+        job(spark, input_dir=inbox, output_dir=output)
         forget_last_batch(output)
         for table in unfinished:
             undo_last_commit(output / table)
         pq.write_table(rows[len(rows) // 2 :], inbox / "second.parquet")
-        start(arriving(spark, inbox, name), output).awaitTermination()
-        return output
+        return job(spark, input_dir=inbox, output_dir=output)
 
     return run
 
@@ -70,57 +69,55 @@ def test_a_stopped_merge_is_completed_without_the_old_views(spark, data_dir, tmp
 
 
 @pytest.mark.parametrize("order", ["abc", "cbac"])
-def test_latest_sales_do_not_depend_on_the_order_of_deliveries(spark, table, tmp_path, order):
+def test_latest_sales_do_not_depend_on_the_order_of_deliveries(spark, tmp_path, order):
     deliveries = {
         "a": [(1, 10, 0.1, DAYS[1]), (2, 20, 0.2, DAYS[5]), (3, None, 0.3, DAYS[9]), (4, 10, 0.4, None)],
         "b": [(5, 10, math.nan, DAYS[2]), (6, 20, 0.6, DAYS[4])],
         "c": [(7, 20, 0.2, DAYS[5])],
     }
-    latest = LatestSales(spark, tmp_path)
+    for name, rows in deliveries.items():
+        pq.write_table(arrow_table("parcel_transactions", rows), tmp_path / name)
     for number, name in enumerate(order):
-        latest.apply(table(SCHEMAS["parcel_transactions"], deliveries[name]), f"delivery-{number}")
-    assert_rows(latest.table.read(), [(5, 10, None, DAYS[2]), (2, 20, 0.2, DAYS[5]), (7, 20, 0.2, DAYS[5])])
+        latest = merge_bookings(spark, tmp_path / name, f"delivery-{number}", tmp_path)
+    assert_rows(latest, [(5, 10, None, DAYS[2]), (2, 20, 0.2, DAYS[5]), (7, 20, 0.2, DAYS[5])])
 
 
-def test_streamed_spikes_equal_the_batch_search(spark, awkward_dir, interrupted):
-    output = interrupted("page_views", page_views.track_user_spikes, unfinished=["user_spikes"])
-    assert_matches_sql(page_views.current_user_spikes(spark, output), USER_TRAFFIC_SPIKES, awkward_dir)
+def test_streamed_spikes_equal_the_batch_search(awkward_dir, interrupted):
+    spikes = interrupted("page_views", jobs.stream_user_spikes, unfinished=["user_spikes"])
+    assert_matches_sql(spikes, USER_TRAFFIC_SPIKES, awkward_dir)
 
 
 @pytest.mark.parametrize("unfinished", [[], ["sightings"]])
-def test_streamed_daily_activity_counts_each_visitor_once(spark, awkward_dir, interrupted, unfinished):
-    output = interrupted("page_views", page_views.track_daily_activity, unfinished)
-    assert_matches_sql(page_views.current_daily_activity(spark, output), DAILY_ACTIVITY, awkward_dir)
+def test_streamed_daily_activity_counts_each_visitor_once(awkward_dir, interrupted, unfinished):
+    assert_matches_sql(interrupted("page_views", jobs.stream_daily_activity, unfinished), DAILY_ACTIVITY, awkward_dir)
 
 
-def test_streamed_address_counts_survive_a_replay(spark, awkward_dir, interrupted):
-    output = interrupted("access_log", access.track_ip_frequencies)
-    assert_matches_sql(access.ip_frequencies(spark, output), IP_FREQUENCIES, awkward_dir)
+def test_streamed_address_counts_survive_a_replay(awkward_dir, interrupted):
+    assert_matches_sql(interrupted("access_log", jobs.stream_ip_frequencies), IP_FREQUENCIES, awkward_dir)
 
 
-def test_streamed_rare_events_equal_the_batch_scores(spark, awkward_dir, interrupted, tmp_path):
-    fit_baseline(log_events(spark, awkward_dir)).save(tmp_path / "baseline")
-    output = interrupted(
-        "access_log",
-        lambda lines, out: access.alert_on_rare_events(lines, tmp_path / "baseline", BASELINE_PERIOD[1], out),
-    )
-    assert assert_matches_sql(access.rare_event_alerts(spark, output), RARE_EVENT_ALERTS, awkward_dir) > 0
+def test_streamed_rare_events_equal_the_batch_scores(awkward_dir, interrupted, tmp_path):
+    alerts = interrupted("access_log", partial(jobs.stream_rare_event_alerts, data_dir=awkward_dir))
+    assert assert_matches_sql(alerts, RARE_EVENT_ALERTS, awkward_dir) > 0
+    assert len(list(tmp_path.glob("output/baseline/conditional/v*"))) == 1
 
 
-def test_streamed_readings_raise_each_alert_once(spark, awkward_dir, interrupted, tmp_path):
+def test_streamed_readings_raise_each_alert_once(spark, awkward_dir, interrupted):
     days, since = load(spark, awkward_dir, "stand_days"), "2017-08-01"
     past, later = days.where(days.sale_date < since), days.where(days.sale_date >= since)
-    readings.learn_fences(past, tmp_path / "fences")
-    output = interrupted(
-        "stand_days", lambda rows, out: readings.alert_on_readings(rows, tmp_path / "fences", since, out)
-    )
-    alerts = readings.reading_alerts(spark, output)
+    alerts = interrupted("stand_days", partial(jobs.stream_reading_alerts, data_dir=awkward_dir))
     fences = fit_fences(past, readings.WATCHED_MEASURES, [3])
     expected = fence_outliers(later, fences, ["row_id", "stand_id", "sale_date"])
     assert_rows(alerts, expected.select(*alerts.columns))
     assert not alerts.isEmpty()
 
 
+def test_a_stream_that_stopped_between_quarantine_and_events_completes_both(spark, awkward_dir, interrupted, tmp_path):
+    events = interrupted("access_log", jobs.stream_access_log_ingest, unfinished=["events"])
+    stored = events.select("line_id").union(access.quarantined_lines(spark, tmp_path / "output").select("line_id"))
+    assert_rows(stored, load(spark, awkward_dir, "access_log").select("line_id"))
+
+
 def test_streamed_text_lines_are_stored_exactly_once(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()

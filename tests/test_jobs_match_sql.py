@@ -6,10 +6,10 @@ import pkgutil
 import pytest
 
 from strayfinder import plans
-from strayfinder.cli import batch_jobs
+from strayfinder.cli import all_jobs
 from tests.comparing import assert_matches_sql
 
-JOBS = batch_jobs()
+JOBS = all_jobs()
 DEFINITIONS = {
     name.lower(): sql
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
