@@ -18,6 +18,11 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def not_null(*names: str) -> str:
+    """SQL for whether none of the named columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names)
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     """Raise a ValueError that lists every one of ``names`` that the table lacks."""
     present = set(frame.columns)

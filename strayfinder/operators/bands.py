@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strayfinder.functions.columns import quoted
+from strayfinder.functions.columns import not_null, quoted
 from strayfinder.functions.numbers import double_sql
 
 BAND_COLUMNS = ("midband", "ub", "lb", "pct_b")
@@ -65,7 +65,7 @@ class _Decay:
 def daily_counts(events: DataFrame, keys: Sequence[str], day: str, counted: str, name: str) -> DataFrame:
     """The number of non-null ``counted`` values per key and observed day. Null keys and days are left out."""
     grain = [*keys, day]
-    return events.dropna(subset=grain).groupBy(*grain).agg(F.count(counted).alias(name))
+    return events.where(not_null(*grain)).groupBy(*grain).agg(F.count(counted).alias(name))
 
 
 def fill_quiet_days(daily: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

@@ -22,17 +22,28 @@ class Range(NamedTuple):
     at_most: float | None = None
 
 
-def null_non_finite(frame: DataFrame) -> DataFrame:
-    """Turn NaN and infinities into null in every floating-point column."""
-    floating = [field.name for field in frame.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    return frame.withColumns({name: F.expr(finite_sql(quoted(name))) for name in floating})
+class Completeness(NamedTuple):
+    """A table's number of rows, each column's number of values, and the columns that hold NaN or infinities."""
 
+    rows: int
+    filled: dict[str, int]
+    non_finite: list[str]
 
-def filled_counts(frame: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of rows, and each column's number of non-missing values."""
+
+def null_non_finite(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Turn NaN and infinities into null, by default in every floating-point column."""
+    columns = _floating_columns(frame) if columns is None else columns
+    return frame.withColumns({name: F.expr(finite_sql(quoted(name))) for name in columns})
+
+
+def completeness(frame: DataFrame) -> Completeness:
+    """Count the values of all columns in one pass."""
+    floating = _floating_columns(frame)
     counts = [f"count({quoted(name)})" for name in frame.columns]
-    rows, *filled = null_non_finite(frame).selectExpr("count(*)", *counts).collect()[0]
-    return rows, dict(zip(frame.columns, filled))
+    counts += [f"count({finite_sql(quoted(name))})" for name in floating]
+    rows, *found = frame.selectExpr("count(*)", *counts).collect()[0]
+    not_null, finite = dict(zip(frame.columns, found)), dict(zip(floating, found[len(frame.columns) :]))
+    return Completeness(rows, not_null | finite, [name for name in floating if finite[name] < not_null[name]])
 
 
 def filled_in_row(columns: Sequence[str]) -> Column:
@@ -72,17 +83,17 @@ def drop_sparse(
     The required numbers are the given shares, rounded half to even. ``exempt`` columns, such as a row key,
     are kept and not counted. Missing values that remain come out as null.
     """
-    rows, filled = filled_counts(frame.drop(*exempt))
+    rows, filled, non_finite = completeness(frame.drop(*exempt))
     kept = [name for name, count in filled.items() if count >= round(column_share * rows)]
-    thinned = null_non_finite(frame.drop(*[name for name in filled if name not in kept]))
+    thinned = null_non_finite(frame, non_finite).drop(*[name for name in filled if name not in kept])
     return thinned.dropna(thresh=round(row_share * len(kept)), subset=list(map(quoted, kept)))
 
 
 def drop_rows_with_rare_nulls(frame: DataFrame, below: float = 0.01) -> DataFrame:
     """Drop the rows that miss a value in a column that strictly under ``below`` of all rows miss."""
-    rows, filled = filled_counts(frame)
+    rows, filled, non_finite = completeness(frame)
     almost_complete = [name for name, count in filled.items() if count < rows and (rows - count) / rows < below]
-    return null_non_finite(frame).dropna(subset=list(map(quoted, almost_complete)))
+    return null_non_finite(frame, non_finite).dropna(subset=list(map(quoted, almost_complete)))
 
 
 def with_previous_day_value(
@@ -102,3 +113,7 @@ def with_previous_day_value(
     )
     repairs = materialize(reports.join(previous, grain, "left").withColumn("is_reported", F.lit(True)))
     return lookup_join(frame, repairs, grain).fillna(False, ["is_reported"])
+
+
+def _floating_columns(frame: DataFrame) -> list[str]:
+    return [field.name for field in frame.schema if isinstance(field.dataType, (DoubleType, FloatType))]

@@ -90,15 +90,16 @@ def noise_rows(frame: DataFrame, space: Space, setting: Setting = Setting()) ->
 def _classify_sparse(grid: Grid, points: DataFrame, cells: DataFrame) -> DataFrame:
     each = grid.space.each
     place = ["cell", *each("x#")]
-    identity, same_point = [*place, "key", "copies"], Window.partitionBy(*place)
+    identity = [*place, "key", "copies"]
     in_sparse = lookup_join(points, cells.where(~grid.enough("weight")).select("cell"), ["cell"], "left_semi")
     in_sparse = spread(in_sparse, "cell", grid.fan_out, as_large_as=cells)
     distinct = in_sparse.groupBy(*place).agg(F.min("key").alias("key"), F.count("*").alias("copies"))
 
+    # Naming the block too lets this window reuse the partitioning of the join.
     in_reach = materialize(
         grid.nearby(grid.as_boxes(distinct), cells)
-        .select(*identity, "other_cell", "other_weight", grid.covered().alias("is_covered"))
-        .withColumn("certain", F.expr("sum(if(is_covered, other_weight, 0))").over(same_point))
+        .select(*identity, "block", "other_cell", "other_weight", grid.covered().alias("is_covered"))
+        .withColumn("certain", F.expr("sum(if(is_covered, other_weight, 0))").over(Window.partitionBy("block", *place)))
         .withColumns({"is_core": grid.enough("certain"), "is_dense": grid.enough("other_weight")})
         .where("NOT is_core OR cell = other_cell")
         .select(*identity, "is_core", "other_cell", "is_dense")
@@ -109,7 +110,7 @@ def _classify_sparse(grid: Grid, points: DataFrame, cells: DataFrame) -> DataFra
         candidates.where(grid.neighbours())
         .groupBy(*identity, "other_cell", *map(F.expr, each("if(is_dense, NULL, other_x#) AS other_x#")))
         .count()
-        .withColumn("count", F.sum("count").over(same_point))
+        .withColumn("count", F.sum("count").over(Window.partitionBy(*place)))
         .withColumn("is_core", grid.enough("count"))
         .where(f"NOT is_core OR {' AND '.join(each('x# = other_x#'))}")
     )

@@ -165,24 +165,17 @@ class Grid:
         """Pair each of ``boxes`` with the boxes of those ``cells`` that it is not ``apart`` from.
 
         Cells are gathered into blocks at least one radius wide, so this is an equi-join on adjoining blocks,
-        and a block holds a fixed number of cells.
+        and a block holds a fixed number of cells. Each pair keeps the ``block`` of its first box.
         """
-        bits = self._bits
-        indexes = self.space.each(f"(shiftright(cell, # * {bits}) & {2**bits - 1}) div {self._block_width}")
-        block = self._pack(self._setting_of_cell, indexes)
-        steps = [
-            f"{sum(step << axis * bits for axis, step in enumerate(direction))}L"
-            for direction in product((-1, 0, 1), repeat=self.space.dimensions)
-        ]
-        homed = boxes.selectExpr("*", f"{block} AS block").selectExpr("*", f"explode(array({', '.join(steps)})) step")
-        probes = homed.withColumn("other_block", F.expr("block + step"))
-        others = as_other(cells.selectExpr("*", f"{block} AS block"))
-        # The optimizer does not see how far the probes fan out, so it must not get the chance to broadcast them.
+        # One side is repeated for all adjoining blocks. The optimizer does not see that growth, so it is not left
+        # to choose the join: the repeats are either made on the fly against a broadcast, or made of the fewer rows.
         if is_small(cells):
-            pairs = probes.join(F.broadcast(others), "other_block")
+            own, others = self._around(self._in_block(boxes)), as_other(self._in_block(cells))
+            pairs = own.join(F.broadcast(others), F.expr("near_block = other_block")).drop("near_block")
         else:
-            pairs = salted_join(probes, others, ["other_block"], "inner")
-        return pairs.where(~self.apart()).drop("block", "step", "other_block")
+            others = as_other(self._around(self._in_block(cells))).withColumnRenamed("other_near_block", "block")
+            pairs = salted_join(self._in_block(boxes), others, ["block"], "inner")
+        return pairs.where(~self.apart()).drop("other_block")
 
     def setting_number(self) -> Column:
         """The number of the setting that ``cell`` belongs to."""
@@ -219,6 +212,19 @@ class Grid:
     def _setting_of_cell(self) -> str:
         return f"shiftright(cell, {self._bits * self.space.dimensions})"
 
+    def _in_block(self, frame: DataFrame) -> DataFrame:
+        indexes = self.space.each(f"(shiftright(cell, # * {self._bits}) & {2**self._bits - 1}) div {self._block_width}")
+        return frame.selectExpr("*", f"{self._pack(self._setting_of_cell, indexes)} AS block")
+
+    def _around(self, frame: DataFrame) -> DataFrame:
+        """Repeat each row for every ``near_block``: its own block and all that adjoin it."""
+        steps = [
+            f"{sum(step << axis * self._bits for axis, step in enumerate(direction))}L"
+            for direction in product((-1, 0, 1), repeat=self.space.dimensions)
+        ]
+        repeated = frame.selectExpr("*", f"explode(array({', '.join(steps)})) AS step")
+        return repeated.selectExpr(*frame.columns, "block + step AS near_block")
+
     def _pack(self, setting: str, indexes: Iterable[str]) -> str:
         fields = [*indexes, f"bigint({setting})"]
         return " | ".join(f"shiftleft({field}, {position * self._bits})" for position, field in enumerate(fields))

@@ -23,7 +23,7 @@ _CHUNKS = 7
 _CHUNK_BITS = 8
 
 # A point's bound comes from its own run of this many points on the curve, and from the runs before and after it.
-_RUN_LENGTH = 192
+_RUN_LENGTH = 96
 
 # Bounds are widened by this share, and probed cells by this share of the extent, so rounding loses no neighbour.
 _WIDENING = 1e-9

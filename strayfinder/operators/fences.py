@@ -117,21 +117,19 @@ def remove_outliers(frame: DataFrame, columns: Sequence[str], multiplier: float,
     Rows with a missing value go too, and so do values on a fence unless ``inclusive`` is set.
     """
     require_columns(frame, columns)
-    inside = f">= -{TOLERANCE}D" if inclusive else f"> {TOLERANCE}D"
+    below, margin = ("<=", double_sql(-TOLERANCE)) if inclusive else ("<", double_sql(TOLERANCE))
     for name in columns:
         [fence] = fit_fences(frame, [name], [multiplier])
-        value, lower, upper = measure_sql(name), double_sql(fence.lower_bound), double_sql(fence.upper_bound)
-        frame = frame.where(f"{value} - {lower} {inside} AND {upper} - {value} {inside}")
+        value, lower, upper = quoted(name), double_sql(fence.lower_bound), double_sql(fence.upper_bound)
+        frame = frame.where(f"{lower} + {margin} {below} {value} AND {value} {below} {upper} - {margin}")
     return frame
 
 
 def _breaches(frame: DataFrame, checks: Sequence[tuple[str, float, str, str]], keep: Sequence[str]) -> DataFrame:
     """Apply checks of (column, multiplier, SQL of the lower limit, SQL of the upper limit) to every row."""
-
-    def outside(value: str, lower: str, upper: str) -> str:
-        return f"({lower} - {value} > {TOLERANCE}D OR {value} - {upper} > {TOLERANCE}D)"
-
-    suspects = frame.where(" OR ".join(outside(measure_sql(name), lower, upper) for name, _, lower, upper in checks))
+    # Plain comparisons come first, because a scan can use them to skip whole row groups.
+    beyond = [f"{quoted(name)} < {lower} OR {quoted(name)} > {upper}" for name, _, lower, upper in checks]
+    suspects = frame.where(" OR ".join(beyond))
     cells = ", ".join(
         f"{text_literal(name)}, {double_sql(multiplier)}, {measure_sql(name)}, {lower}, {upper}"
         for name, multiplier, lower, upper in checks
@@ -139,6 +137,6 @@ def _breaches(frame: DataFrame, checks: Sequence[tuple[str, float, str, str]], k
     stacked = f"stack({len(checks)}, {cells}) AS (column_name, multiplier, reading, lower_bound, upper_bound)"
     return (
         suspects.selectExpr(*map(quoted, keep), stacked)
-        .where(outside("reading", "lower_bound", "upper_bound"))
+        .where(f"greatest(lower_bound - reading, reading - upper_bound) > {TOLERANCE}D")
         .withColumn("side", F.expr("if(reading < lower_bound, 'low', 'high')"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import BinaryType, DecimalType, IntegralType, NumericType
 from strayfinder.functions.columns import numeric_columns, quoted
 from strayfinder.functions.numbers import round_half_even
 from strayfinder.operators.binning import Bins
-from strayfinder.operators.cleaning import filled_counts, filled_in_row, null_non_finite
+from strayfinder.operators.cleaning import completeness, filled_in_row, null_non_finite
 from strayfinder.operators.measures import column_moments
 from strayfinder.operators.quantiles import column_quantiles
 from strayfinder.operators.sketches import approx_distinct, fingerprint_sql
@@ -91,7 +91,7 @@ def overview(frame: DataFrame, list_up_to: int = 10, bin_below: int = 150, bins:
 
 def missing_per_column(frame: DataFrame) -> DataFrame:
     """The columns that have missing values, worst first, with count, percentage and a rank that ties share."""
-    rows, filled = filled_counts(frame)
+    rows, filled, _ = completeness(frame)
     missing = sorted(((name, rows - count) for name, count in filled.items() if count < rows), key=lambda m: -m[1])
     worst_first = [count for _, count in missing]
     report = [

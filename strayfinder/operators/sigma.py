@@ -27,8 +27,9 @@ def sigma_outliers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
     """
     moments = column_moments(frame, columns)
     cells = ", ".join(f"{text_literal(name)}, {measure_sql(name)}, {_zscore(name, moments)}" for name in columns)
-    scores = frame.selectExpr(*map(quoted, keep), f"stack({len(columns)}, {cells}) AS (column_name, reading, z_score)")
-    return scores.where(F.abs("z_score") > sigmas + TOLERANCE)
+    stacked = f"stack({len(columns)}, {cells}) AS (column_name, reading, z_score)"
+    suspects = frame.where(" OR ".join(f"abs({_zscore(name, moments)}) > {double_sql(sigmas)}" for name in columns))
+    return suspects.selectExpr(*map(quoted, keep), stacked).where(F.abs("z_score") > sigmas + TOLERANCE)
 
 
 def normality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

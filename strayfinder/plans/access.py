@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayfinder.functions.columns import not_null
 from strayfinder.functions.numbers import bytes_to_mb
 from strayfinder.functions.requests import normalize_request
 from strayfinder.functions.times import in_period, log_timestamp, period_end, period_start
@@ -187,6 +188,6 @@ def _by_kind(events: DataFrame, *keep: str) -> DataFrame:
 
 def _oversized(sizes: DataFrame, multiplier: float) -> DataFrame:
     keep = ["origin", "event_id", "request_method"]
-    complete = sizes.dropna(subset=["request_method", "size_mb"])
+    complete = sizes.where(not_null("request_method", "size_mb"))
     outliers = group_fence_outliers(complete, ["request_method"], ["size_mb"], keep, multiplier)
     return outliers.where("side = 'high'").select(*keep, F.col("reading").alias("size_mb"), "upper_bound")

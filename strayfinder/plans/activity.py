@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from strayfinder.functions.columns import not_null
 from strayfinder.operators.density.clusters import dbscan, label_counts
 from strayfinder.operators.density.cores import noise_rows
 from strayfinder.operators.density.grid import Setting, Space
@@ -62,7 +63,7 @@ def endpoint_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_top_and_bottom(spark: SparkSession, data_dir: str, top: int = 5, bottom: int = 10) -> DataFrame:
     """List the most and the least viewed pages."""
-    views = load(spark, data_dir, "page_views").dropna(subset="endpoint")
+    views = load(spark, data_dir, "page_views").where(not_null("endpoint"))
     return extremes(views.groupBy("endpoint").agg(F.count("*").alias("views")), "endpoint", "views", top, bottom)
 
 
@@ -70,7 +71,7 @@ def views_by_day_and_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the requests, and the filled values of each other field, per day and client address."""
     grain = ["view_date", "source_ip"]
     filled = [F.count(name).alias(f"{name}_count") for name in ("endpoint", "user_id", "cohort_id")]
-    views = load(spark, data_dir, "page_views").dropna(subset=grain)
+    views = load(spark, data_dir, "page_views").where(not_null(*grain))
     return views.groupBy(*grain).agg(F.count("*").alias("requests"), *filled)
 
 
@@ -99,7 +100,7 @@ def unusual_ip_for_user(
         )
     )
     with_address = pairs.where("source_ip IS NOT NULL").agg(F.sum("views")).scalar()
-    known = with_total(pairs.dropna(subset=["user_id", "source_ip"]), pairs, "user_id", "views", "user_views")
+    known = with_total(pairs.where(not_null("user_id", "source_ip")), pairs, "user_id", "views", "user_views")
     scored = with_total(known, pairs, "source_ip", "views", "ip_views").select(
         "user_id",
         "source_ip",
@@ -114,10 +115,10 @@ def unusual_ip_for_user(
 
 def rare_endpoints_per_cohort(spark: SparkSession, data_dir: str, below: float = RARE_VALUE) -> DataFrame:
     """List the pages that each cohort seldom reads, beside their popularity on the whole site."""
-    views = load(spark, data_dir, "page_views").dropna(subset="endpoint")
+    views = load(spark, data_dir, "page_views").where(not_null("endpoint"))
     pairs = materialize(views.groupBy("cohort_id", "endpoint").agg(F.count("*").alias("views")))
     rare = (
-        with_total(pairs.dropna(subset="cohort_id"), pairs, "cohort_id", "views", "cohort_views")
+        with_total(pairs.where(not_null("cohort_id")), pairs, "cohort_id", "views", "cohort_views")
         .selectExpr("cohort_id", "endpoint", "views", "views / cohort_views AS proba_in_cohort")
         .where(F.col("proba_in_cohort") < below)
     )
@@ -133,7 +134,7 @@ def approx_ip_rarity_scores(spark: SparkSession, data_dir: str, output_dir: str
     history = load(spark, data_dir, "page_views")
     sketch = CountMinSketch.fit(history, "source_ip").save(JobOutput(spark, output_dir).path("ip_sketch"))
     new_views = clean_page_views(parse_page_view_lines(load(spark, data_dir, "page_view_lines")))
-    addresses = new_views.dropna(subset="source_ip").groupBy("source_ip").agg(F.count("*").alias("new_lines"))
+    addresses = new_views.where(not_null("source_ip")).groupBy("source_ip").agg(F.count("*").alias("new_lines"))
     return sketch.estimate(addresses, "source_ip").selectExpr(
         "source_ip",
         "new_lines",
@@ -144,4 +145,4 @@ def approx_ip_rarity_scores(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _by_day(views: DataFrame) -> GroupedData:
-    return views.dropna(subset="view_date").groupBy("view_date")
+    return views.where(not_null("view_date")).groupBy("view_date")

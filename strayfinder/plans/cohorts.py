@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayfinder.functions.columns import not_null
 from strayfinder.operators.bands import fill_quiet_days
 from strayfinder.operators.joins import lookup_join
 from strayfinder.plans.traffic import daily_pages, user_spikes
@@ -25,7 +26,7 @@ def is_staff() -> Column:
 
 def memberships(views: DataFrame, cohorts: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per user and cohort id on their views, with the cohort's columns and ``is_listed``, if it is."""
-    grouped = views.dropna(subset="user_id").groupBy("user_id", "cohort_id")
+    grouped = views.where(not_null("user_id")).groupBy("user_id", "cohort_id")
     listed = cohorts.withColumn("is_listed", F.lit(True))
     return lookup_join(grouped.agg(F.count("*").alias("views"), *aggregates), listed, ["cohort_id"])
 
@@ -79,7 +80,7 @@ def user_program_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_daily_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's gap-free daily page views and active users, and whether its course was running."""
     grain = ["cohort_id", "view_date"]
-    views = load(spark, data_dir, "page_views").dropna(subset=grain)
+    views = load(spark, data_dir, "page_views").where(not_null(*grain))
     daily = views.groupBy(*grain).agg(F.count("endpoint").alias("pages"), F.count_distinct("user_id").alias("users"))
     cohorts = load(spark, data_dir, "cohorts")
     days = fill_quiet_days(daily, ["cohort_id"], "view_date").join(cohorts, "cohort_id", "left")

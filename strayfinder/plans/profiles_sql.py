@@ -10,12 +10,14 @@ def _fields(table: str) -> list[list[str]]:
 
 def _cells_of(name: str, kind: str) -> str:
     number, text = ("NULL", name) if kind == "STRING" else (finite(name), "NULL")
-    return f"SELECT parcelid, '{name}', {kind != 'STRING'}, {number}::DOUBLE, {text}::VARCHAR FROM parcels"
+    exact = f"({number} + 0)" if kind == "DOUBLE" else name
+    forms = f"{number}::DOUBLE, {text}::VARCHAR, {exact}::VARCHAR"
+    return f"SELECT parcelid, '{name}', {kind != 'STRING'}, {forms} FROM parcels"
 
 
 # Defines cells: one row per parcel and column.
 _CELLS = f"""
-stacked(parcelid, column_name, is_numeric, number_value, text_value) AS (
+stacked(parcelid, column_name, is_numeric, number_value, text_value, exact_value) AS (
     {" UNION ALL ".join(_cells_of(*field) for field in _fields("parcels"))}
 ),
 cells AS MATERIALIZED (SELECT *, number_value IS NULL AND text_value IS NULL AS is_missing FROM stacked)"""
@@ -33,7 +35,7 @@ COLUMN_INFO = " UNION ALL ".join(
 COLUMN_OVERVIEW = f"""
 WITH {_CELLS},
 kinds AS (
-    SELECT column_name, count(DISTINCT number_value) + count(DISTINCT text_value) AS distinct_values,
+    SELECT column_name, count(DISTINCT exact_value) AS distinct_values,
         min(number_value) AS low, max(number_value) - low AS width,
         CASE WHEN distinct_values <= 10 THEN 'values' WHEN distinct_values < 150 AND is_numeric THEN 'bins'
             ELSE 'none' END AS kind

@@ -12,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from strayfinder.functions.columns import not_null
 from strayfinder.operators.splitting import random_split, train_rows
 from strayfinder.plans.cohorts import is_staff, lesson_views, memberships
 from strayfinder.sources.output import JobOutput
@@ -34,7 +35,7 @@ _REGULARIZATION = 1e-4
 
 def browsing_features(views: DataFrame) -> DataFrame:
     """One row of ``FEATURES`` per user. Cohort ids play no part in them."""
-    by_day = views.dropna(subset="user_id").groupBy("user_id", "view_date")
+    by_day = views.where(not_null("user_id")).groupBy("user_id", "view_date")
     totals = (
         by_day.agg(F.count("*").alias("views"), *lesson_views())
         .groupBy("user_id")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strayfinder.functions.columns import require_columns
+from strayfinder.functions.columns import not_null, require_columns
 from strayfinder.operators.cleaning import null_non_finite
 from strayfinder.operators.encoding import OneHotEncoder
 from strayfinder.operators.fences import EXTREME, TOLERANCE, group_fences
@@ -42,7 +42,7 @@ def split_sales(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> D
 
     Beside the columns of both tables, ``abs_logerror`` and the unrounded ``ppsqft`` can be chosen.
     """
-    sales = load(spark, data_dir, "parcel_transactions").dropna(subset="transactiondate")
+    sales = load(spark, data_dir, "parcel_transactions").where(not_null("transactiondate"))
     joined = null_non_finite(lookup_join(sales, load(spark, data_dir, "parcels"), ["parcelid"], "inner"))
     derived = joined.withColumns(
         {

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strayfinder.functions.columns import numeric_columns
+from strayfinder.functions.columns import not_null, numeric_columns
 from strayfinder.functions.numbers import measure
 from strayfinder.functions.times import month_name
 from strayfinder.operators.binning import histograms
@@ -71,7 +71,7 @@ def stand_monthly_outliers(
 ) -> DataFrame:
     """Flag the readings that are unusual for their own stand and month, which table-wide fences miss."""
     group = ["stand_id", "month_start"]
-    days = load(spark, data_dir, "stand_days").dropna(subset=["stand_id", "sale_date"])
+    days = load(spark, data_dir, "stand_days").where(not_null("stand_id", "sale_date"))
     monthly = days.withColumn("month_start", F.trunc("sale_date", "month"))
     outliers = group_fence_outliers(monthly, group, measures, ["row_id", *group], multiplier)
     return outliers.select("row_id", "column_name", *group, "reading", "lower_bound", "upper_bound")
@@ -99,7 +99,7 @@ def normality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """The data of one histogram per measure, and the number of rows in each month of the year."""
     days = load(spark, data_dir, "stand_days")
-    by_month = days.dropna(subset="sale_date").groupBy(F.month("sale_date").alias("bin"))
+    by_month = days.where(not_null("sale_date")).groupBy(F.month("sale_date").alias("bin"))
     months = by_month.agg(month_name(F.min("sale_date")).alias("category"), F.count("*").alias("row_count"))
     both = histograms(days, measures_of(days), bins).unionByName(
         months.withColumn("column_name", F.lit("month")), allowMissingColumns=True
@@ -114,7 +114,7 @@ def drop_rare_null_rows(spark: SparkSession, data_dir: str, below: float = 0.01)
 
 def stand_monthly_quartiles(spark: SparkSession, data_dir: str, column: str = "temperature") -> DataFrame:
     """Show how a measure moves through the year: its extremes and exact quartiles in each month, over all stands."""
-    days = load(spark, data_dir, "stand_days").dropna(subset="sale_date").withColumn("month", F.month("sale_date"))
+    days = load(spark, data_dir, "stand_days").where(not_null("sale_date")).withColumn("month", F.month("sale_date"))
     found = group_quantiles(days, ["month"], [column], (0, 0.25, 0.5, 0.75, 1))
     names = ("min_value", "q1", "median", "q3", "max_value")
     return found.select("month", *[F.col(column)[position].alias(name) for position, name in enumerate(names)])

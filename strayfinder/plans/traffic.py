@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayfinder.functions.columns import not_null
 from strayfinder.operators.bands import (
     BAND_COLUMNS,
     band_spikes,
@@ -36,7 +37,7 @@ def user_days(views: DataFrame) -> DataFrame:
     """Per user and observed day: the ``pages`` requested, and the distinct ``endpoints`` and ``ips``."""
     grain = ["user_id", "view_date"]
     return (
-        views.dropna(subset=grain)
+        views.where(not_null(*grain))
         .groupBy(*grain)
         .agg(
             F.count("endpoint").alias("pages"),
@@ -110,7 +111,7 @@ def ip_traffic_spikes(
 ) -> DataFrame:
     """Find the spikes of each client address, with the number of users who were behind it on that day."""
     grain = ["source_ip", "view_date"]
-    views = load(spark, data_dir, "page_views").dropna(subset=grain)
+    views = load(spark, data_dir, "page_views").where(not_null(*grain))
     daily = views.groupBy(*grain).agg(F.count("endpoint").alias("pages"), F.count_distinct("user_id").alias("users"))
     spikes = band_spikes(daily, ["source_ip"], "view_date", "pages", span, weight)
     return spikes.select(*grain, "pages", *BAND_COLUMNS, "users")
@@ -142,7 +143,7 @@ def spike_drilldown_views(spark: SparkSession, data_dir: str, output_dir: str |
 def scraping_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user spike, count the pages and addresses of that day, and how many were new to that user."""
     grain = ["user_id", "view_date"]
-    views = load(spark, data_dir, "page_views").dropna(subset=grain)
+    views = load(spark, data_dir, "page_views").where(not_null(*grain))
     sightings = views.selectExpr(*grain, "stack(2, true, endpoint, false, source_ip) AS (is_endpoint, value)")
     debuts = (
         sightings.where("value IS NOT NULL")
