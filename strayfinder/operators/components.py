@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
         leader = F.min_by("other", F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other"))
         merges.append(materialize(around.groupBy("node").agg(leader.alias("component"))))
         contracted = rename_nodes(edges, merges[-1], "node", "other").where("node != other")
-        edges = materialize(contracted.selectExpr("least(node, other) node", "greatest(node, other) other").distinct())
+        undirected = contracted.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        edges = materialize(undirected.distinct())
 
     components = edges.sparkSession.createDataFrame(_in_memory(remaining))
     for merge in reversed(merges):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import quoted
-from strayfinder.operators.density.grid import Grid, Setting, Space, as_other, as_placed
+from strayfinder.operators.density.grid import Grid, Setting, Space, as_other, as_placed, never_null
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.scratch import materialize
 from strayfinder.sources.sizes import spread
@@ -100,15 +100,17 @@ def _classify_sparse(grid: Grid, points: DataFrame, cells: DataFrame) -> DataFra
         grid.nearby(grid.as_boxes(distinct), cells)
         .select(*identity, "block", "other_cell", "other_weight", grid.covered().alias("is_covered"))
         .withColumn("certain", F.expr("sum(if(is_covered, other_weight, 0))").over(Window.partitionBy("block", *place)))
-        .withColumns({"is_core": grid.enough("certain"), "is_dense": grid.enough("other_weight")})
+        .withColumn("is_core", grid.enough("certain"))
         .where("NOT is_core OR cell = other_cell")
-        .select(*identity, "is_core", "other_cell", "is_dense")
+        .select(*identity, "is_core", "other_cell", "other_weight")
     )
 
-    candidates = lookup_join(as_other(points.drop("key")), in_reach.where("NOT is_core"), ["other_cell"], "inner")
+    doubtful = never_null(in_reach.where("NOT is_core").drop("is_core"))
+    candidates = lookup_join(as_other(never_null(points.drop("key"))), doubtful, ["other_cell"], "inner")
+    unless_dense = [F.when(~grid.enough("other_weight"), F.col(name)).alias(name) for name in each("other_x#")]
     counted = (
         candidates.where(grid.neighbours())
-        .groupBy(*identity, "other_cell", *map(F.expr, each("if(is_dense, NULL, other_x#) AS other_x#")))
+        .groupBy(*identity, "other_cell", *unless_dense)
         .count()
         .withColumn("count", F.sum("count").over(Window.partitionBy(*place)))
         .withColumn("is_core", grid.enough("count"))

@@ -111,7 +111,7 @@ class Space:
 class Grid:
     """The cells of a space under one or more settings, numbered from 0.
 
-    ``fan_out`` is the number of blocks that ``nearby`` searches for each box.
+    ``fan_out`` is the most blocks that ``nearby`` searches for one box.
     """
 
     def __init__(self, space: Space, settings: Sequence[Setting]):
@@ -214,16 +214,29 @@ class Grid:
 
     def _in_block(self, frame: DataFrame) -> DataFrame:
         indexes = self.space.each(f"(shiftright(cell, # * {self._bits}) & {2**self._bits - 1}) div {self._block_width}")
-        return frame.selectExpr("*", f"{self._pack(self._setting_of_cell, indexes)} AS block")
-
-    def _around(self, frame: DataFrame) -> DataFrame:
-        """Repeat each row for every ``near_block``: its own block and all that adjoin it."""
+        return never_null(frame.selectExpr("*", f"{self._pack(self._setting_of_cell, indexes)} AS block"))
+
+    def _around(self, boxes: DataFrame) -> DataFrame:
+        """Repeat each box for every ``near_block``: its own, and those adjoining ones that its radius reaches."""
+        each, width, per_unit = self.space.each, self._block_width, self._per_cell(self._cells_per_unit)
+        walls = boxes.selectExpr(
+            "*",
+            *each(f"(low# * {per_unit} + {self._first_index}) % {width} / {per_unit} AS to_lower#"),
+            *each(f"({width} - (high# * {per_unit} + {self._first_index}) % {width}) / {per_unit} AS to_upper#"),
+        )
         steps = [
             f"{sum(step << axis * self._bits for axis, step in enumerate(direction))}L"
-            for direction in product((-1, 0, 1), repeat=self.space.dimensions)
+            for direction in product((0, 1, 2), repeat=self.space.dimensions)
         ]
-        repeated = frame.selectExpr("*", f"explode(array({', '.join(steps)})) AS step")
-        return repeated.selectExpr(*frame.columns, "block + step AS near_block")
+        # Each field of a step is 0 for the block below, 1 for the same one and 2 for the block above.
+        gap = f"CASE shiftright(step, # * {self._bits}) & 3 WHEN 0 THEN to_lower# WHEN 2 THEN to_upper# ELSE 0D END"
+        stay = steps[len(steps) // 2]
+        return (
+            never_null(walls)
+            .selectExpr("*", f"explode(array({', '.join(steps)})) AS step")
+            .where(self._within(gap, lambda setting: setting.radius * (1 + _MARGIN)))
+            .selectExpr(*boxes.columns, f"block + step - {stay} AS near_block")
+        )
 
     def _pack(self, setting: str, indexes: Iterable[str]) -> str:
         fields = [*indexes, f"bigint({setting})"]
@@ -233,7 +246,7 @@ class Grid:
         return F.expr(f"{self.space.squared_length(component)} <= {self._per_cell(lambda own: radius(own) ** 2)}")
 
     def _side(self, setting: Setting) -> float:
-        return setting.radius / self._cells_per_radius
+        return setting.outer_radius / self._cells_per_radius
 
     def _cells_per_unit(self, setting: Setting) -> float:
         return 1 / self._side(setting)
@@ -246,6 +259,11 @@ class Grid:
         return values[0] if len(set(values)) == 1 else f"get(array({', '.join(values)}), int({number}))"
 
 
+def never_null(frame: DataFrame) -> DataFrame:
+    """Tell Spark that no column but ``key`` can be null. Null checks would be most of the code for a distance."""
+    return frame.selectExpr(*[name if name == "key" else f"coalesce({name}, 0) AS {name}" for name in frame.columns])
+
+
 def as_other(frame: DataFrame) -> DataFrame:
     """The same rows, named as the second half of a pair."""
     return frame.toDF(*[f"other_{name}" for name in frame.columns])

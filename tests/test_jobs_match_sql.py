@@ -7,7 +7,8 @@ import pytest
 
 from strayfinder import plans
 from strayfinder.cli import all_jobs
-from tests.comparing import assert_matches_sql
+from strayfinder.sources.versions import read_table
+from tests.comparing import assert_matches_sql, run_sql
 
 JOBS = all_jobs()
 DEFINITIONS = {
@@ -18,12 +19,51 @@ DEFINITIONS = {
     if name.isupper() and name.lower() in JOBS
 }
 
+# The tables that each job stores beside its result: a column that must be there, and SQL for as many rows.
+STORED = {
+    "user_traffic_spikes": {"user_spikes": ("pct_b", DEFINITIONS["user_traffic_spikes"])},
+    "site_traffic_spikes": {"site_bands": ("stdev", DEFINITIONS["site_daily_pages"])},
+    "spike_drilldown_views": {
+        "suspect_spikes": (
+            "pct_b",
+            f"SELECT DISTINCT user_id, view_date FROM ({DEFINITIONS['spike_drilldown_views']}) WHERE spike_pages > 0",
+        )
+    },
+    "anomalous_days": {"days_per_label": ("days", f"SELECT DISTINCT label FROM ({DEFINITIONS['anomalous_days']})")},
+    "access_log_rare_ips": {
+        "ip_frequencies": ("ip_count", f"SELECT DISTINCT ip FROM ({DEFINITIONS['baseline_ip_scores']})")
+    },
+    "access_log_rare_events": {
+        "scored_events": ("request_agent", DEFINITIONS["baseline_ip_scores"]),
+        "baseline/conditional": ("proba_status_given_ip", DEFINITIONS["status_given_ip_model"]),
+    },
+    "stand_iqr_outliers": {"fences": ("upper_bound", "FROM range(10)")},
+    "stand_readings_repair": {"repaired_days": ("remark", "FROM stand_days")},
+    "scale_append_columns": {
+        "scaled_days": ("temperature", "FROM stand_days"),
+        "standard_scaler": ("divisor", "FROM range(3)"),
+    },
+    "grocery_density_clusters": {"labelled_customers": ("channel", "FROM grocery_customers")},
+    "grocery_dbscan_sweep": {"sweep_labels": ("scaled_frozen", "FROM grocery_customers, range(3)")},
+    "parcel_wrangle_clean": {"clean_homes": ("taxamount", DEFINITIONS["parcel_wrangle_clean"])},
+    "feature_target_tables": {
+        "features": ("latitude", DEFINITIONS["feature_target_tables"]),
+        "target": ("abs_logerror", DEFINITIONS["feature_target_tables"]),
+    },
+    "one_hot_encode": {"encoded_sales": ("fips_6037", DEFINITIONS["one_hot_encode"])},
+    "drop_sparse_columns_and_rows": {"thinned": ("latitude", DEFINITIONS["drop_sparse_columns_and_rows"])},
+}
+
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_returns_what_its_sql_states(spark, awkward_dir, capsys, name):
-    result = JOBS[name](spark, awkward_dir)
+def test_job_returns_what_its_sql_states(spark, awkward_dir, tmp_path, capsys, name):
+    result = JOBS[name](spark, awkward_dir, **({"output_dir": tmp_path} if name in STORED else {}))
     assert assert_matches_sql(result, DEFINITIONS[name], awkward_dir) > 0
 
+    for table, (column, as_many_rows) in STORED.get(name, {}).items():
+        stored = read_table(spark, tmp_path / table)
+        assert column in stored.columns and stored.count() == run_sql(as_many_rows, awkward_dir).num_rows
+
     result.explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
