@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strayfinder.functions.columns import quoted, require_columns
 from strayfinder.functions.numbers import double_sql, is_finite_sql
 from strayfinder.operators.joins import salted_join
+from strayfinder.operators.measures import column_moments
 from strayfinder.operators.scaling import Scale, Scaler
 from strayfinder.sources.sizes import is_small
 
@@ -81,9 +82,9 @@ class Space:
     @classmethod
     def own_units(cls, frame: DataFrame, features: Sequence[str]) -> "Space":
         """Measure distances in the units that the features already have."""
-        scales = Scaler.fit(frame, features).scales
-        shifted = Scaler({name: Scale(scale.center, 1.0) for name, scale in scales.items()})
-        return cls(shifted, max(scale.divisor for scale in scales.values()))
+        moments = column_moments(frame, features)
+        shifted = Scaler({name: Scale(own.low, 1.0) for name, own in moments.items()})
+        return cls(shifted, max((own.high - own.low for own in moments.values() if own.varies), default=1.0))
 
     @property
     def dimensions(self) -> int:

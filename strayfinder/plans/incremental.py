@@ -24,7 +24,7 @@ _USER_DAY = ["user_id", "view_date"]
 
 
 def on_days_of(stored: DataFrame, views: DataFrame) -> DataFrame:
-    """The stored rows of the days that occur in ``views``. A literal filter lets the scan skip all other days."""
+    """The stored rows of the days that occur in ``views``. As literals, those days can be pushed to the scan."""
     days = views.dropna(subset="view_date").selectExpr("unix_date(view_date)").distinct().collect()
     return stored.where(f"view_date IN ({', '.join(f'date_from_unix_date({day})' for [day] in days) or 'NULL'})")
 
@@ -34,7 +34,7 @@ class DailyCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "user_id BIGINT, view_date DATE, pages BIGINT, previous_pages BIGINT, delivery STRING"
-        self.table = KeyedTable(spark, join_path(folder, "daily_counts"), schema, _USER_DAY)
+        self.table = KeyedTable(spark, join_path(folder, "daily_counts"), schema, ["view_date", "user_id"])
 
     def apply(self, views: DataFrame, delivery: str) -> None:
         """Add page views to the counts of their days, however old those are."""

@@ -19,7 +19,7 @@ class KeyedTable:
 
     A merge writes only the rows that it changes, so its cost follows the delivery and not the table. It is
     atomic, and it carries the delivery's name, so that a delivery offered twice is applied once. One process
-    at a time may write.
+    at a time may write. Files are sorted by the first key, so that a filter on it can skip most of each file.
     """
 
     def __init__(
@@ -73,7 +73,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, deleted: Column, position: int, label: str) -> None:
         stored = rows.select(*self.columns, deleted.alias("_deleted"), F.lit(position).alias("_version"))
-        typed = stored.to(StructType.fromDDL(self._stored_schema))
+        typed = stored.to(StructType.fromDDL(self._stored_schema)).sortWithinPartitions(self.keys[0])
         write_version(self.spark, typed.write.format("parquet"), self.path, label)
 
     def _rows(self, versions: Sequence[Version]) -> DataFrame:
