@@ -16,7 +16,7 @@ GRAM_WORDS = 5
 WINDOW = 8
 
 # Thai, Japanese and Chinese are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"฀-๿぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 # Any other run of characters without white space counts as one word for every 24 of them.
 _WORD = rf"[^\s{_UNSPACED}]{{1,24}}|\S"
 
