@@ -1,5 +1,6 @@
 """File operations that work on every file system that Spark can read: local, HDFS or an object store."""
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,41 @@ def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(files)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and the working folder that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file. It is an error if the file exists."""
+    """Create a small text file, which appears whole or not at all. It is an error if the file exists."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not file_system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 class OwnFolder:

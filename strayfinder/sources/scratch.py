@@ -60,10 +60,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for an intermediate result. It goes with the enclosing ``scratch_scope``, if there is one."""
+    return join_path(_scope_folder.get() or join_path(shared_folder(spark), "scratch"), uuid.uuid4().hex)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, and return one that reads the stored rows."""
     spark = frame.sparkSession
-    path = join_path(_scope_folder.get() or join_path(shared_folder(spark), "scratch"), uuid.uuid4().hex)
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
