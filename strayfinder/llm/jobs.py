@@ -4,10 +4,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.llm.corpus import load, vocabulary_path
+from strayfinder.llm.embeddings.dedup import cosine_classes
+from strayfinder.llm.jaccard.join import jaccard_classes
 from strayfinder.llm.language import LanguageModel
 from strayfinder.llm.licences.catalogue import built_in_licences, read_licences
 from strayfinder.llm.licences.scan import scan_licences
+from strayfinder.llm.line_dedup import drop_common_lines
+from strayfinder.llm.packing import pack_documents
+from strayfinder.llm.personal_data.detection import find_personal_data
+from strayfinder.llm.personal_data.patterns import PATTERN_KINDS
 from strayfinder.llm.sentence_pieces import SentencePieces
+from strayfinder.llm.warc.reader import read_archives, resolve_revisits
+from strayfinder.llm.warc.writer import write_archives
+from strayfinder.sources.scratch import scratch_path
+
+PACKING_TOKENIZER = "word_bpe_49k.json"
+PACKING_END_ID = 2
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number of each pattern's spans, their digest, and all spans as ``kind:start:end``."""
+    found = load(spark, data_dir, "documents").select("doc_id", find_personal_data("text").alias("found"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
 
 
 def licence_scan(spark: SparkSession, data_dir: str, licence_dir: str | None = None) -> DataFrame:
@@ -22,15 +53,49 @@ def licence_scan(spark: SparkSession, data_dir: str, licence_dir: str | None = N
     return found.withColumn("notices", F.array_join("notices", ","))
 
 
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many lines it has, how many it loses for being common, and the digest of what stays."""
+    cleaned = drop_common_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer: str = PACKING_TOKENIZER, end_id: int = PACKING_END_ID
+) -> DataFrame:
+    """Per piece of a document: where it lies in the document and in its sequence, and the checksum of its ids."""
+    pieces = pack_documents(load(spark, data_dir, "documents"), vocabulary_path(tokenizer), end_id)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive the pages in a new folder, by default in scratch space, and list the records as they are read back."""
+    folder = archive_dir or scratch_path(spark)
+    write_archives(load(spark, data_dir, "pages"), folder)
+    return resolve_revisits(read_archives(spark, folder))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the predicted language and its score. A quarter of them is ``held_out`` from learning."""
-    documents = load(spark, data_dir, "documents").withColumn("held_out", _is_held_out())
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents = load(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = LanguageModel.fit(documents.where("NOT held_out"))
     predicted = documents.select("doc_id", "held_out", model.predict("text").alias("prediction"))
     return predicted.select("doc_id", "held_out", F.col("prediction.language").alias("lang_pred"), "prediction.score")
 
 
-def sentence_piece_round_trip(spark: SparkSession, data_dir: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many others have a cosine of 0.9 or more with it, its component, and whether it is kept."""
+    return cosine_classes(load(spark, data_dir, "embeddings"))
+
+
+def shingle_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles, its component of near copies, and its number of links."""
+    classes = jaccard_classes(load(spark, data_dir, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
     """Per document: the number and digest of its SentencePiece ids, and the digest of the text decoded from them."""
     pieces = SentencePieces(spark, vocabulary_path(model))
     encoded = load(spark, data_dir, "documents").select("doc_id", pieces.encode("text").alias("ids"))
@@ -40,7 +105,3 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str, model: str = "
         F.sha2(F.concat_ws(" ", F.col("ids").cast("ARRAY<STRING>")), 256).alias("ids_sha256"),
         F.sha2(pieces.decode("ids"), 256).alias("decoded_sha256"),
     )
-
-
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strayfinder.llm.arrays import offsets_of, pack, unpack
 from strayfinder.llm.batches import map_column, map_partitions
-from strayfinder.llm.corpus import text_or_empty
+from strayfinder.llm.expressions import text_or_empty
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.scratch import materialize
 

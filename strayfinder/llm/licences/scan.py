@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import quoted
-from strayfinder.llm.corpus import text_or_empty
+from strayfinder.llm.expressions import text_or_empty
 from strayfinder.llm.licences.canonical import canonical_digest
 from strayfinder.operators.joins import salted_join
 from strayfinder.sources.scratch import materialize

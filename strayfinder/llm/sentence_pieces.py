@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from strayfinder.llm.arrays import offsets_of, owners_of, pack, unpack
 from strayfinder.llm.batches import map_column
-from strayfinder.llm.corpus import text_or_empty
+from strayfinder.llm.expressions import text_or_empty
 from strayfinder.llm.word_memory import WordMemory, append_to_rows
 
 _SPACE_MARK = "▁"

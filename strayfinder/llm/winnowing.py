@@ -5,12 +5,10 @@ its position, the rightmost one on ties. Two texts that share ``gram + window -
 a kept hash, whose positions locate the match, and shared runs of under ``gram`` words are ignored.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strayfinder.llm.corpus import text_or_empty
+from strayfinder.llm.expressions import once, text_or_empty
 
 GRAM_WORDS = 5
 WINDOW = 8
@@ -37,7 +35,7 @@ def winnow(text: Column | str, gram: int = GRAM_WORDS, window: int = WINDOW) ->
         raise ValueError("gram and window must be at least 1")
     words = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(_WORD), 0)
     word_hashes = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(MODULUS)))
-    return select_minima(_once(word_hashes, lambda hashes: _gram_hashes(hashes, gram)), window)
+    return select_minima(once(word_hashes, lambda hashes: _gram_hashes(hashes, gram)), window)
 
 
 def select_minima(hashes: Column, window: int) -> Column:
@@ -88,9 +86,4 @@ def _widen(minima: Column, step: int) -> Column:
         later = F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
         return F.zip_with(F.slice(values, 1, count), later, lambda left, right: F.least(left, right))
 
-    return _once(minima, combine)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    return once(minima, combine)
