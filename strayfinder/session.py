@@ -1,4 +1,7 @@
-"""A Spark session for running the jobs on one machine."""
+"""Starting a Spark session on one machine, and preparing any session for the library's Python tasks."""
+
+import os
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +29,10 @@ def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions
         .config(map=_LOW_OVERHEAD)
         .getOrCreate()
     )
+
+
+def show_library_to_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library from where this process found it, in case it is not installed."""
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
