@@ -1,8 +1,6 @@
 """Running NumPy and Arrow code inside Spark's tasks, on pieces of bounded size."""
 
-import os
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.llm.arrays import offsets_of, opens_run
+from strayfinder.session import show_library_to_workers
 
 # A slice holds about this many bytes or list elements. A longer value is never cut; it ends its slice.
 SLICE_SIZE = 4_000_000
@@ -34,7 +33,7 @@ def map_column(
             for rows in slices(batch, slice_size):
                 yield work(batch[rows])
 
-    _show_library_to_workers()
+    show_library_to_workers(SparkSession.active())
     # Marked so only to keep the optimizer from repeating the call wherever its result is used.
     return F.arrow_udf(run, result_type).asNondeterministic()(column)
 
@@ -43,7 +42,7 @@ def map_partitions(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes from the batches of each partition."""
-    _show_library_to_workers()
+    show_library_to_workers(frame.sparkSession)
     return frame.mapInArrow(work, schema)
 
 
@@ -52,7 +51,7 @@ def map_groups(frame: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
 
     The number of tasks is fixed, or Spark would merge partitions that hold few bytes but much work.
     """
-    _show_library_to_workers()
+    show_library_to_workers(frame.sparkSession)
     dealt = frame.repartition(shuffle_partitions(frame), *keys)
     return dealt.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
@@ -60,10 +59,3 @@ def map_groups(frame: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _show_library_to_workers() -> None:
-    """Let Python workers import the library from where this process found it, in case it is not installed."""
-    environment = SparkSession.active().sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
