@@ -1,6 +1,7 @@
 """Stored tables that are brought up to date delivery by delivery, without reading the old raw data again.
 
-Every delivery has a name. Applying it twice changes nothing, and applying it again after a stop completes it.
+A delivery is known by its name. Applying it twice changes nothing, and applying it again after a stop completes it.
+The jobs name a delivery after its content unless told otherwise, and refuse a known name that comes with other rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from strayfinder.operators.bands import BAND_COLUMNS
 from strayfinder.operators.cleaning import null_non_finite
 from strayfinder.operators.joins import lookup_join
 from strayfinder.plans.traffic import SEARCH_WEIGHT, SPAN, daily_pages, user_spikes
+from strayfinder.sources.deliveries import identify_delivery
 from strayfinder.sources.files import join_path
+from strayfinder.sources.journal import pin_settings
 from strayfinder.sources.keyed_table import KeyedTable
 from strayfinder.sources.logs import clean_page_views, parse_page_view_lines, rejected
 from strayfinder.sources.output import JobOutput
@@ -18,28 +21,25 @@ from strayfinder.sources.scratch import materialize
 from strayfinder.sources.tables import SCHEMAS, load
 from strayfinder.sources.versions import append_once
 
-HISTORY = "history"
+HISTORY = "_history"
 
 _USER_DAY = ["user_id", "view_date"]
 
 
-def on_days_of(stored: DataFrame, views: DataFrame) -> DataFrame:
-    """The stored rows of the days that occur in ``views``. As literals, those days can be pushed to the scan."""
-    days = views.dropna(subset="view_date").selectExpr("unix_date(view_date)").distinct().collect()
-    return stored.where(f"view_date IN ({', '.join(f'date_from_unix_date({day})' for [day] in days) or 'NULL'})")
-
-
 class DailyCounts:
     """The ``pages`` per user and day, with the last ``delivery`` that changed them and the count before that."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "user_id BIGINT, view_date DATE, pages BIGINT, previous_pages BIGINT, delivery STRING"
-        self.table = KeyedTable(spark, join_path(folder, "daily_counts"), schema, ["view_date", "user_id"])
+        self.table = KeyedTable(spark, join_path(folder, "daily_counts"), schema, _USER_DAY, partition_by="user_id")
 
     def apply(self, views: DataFrame, delivery: str) -> None:
         """Add page views to the counts of their days, however old those are."""
-        stored = on_days_of(self.table.read(), views).select(*_USER_DAY, F.col("pages").alias("previous_pages"))
-        merged = daily_pages(views, "user_id").join(stored, _USER_DAY, "left")
+        if self.table.has_merged(delivery):
+            return
+        added = materialize(daily_pages(views, "user_id"))
+        stored = self.table.read(near=added).select(*_USER_DAY, F.col("pages").alias("previous_pages"))
+        merged = added.join(stored, _USER_DAY, "left")
         totals = {"pages": F.expr("pages + coalesce(previous_pages, 0)"), "delivery": F.lit(delivery)}
         self.table.merge(merged.withColumns(totals), delivery)
 
@@ -47,7 +47,7 @@ class DailyCounts:
 class SpikeTable:
     """Every user's spikes, each with the delivery that it was ``found_by``, and the daily counts behind them.
 
-    Open a folder with the same span and weight every time: users without new views are not computed again.
+    Users without new views are not computed again, so a folder refuses any span or weight but those of its start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, span: float = SPAN, weight: float = SEARCH_WEIGHT):
@@ -56,19 +56,22 @@ class SpikeTable:
             "found_by STRING"
         )
         self.counts = DailyCounts(spark, folder)
-        self.table = KeyedTable(spark, join_path(folder, "user_spikes"), schema, _USER_DAY)
-        self.span, self.weight = span, weight
+        self.table = KeyedTable(spark, join_path(folder, "user_spikes"), schema, _USER_DAY, partition_by="user_id")
+        self.folder, self.span, self.weight = folder, span, weight
 
     def apply(self, views: DataFrame, delivery: str) -> None:
         """Add page views, and recompute the bands of just the users who have new ones.
 
         A late view moves all later bands of its user, so spikes may be inserted, updated or deleted.
         """
+        pin_settings(self.table.spark, self.folder, span=self.span, weight=self.weight)
+        if self.table.has_merged(delivery):
+            return
         self.counts.apply(views, delivery)
         touched = self.counts.table.changed_keys(delivery).select("user_id").distinct()
-        series = self.counts.table.read().select(*_USER_DAY, "pages").join(touched, "user_id", "left_semi")
+        series = self.counts.table.read(near=touched).select(*_USER_DAY, "pages").join(touched, "user_id", "left_semi")
         values = F.struct("pages", *BAND_COLUMNS)
-        stored = self.table.read().join(touched, "user_id", "left_semi")
+        stored = self.table.read(near=touched).join(touched, "user_id", "left_semi")
         changes = (
             user_spikes(series, self.span, self.weight)
             .join(stored.select(*_USER_DAY, "found_by", values.alias("stored")), _USER_DAY, "full")
@@ -83,14 +86,15 @@ class LatestSales:
 
     def __init__(self, spark: SparkSession, folder: str):
         path = join_path(folder, "latest_sales")
-        self.table = KeyedTable(spark, path, SCHEMAS["parcel_transactions"], ["transaction_id"])
+        self.table = KeyedTable(spark, path, SCHEMAS["parcel_transactions"], ["transaction_id"], "parcelid")
 
     def apply(self, bookings: DataFrame, delivery: str) -> None:
         """Let later sales replace a parcel's stored ones, let sales of the same date join them, and skip the rest."""
         if self.table.has_merged(delivery):
             return
         arrivals = null_non_finite(bookings).dropna(subset=["parcelid", "transactiondate"]).select(*self.table.columns)
-        stored = lookup_join(self.table.read(), arrivals.select("parcelid").distinct(), ["parcelid"], "left_semi")
+        parcels = arrivals.select("parcelid").distinct()
+        stored = lookup_join(self.table.read(near=arrivals), parcels, ["parcelid"], "left_semi")
         contenders = materialize(
             arrivals.selectExpr("*", "false AS is_stored").unionByName(stored.selectExpr("*", "true AS is_stored"))
         )
@@ -100,7 +104,7 @@ class LatestSales:
 
 
 def merge_new_lines_into_counts(
-    spark: SparkSession, data_dir: str, delivery: str = "new-lines", output_dir: str | None = None
+    spark: SparkSession, data_dir: str, delivery: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the new raw log lines into the stored ``daily_counts``, which the page views fill on the first run.
 
@@ -108,13 +112,13 @@ def merge_new_lines_into_counts(
     """
     output = JobOutput(spark, output_dir)
     counts = DailyCounts(spark, output.folder)
-    _catch_up(counts, spark, data_dir, delivery, output)
+    delivery = _catch_up(counts, spark, data_dir, delivery, output)
     before = F.when(F.col("delivery") == delivery, F.col("previous_pages")).otherwise(F.col("pages"))
     return counts.table.read().select(*_USER_DAY, "pages", before.alias("previous_pages"))
 
 
 def user_spikes_refresh(
-    spark: SparkSession, data_dir: str, delivery: str = "new-lines", output_dir: str | None = None
+    spark: SparkSession, data_dir: str, delivery: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored ``user_spikes``, which the page views fill on the first run, up to date from new raw lines.
 
@@ -122,24 +126,27 @@ def user_spikes_refresh(
     """
     output = JobOutput(spark, output_dir)
     spikes = SpikeTable(spark, output.folder)
-    _catch_up(spikes, spark, data_dir, delivery, output)
+    delivery = _catch_up(spikes, spark, data_dir, delivery, output)
     return spikes.table.read().withColumn("is_new", F.col("found_by") == delivery).drop("found_by")
 
 
-def merge_bookings(spark: SparkSession, bookings_dir: str, delivery: str, output_dir: str) -> DataFrame:
-    """Merge one named delivery of Parquet files of parcel sales into the stored ``latest_sales``."""
+def merge_bookings(spark: SparkSession, bookings_dir: str, output_dir: str, delivery: str | None = None) -> DataFrame:
+    """Merge one delivery of Parquet files of parcel sales into the stored ``latest_sales``."""
+    bookings = spark.read.schema(SCHEMAS["parcel_transactions"]).parquet(str(bookings_dir))
     latest = LatestSales(spark, output_dir)
-    latest.apply(spark.read.schema(SCHEMAS["parcel_transactions"]).parquet(str(bookings_dir)), delivery)
+    latest.apply(bookings, identify_delivery(bookings, output_dir, delivery))
     return latest.table.read()
 
 
 def _catch_up(
-    target: DailyCounts | SpikeTable, spark: SparkSession, data_dir: str, delivery: str, output: JobOutput
-) -> None:
-    """Apply the stored page views and then the new lines, each unless it has been applied before."""
+    target: DailyCounts | SpikeTable, spark: SparkSession, data_dir: str, name: str | None, output: JobOutput
+) -> str:
+    """Apply the stored page views and then the new lines, each unless applied before. Returns the lines' name."""
+    lines = load(spark, data_dir, "page_view_lines")
+    delivery = identify_delivery(lines, output.folder, name)
     if not target.table.has_merged(HISTORY):
         target.apply(load(spark, data_dir, "page_views"), HISTORY)
-    if not target.table.has_merged(delivery):
-        parsed = parse_page_view_lines(load(spark, data_dir, "page_view_lines"))
-        append_once(rejected(parsed), output.path("quarantine"), delivery)
-        target.apply(clean_page_views(parsed), delivery)
+    parsed = parse_page_view_lines(lines)
+    append_once(rejected(parsed), output.path("quarantine"), delivery)
+    target.apply(clean_page_views(parsed), delivery)
+    return delivery

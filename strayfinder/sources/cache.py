@@ -1,12 +1,12 @@
 """Keeping the result of an expensive extract for as long as its input stays the same."""
 
-import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strayfinder import __version__
-from strayfinder.sources.files import join_path, list_files
+from strayfinder.sources.deliveries import content_digest
+from strayfinder.sources.files import join_path
 from strayfinder.sources.scratch import shared_folder
 from strayfinder.sources.versions import complete_versions, read_table, write_table
 
@@ -24,8 +24,9 @@ def cached_extract(
     A copy belongs to this release of the library and to the paths, sizes and change times of the files under
     ``inputs``, so changed input is never answered from an old copy.
     """
-    listing = [list_files(spark, path) for path in inputs]
-    fingerprint = hashlib.sha256(repr((__version__, listing)).encode()).hexdigest()[:24]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(str, inputs)))
+    listing = files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+    fingerprint = f"{__version__}-{content_digest(listing)}"
     table = join_path(cache_dir or join_path(shared_folder(spark), "extracts"), f"{name}-{fingerprint}")
     if refresh or not complete_versions(spark, table):
         return write_table(build(), table)

@@ -1,19 +1,10 @@
 """File operations that work on every file system that Spark can read: local, HDFS or an object store."""
 
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """A file's full path, its size in bytes and the time of its last change in milliseconds."""
-
-    path: str
-    size: int
-    modified: int
-
-
 def join_path(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -25,19 +16,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The file at ``path``, or all files below it if it is a folder."""
-    file_system, root = _locate(spark, path)
-    files, folders = [], [root]
-    while folders:
-        for status in file_system.listStatus(folders.pop()):
-            if status.isDirectory():
-                folders.append(status.getPath())
-            else:
-                files.append(FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return sorted(files)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

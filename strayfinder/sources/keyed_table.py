@@ -1,93 +1,119 @@
 """A Parquet table that takes upserts and deletes."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from strayfinder.sources.versions import Version, complete_versions, read_versions, write_version
+from strayfinder.sources.files import glob, join_path
+from strayfinder.sources.journal import Journal
+from strayfinder.sources.scratch import literal_table
 
-# How many sets of changes may pile up before they are folded into a new snapshot.
+# How many sets of changes may pile up in a partition before they are folded into a new snapshot of it.
 COMPACT_AFTER = 16
 
-_SNAPSHOT = "snapshot"
+# For each partition's folder name, the layers that have rows in it: its snapshot first, then its changes.
+Layers = Mapping[str, Sequence[str]]
 
 
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes made since.
+    """A table with one row per key, in partitions that each hold a snapshot and the changes made since.
 
-    A merge writes only the rows that it changes, so its cost follows the delivery and not the table. It is
-    atomic, and it carries the delivery's name, so that a delivery offered twice is applied once. One process
-    at a time may write. Files are sorted by the first key, so that a filter on it can skip most of each file.
+    Rows are partitioned by one column, whose value must not change for a key: a date by its month, and anything else
+    by a hash, two buckets for each shuffle partition of the first merge. A delivery reads, writes and compacts only
+    the partitions that it touches. A merge is atomic and carries the delivery's name, so that a delivery offered
+    twice is applied once. One process at a time may write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: str,
+        compact_after: int = COMPACT_AFTER,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, _deleted BOOLEAN, _version BIGINT"
+        self._stored_schema = StructType.fromDDL(f"{schema}, _deleted BOOLEAN, _version BIGINT")
+        self._partition_by = partition_by
         self._compact_after = compact_after
+        self._journal = Journal(spark, path)
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the changes are sorted; the snapshot is just filtered by their keys."""
-        versions = self._live_versions()
-        snapshot = self._rows(versions[:1])
-        if len(versions) > 1:
-            changes = self._rows(versions[1:])
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-            same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self.keys]
-            snapshot = snapshot.join(changes, same_key, "left_anti").unionByName(newest)
-        return snapshot.where("NOT _deleted").select(*self.columns)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``near``, only of the partitions to which the rows of that table would belong."""
+        layers = self._journal.latest().get("layers", {})
+        if layers and near is not None:
+            wanted = {f"_part={part}" for [part] in near.select(self._partition()).distinct().collect()}
+            layers = {part: own for part, own in layers.items() if part in wanted}
+        return self._current(layers)
 
     def has_merged(self, delivery: str) -> bool:
         """Whether the named delivery has been applied."""
-        return bool(self._versions_of(delivery))
+        return bool(self._journal.find(delivery))
 
     def changed_keys(self, delivery: str) -> DataFrame:
         """The keys that the named delivery inserted, updated or deleted."""
-        return self._rows(self._versions_of(delivery)).select(*self.keys)
+        return self._rows(self._journal.find(delivery).get("changed", [])).select(*self.keys)
 
     def merge(self, changes: DataFrame, delivery: str, delete_where: Column | None = None) -> None:
         """Upsert ``changes``, which hold one row per key; rows that meet ``delete_where`` delete their key."""
         if self.has_merged(delivery):
             return
-        versions = self._live_versions()
-        position = versions[-1].number + 1 if versions else 1
-        deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
-        self._write(changes, deleted, position, _merge_label(delivery))
-        if len(versions) >= self._compact_after:
-            self._write(self.read(), F.lit(False), position, _SNAPSHOT)
+        layers = self._journal.latest().get("layers", {})
+        changed = self._write(changes, F.lit(False) if delete_where is None else delete_where.eqNullSafe(True))
+        for layer, part in changed:
+            layers.setdefault(part, []).append(layer)
+        if crowded := {part: own for part, own in layers.items() if len(own) > self._compact_after}:
+            layers = {part: own for part, own in layers.items() if part not in crowded}
+            layers |= {part: [layer] for layer, part in self._write(self._current(crowded), F.lit(False))}
+        self._journal.commit(delivery, buckets=self._buckets(), changed=changed, layers=layers)
 
     def superseded_paths(self) -> list[str]:
-        """The folders that neither a read nor the latest merge needs any more.
-
-        They may be deleted once their deliveries will not be offered again, for they are also the record of those.
-        """
-        versions = complete_versions(self.spark, self.path)
-        return [version.path for version in versions[: -len(self._live_versions()) - 1]]
-
-    def _write(self, rows: DataFrame, deleted: Column, position: int, label: str) -> None:
-        stored = rows.select(*self.columns, deleted.alias("_deleted"), F.lit(position).alias("_version"))
-        typed = stored.to(StructType.fromDDL(self._stored_schema)).sortWithinPartitions(self.keys[0])
-        write_version(self.spark, typed.write.format("parquet"), self.path, label)
-
-    def _rows(self, versions: Sequence[Version]) -> DataFrame:
-        return read_versions(self.spark, versions, self._stored_schema)
-
-    def _versions_of(self, delivery: str) -> list[Version]:
-        label = _merge_label(delivery)
-        return [version for version in complete_versions(self.spark, self.path) if version.label == label]
-
-    def _live_versions(self) -> list[Version]:
-        versions = complete_versions(self.spark, self.path)
-        start = max((index for index, version in enumerate(versions) if version.label == _SNAPSHOT), default=0)
-        return versions[start:]
-
-
-def _merge_label(delivery: str) -> str:
-    return f"merge-{delivery}"
+        """The folders that neither a read nor the latest merge needs any more. They may be deleted between merges."""
+        state = self._journal.latest()
+        needed = {(layer, part) for part, own in state.get("layers", {}).items() for layer in own}
+        needed.update(map(tuple, state.get("changed", [])))
+        stored = glob(self.spark, join_path(self.path, "layer-*", "_part=*"))
+        return [path for path in stored if tuple(path.split("/")[-2:]) not in needed]
+
+    def _current(self, layers: Layers) -> DataFrame:
+        """Only the changes are sorted; the snapshots are just filtered by their keys."""
+        rows = self._rows((own[0], part) for part, own in layers.items())
+        if later := [(layer, part) for part, own in layers.items() for layer in own[1:]]:
+            changes = self._rows(later)
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+            same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
+            rows = rows.join(changes, same_key, "left_anti").unionByName(newest)
+        return rows.where("NOT _deleted").select(*self.columns)
+
+    def _write(self, rows: DataFrame, deleted: Column) -> list[tuple[str, str]]:
+        """Store rows as a new layer, sorted so that filters can skip most of a file. Returns it with each partition."""
+        version = self._journal.count() + 1
+        layer = f"layer-{version:06d}-{uuid.uuid4().hex[:8]}"
+        stored = rows.select(*self.columns, deleted.alias("_deleted"), F.lit(version).alias("_version"))
+        parted = stored.to(self._stored_schema).withColumn("_part", self._partition()).hint("rebalance", "_part")
+        folder = join_path(self.path, layer)
+        parted.sortWithinPartitions("_part", self._partition_by).write.partitionBy("_part").parquet(folder)
+        return [(layer, path.split("/")[-1]) for path in glob(self.spark, join_path(folder, "_part=*"))]
+
+    def _rows(self, folders: Iterable[Sequence[str]]) -> DataFrame:
+        if paths := [join_path(self.path, *folder) for folder in folders]:
+            return self.spark.read.schema(self._stored_schema).parquet(*paths)
+        return literal_table(self.spark, [], self._stored_schema)
+
+    def _partition(self) -> Column:
+        kind = self._stored_schema[self._partition_by].dataType
+        value = F.col(self._partition_by).cast(kind)
+        if isinstance(kind, DateType):
+            return F.coalesce(F.year(value) * 100 + F.month(value), F.lit(0))
+        return F.pmod(F.xxhash64(value), F.lit(self._buckets()))
+
+    def _buckets(self) -> int:
+        return self._journal.latest().get("buckets") or 2 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from strayfinder.sources.files import glob, join_path
 from strayfinder.sources.scratch import literal_table
 
-_LABEL = r"[A-Za-z0-9_.-]+"
+_LABEL = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
 _COMPLETE_VERSION = re.compile(rf"(?P<path>.*/v(?P<number>\d+)-(?P<label>{_LABEL})-[0-9a-f]{{8}})/_SUCCESS")
 
 
@@ -28,6 +28,13 @@ class Version(NamedTuple):
     path: str
 
 
+def require_plain_name(name: str) -> str:
+    """Return a name that is safe as part of a path, and raise a ValueError for any other."""
+    if not re.fullmatch(_LABEL, name):
+        raise ValueError(f"{name!r} may hold only letters, digits and, after the first, '_', '.' and '-'")
+    return name
+
+
 def complete_versions(spark: SparkSession, table: str) -> list[Version]:
     """The versions of a table that were written to the end, oldest first."""
     matches = map(_COMPLETE_VERSION.fullmatch, glob(spark, join_path(table, "v*", "_SUCCESS")))
@@ -36,8 +43,7 @@ def complete_versions(spark: SparkSession, table: str) -> list[Version]:
 
 def write_version(spark: SparkSession, writer: DataFrameWriter, table: str, label: str = "full") -> Version:
     """Run a configured writer into the table's next version."""
-    if not re.fullmatch(_LABEL, label):
-        raise ValueError(f"{label!r} may hold only letters, digits, '_', '.' and '-'")
+    require_plain_name(label)
     number = max((version.number for version in complete_versions(spark, table)), default=0) + 1
     path = join_path(table, f"v{number:06d}-{label}-{uuid.uuid4().hex[:8]}")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
@@ -67,12 +73,12 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def append_once(frame: DataFrame, table: str, delivery: str) -> None:
-    """Add rows to an append-only table, unless a delivery of that name is already in it."""
-    spark = frame.sparkSession
-    if all(version.label != delivery for version in complete_versions(spark, table)):
-        write_version(spark, frame.write.format("parquet"), table, delivery)
+    """Add rows to an append-only table, unless a delivery of that name is in it. Only its own folder is looked at."""
+    spark, folder = frame.sparkSession, join_path(table, require_plain_name(delivery))
+    if not complete_versions(spark, folder):
+        write_version(spark, frame.write.format("parquet"), folder)
 
 
 def read_appended(spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
     """All rows of a table that ``append_once`` fills."""
-    return read_versions(spark, complete_versions(spark, table), schema)
+    return read_versions(spark, complete_versions(spark, join_path(table, "*")), schema)

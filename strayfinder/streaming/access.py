@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strayfinder.functions.times import period_end
+from strayfinder.operators.joins import lookup_join
 from strayfinder.operators.rarity import RARE_EVENT, RarityBaseline, with_probability
 from strayfinder.sources.files import join_path
+from strayfinder.sources.journal import pin_settings
 from strayfinder.sources.keyed_table import KeyedTable
 from strayfinder.sources.logs import ACCESS_EVENT_SCHEMA, accepted, clean_access_events, parse_access_lines, rejected
+from strayfinder.sources.scratch import materialize
 from strayfinder.sources.versions import append_once, read_appended
 from strayfinder.streaming.runner import each_batch, start
 
@@ -47,6 +50,7 @@ def alert_on_rare_events(
     every: str | None = None,
 ) -> StreamingQuery:
     """Score the lines timed ``after`` a stored baseline's end, and append the improbable ones to ``alerts``."""
+    pin_settings(lines.sparkSession, output_dir, after=after, ip_below=ip_below, status_below=status_below)
     baseline = RarityBaseline.load(lines.sparkSession, baseline_dir)
     events = accepted(parse_access_lines(lines)).where(F.col("ts") > period_end(after))
 
@@ -63,22 +67,21 @@ def rare_event_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def track_ip_frequencies(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep each address's count and first and last sighting in Spark's state, and upsert those that change."""
-    totals = (
-        accepted(parse_access_lines(lines))
-        .groupBy("ip")
-        .agg(F.count("*").alias("ip_count"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
-    )
+    """Keep each address's count and first and last sighting in a stored table, and upsert those that change."""
 
-    def upsert(changed: DataFrame, delivery: str) -> None:
-        table = _frequency_table(changed.sparkSession, output_dir)
-        if table.has_merged(delivery):
-            # Spark commits its state only as a batch is read, so a replay must be read even though it is not needed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.merge(changed, delivery)
+    def upsert(batch: DataFrame, delivery: str) -> None:
+        table = _frequency_table(batch.sparkSession, output_dir)
+        sightings = [F.count("*").alias("lines"), F.min("ts").alias("earliest"), F.max("ts").alias("latest")]
+        added = materialize(batch.groupBy("ip").agg(*sightings))
+        totals = lookup_join(added, table.read(near=added), ["ip"], null_matches=True).selectExpr(
+            "ip",
+            "coalesce(ip_count, 0) + lines AS ip_count",
+            "least(first_seen, earliest) AS first_seen",
+            "greatest(last_seen, latest) AS last_seen",
+        )
+        table.merge(totals, delivery)
 
-    return start(each_batch(totals, upsert).outputMode("update"), output_dir, every)
+    return start(each_batch(accepted(parse_access_lines(lines)).select("ip", "ts"), upsert), output_dir, every)
 
 
 def ip_frequencies(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -88,4 +91,4 @@ def ip_frequencies(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _frequency_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, join_path(output_dir, "ip_frequencies"), _FREQUENCY_SCHEMA, ["ip"])
+    return KeyedTable(spark, join_path(output_dir, "ip_frequencies"), _FREQUENCY_SCHEMA, ["ip"], partition_by="ip")

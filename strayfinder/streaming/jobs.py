@@ -1,7 +1,8 @@
 """The streams as whole jobs, from a folder of arriving files to a current table.
 
 Each job catches up with ``input_dir``, in batches of at most ``files_per_batch`` files, and returns its table. With
-``every``, such as ``"1 minute"``, it keeps running instead. Given the same ``output_dir``, it resumes where it stopped.
+``every``, such as ``"1 minute"``, it keeps running instead. Given the same ``output_dir``, it resumes where it stopped,
+and refuses settings that would mix two kinds of results.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from strayfinder.plans.access import BASELINE_PERIOD, fit_baseline, log_events
 from strayfinder.plans.stands import HELD_OUT_FROM
 from strayfinder.plans.traffic import SEARCH_WEIGHT, SPAN
 from strayfinder.sources.files import join_path
+from strayfinder.sources.journal import pin_settings
 from strayfinder.sources.tables import load
 from strayfinder.sources.versions import complete_versions
 from strayfinder.streaming import access, page_views, readings
@@ -49,6 +51,7 @@ def stream_rare_event_alerts(
 ) -> DataFrame:
     """Alert on improbable requests as they arrive. The first run learns the baseline from the log in ``data_dir``."""
     baseline_dir = join_path(output_dir, "baseline")
+    pin_settings(spark, baseline_dir, period=period)
     if not RarityBaseline.is_stored(spark, baseline_dir):
         fit_baseline(log_events(spark, data_dir), period).save(baseline_dir)
     lines = arriving(spark, input_dir, "access_log", files_per_batch)
@@ -91,6 +94,7 @@ def stream_reading_alerts(
 ) -> DataFrame:
     """Alert on extreme readings as they arrive. The first run learns the fences from earlier days in ``data_dir``."""
     fences_dir = join_path(output_dir, "fences")
+    pin_settings(spark, fences_dir, since=since)
     if not complete_versions(spark, fences_dir):
         readings.learn_fences(load(spark, data_dir, "stand_days").where(F.col("sale_date") < since), fences_dir)
     days = arriving(spark, input_dir, "stand_days", files_per_batch)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strayfinder.plans.incremental import SpikeTable, on_days_of
+from strayfinder.plans.incremental import SpikeTable
 from strayfinder.plans.traffic import SEARCH_WEIGHT, SPAN
 from strayfinder.sources.files import join_path
+from strayfinder.sources.journal import pin_settings
 from strayfinder.sources.keyed_table import KeyedTable
-from strayfinder.sources.scratch import materialize
+from strayfinder.sources.scratch import localize, materialize
 from strayfinder.streaming.runner import each_batch, start
 
 _SIGHTING = ["view_date", "kind", "visitor"]
@@ -27,6 +28,7 @@ def track_user_spikes(
     def apply(batch: DataFrame, delivery: str) -> None:
         SpikeTable(batch.sparkSession, output_dir, span, weight).apply(batch, delivery)
 
+    pin_settings(views.sparkSession, output_dir, span=span, weight=weight)
     return start(each_batch(views.select("user_id", "view_date", "endpoint"), apply), output_dir, every)
 
 
@@ -52,21 +54,21 @@ def current_daily_activity(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _day_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     schema = "view_date DATE, pages_accessed BIGINT, users BIGINT, ips BIGINT"
-    return KeyedTable(spark, join_path(output_dir, "daily_activity"), schema, ["view_date"])
+    return KeyedTable(spark, join_path(output_dir, "daily_activity"), schema, ["view_date"], partition_by="view_date")
 
 
 def _add_activity(views: DataFrame, output_dir: str, delivery: str) -> None:
     """Add to each day its pages, and those of its users and addresses that it had not seen before."""
     spark = views.sparkSession
     days = _day_table(spark, output_dir)
-    seen = KeyedTable(spark, join_path(output_dir, "sightings"), _SIGHTING_SCHEMA, _SIGHTING)
+    seen = KeyedTable(spark, join_path(output_dir, "sightings"), _SIGHTING_SCHEMA, _SIGHTING, partition_by="view_date")
 
     facts = (
         "stack(3, 'page', '', int(endpoint IS NOT NULL), 'user', string(user_id), 0, 'ip', source_ip, 0) "
         "AS (kind, visitor, pages)"
     )
     distinct = views.selectExpr("view_date", facts).where("visitor IS NOT NULL").groupBy(*_SIGHTING)
-    known = on_days_of(seen.read(), views)
+    known = _on_days_of(seen, views)
     news = materialize(distinct.agg(F.sum("pages").alias("pages")).join(known, _SIGHTING, "left_anti"))
 
     added = news.groupBy("view_date").agg(
@@ -74,7 +76,7 @@ def _add_activity(views: DataFrame, output_dir: str, delivery: str) -> None:
         F.expr("count_if(kind = 'user') AS new_users"),
         F.expr("count_if(kind = 'ip') AS new_ips"),
     )
-    totals = added.join(days.read(), "view_date", "left").selectExpr(
+    totals = added.join(days.read(near=news), "view_date", "left").selectExpr(
         "view_date",
         "coalesce(pages_accessed, 0) + new_pages AS pages_accessed",
         "coalesce(users, 0) + new_users AS users",
@@ -83,3 +85,10 @@ def _add_activity(views: DataFrame, output_dir: str, delivery: str) -> None:
     # The days go first: until the sightings are stored too, a replay still finds the same ones new.
     days.merge(totals, delivery)
     seen.merge(news.where("kind != 'page'"), delivery)
+
+
+def _on_days_of(table: KeyedTable, views: DataFrame) -> DataFrame:
+    """The stored rows of the days that occur in ``views``. As literals, those days can be pushed to the scan."""
+    days = localize(views.select("view_date").distinct())
+    literals = [f"date_from_unix_date({day})" for [day] in days.selectExpr("unix_date(view_date)").collect()]
+    return table.read(near=days).where(f"view_date IN ({', '.join(literals) or 'NULL'})")

@@ -1,6 +1,7 @@
 """Fixtures that all tests share."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from strayfinder.session import local_session
 from strayfinder.sources.scratch import SHARED_FOLDER_SETTING, literal_table
@@ -42,3 +43,11 @@ def without_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written during the test, so that the plans behind stored results can be looked at."""
+    frames, create = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, frame: frames.append(frame) or create(writer, frame))
+    return frames

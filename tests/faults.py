@@ -5,7 +5,7 @@ from pathlib import Path
 
 def undo_last_commit(table: Path) -> None:
     """Make a table's newest version look as if its job had stopped just before the end."""
-    max(table.glob("v*/_SUCCESS")).unlink()
+    max([*table.glob("_journal/*.json")] or table.glob("**/v*/_SUCCESS")).unlink()
 
 
 def forget_last_batch(output_dir: Path) -> None:

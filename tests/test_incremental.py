@@ -12,7 +12,7 @@ from strayfinder.operators.fences import fence_outliers, fit_fences
 from strayfinder.plans.activity_sql import DAILY_ACTIVITY
 from strayfinder.plans.incremental import SpikeTable, merge_bookings, merge_new_lines_into_counts
 from strayfinder.plans.traffic_sql import USER_TRAFFIC_SPIKES
-from strayfinder.sources.tables import load, table_path
+from strayfinder.sources.tables import SCHEMAS, load, table_path
 from strayfinder.streaming import access, jobs, readings
 from strayfinder.streaming.access_sql import IP_FREQUENCIES, RARE_EVENT_ALERTS
 from strayfinder.streaming.runner import arriving_lines
@@ -68,6 +68,42 @@ def test_a_stopped_merge_is_completed_without_the_old_views(spark, data_dir, tmp
         assert_rows(merged, [(1, DAYS[0], 3, 1), (1, DAYS[1], 0, 0), (1, DAYS[2], 1, None)])
 
 
+def test_unnamed_deliveries_are_told_apart_by_content_and_a_name_keeps_its_content(spark, data_dir, tmp_path):
+    def merge(days, **name):
+        # Made-up log lines, one for each of the given days.
+        lines = [(number, f"{DAYS[offset]}  a 1  ") for number, offset in enumerate(days)]
+        tables = data_dir(page_views=[(DAYS[0], None, "a", 1)], page_view_lines=lines)
+        return merge_new_lines_into_counts(spark, tables, output_dir=tmp_path, **name).select("view_date", "pages")
+
+    merge([0, 1])
+    assert_rows(merge([1, 2]), [(DAYS[0], 2), (DAYS[1], 2), (DAYS[2], 1)])
+    assert_rows(merge([0, 1]), [(DAYS[0], 2), (DAYS[1], 2), (DAYS[2], 1)])
+    merge([3], delivery="monday")
+    with pytest.raises(ValueError, match="monday was begun with"):
+        merge([4], delivery="monday")
+
+
+def test_a_delivery_for_one_user_reads_a_small_share_of_the_stored_rows(spark, table, tmp_path, written):
+    spikes = SpikeTable(spark, tmp_path)
+    history = spark.range(20_000).selectExpr("id % 1000 user_id", "date_from_unix_date(id div 1000) view_date")
+    spikes.apply(history.selectExpr("*", "'page' AS endpoint"), "all")
+    written.clear()
+    spikes.apply(table("user_id BIGINT, view_date DATE, endpoint STRING", [(7, DAYS[0], "page")]), "one")
+    read = {uri for frame in written for uri in frame.inputFiles() if "/daily_counts/" in uri}
+    assert 20 < spark.read.parquet(*read).count() < 2_000
+
+
+def test_resuming_with_other_settings_is_refused(spark, table, awkward_dir, tmp_path):
+    jobs.stream_user_spikes(spark, tmp_path, tmp_path / "_spikes", span=20)
+    with pytest.raises(ValueError, match="cannot be continued"):
+        jobs.stream_user_spikes(spark, tmp_path, tmp_path / "_spikes", span=21)
+    with pytest.raises(ValueError, match="cannot be continued"):
+        SpikeTable(spark, tmp_path / "_spikes", span=20, weight=2).apply(table(SCHEMAS["page_views"], []), "next")
+    jobs.stream_rare_event_alerts(spark, awkward_dir, tmp_path, tmp_path / "_alerts", ("2019-04-16", "2019-04-17"))
+    with pytest.raises(ValueError, match="cannot be continued"):
+        jobs.stream_rare_event_alerts(spark, awkward_dir, tmp_path, tmp_path / "_alerts", ("2019-04-17", "2019-04-17"))
+
+
 @pytest.mark.parametrize("order", ["abc", "cbac"])
 def test_latest_sales_do_not_depend_on_the_order_of_deliveries(spark, tmp_path, order):
     deliveries = {
@@ -78,7 +114,7 @@ def test_latest_sales_do_not_depend_on_the_order_of_deliveries(spark, tmp_path,
     for name, rows in deliveries.items():
         pq.write_table(arrow_table("parcel_transactions", rows), tmp_path / name)
     for number, name in enumerate(order):
-        latest = merge_bookings(spark, tmp_path / name, f"delivery-{number}", tmp_path)
+        latest = merge_bookings(spark, tmp_path / name, tmp_path, f"delivery-{number}")
     assert_rows(latest, [(5, 10, None, DAYS[2]), (2, 20, 0.2, DAYS[5]), (7, 20, 0.2, DAYS[5])])
 
 

@@ -9,9 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from strayfinder.sources import versions
 from strayfinder.sources.cache import cached_extract
 from strayfinder.sources.csv_files import acquire_csv, read_csv, write_csv
 from strayfinder.sources.database import SETTINGS_PREFIX, read_query, write_database_table
+from strayfinder.sources.deliveries import content_digest
+from strayfinder.sources.files import glob
+from strayfinder.sources.journal import Journal
 from strayfinder.sources.keyed_table import KeyedTable
 from strayfinder.sources.scratch import materialize, scratch_scope, shared_folder
 from strayfinder.sources.versions import append_once, complete_versions, read_appended, read_table, write_table
@@ -43,9 +47,13 @@ def test_a_failed_rerun_leaves_the_previous_table_readable(spark, tmp_path):
     assert_rows(read_table(spark, tmp_path), zip([10, 11, 12]))
 
 
-def test_a_delivery_is_appended_once(spark, tmp_path):
+def test_a_delivery_is_appended_once_without_looking_at_the_others(spark, tmp_path, monkeypatch):
+    patterns = []
+    monkeypatch.setattr(versions, "glob", lambda session, pattern: patterns.append(pattern) or glob(session, pattern))
     for delivery in ("monday", "tuesday", "monday"):
+        patterns.clear()
         append_once(spark.range(2), tmp_path, delivery)
+        assert patterns and all(pattern.startswith(f"{tmp_path}/{delivery}/") for pattern in patterns)
     assert read_appended(spark, tmp_path, "id BIGINT").count() == 4
     with pytest.raises(ValueError, match="letters"):
         append_once(spark.range(2), tmp_path, "../elsewhere")
@@ -53,7 +61,7 @@ def test_a_delivery_is_appended_once(spark, tmp_path):
 
 @pytest.mark.parametrize("compact_after", [2, 16])
 def test_a_keyed_table_takes_upserts_deletes_and_replays(spark, table, tmp_path, compact_after):
-    keyed = KeyedTable(spark, str(tmp_path), "key STRING, n INT", ["key"], compact_after)
+    keyed = KeyedTable(spark, str(tmp_path), "key STRING, n INT", ["key"], "key", compact_after)
     deliveries = [
         ("a", [("x", 1), ("y", 1), (None, 1), ("never", None)]),
         ("b", [("x", 2), ("y", None)]),
@@ -67,10 +75,37 @@ def test_a_keyed_table_takes_upserts_deletes_and_replays(spark, table, tmp_path,
     assert_rows(keyed.read(), [("x", 2), ("y", 4), (None, 3)])
     assert_rows(keyed.changed_keys("b"), zip("xy"))
     superseded = set(map(local_path, keyed.superseded_paths()))
-    assert len(superseded) == (2 if compact_after == 2 else 0)
+    assert bool(superseded) == (compact_after == 2)
     assert not superseded & {local_path(uri).parent for uri in keyed.read().inputFiles()}
 
 
+def test_compaction_leaves_untouched_partitions_alone(spark, table, tmp_path):
+    schema, january, february = "day DATE, n INT", dt.date(2021, 1, 31), dt.date(2021, 2, 1)
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["day"], "day", compact_after=2)
+    keyed.merge(table(schema, [(january, 0), (february, 0)]), "both")
+    for number in (1, 2):
+        keyed.merge(table(schema, [(february, number)]), f"update-{number}")
+    layers = {local_path(uri).parts[-2]: local_path(uri).parts[-3][:12] for uri in keyed.read().inputFiles()}
+    assert layers == {"_part=202101": "layer-000001", "_part=202102": "layer-000003"}
+    assert len(keyed.read().inputFiles()) == 2 and len(keyed.superseded_paths()) == 2
+    assert_rows(keyed.read(near=table(schema, [(february, None)])), [(february, 2)])
+
+
+def test_a_journal_finds_its_newest_entry_and_every_delivery(spark, tmp_path):
+    for number in range(20):
+        assert Journal(spark, tmp_path).count() == number and not Journal(spark, tmp_path).find(f"day/{number}")
+        Journal(spark, tmp_path).commit(f"day/{number}", rows=number)
+    assert [Journal(spark, tmp_path).find(f"day/{number}")["rows"] for number in range(20)] == list(range(20))
+
+
+def test_a_digest_sees_content_and_repeats_but_not_order(table):
+    def digest(*rows):
+        return content_digest(table("a STRING, b STRING", rows))
+
+    assert digest(("x", None), ("y", "z")) == digest(("y", "z"), ("x", None))
+    assert len({digest(), digest(("x", None)), digest((None, "x")), digest(("x", None), ("x", None))}) == 4
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
