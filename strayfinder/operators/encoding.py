@@ -1,7 +1,7 @@
 """One-hot encoding with one vocabulary, so that every split and every later batch gets the same columns."""
 
-import re
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,102 +9,97 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import quoted, require_columns, text_literal
-from strayfinder.sources.scratch import literal_table
+from strayfinder.operators.joins import lookup_join
+from strayfinder.operators.ranking import number_rows
+from strayfinder.sources.scratch import materialize
 from strayfinder.sources.versions import read_table, write_table
 
-# Every level becomes a column. Fitting refuses more than this many, which no table could usefully hold.
-MAX_INDICATORS = 10_000
+# Spark plans and writes very wide tables slowly, so indicators are laid out in groups of this many columns.
+GROUP_WIDTH = 500
 
 _NAME_LENGTH = 60
 
 
 class Indicator(NamedTuple):
-    """The 0/1 column ``name`` tells whether ``column``, read as text, equals ``value``."""
+    """The 0/1 column ``name`` tells whether ``column`` equals ``value``."""
 
     column: str
-    value: str
+    value: str | int
     name: str
 
-    @property
-    def label(self) -> str:
-        """The column and the exact value, such as ``fips_6037``."""
-        return f"{self.column}_{self.value}"
+
+def with_indicators(frame: DataFrame, columns: Sequence[str], indicators: Sequence[Indicator]) -> DataFrame:
+    """Drop the categorical ``columns`` and append the indicators. A null or unlisted value sets none of them."""
+    require_columns(frame, columns)
+    flags = [
+        f"int({quoted(column)} <=> {text_literal(value) if isinstance(value, str) else value}) AS {quoted(name)}"
+        for column, value, name in indicators
+    ]
+    return frame.selectExpr(*[quoted(name) for name in frame.columns if name not in columns], *flags)
 
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """Replaces the categorical ``columns`` by ``indicators``. A null or unlisted value sets none of them."""
+    """The levels of some categorical ``columns``, however many there are.
+
+    The ``vocabulary`` is a table of each level's ``position`` from 0, its ``column``, its ``value`` as text, and
+    the name of its ``indicator``.
+    """
 
     columns: Sequence[str]
-    indicators: Sequence[Indicator]
+    vocabulary: DataFrame
 
     @classmethod
     def fit(
-        cls,
-        frame: DataFrame,
-        columns: Sequence[str],
-        leave_out: Mapping[str, object] | None = None,
-        max_indicators: int = MAX_INDICATORS,
+        cls, frame: DataFrame, columns: Sequence[str], leave_out: Mapping[str, object] | None = None
     ) -> "OneHotEncoder":
         """One indicator per distinct non-null value, but for the level of each column named in ``leave_out``.
 
-        Values may differ only in case or padding and may be very long, while column names may not. So a name is
-        the label in plain lower-case characters, numbered where that would repeat.
+        Values may differ only in case or padding and may be very long, while column names may not. So a name is the
+        column and value in plain lower-case characters, followed by ``__`` and the position where that is not unique.
         """
         require_columns(frame, columns)
-        cells = ", ".join(f"{position}, string({quoted(name)})" for position, name in enumerate(columns))
-        levels = frame.selectExpr(f"stack({len(columns)}, {cells}) AS (position, value)").dropna().distinct()
-        left_out = {(name, str(value)) for name, value in (leave_out or {}).items()}
-        found = sorted(levels.limit(max_indicators + len(left_out) + 1).collect())
-        kept = [(columns[position], value) for position, value in found if (columns[position], value) not in left_out]
-        if len(kept) > max_indicators:
-            raise ValueError(f"{', '.join(columns)} have more than {max_indicators} levels")
-
-        taken = {name.lower() for name in frame.columns}
-        return cls(list(columns), [Indicator(name, value, _new_name(f"{name}_{value}", taken)) for name, value in kept])
+        left_out = {name: text_literal(str(value)) for name, value in (leave_out or {}).items()}
+        cells = ", ".join(
+            f"{order}, {text_literal(name)}, nullif(string({quoted(name)}), {left_out.get(name, 'NULL')})"
+            for order, name in enumerate(columns)
+        )
+        levels = frame.selectExpr(f"stack({len(columns)}, {cells}) AS (order, column, value)").dropna().distinct()
+        stem = F.expr(f"left(regexp_replace(lower(concat(column, '_', value)), '[^a-z0-9]+', '_'), {_NAME_LENGTH})")
+        levels = levels.withColumn("stem", stem)
+        named = lookup_join(number_rows(levels, [], ["order", "value"], "n"), levels.groupBy("stem").count(), ["stem"])
+        is_free = (F.col("count") == 1) & ~F.col("stem").isin([name.lower() for name in frame.columns])
+        name = F.when(is_free, F.col("stem")).otherwise(F.concat_ws("__", "stem", "n")).alias("indicator")
+        return cls(list(columns), materialize(named.select(F.col("n").alias("position"), "column", "value", name)))
 
     @classmethod
     def load(cls, spark: SparkSession, table: str) -> "OneHotEncoder":
         """The encoder that ``save`` stored."""
-        rows = sorted(read_table(spark, table).collect())
-        indicators = [Indicator(row.column, row.value, row.indicator) for row in rows if row.indicator is not None]
-        return cls(list(dict.fromkeys(row.column for row in rows)), indicators)
-
-    def save(self, spark: SparkSession, table: str) -> None:
-        """Store the vocabulary: each level with its indicator's column name. A column without levels has nulls."""
-        entries = [entry for name in self.columns for entry in self._of(name) or [(name, None, None)]]
-        rows = [(position, *entry) for position, entry in enumerate(entries)]
-        schema = "position INT, column STRING, value STRING, indicator STRING"
-        write_table(literal_table(spark, rows, schema).coalesce(1), table)
-
-    def transform(self, frame: DataFrame) -> DataFrame:
-        """Drop the categorical columns and append the indicators."""
+        vocabulary = read_table(spark, table)
+        return cls(vocabulary.schema["column"].metadata["all"], vocabulary)
+
+    def save(self, table: str) -> None:
+        """Store the vocabulary. The metadata of ``column`` lists all columns, for some may have no level."""
+        write_table(self.vocabulary.withMetadata("column", {"all": list(self.columns)}), table)
+
+    def look_up(self, frame: DataFrame) -> DataFrame:
+        """Replace each categorical by its level's ``position`` and ``label``; by null if it has no indicator."""
         require_columns(frame, self.columns)
-        kept = [quoted(name) for name in frame.columns if name not in self.columns]
-        flags = [
-            f"int(string({quoted(column)}) <=> {text_literal(value)}) AS {quoted(name)}"
-            for column, value, name in self.indicators
-        ]
-        return frame.selectExpr(*kept, *flags)
+        found = as_text = frame.withColumns({name: F.col(quoted(name)).cast("string") for name in self.columns})
+        level = F.expr("struct(position, concat(column, '_', value) AS label) AS _level")
+        for name in self.columns:
+            own = self.vocabulary.where(F.col("column") == name).select(F.col("value").alias(name), level)
+            found = lookup_join(found, own, [name], skew_of=as_text).withColumn(name, F.col("_level")).drop("_level")
+        return found
 
     def hot_labels(self) -> Column:
-        """For an encoded row, the labels of its indicators that are 1, in the order of the columns."""
-        hot = ["string(NULL)"]
-        for own in filter(None, map(self._of, self.columns)):
-            labels = ", ".join(text_literal(indicator.label) for indicator in own)
-            flags = ", ".join(quoted(indicator.name) for indicator in own)
-            hot.append(f"get(array({labels}), int(array_position(array({flags}), 1)) - 1)")
-        return F.expr(f"array_compact(array({', '.join(hot)}))")
-
-    def _of(self, column: str) -> list[Indicator]:
-        return [indicator for indicator in self.indicators if indicator.column == column]
-
-
-def _new_name(label: str, taken: set[str]) -> str:
-    name = stem = re.sub(r"[^a-z0-9]+", "_", label.lower())[:_NAME_LENGTH]
-    repeat = 1
-    while name in taken:
-        repeat += 1
-        name = f"{stem}_{repeat}"
-    taken.add(name)
-    return name
+        """For a row of ``look_up``, the labels of its indicators that are 1, such as ``fips_6037``."""
+        return F.array_compact(F.array(*[f"{quoted(name)}.label" for name in self.columns]))
+
+    def indicator_groups(self, looked_up: DataFrame, width: int = GROUP_WIDTH) -> Iterator[DataFrame]:
+        """The rows of ``look_up`` with indicators in place of the categoricals, once for each group of indicators."""
+        positions = looked_up.withColumns({name: F.col(f"{quoted(name)}.position") for name in self.columns})
+        for group in range(max(1, math.ceil(self.vocabulary.count() / width))):
+            own = self.vocabulary.where(F.col("position").between(group * width, (group + 1) * width - 1))
+            indicators = [Indicator(row.column, row.position, row.indicator) for row in sorted(own.collect())]
+            yield with_indicators(positions, self.columns, indicators)

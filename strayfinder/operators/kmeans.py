@@ -1,14 +1,16 @@
-"""K-means that gives the same centres however the rows are partitioned, in few passes over the data.
+"""K-means with restarts, that gives the same centres however the rows are partitioned.
 
-Each of Lloyd's iterations is one aggregation over all rows. What keeps them few is a good start: the best of
-several k-means++ runs on a small weighted summary (a lightweight coreset; Bachem, Lucic and Krause, 2018).
-MLlib's ``KMeans`` offers neither restarts nor starting centres, and its result depends on the partitioning.
+Seeding is k-means|| (Bahmani and others, 2012): a few passes draw candidate centres from all rows, by a hash of
+their key, and each restart picks its own among them. Each of Lloyd's iterations is then one aggregation over all
+rows that advances every restart at once. Only centres and sums ever leave the executors. MLlib's ``KMeans`` has no
+restarts, and its result depends on the partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +18,22 @@ from strayfinder.functions.columns import quoted, require_columns
 from strayfinder.functions.numbers import double_sql, measure_sql
 from strayfinder.operators.measures import column_moments
 from strayfinder.operators.splitting import SEED
+from strayfinder.session import show_library_to_workers
 from strayfinder.sources.scratch import literal_table, materialize
 from strayfinder.sources.versions import read_table, write_table
 
-SUMMARY_POINTS = 8192
 RESTARTS = 10
 MAX_ITERATIONS = 300
 
-# Iteration ends when the centres' summed squared movement is this small, relative to a feature's mean variance.
+# Each of these passes draws this many candidates for every cluster wanted.
+SEEDING_PASSES = 2
+OVERSAMPLING = 16
+
+# A run has settled when its centres' summed squared movement is this small, relative to a feature's mean variance.
 TOLERANCE = 1e-4
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class KMeans:
@@ -35,33 +43,40 @@ class KMeans:
     centres: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(cls, frame: DataFrame, key: str, columns: Sequence[str], k: int, seed: int = SEED) -> "KMeans":
+    def fit(
+        cls, frame: DataFrame, key: str, columns: Sequence[str], k: int, seed: int = SEED, restarts: int = RESTARTS
+    ) -> "KMeans":
         """Fit ``k`` centres to the rows that have every feature; none if there is no such row.
 
-        ``key`` identifies a row. Centres are numbered in the order of their coordinates.
+        ``key`` identifies a row. The restarts advance until the one with the lowest cost on all rows has settled.
+        Its centres are numbered in the order of their coordinates.
         """
         require_columns(frame, [key, *columns])
+        show_library_to_workers(frame.sparkSession)
         names = [f"x{i}" for i in range(len(columns))]
-        draw = f"(shiftrightunsigned(xxhash64('k-means', {seed}L, {quoted(key)}), 11) + 1) / pow(2, 53) AS draw"
         features = [f"{measure_sql(column)} AS {name}" for column, name in zip(columns, names)]
-        points = materialize(frame.selectExpr(draw, *features).dropna())
+        points = materialize(frame.selectExpr(f"xxhash64({seed}L, {quoted(key)}) AS hash", *features).dropna())
 
         moments = list(column_moments(points, names).values())
         if not moments[0].n:
             return cls(list(columns), [])
-        variance = sum(own.population_std**2 for own in moments)
-        settled = TOLERANCE * variance / len(names)
-        summary, weights = _summarize(points, names, [own.mean for own in moments], variance)
+        settled = TOLERANCE * np.mean([own.population_std**2 for own in moments])
+        candidates = np.array([[own.mean for own in moments]])
+        for number in range(SEEDING_PASSES):
+            candidates = np.vstack([candidates, _draw_remote(points, candidates, OVERSAMPLING * k, number)])
+        [weights], [candidates], _ = _lloyd_step(points, candidates[None])
         random = np.random.default_rng(seed)
-        runs = [_cluster_summary(summary, weights, k, random, settled / 10) for _ in range(RESTARTS)]
-        centres = min(runs, key=lambda run: run[0])[1]
-
-        for _ in range(MAX_ITERATIONS):
-            moved, refilled = _lloyd_step(points, names, centres)
-            if not refilled and ((moved - centres) ** 2).sum() <= settled:
+        runs = np.array([_pick_seeds(candidates, weights, k, random, settled) for _ in range(restarts)])
+
+        for number in range(SEEDING_PASSES, SEEDING_PASSES + MAX_ITERATIONS):
+            sizes, moved, costs = _lloyd_step(points, runs)
+            best = int(np.argmax(costs <= costs.min() * (1 + 1e-9)))
+            if not sizes[best].all() and costs[best] > moments[0].n * _rounding_noise(runs[best]):
+                moved[best, sizes[best].argmin()] = _draw_remote(points, runs[best], 1, number)[0]
+            elif ((moved[best] - runs[best]) ** 2).sum() <= settled + _rounding_noise(runs[best]):
                 break
-            centres = moved
-        return cls(list(columns), sorted(centres.tolist()))
+            runs = moved
+        return cls(list(columns), sorted(runs[best].tolist()))
 
     @classmethod
     def load(cls, spark: SparkSession, table: str) -> "KMeans":
@@ -79,7 +94,7 @@ class KMeans:
         """The number of a row's nearest centre; null if a feature is missing."""
         if not self.centres:
             return F.lit(None).cast("int")
-        distances = _distances_sql([measure_sql(name) for name in self.columns], self.centres)
+        distances = f"array({', '.join(map(self._squared_distance_sql, self.centres))})"
         return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
     def centre_of(self, cluster: Column) -> Column:
@@ -87,69 +102,69 @@ class KMeans:
         centres = ", ".join(f"array({', '.join(map(double_sql, centre))})" for centre in self.centres)
         return F.get(F.expr(f"CAST(array({centres}) AS ARRAY<ARRAY<DOUBLE>>)"), cluster)
 
+    def _squared_distance_sql(self, centre: Sequence[float]) -> str:
+        return " + ".join(f"pow({measure_sql(name)} - {double_sql(at)}, 2)" for name, at in zip(self.columns, centre))
 
-def _squared_distance_sql(values: Sequence[str], centre: Sequence[float]) -> str:
-    gaps = [f"({value} - {double_sql(coordinate)})" for value, coordinate in zip(values, centre)]
-    return f"({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
+def _squared_distances(axes: Sequence[np.ndarray], centres: np.ndarray) -> np.ndarray:
+    """One row per centre and one column per point, for points given axis by axis."""
+    return sum((axis - coordinates[:, None]) ** 2 for axis, coordinates in zip(axes, centres.T))
 
-def _distances_sql(values: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
-    return f"array({', '.join(_squared_distance_sql(values, centre) for centre in centres)})"
 
+def _draw_remote(points: DataFrame, centres: np.ndarray, count: int, number: int) -> np.ndarray:
+    """Draw rows without replacement, each in proportion to its squared distance from the nearest of the centres."""
 
-def _lloyd_step(points: DataFrame, names: Sequence[str], centres: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Move each centre to the mean of its rows. Also tells whether an empty cluster was given a new centre."""
-    assigned = points.selectExpr(*names, f"{_distances_sql(names, centres)} AS distances").selectExpr(
-        *names, "array_min(distances) AS distance", "array_position(distances, distance) - 1 AS cluster"
-    )
-    means = assigned.groupBy("cluster").agg(F.max("distance"), *map(F.avg, names)).collect()
-    moved = centres.copy()
-    for cluster, _, *mean in means:
-        moved[cluster] = mean
-    empty = set(range(len(centres))) - {row.cluster for row in means}
-    if not empty or max(row[1] for row in means) <= _rounding_noise(centres):
-        return moved, False
-    moved[min(empty)] = assigned.orderBy(F.desc("distance"), *names).select(*names).first()
-    return moved, True
+    def measure(batches: Batches) -> Batches:
+        for batch in batches:
+            axes = [column.to_numpy() for column in batch.columns[1:]]
+            yield batch.append_column("pull", pa.array(_squared_distances(axes, centres).min(axis=0)))
 
-
-def _rounding_noise(centres: np.ndarray) -> float:
-    """The squared distance that rounding alone can put between equal points and their mean."""
-    return float((centres**2).sum(axis=1).max()) * 1e-24
+    pulled = points.mapInArrow(measure, f"{points.schema.toDDL()}, pull DOUBLE").where("pull > 0")
+    arrival = F.expr(f"-ln((shiftrightunsigned(xxhash64(hash, {number}), 11) + 1) / pow(2, 53)) / pull")
+    drawn = pulled.orderBy(arrival, "hash").limit(count).select(*points.columns[1:]).collect()
+    return np.array(drawn).reshape(-1, centres.shape[1])
 
 
-def _summarize(
-    points: DataFrame, names: Sequence[str], mean: Sequence[float], variance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``SUMMARY_POINTS`` weighted points that stand for all; remote points are likelier to be drawn."""
-    importance = f"1 + coalesce(try_divide({_squared_distance_sql(names, mean)}, {double_sql(variance)}), 0)"
-    ranked = points.selectExpr(f"{importance} AS importance", "draw / importance AS priority", *names)
-    drawn = ranked.orderBy("priority").limit(SUMMARY_POINTS).toArrow().to_pandas()
-    if len(drawn) < SUMMARY_POINTS:
-        return drawn[names].to_numpy(), np.ones(len(drawn))
-    chance = np.minimum(1, drawn["priority"].max() * drawn["importance"].to_numpy())
-    return drawn[names].to_numpy(), 1 / chance
+def _lloyd_step(points: DataFrame, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For several sets of centres: each centre's number of rows and their mean, and each set's cost."""
+    k, names = runs.shape[1], ["size", "cost", *points.columns[1:]]
 
+    def add_up(batches: Batches) -> Batches:
+        for batch in batches:
+            axes, sums = [column.to_numpy() for column in batch.columns[1:]], []
+            for squared in (_squared_distances(axes, centres) for centres in runs):
+                member = squared.argmin(axis=0)
+                sums.append([np.bincount(member, values, k) for values in (None, squared.min(axis=0), *axes)])
+            yield pa.record_batch([np.arange(len(runs) * k), *np.hstack(sums)], names=["centre", *names])
 
-def _cluster_summary(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, settled: float
-) -> tuple[float, np.ndarray]:
-    """One k-means++ run on the summary: its summed squared distance, and its centres."""
-    axes = np.ascontiguousarray(points.T)
+    parts = points.mapInArrow(add_up, ", ".join(["centre BIGINT", *[f"{name} DOUBLE" for name in names]]))
+    totals = np.array(sorted(parts.groupBy("centre").sum(*names).collect())).reshape(len(runs), k, -1)
+    sizes = totals[:, :, [1]]
+    means = np.divide(totals[:, :, 3:], sizes, out=runs.copy(), where=sizes > 0)
+    return sizes[:, :, 0], means, totals[:, :, 2].sum(axis=1)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((axis - coordinates[:, None]) ** 2 for axis, coordinates in zip(axes, centres.T))
 
-    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
+def _pick_seeds(
+    candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, settled: float
+) -> np.ndarray:
+    """Reduce the candidates, each weighted by the rows that it stands for, to ``k`` centres by k-means++."""
+    axes = np.ascontiguousarray(candidates.T)
+    centres = candidates[[random.choice(len(weights), p=weights / weights.sum())]]
     while len(centres) < k:
-        pull = weights * distances(centres).min(axis=0)
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum()) if pull.any() else 0]])
+        pull = weights * _squared_distances(axes, centres).min(axis=0)
+        pull = pull if pull.any() else weights
+        centres = np.vstack([centres, candidates[random.choice(len(pull), p=pull / pull.sum())]])
 
     for _ in range(MAX_ITERATIONS):
-        member = distances(centres).argmin(axis=0)
+        member = _squared_distances(axes, centres).argmin(axis=0)
         mass = np.bincount(member, weights, k)[:, None]
         sums = np.column_stack([np.bincount(member, weights * axis, k) for axis in axes])
         previous, centres = centres, np.divide(sums, mass, out=centres.copy(), where=mass > 0)
         if ((centres - previous) ** 2).sum() <= settled:
             break
-    return float((weights * distances(centres).min(axis=0)).sum()), centres
+    return centres
+
+
+def _rounding_noise(centres: np.ndarray) -> float:
+    """The squared distance that rounding alone can put between equal points and their mean."""
+    return float((centres**2).sum(axis=1).max()) * 1e-24

@@ -1,6 +1,7 @@
 """From the parcel and sales tables to a clean table of single-unit homes, and on to tables ready for a model."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from strayfinder.functions.numbers import cut, map_codes, percent_rate, unit_price
 from strayfinder.operators.cleaning import (
     Range,
+    drop_columns,
     drop_rows_with_rare_nulls,
     drop_sparse,
     keep_in_ranges,
@@ -15,7 +17,7 @@ from strayfinder.operators.cleaning import (
 )
 from strayfinder.operators.density.clusters import dbscan
 from strayfinder.operators.density.grid import Setting, Space
-from strayfinder.operators.encoding import Indicator, OneHotEncoder
+from strayfinder.operators.encoding import Indicator, with_indicators
 from strayfinder.operators.joins import latest_per_key, lookup_join
 from strayfinder.operators.kmeans import KMeans
 from strayfinder.operators.scaling import Scaler
@@ -77,6 +79,15 @@ SCALED_FEATURES = """
 LOCATION_PRICE = ("latitude", "longitude", "ppsqft")
 LOCATION_PRICE_CLUSTERS = 8
 
+# Indicators for all levels but one of each category: the middle era, Ventura and cluster 0 are left out.
+HOME_INDICATORS = [
+    Indicator("yearbuilt_bin", 1, "built_before_1978"),
+    Indicator("yearbuilt_bin", 3, "built_after_2000"),
+    Indicator("county", "LA", "county_la"),
+    Indicator("county", "Orange", "county_orange"),
+    *[Indicator("cluster", n, f"clusters_locationprice_{n}") for n in range(1, LOCATION_PRICE_CLUSTERS)],
+]
+
 _SOURCES = ("parcels", "parcel_transactions", "parcel_codes")
 _CLEANING_NEEDS = """
     bathroomcnt bedroomcnt calculatedfinishedsquarefeet fips yearbuilt taxvaluedollarcnt taxamount logerror
@@ -97,8 +108,11 @@ def latest_snapshot(parcels: DataFrame, sales: DataFrame, codes: DataFrame, year
     return snapshot.select(KEY, *SNAPSHOT_COLUMNS)
 
 
-def clean_homes(snapshot: DataFrame, year: int = SALE_YEAR) -> DataFrame:
-    """Keep the plausible, well-filled single-unit homes, and derive their age, tax, price and county features."""
+def clean_homes(snapshot: DataFrame, year: int = SALE_YEAR, drop: Sequence[str] = UNUSED_COLUMNS) -> DataFrame:
+    """Keep the plausible, well-filled single-unit homes, and derive their age, tax, price and county features.
+
+    A name in ``drop`` that is no column is an error, unless the column has gone already for being too sparse.
+    """
     single_unit = F.col("propertylandusedesc").isin(*HOME_LAND_USES) & (F.coalesce("unitcnt", F.lit(1)) == 1)
     homes = drop_sparse(snapshot.where(single_unit), exempt=[KEY])
     _require_kept(homes, _CLEANING_NEEDS)
@@ -115,7 +129,9 @@ def clean_homes(snapshot: DataFrame, year: int = SALE_YEAR) -> DataFrame:
             "abs_logerror": F.abs("logerror"),
         }
     )
-    return drop_rows_with_rare_nulls(keep_in_ranges(featured, PLAUSIBLE).drop(*UNUSED_COLUMNS))
+    too_sparse = set(snapshot.columns) - set(homes.columns)
+    trimmed = drop_columns(keep_in_ranges(featured, PLAUSIBLE), [name for name in drop if name not in too_sparse])
+    return drop_rows_with_rare_nulls(trimmed)
 
 
 def parcel_snapshot_extract(
@@ -133,13 +149,18 @@ def parcel_snapshot_extract(
 
 
 def parcel_wrangle_clean(
-    spark: SparkSession, data_dir: str, cache_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    drop: Sequence[str] = UNUSED_COLUMNS,
+    cache_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the clean homes as ``clean_homes``, and return their main columns and the names of all that were kept."""
-    homes = _stored_homes(spark, data_dir, cache_dir, JobOutput(spark, output_dir))
+    homes = _stored_homes(spark, data_dir, cache_dir, JobOutput(spark, output_dir), drop)
     kept = F.lit(",".join(sorted(name for name in homes.columns if name != KEY))).alias("kept_columns")
     recorded = ["parcelid", "bathroomcnt", "bedroomcnt", "calculatedfinishedsquarefeet"]
-    return homes.select(KEY, *recorded, "age", "yearbuilt_bin", "tax_rate", "ppsqft", "county", "abs_logerror", kept)
+    derived = ["age", "yearbuilt_bin", "tax_rate", "ppsqft", "county", "abs_logerror"]
+    return homes.select(*[name for name in (KEY, *recorded, *derived) if name not in drop], kept)
 
 
 def parcel_model_ready(
@@ -161,10 +182,10 @@ def parcel_model_ready(
     clusters = KMeans.fit(train_rows(scaled), KEY, LOCATION_PRICE, LOCATION_PRICE_CLUSTERS, seed)
     clusters.save(spark, output.path("centres"))
 
-    encoder = _home_encoder()
-    encoded = encoder.transform(scaled.withColumn("cluster", clusters.nearest()))
+    clustered = scaled.withColumn("cluster", clusters.nearest())
+    encoded = with_indicators(clustered, ["yearbuilt_bin", "county", "cluster"], HOME_INDICATORS)
     stored = output.write("model_ready", encoded, partition_by=["split"])
-    indicators = [indicator.name for indicator in encoder.indicators]
+    indicators = [indicator.name for indicator in HOME_INDICATORS]
     return stored.select(KEY, "split", *SCALED_FEATURES, "age", "abs_logerror", *indicators)
 
 
@@ -178,23 +199,14 @@ def home_density_outliers(
     return dbscan(points, KEY, Space.unit_cube(points, features), Setting(eps, min_samples)).drop("is_core")
 
 
-def _stored_homes(spark: SparkSession, data_dir: str, cache_dir: str | None, output: JobOutput) -> DataFrame:
-    return output.write("clean_homes", clean_homes(parcel_snapshot_extract(spark, data_dir, cache_dir=cache_dir)))
+def _stored_homes(
+    spark: SparkSession, data_dir: str, cache_dir: str | None, output: JobOutput, drop: Sequence[str] = UNUSED_COLUMNS
+) -> DataFrame:
+    snapshot = parcel_snapshot_extract(spark, data_dir, cache_dir=cache_dir)
+    return output.write("clean_homes", clean_homes(snapshot, drop=drop))
 
 
 def _require_kept(homes: DataFrame, needed: list[str]) -> None:
     lost = [name for name in needed if name not in homes.columns]
     if lost:
         raise ValueError(f"dropped as too sparse, but needed by a later step: {', '.join(lost)}")
-
-
-def _home_encoder() -> OneHotEncoder:
-    """Indicators for all levels but one of each category: the middle era, Ventura and cluster 0 are left out."""
-    indicators = [
-        Indicator("yearbuilt_bin", "1", "built_before_1978"),
-        Indicator("yearbuilt_bin", "3", "built_after_2000"),
-        Indicator("county", "LA", "county_la"),
-        Indicator("county", "Orange", "county_orange"),
-        *[Indicator("cluster", str(n), f"clusters_locationprice_{n}") for n in range(1, LOCATION_PRICE_CLUSTERS)],
-    ]
-    return OneHotEncoder(["yearbuilt_bin", "county", "cluster"], indicators)

@@ -1,18 +1,19 @@
 """Preparing all parcel sales for a model of the estimate error. Earlier sales train; later ones are held out."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import not_null, require_columns
 from strayfinder.operators.cleaning import null_non_finite
-from strayfinder.operators.encoding import OneHotEncoder
+from strayfinder.operators.encoding import GROUP_WIDTH, OneHotEncoder
 from strayfinder.operators.fences import EXTREME, TOLERANCE, group_fences
 from strayfinder.operators.joins import lookup_join
 from strayfinder.operators.kmeans import KMeans
-from strayfinder.operators.scaling import Scaler
-from strayfinder.operators.splitting import SEED, features_and_target, time_split, train_rows
+from strayfinder.operators.scaling import MIN_MAX, Scaler
+from strayfinder.operators.splitting import SEED, SPLITS, features_and_target, time_split, train_rows
 from strayfinder.plans.homes import KEY, LOCATION_PRICE, LOCATION_PRICE_CLUSTERS
 from strayfinder.sources.output import JobOutput
 from strayfinder.sources.scratch import localize, materialize
@@ -62,21 +63,31 @@ def feature_target_tables(
     target: str = TARGET,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store ``features`` and ``target`` apart, with one partition per split, and pair their rows up again by key."""
+    """Store ``features_<split>`` and ``target_<split>`` as six tables, and pair their rows up again by key."""
     output = JobOutput(spark, output_dir)
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        parts = [output.write(f"{name}_{split}", rows.where(F.col("split") == split)) for split in SPLITS]
+        return reduce(DataFrame.union, parts)
+
     inputs, answers = features_and_target(split_sales(spark, data_dir, [*features, target]), KEY, features, target)
-    stored_inputs = output.write("features", inputs, partition_by=["split"])
-    return stored_inputs.join(output.write("target", answers, partition_by=["split"]), [KEY, "split"])
+    return store("features", inputs).join(store("target", answers), [KEY, "split"])
 
 
-def scale_replace_and_invert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overwrite columns with train-fitted min-max values, then get their own units back from what was stored.
+def scale_replace_and_invert(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = tuple(RESTORED_NAMES),
+    kind: str = MIN_MAX,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Overwrite columns with train-fitted scaled values, then get their own units back from what was stored.
 
-    Stores ``scaled_sales``, without the original values, and the ``scaler``.
+    ``kind`` is ``min_max`` or ``standard``. Stores ``scaled_sales``, without the original values, and the ``scaler``.
     """
-    output, columns = JobOutput(spark, output_dir), list(RESTORED_NAMES)
+    output = JobOutput(spark, output_dir)
     sales = split_sales(spark, data_dir, columns)
-    scaler = Scaler.fit(train_rows(sales), columns)
+    scaler = Scaler.fit(train_rows(sales), columns, kind)
     scaler.save(spark, output.path("scaler"))
     scaled = output.write("scaled_sales", scaler.transform(sales))
     restored = Scaler.load(spark, output.path("scaler")).invert(scaled, "restored_{}")
@@ -88,17 +99,20 @@ def one_hot_encode(
 ) -> DataFrame:
     """Replace the categoricals by indicators for the levels seen in train, and list each row's hot indicators.
 
-    Stores ``encoded_sales``, with one partition per split, and the ``vocabulary``.
+    Stores the ``vocabulary``, and ``encoded_sales`` with one partition per split. Indicators beyond the first group
+    of columns go to ``encoded_sales_2`` and so on, which have the same keys.
     """
     output = JobOutput(spark, output_dir)
     sales = split_sales(spark, data_dir, categoricals)
     encoder = OneHotEncoder.fit(train_rows(sales), categoricals, LEFT_OUT_LEVELS)
-    encoder.save(spark, output.path("vocabulary"))
+    encoder.save(output.path("vocabulary"))
+    levels, count = materialize(encoder.look_up(sales)), encoder.vocabulary.count()
     # Sorting while the rows are narrow spares the writer from sorting them once they are hundreds of columns wide.
-    widened = encoder.transform(spread(sales, KEY, effort=len(encoder.indicators)).sortWithinPartitions("split"))
-    encoded = output.write("encoded_sales", widened, partition_by=["split"])
-    count = F.lit(len(encoder.indicators)).alias("indicator_count")
-    return encoded.select(KEY, "split", count, encoder.hot_labels().alias("hot_indicators"))
+    narrow = spread(levels, KEY, effort=min(count, GROUP_WIDTH)).sortWithinPartitions("split")
+    for number, wide in enumerate(encoder.indicator_groups(narrow), start=1):
+        output.write("encoded_sales" if number == 1 else f"encoded_sales_{number}", wide, partition_by=["split"])
+    hot = encoder.hot_labels().alias("hot_indicators")
+    return levels.select(KEY, "split", F.lit(count).alias("indicator_count"), hot)
 
 
 def location_price_clusters(

@@ -1,9 +1,11 @@
 """Splitting, scaling, encoding and k-means, and the jobs that prepare tables for a model."""
 
+import datetime as dt
 import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from strayfinder.operators.encoding import OneHotEncoder
@@ -66,19 +68,52 @@ def test_scaling_is_unclipped_and_can_be_undone_from_storage(spark, table, tmp_p
     assert_rows(Scaler.load(spark, tmp_path).invert(standard.transform(later)), [(20.0, 7.0, None), (None, 5.0, None)])
 
 
+def test_the_scaling_job_takes_columns_and_a_kind(spark, awkward_dir):
+    rows = sales.scale_replace_and_invert(spark, awkward_dir, ["bedroomcnt"], STANDARD).toArrow().to_pandas().dropna()
+    train = rows[rows.split == "train"].bedroomcnt
+    np.testing.assert_allclose([train.mean(), train.std(ddof=0)], [0, 1], atol=1e-9)
+    np.testing.assert_allclose(rows.restored_bedroomcnt, rows.restored_bedroomcnt.round(), atol=1e-9)
+
+
 def test_levels_that_differ_only_slightly_get_their_own_indicators(spark, table, tmp_path):
     schema = "id INT, zone STRING, code INT, empty STRING"
     zones = ["R1", "r1", " r1", "r1_2", "", "it's ${env:HOME}", "x" * 500]
     train = table(schema, [(number, zone, number % 2, None) for number, zone in enumerate(zones)])
-    OneHotEncoder.fit(train, ["zone", "code", "empty"], leave_out={"code": 0}).save(spark, tmp_path)
+    OneHotEncoder.fit(train, ["zone", "code", "empty"], leave_out={"code": 0}).save(tmp_path)
 
     encoder = OneHotEncoder.load(spark, tmp_path)
-    encoded = encoder.transform(train.union(table(schema, [(98, "unseen", 7, "new"), (99, None, None, None)])))
+    levels = encoder.look_up(train.union(table(schema, [(98, "unseen", 7, "new"), (99, None, None, None)])))
+    [encoded] = encoder.indicator_groups(levels)
     assert len({name.lower() for name in encoded.columns}) == len(encoded.columns) == len(zones) + 2
     expected = [(number, [f"zone_{zone}", *["code_1"] * (number % 2)]) for number, zone in enumerate(zones)]
-    assert_rows(encoded.select("id", encoder.hot_labels()), [*expected, (98, []), (99, [])])
-    with pytest.raises(ValueError, match="more than 3 levels"):
-        OneHotEncoder.fit(train, ["zone"], max_indicators=3)
+    expected += [(98, []), (99, [])]
+    assert_rows(levels.select("id", encoder.hot_labels()), expected)
+    labels = {level.indicator: f"{level.column}_{level.value}" for level in sorted(encoder.vocabulary.collect())}
+    assert_rows([(row.id, [labels[name] for name in labels if row[name]]) for row in encoded.collect()], expected)
+
+
+def test_any_number_of_levels_gets_its_indicators(spark, data_dir, tmp_path):
+    levels = range(10_001)
+    parcels = [{"parcelid": level, "propertyzoningdesc": f"z{level}"} for level in levels]
+    tables = data_dir(parcels=parcels, parcel_transactions=[(n, n, 0.0, dt.date(2017, 1, 1)) for n in levels])
+    found = sales.one_hot_encode(spark, tables, output_dir=tmp_path)
+    assert_rows(found, [(level, "train", 10_001, [f"propertyzoningdesc_z{level}"]) for level in levels])
+    hot = []
+    for file in tmp_path.glob("encoded_sales*/*/split=train/*.parquet"):
+        flags = pq.ParquetFile(file).read().to_pandas().set_index("transaction_id")
+        hot += [(flags.index[row], flags.columns[column]) for row, column in np.argwhere(flags.to_numpy())]
+    assert sorted(hot) == [(level, f"propertyzoningdesc_z{level}") for level in levels]
+
+
+def test_kmeans_on_many_rows_is_settled_near_the_best_and_repeatable(table):
+    chance = np.random.default_rng(13)
+    points = np.vstack([chance.normal(chance.random(3), 0.1, (size, 3)) for size in range(300, 3_000, 300)])
+    frame = table("id BIGINT, x DOUBLE, y DOUBLE, z DOUBLE", [(n, *point) for n, point in enumerate(points.tolist())])
+    model = KMeans.fit(frame, "id", ["x", "y", "z"], 8)
+    clusters = frame.orderBy("id").select(model.nearest()).toArrow()[0].to_numpy()
+    assert len(points) == 13_500
+    assert_good_clustering(points, clusters, np.array(model.centres))
+    np.testing.assert_allclose(KMeans.fit(frame.repartition(3), "id", model.columns, 8).centres, model.centres)
 
 
 def test_kmeans_finds_a_rare_remote_cluster_whatever_the_partitioning(spark, table, tmp_path):

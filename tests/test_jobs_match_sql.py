@@ -47,8 +47,9 @@ STORED = {
     "grocery_dbscan_sweep": {"sweep_labels": ("scaled_frozen", "FROM grocery_customers, range(3)")},
     "parcel_wrangle_clean": {"clean_homes": ("taxamount", DEFINITIONS["parcel_wrangle_clean"])},
     "feature_target_tables": {
-        "features": ("latitude", DEFINITIONS["feature_target_tables"]),
-        "target": ("abs_logerror", DEFINITIONS["feature_target_tables"]),
+        f"{name}_{split}": (column, f"FROM ({DEFINITIONS['feature_target_tables']}) WHERE split = '{split}'")
+        for name, column in (("features", "latitude"), ("target", "abs_logerror"))
+        for split in ("train", "validate", "test")
     },
     "one_hot_encode": {"encoded_sales": ("fips_6037", DEFINITIONS["one_hot_encode"])},
     "drop_sparse_columns_and_rows": {"thinned": ("latitude", DEFINITIONS["drop_sparse_columns_and_rows"])},
@@ -56,7 +57,7 @@ STORED = {
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_returns_what_its_sql_states(spark, awkward_dir, tmp_path, capsys, name):
+def test_job_returns_what_its_sql_states(spark, awkward_dir, tmp_path, capsys, written, name):
     result = JOBS[name](spark, awkward_dir, **({"output_dir": tmp_path} if name in STORED else {}))
     assert assert_matches_sql(result, DEFINITIONS[name], awkward_dir) > 0
 
@@ -64,6 +65,7 @@ def test_job_returns_what_its_sql_states(spark, awkward_dir, tmp_path, capsys, n
         stored = read_table(spark, tmp_path / table)
         assert column in stored.columns and stored.count() == run_sql(as_many_rows, awkward_dir).num_rows
 
-    result.explain()
+    for frame in [*written, result]:
+        frame.explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
