@@ -5,6 +5,6 @@
 * ``contact``: whether two sets of points come within the radius of each other.
 * ``clusters``: cluster labels.
 * ``novelty``: judging new rows against the dense regions of a stored baseline.
-* ``neighbours``: each point's distance to its k-th nearest neighbour.
+* ``neighbours``: each point's k nearest neighbours.
 * ``selection``: choosing the radius and the minimum number of neighbours.
 """

@@ -1,33 +1,41 @@
-"""Each point's exact distance to its k-th nearest point, where the density may vary by orders of magnitude.
+"""Each point's exact k nearest points, where the density may vary by orders of magnitude.
 
-Points that follow each other on a Z-order curve are mostly close, so the k-th nearest among those is a tight
-upper bound. Each point then searches just the ball of its own bound, in a grid whose cells are about that wide:
-fine where the points crowd, coarse where they are scattered.
+The points are ordered along a Z-order curve and cut into small *leaves*, each stored once with its bounding box. The
+k-th nearest among a point's own few leaves bounds its search. Leaves find the leaves within their points' bounds by
+descending a tree of boxes. Those boxes, and if they are many the points of the nearest, then tighten each point's
+bound, and only the leaves still within it are read.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayfinder.functions.numbers import double_sql
-from strayfinder.operators.density.grid import Space
-from strayfinder.operators.joins import lookup_join, salted_join
+from strayfinder.operators.density.grid import Space, as_other
+from strayfinder.operators.joins import lookup_join
+from strayfinder.session import show_library_to_workers
 from strayfinder.sources.scratch import materialize
 
 # The curve resolves this many chunks of this many bits on each axis, a little more than a double's precision.
 _CHUNKS = 7
 _CHUNK_BITS = 8
 
-# A point's bound comes from its own run of this many points on the curve, and from the runs before and after it.
-_RUN_LENGTH = 96
+# A leaf holds up to this many points, or 2 k if that is more. A point's first bound comes from this many leaves.
+_LEAF_POINTS = 32
+_BOUNDING_LEAVES = 16
 
-# Bounds are widened by this share, and probed cells by this share of the extent, so rounding loses no neighbour.
+# A point with more than twice this many leaves in reach first reads this many, to tighten its bound.
+_SCOUTED_LEAVES = 12
+
+# A box of the tree holds 2 to the power of this many smaller ones.
+_LEVEL_BITS = 6
+
+# Bounds, which are squared distances, are widened by this share so that rounding loses no neighbour.
 _WIDENING = 1e-9
-_PLACE_ROUNDING = 2.0**-50
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,23 +46,123 @@ def with_core_distance(frame: DataFrame, space: Space, k: int = 20) -> DataFrame
     The row itself is the first of them, and equal points count separately. With fewer than ``k`` points in
     all, the distance is null.
     """
+    last = nearest_points(frame, space, k).where(F.col("rank") == k)
+    distances = materialize(last.selectExpr(*space.each("x# AS _x#"), "distance AS core_distance"))
+    return lookup_join(_placed(frame, space), distances, space.each("_x#")).drop(*space.each("_x#"))
+
+
+def nearest_points(frame: DataFrame, space: Space, k: int) -> DataFrame:
+    """Each distinct point ``x0``... with its ``copies``, beside each of its ``k`` nearest points ``other_x0``...
+
+    Those have a ``distance`` and a ``rank`` from 1. The point is among them, and equal points count separately.
+    """
+    ranked = _ranked(compared_pairs(frame, space, k), space).where(F.col("rank") <= k)
+    return ranked.withColumn("distance", F.sqrt("squared")).drop("squared", "bound")
+
+
+def compared_pairs(frame: DataFrame, space: Space, k: int) -> DataFrame:
+    """All pairs of points whose ``squared`` distance the search computes, with the first one's ``bound``."""
     if k < 1:
         raise ValueError("k must be positive")
-    place = space.each("_x#")
-    coordinates = [f"{sql} AS {name}" for sql, name in zip(space.coordinates_sql(), place)]
-    rows = frame.where(space.is_point_sql).selectExpr("*", *coordinates)
+    each, leaves = space.each, _leaves(frame, space, k)
+    nearest = space.squared_length("greatest(0D, other_low# - x#, x# - other_high#)")
+    farthest = space.squared_length("greatest(x# - other_low#, other_high# - x#)")
+    of_point = Window.partitionBy(*each("x#"))
+    probes = materialize(
+        lookup_join(_leaves_in_reach(leaves, space), leaves.select("leaf", "points"), ["leaf"], "inner")
+        .selectExpr("*", "inline(points)")
+        .where(f"copies > 0 AND {nearest} <= bound")
+        .withColumn("bound", F.expr(f"least(bound, if(other_size >= {k}, {farthest}, NULL))"))
+        .selectExpr(*each("x#"), "copies", "bound", "other_leaf", f"{nearest} AS nearest")
+        .withColumn("bound", F.min("bound").over(of_point))
+        .where("nearest <= bound")
+        .withColumn("in_reach", F.count("*").over(of_point))
+        .withColumn("turn", F.row_number().over(of_point.orderBy("nearest")))
+    )
+    scouts = probes.where(f"in_reach > {2 * _SCOUTED_LEAVES} AND turn <= {_SCOUTED_LEAVES}")
+    scouted = _ranked(_read_leaves(scouts, leaves, space), space).where(F.col("rank") == k)
+    tighter = materialize(scouted.selectExpr(*each("x#"), "squared AS tighter"))
+    tightened = lookup_join(probes, tighter, each("x#")).withColumn("bound", F.least("bound", "tighter"))
+    return _read_leaves(tightened.where("nearest <= bound"), leaves, space)
+
+
+def _read_leaves(probes: DataFrame, leaves: DataFrame, space: Space) -> DataFrame:
+    visits = lookup_join(probes, as_other(leaves.select("leaf", "points")), ["other_leaf"], "inner")
+    pairs = visits.withColumn("other", F.explode("other_points"))
+    squared = f"{space.squared_length('x# - other.x#')} AS squared"
+    return pairs.selectExpr(*space.each("x#"), "copies", "bound", *space.each("other.x# AS other_x#"), squared)
+
+
+def _ranked(pairs: DataFrame, space: Space) -> DataFrame:
+    nearest_first = Window.partitionBy(*space.each("x#")).orderBy("squared")
+    return pairs.where("squared <= bound").withColumn("rank", F.row_number().over(nearest_first))
+
+
+def _placed(frame: DataFrame, space: Space) -> DataFrame:
+    coordinates = [f"{sql} AS {name}" for sql, name in zip(space.coordinates_sql(), space.each("_x#"))]
+    return frame.where(space.is_point_sql).selectExpr("*", *coordinates)
 
-    # Copies of a point beyond the k-th cannot change anyone's k-th distance.
-    spots = rows.groupBy(*place).count().selectExpr(*place, f"explode(sequence(1, least(count, {k}))) AS copy")
-    schema = ", ".join([*space.each("_x# DOUBLE"), "copy BIGINT", "bound DOUBLE"])
-    append_bounds = _bounds_along_curve(k, space.extent * math.sqrt(space.dimensions))
-    bounded = _in_z_order(spots, space).mapInArrow(append_bounds, schema)
-    spots = materialize(bounded.withColumn("id", F.monotonically_increasing_id()))
 
-    nearest_first = Window.partitionBy("id").orderBy("squared")
-    ranked = _pairs_within_bound(spots, space).withColumn("rank", F.row_number().over(nearest_first))
-    distances = ranked.where(F.col("rank") == k).join(spots, "id").selectExpr(*place, "sqrt(squared) AS core_distance")
-    return lookup_join(rows, materialize(distances), place).drop(*place)
+def _leaves(frame: DataFrame, space: Space, k: int) -> DataFrame:
+    """Each ``leaf``, numbered along the curve, with its ``points``, their ``size``, their box and largest bound."""
+    each = space.each
+    # Copies of a point beyond the k-th cannot change anyone's neighbours. Only the first copy carries the count.
+    spots = _placed(frame, space).selectExpr(*each("_x# AS x#")).groupBy(*each("x#")).count()
+    spots = spots.selectExpr("*", f"explode(sequence(1, least(count, {k}))) AS copy")
+    spots = spots.selectExpr(*each("x#"), "if(copy = 1, count, 0) AS copies")
+    point = ", ".join([*each("x#: DOUBLE"), "copies: BIGINT", "bound: DOUBLE"])
+    show_library_to_workers(frame.sparkSession)
+    leaves = _in_z_order(spots, space).mapInArrow(
+        lambda batches: _cut_leaves(batches, k), f"task BIGINT, number BIGINT, points ARRAY<STRUCT<{point}>>"
+    )
+    box = [*each("array_min(points.x#) AS low#"), *each("array_max(points.x#) AS high#")]
+    leaves = materialize(leaves.selectExpr("*", *box, "size(points) AS size", "array_max(points.bound) AS reach"))
+    per_task = (leaves.agg(F.max("number")).first()[0] or 0) + 1
+    return leaves.withColumn("leaf", F.col("task") * per_task + F.col("number")).drop("task", "number")
+
+
+def _cut_leaves(batches: Batches, k: int) -> Batches:
+    capacity, count = max(_LEAF_POINTS, 2 * k), 0
+    for batch in batches:
+        axes = np.array([column.to_numpy() for column in batch.columns[:-1]])
+        bounds, leaves = np.full(batch.num_rows, np.inf), []
+        for rows in _halve(axes, np.arange(batch.num_rows), capacity * _BOUNDING_LEAVES):
+            leaves += _halve(axes, rows, capacity)
+            if len(rows) >= k:
+                squared = sum((axis[rows, None] - axis[rows]) ** 2 for axis in axes)
+                bounds[rows] = np.partition(squared, k - 1)[:, k - 1] * (1 + _WIDENING)
+        points = batch.append_column("bound", pa.array(bounds)).take(np.concatenate(leaves)).to_struct_array()
+        columns = {
+            "task": np.full(len(leaves), TaskContext.get().partitionId()),
+            "number": count + np.arange(len(leaves)),
+            "points": pa.ListArray.from_arrays(np.cumsum([0, *map(len, leaves)]), points),
+        }
+        count += len(leaves)
+        yield pa.record_batch(columns)
+
+
+def _halve(axes: np.ndarray, rows: np.ndarray, capacity: int) -> list[np.ndarray]:
+    """Cut points in two across their widest axis, again and again, until no part is above the capacity."""
+    if len(rows) <= capacity:
+        return [rows]
+    ordered = rows[np.argsort(axes[np.ptp(axes[:, rows], axis=1).argmax(), rows])]
+    return [part for half in np.array_split(ordered, 2) for part in _halve(axes, half, capacity)]
+
+
+def _leaves_in_reach(leaves: DataFrame, space: Space) -> DataFrame:
+    """Pair each leaf with the box and size of every ``other_leaf`` within its largest bound."""
+    each = space.each
+    depth = max(leaves.agg(F.max("leaf")).first()[0] or 0, 1).bit_length()
+    own = ["leaf", "reach", *each("low#"), *each("high#")]
+    box = [F.expr(sql) for sql in ("sum(size) AS size", *each("min(low#) AS low#"), *each("max(high#) AS high#"))]
+    gap = space.squared_length("greatest(0D, low# - other_high#, other_low# - high#)")
+    pairs = leaves.selectExpr(*own, "0L AS other_leaf")
+    for shift in reversed(range(0, depth, _LEVEL_BITS)):
+        boxes = leaves.groupBy(F.shiftright("leaf", shift).alias("leaf")).agg(*box)
+        boxes = as_other(boxes).withColumn("parent", F.shiftright("other_leaf", _LEVEL_BITS))
+        pairs = lookup_join(pairs.selectExpr(*own, "other_leaf AS parent"), boxes, ["parent"], "inner")
+        pairs = pairs.where(f"{gap} <= reach")
+    return materialize(pairs.drop(*own[1:]))
 
 
 def _in_z_order(points: DataFrame, space: Space) -> DataFrame:
@@ -65,7 +173,7 @@ def _in_z_order(points: DataFrame, space: Space) -> DataFrame:
     ticked = points.selectExpr(
         "*",
         f"array({', '.join(f'{bits}L' for bits in spread)}) AS spread",
-        *space.each(f"floor(_x# * {ticks_per_unit}) AS tick#"),
+        *space.each(f"floor(x# * {ticks_per_unit}) AS tick#"),
     )
     words = [
         " | ".join(space.each(f"shiftleft(spread[shiftright(tick#, {chunk * _CHUNK_BITS}) & {chunks[-1]}], #)"))
@@ -74,63 +182,3 @@ def _in_z_order(points: DataFrame, space: Space) -> DataFrame:
     names = [f"word{position}" for position in range(_CHUNKS)]
     keyed = ticked.selectExpr(*points.columns, *[f"{word} AS {name}" for word, name in zip(words, names)])
     return keyed.repartitionByRange(*names).sortWithinPartitions(*names).drop(*names)
-
-
-def _bounds_along_curve(k: int, diameter: float) -> Callable[[Batches], Batches]:
-    """A batch function that appends each point's k-th smallest distance within three runs of the curve."""
-    run, widening = max(_RUN_LENGTH, k), 1 + _WIDENING
-
-    def append_bounds(batches):
-        earlier = None
-        for batch in batches:
-            axes = np.array([column.to_numpy() for column in batch.columns[:-1]])
-            axes = axes if earlier is None else np.hstack([earlier, axes])
-            bounds = np.full(axes.shape[1], diameter)
-            first = axes.shape[1] - batch.num_rows
-            for start in range(first, axes.shape[1], run):
-                own, around = slice(start, start + run), slice(max(start - run, 0), start + 2 * run)
-                squared = sum((axis[own, None] - axis[around]) ** 2 for axis in axes)
-                if squared.shape[1] >= k:
-                    bounds[own] = np.sqrt(np.partition(squared, k - 1)[:, k - 1])
-            yield batch.append_column("bound", pa.array(bounds[first:] * widening))
-            earlier = axes[:, -run:]
-
-    return append_bounds
-
-
-def _pairs_within_bound(spots: DataFrame, space: Space) -> DataFrame:
-    """The ``squared`` distance from each distinct point, by ``id``, to every point within its bound.
-
-    At ``level`` L, the extent is cut into 2 ** L cells. A point takes the finest level whose cells are at least
-    as wide as its bound, so its ball meets about three cells per axis.
-    """
-    each, extent = space.each, double_sql(space.extent)
-    queries = spots.where("copy = 1").selectExpr(
-        "*", f"bound / {extent} + {double_sql(_PLACE_ROUNDING)} AS share", "floor(-log2(share)) AS level"
-    )
-    levels = [row.level for row in queries.select("level").distinct().collect()]
-
-    probes = queries.selectExpr("*", "share * pow(2, level) AS reach", *each(f"_x# / {extent} * pow(2, level) AS at#"))
-    for cells_on_axis in each("explode(sequence(floor(at# - reach), floor(at# + reach))) AS c#"):
-        probes = probes.selectExpr("*", cells_on_axis)
-    in_ball = f"{space.squared_length('greatest(0D, c# - at#, at# - c# - 1)')} <= reach * reach"
-    probes = probes.where(in_ball).select(_cell_number(space), "id", *each("_x#"), "bound")
-
-    every_level = ", ".join(f"struct({level}L AS level, {double_sql(2.0**level)} AS cells)" for level in levels or [0])
-    residents = (
-        spots.selectExpr("*", f"inline(array({every_level}))")
-        .selectExpr("level", *each(f"floor(_x# / {extent} * cells) AS c#"), *each("_x# AS other_x#"))
-        .select(_cell_number(space), *each("other_x#"))
-    )
-    pairs = salted_join(residents, probes, ["cell"], "inner")
-    measured = pairs.selectExpr("id", "bound", f"{space.squared_length('_x# - other_x#')} AS squared")
-    return measured.where("squared <= bound * bound").drop("bound")
-
-
-def _cell_number(space: Space) -> Column:
-    """One number for a level and its indexes, which sorts much faster than the columns themselves.
-
-    The low bits tell levels and nearby cells apart exactly, so no pair is ever met twice. The rest is a hash.
-    """
-    hashed = f"shiftleft(xxhash64(level, {', '.join(space.each('c#'))}), {6 + 2 * space.dimensions})"
-    return F.expr(f"{hashed} | {' | '.join(space.each('shiftleft(c# & 3, 6 + 2 * #)'))} | (level & 63) AS cell")

@@ -3,7 +3,10 @@
 A radius that is too small cuts into the edge of a cluster, and what it calls noise is absorbed as soon as the
 radius grows a little. True outliers stay noise. So each setting is scored by its *persistence*: the share of its
 noise that is still noise at the next larger radius. Noise only shrinks as the radius grows, so this needs nothing
-but noise counts, and those come from one census of all settings together.
+but noise counts.
+
+Those come from one search for each point's nearest neighbours. A point stops being noise at the smallest radius
+that both reaches one of them and makes that one a core, which settles every radius and every minimum at once.
 """
 
 import math
@@ -13,11 +16,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayfinder.operators.density.cores import Census
-from strayfinder.operators.density.grid import Setting, Space
+from strayfinder.operators.density.grid import Setting, Space, as_other
+from strayfinder.operators.density.neighbours import nearest_points
+from strayfinder.operators.joins import lookup_join
+from strayfinder.sources.scratch import materialize
 
-# The radii to try, as multiples of the spacing that the points would have if they filled the space evenly.
-SPACINGS = (0.7, 1.0, 1.4, 2.0, 2.8)
+# The radii to try, as shares of the extent of the space: from 0.001 to 0.71, each about 1.4 times the one before.
+RADII = tuple(float(f"{2 ** (-step / 2):.2g}") for step in range(20, 0, -1))
 MIN_SAMPLES = (5, 10, 20)
 
 # Outliers are rare by definition: a setting that rejects more than this share has missed the clusters.
@@ -40,17 +45,16 @@ def score_settings(
 ) -> list[Candidate]:
     """Score every combination of the given values. The largest radius serves only to test the one before it.
 
-    Without ``radii``, they follow from the number of points: among more points, outliers too lie closer together.
+    Without ``radii``, those of ``RADII`` are tried, whatever the size of the table.
     """
-    points = frame.where(space.is_point_sql).count()
-    spacing = space.extent / max(points, 1) ** (1 / space.dimensions)
-    radii = sorted(set(radii or [float(f"{multiple * spacing:.2g}") for multiple in SPACINGS]))
+    radii = sorted(set(radii or [share * space.extent for share in RADII]))
     if len(radii) < 2:
         raise ValueError("name at least two different radii")
     settings = [Setting(eps, count) for count in min_samples for eps in radii]
-    census = Census.take(frame, space, settings)
-    counted = dict(census.noise().groupBy(census.grid.setting_number()).agg(F.sum("copies")).collect())
-    noise = {setting: counted.get(position, 0) for position, setting in enumerate(settings)}
+    is_noise = [F.col(f"absorbed_{setting.min_samples}") > setting.radius for setting in settings]
+    tallies = [F.coalesce(F.sum(F.when(test, F.col("copies"))), F.lit(0)) for test in (F.lit(True), *is_noise)]
+    points, *counts = _absorbing_radii(frame, space, set(min_samples)).agg(*tallies).first()
+    noise = dict(zip(settings, counts))
 
     candidates = []
     for count in min_samples:
@@ -68,6 +72,15 @@ def best_candidate(candidates: Sequence[Candidate], max_noise_share: float = MAX
     return min(plausible, key=lambda found: (-found.score, found.noise - found.persistent, found.eps))
 
 
+def _absorbing_radii(frame: DataFrame, space: Space, min_samples: set[int]) -> DataFrame:
+    """Each distinct point's ``copies``, and as ``absorbed_<min_samples>`` the least radius at which it is no noise."""
+    place, neighbours = space.each("x#"), materialize(nearest_points(frame, space, max(min_samples)))
+    to_core = [F.expr(f"min(if(rank = {count}, distance, double('Infinity'))) core_{count}") for count in min_samples]
+    cores = materialize(neighbours.groupBy(*place).agg(*to_core))
+    absorbed = [F.expr(f"min(greatest(distance, other_core_{count})) AS absorbed_{count}") for count in min_samples]
+    return lookup_join(neighbours, as_other(cores), space.each("other_x#")).groupBy(*place, "copies").agg(*absorbed)
+
+
 def _share_at_least(hits: int, trials: int, z: float = 1.96) -> float:
     """The lower end of Wilson's interval for a share, so that a handful of points cannot win by luck."""
     if not hits:

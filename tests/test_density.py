@@ -1,14 +1,18 @@
 """Density clustering, novelty and neighbour distances, against brute force."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 
+from strayfinder.operators.components import connected_components
+from strayfinder.operators.density import clusters
 from strayfinder.operators.density.clusters import dbscan, dbscan_sweep
 from strayfinder.operators.density.grid import Grid, Setting, Space
-from strayfinder.operators.density.neighbours import with_core_distance
+from strayfinder.operators.density.neighbours import compared_pairs, with_core_distance
 from strayfinder.operators.density.novelty import DensityBaseline
+from strayfinder.operators.density.selection import RADII
 from strayfinder.plans import groceries
 from strayfinder.sources.versions import read_table
 from tests import brute_force
@@ -71,6 +75,12 @@ def test_crowded_cells_join_through_a_single_close_pair_and_otherwise_stay_apart
     assert_labels_equal_brute_force(points_table, points, [Setting(1, 5)])
 
 
+def test_labels_are_the_same_when_the_cell_graph_is_connected_by_spark(points_table, monkeypatch):
+    monkeypatch.setattr(clusters, "connected_components", partial(connected_components, small_graph_edges=0))
+    line = np.arange(0, 3, 0.1)[:, None]
+    assert_labels_equal_brute_force(points_table, np.vstack([line, line + 4, [[9]]]), [Setting(0.25, 3)])
+
+
 def test_a_grid_that_cannot_be_numbered_is_refused(points_table):
     frame, features = points_table([(0.0, 0.0), (1e12, 1.0)])
     with pytest.raises(ValueError, match="eps is too small"):
@@ -102,6 +112,15 @@ def test_core_distances_equal_brute_force_at_very_different_densities(points_tab
     np.testing.assert_allclose(found, np.sort(brute_force.distances(points, points))[:, k - 1], rtol=1e-12, atol=2e-15)
 
 
+def test_a_remote_point_is_not_compared_with_much_of_a_crowd(points_table):
+    chance = np.random.default_rng(11)
+    points = np.vstack([chance.normal(0, 0.01, (20_000, 3)), chance.uniform(-1, 1, (10, 3))])
+    frame, features = points_table(points.tolist())
+    partners = compared_pairs(frame, Space.unit_cube(frame, features), 20).groupBy("x0", "x1", "x2").count()
+    counts = partners.toArrow()["count"].to_numpy()
+    assert len(counts) == len(points) and counts.max() < len(points) / 10
+
+
 def test_core_distances_are_null_with_too_few_points(points_table):
     frame, features = points_table([(0.0,), (1.0,), (None,)])
     assert_rows(with_core_distance(frame, Space.unit_cube(frame, features), 3), [(0, 0.0, None), (1, 1.0, None)])
@@ -139,3 +158,16 @@ def test_the_chosen_setting_flags_planted_outliers_and_spares_cluster_edges(spar
     scaled = brute_force.unit_scaled(points)
     for row in read_table(spark, tmp_path / "candidates").collect():
         assert row.noise == (brute_force.dbscan(scaled, row.eps, row.min_samples)[0] == -1).sum()
+
+
+def test_the_same_radii_find_the_planted_outliers_among_ten_times_the_points(spark, data_dir, tmp_path):
+    chance = np.random.default_rng(10)
+    centres = np.array([(0.25, 0.25, 0.25), (0.7, 0.7, 0.6)])
+    scatter = chance.uniform(0, 1, (600, 3))
+    planted = scatter[brute_force.distances(scatter, centres).min(axis=1) > 0.35]
+    points = np.vstack([planted, *[chance.normal(centre, 0.04, (6_000, 3)) for centre in centres]])
+    tables = data_dir(grocery_customers=[(number, "shop", *point) for number, point in enumerate(points.tolist())])
+
+    outliers = groceries.dbscan_parameter_selection(spark, tables, output_dir=tmp_path).where("is_outlier")
+    assert_rows(outliers.select("customer_id"), zip(range(len(planted))))
+    assert_rows(read_table(spark, tmp_path / "candidates").select("eps").distinct(), zip(RADII[:-1]))
