@@ -2,18 +2,17 @@
 
 Students read one program for the months of their course. Staff stay for years and move between the programs.
 A logistic regression learns that from the users whose cohort is known, and is applied to the others. A former
-student who joined the staff, but browses as before, cannot be recognized this way.
+student who joined the staff, but browses like any other former student, cannot be recognized this way.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import not_null
-from strayfinder.operators.splitting import random_split, train_rows
+from strayfinder.functions.numbers import double_sql
 from strayfinder.plans.cohorts import is_staff, lesson_views, memberships
 from strayfinder.sources.output import JobOutput
 from strayfinder.sources.scratch import materialize
@@ -27,10 +26,15 @@ FEATURES = {
     "log_views_per_day": "log1p(views / greatest(active_days, 1))",
     "second_program_share": "least(web_views, data_views) / (web_views + data_views + 1)",
     "mixed_day_share": "mixed_days / (active_days + 1)",
+    "log_late_days": "log1p(late_days)",
+    "late_day_share": "late_days / (active_days + 1)",
 }
 
-# A little shrinkage keeps the coefficients finite when the roles can be parted perfectly.
-_REGULARIZATION = 1e-4
+# A course is over this many days after a user's first view. Later days show whether the browsing went on.
+COURSE_DAYS = 183
+FOLDS = 5
+
+_NEWTON_STEPS = 30
 
 
 def browsing_features(views: DataFrame) -> DataFrame:
@@ -38,10 +42,12 @@ def browsing_features(views: DataFrame) -> DataFrame:
     by_day = views.where(not_null("user_id")).groupBy("user_id", "view_date")
     totals = (
         by_day.agg(F.count("*").alias("views"), *lesson_views())
+        .withColumn("age", F.datediff("view_date", F.min("view_date").over(Window.partitionBy("user_id"))))
         .groupBy("user_id")
         .agg(
             *[F.sum(name).alias(name) for name in ("views", "web_views", "data_views")],
             F.count("view_date").alias("active_days"),
+            F.count_if(F.col("age") > COURSE_DAYS).alias("late_days"),
             F.min("view_date").alias("first_day"),
             F.max("view_date").alias("last_day"),
             F.stddev_pop(F.unix_date("view_date")).alias("day_deviation"),
@@ -51,58 +57,76 @@ def browsing_features(views: DataFrame) -> DataFrame:
     return totals.selectExpr("user_id", *[f"{sql} AS {name}" for name, sql in FEATURES.items()])
 
 
-def fit_staff_probability(labelled: DataFrame) -> Column:
-    """Learn from users with ``FEATURES`` and ``is_staff``, and return the probability as a plain expression.
+def fit_staff_probability(features: np.ndarray, staff: np.ndarray) -> Column:
+    """Learn from rows of ``FEATURES`` and whether each is staff, and return the probability as a plain expression.
 
-    Unless both roles occur there is nothing to learn, and everyone gets the share of staff that was seen.
+    A unit ridge penalty keeps the weights finite when the roles can be parted perfectly. Unless both roles occur
+    there is nothing to learn, and everyone gets the share of staff that was seen.
     """
-    users, staff = labelled.agg(F.count("*"), F.count_if("is_staff")).collect()[0]
-    if not 0 < staff < users:
-        return F.lit(float(staff > 0))
-    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-    model = LogisticRegression(regParam=_REGULARIZATION).fit(examples.selectExpr("features", "double(is_staff) label"))
-    terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-
-
-def staff_role_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    if staff.all() or not staff.any():
+        return F.lit(float(staff.any()))
+    means, deviations = features.mean(axis=0), np.where(np.ptp(features, axis=0) > 0, features.std(axis=0), 1)
+    design = np.column_stack([np.ones(len(features)), (features - means) / deviations])
+    weights = np.zeros(design.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chances = (1 + np.tanh(design @ weights / 2)) / 2
+        curvature = design.T * (chances * (1 - chances)) @ design + np.eye(len(weights))
+        weights += np.linalg.solve(curvature, design.T @ (staff - chances) - weights)
+    slopes = weights[1:] / deviations
+    terms = " + ".join(f"{name} * {double_sql(slope)}" for name, slope in zip(FEATURES, slopes))
+    return F.expr(f"1 / (1 + exp(-({terms} + {double_sql(weights[0] - slopes @ means)})))")
+
+
+def staff_role_inference(
+    spark: SparkSession, data_dir: str, max_examples: int = 200_000, output_dir: str | None = None
+) -> DataFrame:
     """Infer the role of each user whose views carry no listed cohort, with the evidence behind it.
 
-    Staff are few, so the cut-off is not a fixed half but the one with the best F1 score on the training users.
-    A fifth of the users of known role is held out, and how the model does on them is reported as ``held_out``.
+    The regression is fitted on at most ``max_examples`` users of known role, drawn by hash. Staff are few, so the
+    cut-off is not a fixed half but the one with the best F1 score on all of them. Both steps are repeated without
+    each of five folds, and how they do on the users left out is reported as ``cross_validated``.
     """
     views = load(spark, data_dir, "page_views")
     listed = memberships(views, load(spark, data_dir, "cohorts")).where("is_listed")
     roles = listed.groupBy("user_id").agg(is_staff().alias("is_staff"))
     users = materialize(browsing_features(views).join(roles, "user_id", "left"))
+    labelled = users.where("is_staff IS NOT NULL").withColumn("fold", F.pmod(F.hash("user_id"), F.lit(FOLDS)))
+
+    # Model n leaves out fold n. No fold has the number of the last model, so that one learns from them all.
+    examples = labelled.orderBy(F.xxhash64("user_id")).limit(max_examples).toArrow().to_pandas()
+    trainings = [examples[examples["fold"] != model] for model in range(FOLDS + 1)]
+    models = [fit_staff_probability(rows[list(FEATURES)].to_numpy(), rows["is_staff"].to_numpy()) for rows in trainings]
+    percents = [F.floor(probability * 100) for probability in models]
+    scored = labelled.select("fold", "is_staff", F.posexplode(F.array(*percents)).alias("model", "percent"))
+    groups = scored.groupBy("model", F.expr("model = fold AS left_out"), "is_staff", "percent")
+    tallies = groups.agg(F.count("*").alias("users")).collect()
+    seen = [tally for tally in tallies if not tally.left_out]
+    cut_offs = [_best_cut_off([tally for tally in seen if tally.model == model]) for model in range(FOLDS + 1)]
+    quality = _quality([tally for tally in tallies if tally.left_out], cut_offs)
+    JobOutput(spark, output_dir).report("cross_validated", {"cut_off": cut_offs[-1] / 100, **quality})
+
+    role = F.when(percents[-1] >= cut_offs[-1], "staff").otherwise("student")
+    unknown = users.where("is_staff IS NULL")
+    return unknown.select("user_id", role.alias("inferred_role"), models[-1].alias("staff_probability"), *FEATURES)
 
-    labelled, _ = random_split(users.where("is_staff IS NOT NULL"), "user_id", validate_share=0)
-    probability = fit_staff_probability(train_rows(labelled))
-    percent = F.floor(probability * 100)
-    tallies = labelled.groupBy("split", "is_staff", percent.alias("percent")).agg(F.count("*").alias("users")).collect()
-    train, test = ([tally for tally in tallies if tally.split == split] for split in ("train", "test"))
-    cut_off = max(range(1, 100), key=lambda cut: (_quality(train, cut)["f1"] or 0, -abs(cut - 50)))
-    JobOutput(spark, output_dir).report("held_out", {"cut_off": cut_off / 100, **_quality(test, cut_off)})
 
-    role = F.when(percent >= cut_off, "staff").otherwise("student")
-    unknown = users.where("is_staff IS NULL")
-    return unknown.select("user_id", role.alias("inferred_role"), probability.alias("staff_probability"), *FEATURES)
+def _best_cut_off(tallies: Sequence[Row]) -> int:
+    return max(range(1, 100), key=lambda cut: (_quality(tallies, [cut] * (FOLDS + 1))["f1"] or 0, -abs(cut - 50)))
 
 
-def _quality(tallies: Sequence[Row], cut_off: int) -> dict:
-    """How well it works to take everyone for staff whose probability, in percent, reaches the cut-off."""
+def _quality(tallies: Sequence[Row], cut_offs: Sequence[int]) -> dict:
+    """How well it works to take everyone for staff whose probability, in percent, reaches their model's cut-off."""
 
     def share(part: int, whole: int) -> float | None:
         return part / whole if whole else None
 
-    users = sum(tally.users for tally in tallies)
+    taken = [tally for tally in tallies if tally.percent >= cut_offs[tally.model]]
     staff = sum(tally.users for tally in tallies if tally.is_staff)
-    flagged = sum(tally.users for tally in tallies if tally.percent >= cut_off)
-    found = sum(tally.users for tally in tallies if tally.is_staff and tally.percent >= cut_off)
+    flagged = sum(tally.users for tally in taken)
+    found = sum(tally.users for tally in taken if tally.is_staff)
     return {
-        "users": users,
+        "users": sum(tally.users for tally in tallies),
         "staff": staff,
-        "accuracy": share(users - (staff - found) - (flagged - found), users),
         "precision": share(found, flagged),
         "recall": share(found, staff),
         "f1": share(2 * found, staff + flagged),

@@ -12,12 +12,18 @@ from strayfinder.plans.cohorts_sql import USER_PROGRAM_LABELS
 from strayfinder.plans.roles import staff_role_inference
 from strayfinder.sources.tables import table_path
 from tests.comparing import rows_of, run_sql, sample_tables
+from tests.tables import write_tables
+
+_KNOWN_USERS = """
+SELECT count(DISTINCT user_id), count(DISTINCT user_id) FILTER (program_name = 'staff')
+FROM page_views JOIN cohorts USING (cohort_id)"""
 
 
 @pytest.fixture(scope="module")
 def trial(spark, tmp_path_factory):
     """Hides the cohorts of a third of the users, and infers their roles."""
     source, folder = sample_tables("sf0.1"), tmp_path_factory.mktemp("roles")
+    write_tables(folder, {})
     known = f"""
         SELECT user_id, is_staff, program_name IS NOT NULL AS has_studied FROM ({USER_PROGRAM_LABELS})
         WHERE (is_staff OR has_studied) AND user_id % 3 = 0"""
@@ -29,18 +35,23 @@ def trial(spark, tmp_path_factory):
     pq.write_table(pq.read_table(table_path(source, "cohorts")), table_path(folder, "cohorts"))
 
     roles = dict(rows_of(staff_role_inference(spark, folder, output_dir=folder).select("user_id", "inferred_role")))
-    [report] = (folder / "reports").glob("held_out-*.json")
+    [report] = (folder / "reports").glob("cross_validated-*.json")
     return SimpleNamespace(
         staff={user for user, is_staff, _ in hidden if is_staff},
         only_ever_staff={user for user, is_staff, has_studied in hidden if is_staff and not has_studied},
         taken_for_staff={user for user in users if roles[user] == "staff"},
+        known=rows_of(run_sql(_KNOWN_USERS, folder))[0],
         report=json.loads(report.read_text()),
     )
 
 
 def test_most_who_are_taken_for_staff_are_staff(trial):
     assert len(trial.staff & trial.taken_for_staff) >= 0.7 * len(trial.taken_for_staff)
-    assert trial.report["accuracy"] > 0.98
+
+
+def test_the_cross_validation_judges_every_known_user_once(trial):
+    assert (trial.report["users"], trial.report["staff"]) == trial.known
+    assert trial.report["precision"] >= 0.9 and trial.report["f1"] >= 0.7
 
 
 def test_most_who_were_only_ever_staff_are_recognized(trial):
