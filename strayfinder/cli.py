@@ -22,6 +22,7 @@ from strayfinder.plans import (
     sales,
     stands,
     traffic,
+    watchlist,
 )
 from strayfinder.session import local_session
 from strayfinder.sources.csv_files import acquire_csv
@@ -37,7 +38,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session first, and the two acquisition jobs."""
     jobs = {
         name: function
-        for module in (*_PLANS, streams)
+        for module in (*_PLANS, watchlist, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 
 def quoted(name: str) -> str:
@@ -37,3 +37,14 @@ def numeric_columns(frame: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [
         field.name for field in frame.schema if isinstance(field.dataType, NumericType) and field.name not in excluded
     ]
+
+
+def text_columns(frame: DataFrame) -> list[str]:
+    """The names of the text columns, in schema order."""
+    return [field.name for field in frame.schema if kind_of(field.dataType) == "text"]
+
+
+def kind_of(data_type: DataType) -> str:
+    """Whether a type holds a ``number``, a ``text``, a ``time`` (dates included) or something ``other``."""
+    kinds = {"number": NumericType, "text": StringType, "time": (DateType, TimestampType, TimestampNTZType)}
+    return next((kind for kind, types in kinds.items() if isinstance(data_type, types)), "other")

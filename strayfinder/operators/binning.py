@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayfinder.functions.columns import quoted, text_literal
+from strayfinder.functions.columns import quoted, text_columns, text_literal
 from strayfinder.functions.numbers import double_sql, measure_sql
 from strayfinder.operators.measures import column_moments
 from strayfinder.sources.scratch import literal_table
@@ -58,17 +58,28 @@ def binned_counts(frame: DataFrame, columns: Sequence[str], bins: int = 10) -> D
 
 
 def histograms(frame: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """Count each column's values in left-closed bins, as NumPy's ``histogram`` does.
+    """Count each numeric column's values in left-closed bins, as NumPy's ``histogram`` does, and each text's by value.
 
     A constant column is widened by 0.5 to each side, and an empty one gives no rows. The columns are those of
-    ``binned_counts``.
+    ``binned_counts``; with text columns there is also ``category``, which they fill in place of the bin.
     """
+    texts = [name for name in columns if name in text_columns(frame)]
+    numbers = [name for name in columns if name not in texts]
     layout = {
         name: Bins(own.low, own.high, bins, False) if own.varies else Bins(own.low - 0.5, own.high + 0.5, bins, False)
-        for name, own in column_moments(frame, columns).items()
+        for name, own in (column_moments(frame, numbers) if numbers else {}).items()
         if own.n
     }
-    return _count_in_bins(frame, layout)
+    counts = _count_in_bins(frame, layout)
+    return counts.unionByName(category_counts(frame, texts), allowMissingColumns=True) if texts else counts
+
+
+def category_counts(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The ``row_count`` of every non-null ``category`` of each ``column_name``, by default of all text columns."""
+    columns = text_columns(frame) if columns is None else columns
+    cells = [f"{text_literal(name)}, {quoted(name)}" for name in columns] or ["'', string(NULL)"]
+    values = frame.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, category)").dropna()
+    return values.groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
 
 
 def pair_grid(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), cells: int = 10) -> DataFrame:

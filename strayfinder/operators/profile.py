@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DecimalType, IntegralType, NumericType, StructField
 
-from strayfinder.functions.columns import numeric_columns, quoted
+from strayfinder.functions.columns import kind_of, numeric_columns, quoted
 from strayfinder.functions.numbers import round_half_even
 from strayfinder.operators.binning import Bins
 from strayfinder.operators.cleaning import completeness, filled_in_row, null_non_finite
@@ -32,9 +32,12 @@ def describe(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return literal_table(frame.sparkSession, rows, schema)
 
 
-def column_summary(frame: DataFrame) -> DataFrame:
-    """Each column's position and type, the table's rows, and its exact numbers of filled and distinct values."""
-    counts = _value_counts(frame).groupBy("column_position")
+def column_summary(frame: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each column's position and type, the table's rows, and its exact numbers of filled and distinct values.
+
+    Pass the table's ``value_counts`` if you have them already.
+    """
+    counts = (value_counts(frame) if counts is None else counts).groupBy("column_position")
     totals = counts.agg(
         F.sum("row_count").alias("total_rows"),
         F.expr("sum(if(is_missing, 0, row_count)) AS non_missing"),
@@ -44,6 +47,14 @@ def column_summary(frame: DataFrame) -> DataFrame:
     return listed.select("column_name", "column_position", "data_type", "total_rows", "non_missing", "distinct_values")
 
 
+def column_profile(frame: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each column's ``kind`` and its numbers of missing and distinct values, beside ``describe`` for the numbers."""
+    kind = F.get(F.lit([kind_of(field.dataType) for field in frame.schema]), "column_position").alias("kind")
+    missing = F.expr("total_rows - non_missing AS missing_values")
+    summary = column_summary(frame, counts).select("column_name", kind, "total_rows", missing, "distinct_values")
+    return summary.join(describe(frame).drop("n"), "column_name", "left")
+
+
 def approx_cardinality(frame: DataFrame) -> DataFrame:
     """Each column's exact ``non_missing`` and estimated ``approx_distinct``. Only small sketches are shuffled."""
     hashes = ", ".join(f"{position}, {fingerprint_sql(name)}" for position, name in enumerate(frame.columns))
@@ -57,14 +68,17 @@ def approx_cardinality(frame: DataFrame) -> DataFrame:
     return listed.select("column_name", "non_missing", "approx_distinct")
 
 
-def overview(frame: DataFrame, list_up_to: int = 10, bin_below: int = 150, bins: int = 10) -> DataFrame:
+def overview(
+    frame: DataFrame, list_up_to: int = 10, bin_below: int = 150, bins: int = 10, counts: DataFrame | None = None
+) -> DataFrame:
     """Describe every column in the way that suits its number of distinct values.
 
     ``kind`` is ``values`` for a column with at most ``list_up_to`` of them: one row per value in ascending order,
     and a last one for missing. It is ``bins`` for a numeric column with fewer than ``bin_below``: one row per
-    right-closed bin, with its upper edge. Any other column has one row of kind ``none``.
+    right-closed bin, with its upper edge. Any other column has one row of kind ``none``. Pass the table's stored
+    ``value_counts`` if you have them already.
     """
-    counts = materialize(_value_counts(frame))
+    counts = materialize(value_counts(frame)) if counts is None else counts
     distinct = dict(counts.groupBy("column_position").agg(F.expr("count_if(NOT is_missing)")).collect())
     # Only the columns with few values are fetched, so what is laid out below is bounded by the schema.
     few = [position for position, count in distinct.items() if count <= list_up_to or count < bin_below]
@@ -111,6 +125,16 @@ def missing_per_row(frame: DataFrame) -> DataFrame:
     )
 
 
+def value_counts(frame: DataFrame) -> DataFrame:
+    """The ``row_count`` of every value of every column, from one aggregation."""
+    forms = ("number_value", "whole_value", "text_value")
+    cells = ", ".join(f"{position}, {', '.join(_forms(field))}" for position, field in enumerate(frame.schema))
+    stacked = f"stack({len(frame.columns)}, {cells}) AS (column_position, {', '.join(forms)})"
+    counts = null_non_finite(frame).selectExpr(stacked).groupBy("column_position", *forms)
+    is_missing = F.expr("number_value IS NULL AND text_value IS NULL")
+    return counts.agg(F.count("*").alias("row_count")).withColumn("is_missing", is_missing)
+
+
 def _value_buckets(values: Sequence[Row]) -> list[tuple]:
     """Each value's number in ascending order, the value as a number and as a text, and its count."""
     ascending = sorted(values, key=lambda row: (row.is_missing, row.number_value, row.whole_value, row.text_value))
@@ -131,16 +155,6 @@ def _column_list(frame: DataFrame) -> DataFrame:
     return literal_table(frame.sparkSession, rows, "column_position INT, column_name STRING, data_type STRING")
 
 
-def _value_counts(frame: DataFrame) -> DataFrame:
-    """The ``row_count`` of every value of every column, from one aggregation."""
-    forms = ("number_value", "whole_value", "text_value")
-    cells = ", ".join(f"{position}, {', '.join(_forms(field))}" for position, field in enumerate(frame.schema))
-    stacked = f"stack({len(frame.columns)}, {cells}) AS (column_position, {', '.join(forms)})"
-    counts = null_non_finite(frame).selectExpr(stacked).groupBy("column_position", *forms)
-    is_missing = F.expr("number_value IS NULL AND text_value IS NULL")
-    return counts.agg(F.count("*").alias("row_count")).withColumn("is_missing", is_missing)
-
-
 def _forms(field: StructField) -> tuple[str, str, str]:
     """SQL for a value as a double, a whole number and a text. The latter two keep what a double would round."""
     name, kind = quoted(field.name), field.dataType

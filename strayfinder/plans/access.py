@@ -16,10 +16,17 @@ from strayfinder.functions.times import in_period, log_timestamp, period_end, pe
 from strayfinder.operators.fences import EXTREME, group_fence_outliers
 from strayfinder.operators.joins import lookup_join
 from strayfinder.operators.profile import describe
-from strayfinder.operators.rarity import RARE_EVENT, RARE_VALUE, RarityBaseline, frequency_table, score_values
+from strayfinder.operators.rarity import (
+    RARE_EVENT,
+    RARE_VALUE,
+    RarityBaseline,
+    frequency_table,
+    score_values,
+    with_probability,
+)
 from strayfinder.sources.logs import accepted, parse_access_lines
 from strayfinder.sources.output import JobOutput
-from strayfinder.sources.scratch import materialize
+from strayfinder.sources.scratch import localize, materialize
 from strayfinder.sources.sizes import spread
 from strayfinder.sources.tables import load
 
@@ -100,7 +107,15 @@ def newest_scored_events(
     spark: SparkSession, data_dir: str, count: int = 5, period: Sequence[str] = BASELINE_PERIOD
 ) -> DataFrame:
     """The latest few events with their address scores: a quick look at what is arriving now."""
-    return baseline_ip_scores(spark, data_dir, period).orderBy(F.desc("ts"), "origin", F.desc("event_id")).limit(count)
+    events = all_events(spark, data_dir).select("origin", "event_id", "ts", "ip")
+    newest_first = [F.desc("ts"), F.col("origin"), F.desc("event_id")]
+    newest = localize(events.orderBy(*newest_first).limit(count))
+    # All other addresses matter only for the total, so they are counted as one that none of the newest can equal.
+    theirs = [row.ip for row in newest.collect() if row.ip is not None]
+    pooled = F.when(~F.col("ip").isin(theirs), "other than " + "".join(theirs)).otherwise(F.col("ip"))
+    baseline = events.where(in_period(F.col("ts"), *period)).select(F.when(F.isnotnull("ip"), pooled).alias("ip"))
+    frequencies = with_probability(localize(baseline.groupBy("ip").count()), "ip")
+    return score_values(newest, frequencies, "ip").orderBy(*newest_first)
 
 
 def status_given_ip_model(

@@ -52,8 +52,12 @@ def anomalous_days(
 
 def user_day_density_outliers(spark: SparkSession, data_dir: str, eps: float = 0.1, min_samples: int = 20) -> DataFrame:
     """Find the user-days whose mix of requests, pages and addresses resembles hardly any other."""
-    days = materialize(user_days(load(spark, data_dir, "page_views")))
-    return noise_rows(days, Space.unit_cube(days, ["pages", "endpoints", "ips"]), Setting(eps, min_samples))
+    return odd_user_days(materialize(user_days(load(spark, data_dir, "page_views"))), Setting(eps, min_samples))
+
+
+def odd_user_days(days: DataFrame, setting: Setting = Setting()) -> DataFrame:
+    """The density outliers among the stored rows of ``user_days``."""
+    return noise_rows(days, Space.unit_cube(days, ["pages", "endpoints", "ips"]), setting)
 
 
 def endpoint_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +97,13 @@ def unusual_ip_for_user(
     spark: SparkSession, data_dir: str, user_below: float = RARE_EVENT, site_below: float = RARE_VALUE
 ) -> DataFrame:
     """Find accounts used from an address that is rare both for that account and for the whole site."""
-    views = load(spark, data_dir, "page_views").groupBy("user_id", "source_ip")
+    return unusual_addresses(load(spark, data_dir, "page_views"), user_below, site_below)
+
+
+def unusual_addresses(views: DataFrame, user_below: float = RARE_EVENT, site_below: float = RARE_VALUE) -> DataFrame:
+    """The pairs of user and address that have strictly under the given shares of the user's and the site's views."""
     pairs = materialize(
-        views.agg(
+        views.groupBy("user_id", "source_ip").agg(
             F.count("*").alias("views"), F.min("view_date").alias("first_view"), F.max("view_date").alias("last_view")
         )
     )

@@ -13,6 +13,8 @@ from strayfinder.sources.tables import load
 PROGRAMS = ("web", "data")
 STAFF = "staff"
 
+GRACE_DAYS = 90
+
 
 def lesson_views() -> list[Column]:
     """Aggregates ``<program>_views``: the number of requests for each program's lessons."""
@@ -38,10 +40,15 @@ def course_ends(views: DataFrame, cohorts: DataFrame) -> DataFrame:
     return ends.where("course_end IS NOT NULL AND NOT is_staff").drop("is_staff")
 
 
-def post_cohort_access(spark: SparkSession, data_dir: str, grace_days: int = 90) -> DataFrame:
+def post_cohort_access(spark: SparkSession, data_dir: str, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Find former students who still read the course pages more than ``grace_days`` after their course ended."""
     views = load(spark, data_dir, "page_views")
-    days = _after_course(daily_pages(views, "user_id"), views, load(spark, data_dir, "cohorts"))
+    return late_readers(daily_pages(views, "user_id"), views, load(spark, data_dir, "cohorts"), grace_days)
+
+
+def late_readers(daily: DataFrame, views: DataFrame, cohorts: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Per student, a summary of those of their ``daily`` pages that come over ``grace_days`` after their course."""
+    days = _after_course(daily, views, cohorts)
     return (
         days.where((F.col("days_after_end") > grace_days) & (F.col("pages") > 0))
         .groupBy("user_id", "course_end")

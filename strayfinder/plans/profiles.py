@@ -1,16 +1,53 @@
-"""Profiling, thinning and splitting whole tables. Each job works on any input table named by ``table``."""
+"""Profiling, thinning and splitting whole tables.
 
-from collections.abc import Sequence
+Each job works on any Parquet table, given by its name in the data folder or by its path.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayfinder.functions.columns import quoted, require_columns
 from strayfinder.operators import profile
-from strayfinder.operators.cleaning import drop_sparse, filled_in_row
+from strayfinder.operators.binning import category_counts
+from strayfinder.operators.cleaning import drop_columns, drop_rows_with_rare_nulls, drop_sparse, filled_in_row
 from strayfinder.operators.fences import EXTREME, remove_outliers
-from strayfinder.operators.splitting import SEED, random_split
+from strayfinder.operators.scaling import STANDARD, Scaler
+from strayfinder.operators.splitting import SEED, SPLITS, random_split, train_rows
 from strayfinder.sources.output import JobOutput
-from strayfinder.sources.tables import load
+from strayfinder.sources.scratch import materialize
+from strayfinder.sources.tables import load, table_name
+
+
+def table_profile_report(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str] = ("grocery_customers", "lineitem", "events"),
+    list_up_to: int = 10,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Profile several tables: each column's kind, missing and distinct values, and a summary of the numeric ones.
+
+    Stores ``<table>/overview``, with the value counts or bins of each column, and ``<table>/missing_by_row``.
+    """
+    output = JobOutput(spark, output_dir)
+
+    def report(name: str, frame: DataFrame) -> DataFrame:
+        counts = materialize(profile.value_counts(frame))
+        output.write(f"{name}/overview", profile.overview(frame, list_up_to, counts=counts))
+        output.write(f"{name}/missing_by_row", profile.missing_per_row(frame))
+        return profile.column_profile(frame, counts)
+
+    return _for_each_table(spark, data_dir, tables, report)
+
+
+def text_column_histograms(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = ("stand_days", "page_views")
+) -> DataFrame:
+    """Count the rows of every value of every text column, however many values there are."""
+    return _for_each_table(spark, data_dir, tables, lambda _, frame: category_counts(frame))
 
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str, table: str = "parcels") -> DataFrame:
@@ -95,3 +132,44 @@ def train_validate_test_split(
     rows, sizes = random_split(load(spark, data_dir, table), key, seed)
     output.report("split_sizes", sizes)
     return output.write("splits", rows, partition_by=["split"]).select(key, "split")
+
+
+def custom_table_preparation(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "grocery_customers",
+    key: str = "customer_id",
+    drop: Sequence[str] = ("channel", "frozen"),
+    scale: Sequence[str] = ("fresh", "milk", "grocery"),
+    kind: str = STANDARD,
+    seed: int = SEED,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Drop columns and the rows with rare gaps, split the rest, and scale columns in place by the train rows.
+
+    ``kind`` is ``min_max`` or ``standard``. An unknown column is an error. Stores ``train``, ``validate``, ``test``
+    and the ``scaler``, which can undo the scaling.
+    """
+    output = JobOutput(spark, output_dir)
+    kept = drop_columns(load(spark, data_dir, table), drop)
+    require_columns(kept, [key, *scale])
+    rows, _ = random_split(drop_rows_with_rare_nulls(kept), key, seed)
+    scaler = Scaler.fit(train_rows(rows), scale, kind) if scale else Scaler({})
+    scaler.save(spark, output.path("scaler"))
+    parts = [output.write(split, scaler.transform(rows).where(F.col("split") == split)) for split in SPLITS]
+    columns = map(quoted, dict.fromkeys([key, "split", *kept.columns]))
+    return reduce(DataFrame.union, parts).select(*columns, F.lit(",".join(sorted(kept.columns))).alias("kept_columns"))
+
+
+def _for_each_table(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], report: Callable[[str, DataFrame], DataFrame]
+) -> DataFrame:
+    """The reports of all tables together, each row led by its ``table_name``."""
+    named = {table_name(table): table for table in tables}
+    if not named or len(named) < len(tables):
+        raise ValueError("give at least one table, and no two with the same name")
+    parts = [
+        report(name, load(spark, data_dir, table)).select(F.lit(name).alias("table_name"), "*")
+        for name, table in named.items()
+    ]
+    return reduce(DataFrame.union, parts)

@@ -37,6 +37,9 @@ NORMAL_MEASURES = ("temperature", "rainfall", "flyers")
 HELD_OUT_FROM = "2017-08-01"
 TEST_FROM = "2017-11-01"
 
+# The measures that a repair may change, and where it keeps their former values.
+_OLD_VALUES = {"temperature": "old_temperature", "flyers": "old_flyers"}
+
 
 def measures_of(days: DataFrame) -> list[str]:
     """The numeric columns that are not ids."""
@@ -137,19 +140,7 @@ def stand_readings_repair(spark: SparkSession, data_dir: str, output_dir: str |
 
     Stores the whole table as ``repaired_days``, and each change with its old and new value as ``repairs``.
     """
-    days = load(spark, data_dir, "stand_days")
-    faults = load(spark, data_dir, "stand_faults").withColumnRenamed("fault_date", "sale_date")
-    checked = with_previous_day_value(days, faults, ["stand_id"], "sale_date", "temperature", version="row_id")
-    repaired = checked.withColumns(
-        {
-            "old_temperature": F.col("temperature"),
-            "old_flyers": F.col("flyers"),
-            "temperature": F.when(F.col("is_reported"), measure("previous_value")).otherwise(measure("temperature")),
-            "flyers": F.abs(F.col("flyers").cast("bigint")),
-            "temperature_repaired": F.col("is_reported"),
-            "flyers_repaired": F.expr("coalesce(flyers < 0, false)"),
-        }
-    )
+    repaired = _repaired_days(spark, data_dir)
     changes = (
         "stack(2, 'temperature', temperature_repaired, old_temperature, temperature, "
         "'flyers', flyers_repaired, double(old_flyers), double(flyers)) "
@@ -159,11 +150,44 @@ def stand_readings_repair(spark: SparkSession, data_dir: str, output_dir: str |
 
     output = JobOutput(spark, output_dir)
     output.write("repairs", repairs)
+    stored = output.write("repaired_days", repaired.drop(*_OLD_VALUES.values()))
     flags = ["temperature_repaired", "flyers_repaired"]
-    stored = output.write("repaired_days", repaired.select(*days.columns, *flags))
     return stored.select("row_id", "stand_id", "sale_date", "temperature", "flyers", *flags)
 
 
+def stand_repair_audit(
+    spark: SparkSession, data_dir: str, multiplier: float = EXTREME, output_dir: str | None = None
+) -> DataFrame:
+    """List the readings that are extreme before or after the repair, judged both times by the fences from before.
+
+    The ``outcome`` is ``remains``, ``introduced``, ``blanked`` or ``resolved``. Stores ``repaired_days``.
+    """
+    days, repaired = load(spark, data_dir, "stand_days"), _repaired_days(spark, data_dir)
+    JobOutput(spark, output_dir).write("repaired_days", repaired.drop(*_OLD_VALUES.values()))
+    readings = [
+        F.struct(
+            F.lit(fence.column_name).alias("column_name"),
+            measure(_OLD_VALUES.get(fence.column_name, fence.column_name)).alias("reading_before"),
+            measure(fence.column_name).alias("reading_after"),
+            F.lit(fence.lower_bound).cast("double").alias("lower_bound"),
+            F.lit(fence.upper_bound).cast("double").alias("upper_bound"),
+        )
+        for fence in fit_fences(days, measures_of(days), [multiplier])
+    ]
+    before, after = (
+        ~F.col(name).between(F.col("lower_bound") - TOLERANCE, F.col("upper_bound") + TOLERANCE)
+        for name in ("reading_before", "reading_after")
+    )
+    outcome = (
+        F.when(before & after, "remains")
+        .when(after, "introduced")
+        .when(F.isnull("reading_after"), "blanked")
+        .otherwise("resolved")
+    )
+    extreme = repaired.select("row_id", "stand_id", "sale_date", F.inline(F.array(*readings))).where(before | after)
+    return extreme.select(*dict.fromkeys(["row_id", "column_name", *extreme.columns]), outcome.alias("outcome"))
+
+
 def scale_append_columns(
     spark: SparkSession, data_dir: str, measures: Sequence[str] = NORMAL_MEASURES, output_dir: str | None = None
 ) -> DataFrame:
@@ -200,3 +224,21 @@ def density_novelty_scoring(
     past, later = days.where(F.col("sale_date") < score_from), days.where(F.col("sale_date") >= score_from)
     DensityBaseline.fit(past, NORMAL_MEASURES, Setting(eps, min_samples)).save(folder)
     return DensityBaseline.load(spark, folder).score(later).select("row_id", "stand_id", "sale_date", "is_novel")
+
+
+def _repaired_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired table, with each repairable measure's former value and whether it was repaired."""
+    days = load(spark, data_dir, "stand_days")
+    faults = load(spark, data_dir, "stand_faults").withColumnRenamed("fault_date", "sale_date")
+    checked = with_previous_day_value(days, faults, ["stand_id"], "sale_date", "temperature", version="row_id")
+    repaired = checked.withColumns(
+        {
+            "old_temperature": F.col("temperature"),
+            "old_flyers": F.col("flyers"),
+            "temperature": F.when(F.col("is_reported"), measure("previous_value")).otherwise(measure("temperature")),
+            "flyers": F.abs(F.col("flyers").cast("bigint")),
+            "temperature_repaired": F.col("is_reported"),
+            "flyers_repaired": F.expr("coalesce(flyers < 0, false)"),
+        }
+    )
+    return repaired.drop("is_reported", "previous_value")

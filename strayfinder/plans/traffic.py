@@ -141,16 +141,24 @@ def spike_drilldown_views(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def scraping_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user spike, count the pages and addresses of that day, and how many were new to that user."""
-    grain = ["user_id", "view_date"]
+    """For each user spike, count the pages and addresses of that day, and how many were new to that user.
+
+    Distinct values are gathered only for the spike days, and first sightings only for those values.
+    """
+    grain, sighting = ["user_id", "view_date"], ["user_id", "is_endpoint", "value"]
     views = load(spark, data_dir, "page_views").where(not_null(*grain))
-    sightings = views.selectExpr(*grain, "stack(2, true, endpoint, false, source_ip) AS (is_endpoint, value)")
-    debuts = (
-        sightings.where("value IS NOT NULL")
-        .groupBy("user_id", "is_endpoint", "value")
-        .agg(F.min("view_date").alias("view_date"))
-        .groupBy(*grain)
-        .agg(F.expr("count_if(is_endpoint) AS new_endpoints"), F.expr("count_if(NOT is_endpoint) AS new_ips"))
+    spikes = materialize(user_spikes(daily_pages(views, "user_id")).select(*grain, "pages"))
+    values = views.selectExpr(*grain, "stack(2, true, endpoint, false, source_ip) AS (is_endpoint, value)").dropna()
+    seen = materialize(lookup_join(values, spikes, grain, "inner").distinct())
+    history = lookup_join(values, seen.select(*sighting).distinct(), sighting, "left_semi")
+    debuts = history.groupBy(*sighting).agg(F.min("view_date").alias("debut"))
+    return (
+        seen.join(debuts, sighting)
+        .groupBy(*grain, "pages")
+        .agg(
+            F.expr("count_if(is_endpoint) AS endpoints"),
+            F.expr("count_if(is_endpoint AND debut = view_date) AS new_endpoints"),
+            F.expr("count_if(NOT is_endpoint) AS ips"),
+            F.expr("count_if(NOT is_endpoint AND debut = view_date) AS new_ips"),
+        )
     )
-    evidence = user_spikes(user_days(views)).join(debuts, grain, "left").fillna(0, ["new_endpoints", "new_ips"])
-    return evidence.select(*grain, "pages", "endpoints", "new_endpoints", "ips", "new_ips")

@@ -45,10 +45,16 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the named table."""
-    return join_path(data_dir, f"{name}.parquet")
+    """Where a data folder keeps the named table. A name with a slash in it is a path already."""
+    return name if "/" in name else join_path(data_dir, f"{name}.parquet")
+
+
+def table_name(name_or_path: str) -> str:
+    """A table's name, which is the last part of its path without ``.parquet``."""
+    return name_or_path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The Parquet table of that name or path, read with its declared schema if it has one."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))

@@ -10,6 +10,7 @@ import pytest
 from strayfinder.operators import profile
 from strayfinder.operators.binning import binned_counts, histograms, pair_grid
 from strayfinder.operators.cleaning import Range, drop_columns, drop_rows_with_rare_nulls, drop_sparse, keep_in_ranges
+from strayfinder.operators.scaling import Scaler
 from strayfinder.plans import profiles, stands
 from strayfinder.sources.versions import read_table
 from tests.comparing import assert_rows, rows_of
@@ -119,3 +120,41 @@ def test_repairs_use_only_a_sound_previous_day_and_are_recorded(spark, data_dir,
         read_table(spark, tmp_path / "repairs").select("row_id", "old_value", "new_value"),
         [(1, -(2.0**31), 2.0**31), (2, 212.0, 50.0), (3, 213.0, None), (4, 214.0, None)],
     )
+
+
+def test_any_parquet_table_is_profiled_by_its_path(spark, table, tmp_path):
+    schema, today = "n DOUBLE, `a.b` STRING, day DATE, tags ARRAY<BIGINT>", dt.date(2021, 1, 1)
+    rows = [(0.0, "", today, [1]), (-0.0, "NULL", today, [1]), (6.0, "", None, []), (math.nan, None, None, None)]
+    paths = [str(tmp_path / "own.parquet"), str(tmp_path / "empty")]
+    table(schema, rows).write.parquet(paths[0])
+    table("n INT", []).write.parquet(paths[1])
+    expected = [("own", "n", "number", 4, 1, 2, 2.0, math.sqrt(12), 0.0, 0.0, 0.0, 3.0, 6.0)]
+    others = [("own", "a.b", "text", 4, 1, 2), ("own", "day", "time", 4, 2, 1), ("own", "tags", "other", 4, 1, 2)]
+    expected += [(*row, *[None] * 7) for row in [*others, ("empty", "n", "number", 0, 0, 0)]]
+    assert_rows(profiles.table_profile_report(spark, "unused", paths, output_dir=tmp_path / "out"), expected)
+    assert_rows(read_table(spark, tmp_path / "out/own/missing_by_row"), [(0, 0.0, 2), (1, 25.0, 1), (4, 100.0, 1)])
+    assert read_table(spark, tmp_path / "out/own/overview").count() == 3 + 3 + 2 + 3
+    assert_rows(profiles.text_column_histograms(spark, "unused", paths), [("own", "a.b", "", 2), ("own", "a.b", "NULL", 1)])
+
+
+def test_histograms_count_text_by_category(table):
+    rows = table("x INT, word STRING", [(0, "a"), (4, "a"), (4, "A"), (None, None)])
+    expected = [("x", 1, 1, None), ("x", 2, 2, None), ("word", None, 2, "a"), ("word", None, 1, "A")]
+    assert_rows(histograms(rows, ["word", "x"], bins=2).drop("lo", "hi"), expected)
+
+
+def test_a_table_is_prepared_by_the_caller_s_choices(spark, data_dir, tmp_path):
+    rows = [(n, None, float(n), math.inf if n < 2 else 5.0, None if n == 7 else 1.0 * n * n, None, 0.5) for n in range(200)]
+    tables = data_dir(grocery_customers=rows)
+    prepared = profiles.custom_table_preparation(spark, tables, output_dir=tmp_path).toArrow().to_pandas()
+    train = prepared[prepared.split == "train"].customer_id
+    assert list(prepared) == ["customer_id", "split", "fresh", "milk", "grocery", "delicassen", "kept_columns"]
+    assert set(prepared.customer_id) == set(range(200)) - {7} and len(train) == 111
+    np.testing.assert_allclose(prepared.fresh, (prepared.customer_id - train.mean()) / train.std(ddof=0))
+    assert prepared.milk.isna().sum() == 2 and set(prepared.milk.dropna()) == {0} and set(prepared.delicassen) == {0.5}
+    assert set(prepared.kept_columns) == {"customer_id,delicassen,fresh,grocery,milk"}
+    restored = Scaler.load(spark, tmp_path / "scaler").invert(read_table(spark, tmp_path / "test"))
+    assert restored.where("abs(fresh - customer_id) < 1e-9").count() == 40
+    for choice in ({"drop": ["wine"]}, {"scale": ["wine"]}):
+        with pytest.raises(ValueError, match="no column wine"):
+            profiles.custom_table_preparation(spark, tables, **choice)
