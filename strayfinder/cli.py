@@ -6,6 +6,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,25 +34,31 @@ from strayfinder.streaming import jobs as streams
 
 _PLANS = (traffic, activity, cohorts, roles, access, ingest, stands, groceries, homes, sales, profiles, incremental)
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that takes a session first, and the two acquisition jobs."""
-    jobs = {
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """Every public function of the modules that takes a session first."""
+    return {
         name: function
-        for module in (*_PLANS, watchlist, streams)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:1] == ["spark"]
     }
-    return {**jobs, "acquire_csv": acquire_csv, "read_query": read_query}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def all_jobs() -> Jobs:
+    """The batch jobs, the streams and the two acquisition jobs."""
+    return {**jobs_in(*_PLANS, watchlist, streams), "acquire_csv": acquire_csv, "read_query": read_query}
+
+
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="strayfinder", description="Anomaly detection jobs for Spark.")
+    parser = argparse.ArgumentParser(prog="strayfinder", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -69,10 +76,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and free its scratch space afterwards."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to, cores = all_jobs()[options.pop("job")], options.pop("save_to"), options.pop("local")
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save_to, cores = jobs[options.pop("job")], options.pop("save_to"), options.pop("local")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("strayfinder").setLevel(logging.INFO)
     spark = local_session(cores) if cores else SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()

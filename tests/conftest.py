@@ -49,5 +49,10 @@ def without_broadcasts(spark):
 def written(monkeypatch):
     """Every DataFrame that is written during the test, so that the plans behind stored results can be looked at."""
     frames, create = [], DataFrameWriter.__init__
-    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, frame: frames.append(frame) or create(writer, frame))
+
+    def record(writer, frame):
+        frames.append(frame)
+        create(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
     return frames

@@ -134,7 +134,8 @@ def test_any_parquet_table_is_profiled_by_its_path(spark, table, tmp_path):
     assert_rows(profiles.table_profile_report(spark, "unused", paths, output_dir=tmp_path / "out"), expected)
     assert_rows(read_table(spark, tmp_path / "out/own/missing_by_row"), [(0, 0.0, 2), (1, 25.0, 1), (4, 100.0, 1)])
     assert read_table(spark, tmp_path / "out/own/overview").count() == 3 + 3 + 2 + 3
-    assert_rows(profiles.text_column_histograms(spark, "unused", paths), [("own", "a.b", "", 2), ("own", "a.b", "NULL", 1)])
+    categories = profiles.text_column_histograms(spark, "unused", paths)
+    assert_rows(categories, [("own", "a.b", "", 2), ("own", "a.b", "NULL", 1)])
 
 
 def test_histograms_count_text_by_category(table):
@@ -144,7 +145,7 @@ def test_histograms_count_text_by_category(table):
 
 
 def test_a_table_is_prepared_by_the_caller_s_choices(spark, data_dir, tmp_path):
-    rows = [(n, None, float(n), math.inf if n < 2 else 5.0, None if n == 7 else 1.0 * n * n, None, 0.5) for n in range(200)]
+    rows = [(n, None, n, math.inf if n < 2 else 5, None if n == 7 else n * n, None, 0.5) for n in range(200)]
     tables = data_dir(grocery_customers=rows)
     prepared = profiles.custom_table_preparation(spark, tables, output_dir=tmp_path).toArrow().to_pandas()
     train = prepared[prepared.split == "train"].customer_id

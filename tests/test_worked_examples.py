@@ -66,7 +66,8 @@ def test_program_labels_take_the_latest_cohort_and_exact_prefixes(spark, data_di
     rows += views(1, 2, 0, "data/a", 2) + views(1, 2, 0, "Web/a", 4) + views(1, 2, 0, "webinars", 3)
     rows += views(1, 3, 0, " web/a", 99) + views(1, None, 0, "web/a", 1)
     found = cohorts.user_program_labels(spark, data_dir(page_views=rows, cohorts=COHORTS))
-    assert_rows(found, [(1, 2, 1, "both", "data", False), (2, 0, 1, "data", "web", True), (3, 0, 0, "neither", None, False)])
+    expected = [(1, 2, 1, "both", "data", False), (2, 0, 1, "data", "web", True), (3, 0, 0, "neither", None, False)]
+    assert_rows(found, expected)
 
 
 def test_cohort_series_fill_gaps_and_include_the_course_s_last_day(spark, data_dir):
@@ -103,7 +104,8 @@ def test_activity_counts_only_rows_that_have_a_counterpart(spark, data_dir):
 def test_the_watchlist_ranks_by_signals_and_then_by_the_largest_spike(spark, data_dir, tmp_path):
     rows = views(1, 1, 0, cohort=1) + views(1, 1, 101) + views(1, 2, 0) + views(3, 2, 90) + views(3, 2, 300)
     rows += views(1, 3, 0) + views(3, 3, 90) + views(1, 4, 200, cohort=1) + views(1, 5, 0, ip="rare") + views(8, 5, 0)
-    rows += [view for user in range(10, 130) for view in views(1 + user % 3, user, 0, ip="campus" if user < 70 else None)]
+    for user in range(10, 130):
+        rows += views(1 + user % 3, user, 0, ip="campus" if user < 70 else None)
     lines = [(1, f"{day(101)} 09:00:00 page 1  "), (2, "a made-up broken line")]
     tables = data_dir(page_views=rows, page_view_lines=lines, cohorts=COHORTS)
     expected = [
@@ -149,7 +151,8 @@ def test_each_detector_catches_its_own_probe(spark, data_dir):
     found = access.probe_detection_report(spark, data_dir(access_log=list(enumerate(lines)), access_probes=probes))
     flags = {1: [], 2: ["oversized"], 3: ["rare_event"], 4: ["unseen_ip", "rare_event"], 5: ["unseen_ip", "rare_event"]}
     names = ("rare_ip", "unseen_ip", "rare_event", "oversized")
-    assert_rows(found.drop("ip"), [(probe, *(name in own for name in names), bool(own)) for probe, own in flags.items()])
+    expected = [(probe, *(name in own for name in names), bool(own)) for probe, own in flags.items()]
+    assert_rows(found.drop("ip"), expected)
 
 
 def test_detectors_vote_separately_and_a_value_on_a_fence_is_inside(spark, data_dir):
@@ -178,7 +181,11 @@ def test_the_audit_tells_the_four_outcomes_of_a_repair(spark, data_dir, tmp_path
     assert read_table(spark, tmp_path / "repaired_days").count() == 40
 
 
-CODES = [("propertylandusetype", 1, "Townhouse"), ("propertylandusetype", 2, "townhouse"), ("airconditioningtype", 1, "Fan")]
+CODES = [
+    ("propertylandusetype", 1, "Townhouse"),
+    ("propertylandusetype", 2, "townhouse"),
+    ("airconditioningtype", 1, "Fan"),
+]
 
 
 def home(number, **changes):
