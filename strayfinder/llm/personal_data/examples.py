@@ -29,13 +29,14 @@ _ENTITY_FORMS = {
         "<user> @ <word>.<domain>",
     ],
     "person": ["<title> <name>", "<title>. <name>", "<title> <name> <name>", "<title>. <name> <name>"],
-    "secret": ["<secret><is>|<key>", "<secret><is>|<hex>", "Bearer |<key>"],
+    "secret": ["<secret><is>|<key>", "<secret><is>|<hex>", "Bearer |<key>", "<key_id>"],
     "ssn": ["###-##-####", "<ssn><is>|###-##-####", "<ssn><is>|#########", "<ssn><is>|### ## ####"],
     "telephone": [
         "(###) ###-####",
         "###-###-####",
         "###.###.####",
         "0# ## ## ## ##",
+        "+# (###) ###-####",
         "<call> |(###) ###-####",
         "<call> |###-####",
         "<call> |0## #### ####",
@@ -48,7 +49,9 @@ _HARMLESS_FORMS = [
     *("19##", "(20##)", "19##-20##", "20##-0#-1#", "##/##/####", "##:##", "##:##:##", "pages ###-###", "# ## ### #"),
     *("version #", "Version #.#", "<name> #.#", "<name> ##", "v#.#", "ISBN 978-#-###-#####-#", "order #########"),
     *("<word>#", "###x###", "commit <hex>", "sha256<is><hex>", "<hex>", "<word><is><key>", "@<word>", "the dot <word>"),
-    *("<secret> ##", "<secret><is><word>", "<call> ## <word>", "at ## <word>", "<user>@<word>.<domain>"),
+    *("<secret> ##", "<secret><is><word>", "<call> ## <word>", "at ## <word>", "#x <word>"),
+    # The patterns settle addresses like these, so the model should leave them alone.
+    *("<user>@<word>.<domain>", "<word>.##@<word>#.<word>.<domain>", "1##.##.1##.#", "##.1##.##.2##"),
 ]
 _WORDS = {
     "account": ["account", "Account no.", "account number", "IBAN", "Konto"],
@@ -61,17 +64,19 @@ _WORDS = {
     "title": TITLES,
 }
 _PLAIN_WORDS = "the of and to in is at for on with my me it was please contact der die und la le de el en que".split()
-_GAPS = [" "] * 12 + [", ", ". ", ". ", "; ", ": ", " | ", " - ", "! ", "!! ", "? ", '" ', ' "', " (", ") ", "** ", "' "]
+_CAPITALS_AND_DIGITS = string.ascii_uppercase + string.digits
+_FILLER_WORDS = [0, 1, 1, 2, 2, 3, 7]
+_GAPS = [" "] * 24 + [", ", ". ", "; ", ": ", " | ", " - ", "! ", "!! ", "? ", '" ', ' "', " (", ") ", "** ", "' "]
 
 
-def made_up_examples(count: int = 8000, seed: int = 0) -> list[Example]:
-    """Short lines of ordinary and invented words around one or two entities or harmless lookalikes."""
+def made_up_examples(count: int = 6000, seed: int = 0) -> list[Example]:
+    """Lines of ordinary and invented words around one or two entities or harmless lookalikes."""
     rng = random.Random(seed)
     return [_example(rng) for _ in range(count)]
 
 
 def _example(rng: random.Random) -> Example:
-    line, spans = _filler(rng, rng.randrange(4)), []
+    line, spans = _filler(rng, rng.choice(_FILLER_WORDS)), []
     for remaining in reversed(range(rng.choice([1, 1, 2]))):
         kind = rng.choice(list(_ENTITY_FORMS)) if rng.random() < 0.6 else None
         cue, _, form = rng.choice(_ENTITY_FORMS.get(kind, _HARMLESS_FORMS)).rpartition("|")
@@ -79,12 +84,12 @@ def _example(rng: random.Random) -> Example:
         start, line = len(line), line + _fill(form, rng)
         if kind:
             spans.append(Span(kind, start, len(line)))
-        line += rng.choice(_GAPS) + _filler(rng, remaining + rng.randrange(3))
+        line += rng.choice(_GAPS) + _filler(rng, remaining + rng.choice(_FILLER_WORDS))
     return line, spans
 
 
 def _filler(rng: random.Random, words: int) -> str:
-    forms = rng.choices([rng.choice(_PLAIN_WORDS), "<word>", "<name>"], [5, 5, 1], k=words)
+    forms = [rng.choices([rng.choice(_PLAIN_WORDS), "<word>", "<name>"], [2, 2, 1])[0] for _ in range(words)]
     return "".join(_fill(form, rng) + rng.choice(_GAPS) for form in forms)
 
 
@@ -104,6 +109,8 @@ def _slot(name: str, rng: random.Random) -> str:
             return f"{rng.getrandbits(16):x}"
         case "hex":
             return rng.randbytes(rng.choice([16, 20, 32])).hex()
+        case "key_id":
+            return "".join(rng.choices(string.ascii_uppercase, k=4) + rng.choices(_CAPITALS_AND_DIGITS, k=16))
         case "key":
             return "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(7, 40))) + _fill("#", rng)
     return rng.choice(_WORDS[name])

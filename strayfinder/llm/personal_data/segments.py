@@ -68,6 +68,8 @@ class Segments:
             [outline],
             [size, joints],
             [digits, spelled],
+            [np.minimum(digits, 24)],
+            [spelled],
             [ats, dots],
             [shapes[first], shapes[last]],
             [words[first]],

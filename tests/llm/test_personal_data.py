@@ -95,6 +95,7 @@ def test_the_model_labels_lines_that_it_has_not_seen():
         ("paid by 4111 1111 1111 1111 today", [("card", "4111 1111 1111 1111")]),
         ("paid by 4111111111111112 today", [("account", "4111111111111112")]),
         ("ring +1 (555) 010-9921 now", [("phone", "+1 (555) 010-9921")]),
+        ("Then 192.0.2.104 went, sadly quiet. Nobody knew", [("ip", "192.0.2.104")]),
         ("In 1999, version 2.0 cost $1,250.00 (see pages 120-135).", []),
     ],
 )
