@@ -15,7 +15,8 @@ FROM judged GROUP BY doc_id"""
 
 WEB_ARCHIVE_ROUND_TRIP = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS html FROM pages),
-ranked AS (SELECT *, max(page_id) OVER (PARTITION BY html) AS original, unhex(sha1(html))::BIT::TEXT AS bits FROM payloads)
+ranked AS (
+    SELECT *, max(page_id) OVER (PARTITION BY html) AS original, unhex(sha1(html))::BIT::TEXT AS bits FROM payloads)
 SELECT page_id, strlen(html) AS payload_bytes,
     array_to_string(
         ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || bits[first:first + 4])::INT] FOR first IN range(1, 160, 5)],
@@ -28,7 +29,8 @@ _REACHED = "reached AS (SELECT id, id AS other FROM items UNION SELECT id, b FRO
 EMBEDDING_NEAR_DUPLICATES = f"""
 WITH RECURSIVE items AS (SELECT vec_id AS id, embedding::DOUBLE[] AS vector FROM embeddings),
 sound AS MATERIALIZED (
-    FROM items WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN vector]) AND list_bool_or([x != 0 FOR x IN vector])),
+    FROM items
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN vector]) AND list_bool_or([x != 0 FOR x IN vector])),
 links AS (
     SELECT one.id AS a, two.id AS b FROM sound one JOIN sound two ON one.id != two.id
     WHERE list_cosine_similarity(one.vector, two.vector) >= 0.9),
@@ -44,9 +46,9 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 items AS (
-    SELECT id, list_distinct(
-        [array_to_string(words[first:first + 4], ' ') FOR first IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]
-    ) AS shingles
+    SELECT id, list_distinct([
+        array_to_string(words[first:first + 4], ' ')
+        FOR first IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]) AS shingles
     FROM worded),
 postings AS (SELECT id, len(shingles) AS size, unnest(shingles) AS shingle FROM items),
 links AS (

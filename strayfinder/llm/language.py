@@ -65,18 +65,18 @@ class LanguageModel:
         text: Column | str = "text",
         language: Column | str = "lang",
         texts_per_language: int = 1000,
-        landmarks_per_language: int = 64,
+        landmark_texts: int = 256,
         ridge: float = 0.01,
     ) -> "LanguageModel":
         """Learn from at most ``texts_per_language`` distinct whole texts of each language, chosen by their hash.
 
         Rows without a language or without a letter are ignored, and repeated rows count once. If none is left, the
-        model calls every text undetermined. Only the landmarks and the sums of the regression leave the executors.
+        model calls every text undetermined. The languages take turns to supply the ``landmark_texts``, so allow some
+        dozens for each. Only those, at up to 256 kB each, and the sums of the regression leave the executors.
         """
         examples = materialize(_sample_spectra(labelled, text, language, texts_per_language))
-        chosen = examples.where(F.col("rank") <= landmarks_per_language).toArrow()
-        chosen = chosen.sort_by([("language", "ascending"), ("rank", "ascending")])
-        languages, presence = chosen["language"].unique().to_pylist(), _unpack_spectra(chosen["spectrum"])
+        languages = sorted(name for [name] in examples.where("rank = 1").select("language").collect())
+        presence = _unpack_spectra(examples.orderBy("rank", "language").limit(landmark_texts).toArrow()["spectrum"])
         landmarks = Landmarks.of(presence)
         if not languages:
             return cls(languages, landmarks, np.zeros((0, 0)))

@@ -15,6 +15,7 @@ from strayfinder.functions.columns import quoted, text_literal
 from strayfinder.llm.batches import shuffle_partitions
 from strayfinder.llm.expressions import text_or_empty
 from strayfinder.operators.joins import lookup_join, salted_join
+from strayfinder.sources.deliveries import content_digest
 from strayfinder.sources.files import full_uri, join_path
 from strayfinder.sources.journal import Journal, pin_settings
 from strayfinder.sources.scratch import materialize, scratch_path
@@ -67,10 +68,13 @@ class LineRuns:
         self._min_documents = min_documents
         self._runs_per_level = runs_per_level
 
-    def clean(self, documents: DataFrame, batch: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """Add a batch of new documents, and return it as ``drop_common_lines`` would after all batches so far."""
+    def clean(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """Add a batch of new documents, and return it as ``drop_common_lines`` would after all batches so far.
+
+        The batch is known by its content, so offering it again does not count it twice.
+        """
         lines = materialize(line_hashes(documents, key, text))
-        self.add(lines, batch)
+        self.add(lines, content_digest(lines))
         return self.strip(documents, lines, key, text)
 
     def add(self, lines: DataFrame, batch: str) -> None:

@@ -49,8 +49,8 @@ def test_classes_over_many_cells_equal_brute_force(table):
     lengths = np.linalg.norm(points, axis=1)
     close = points @ points.T / np.outer(lengths, lengths) >= 0.9
     expected = classes_by_brute_force(ids, lambda one, other: close[one, other])
-    vectors = table(VECTORS, zip(ids, points.tolist(), ["extra"] * len(ids)))
-    assert_rows(cosine_classes(vectors, cell_points=60), [(id_, *row, id_ == row[1]) for id_, row in zip(ids, expected)])
+    found = cosine_classes(table(VECTORS, zip(ids, points.tolist(), ["extra"] * len(ids))), cell_points=60)
+    assert_rows(found, [(id_, *row, id_ == row[1]) for id_, row in zip(ids, expected)])
 
 
 def test_far_cells_are_pruned(table):

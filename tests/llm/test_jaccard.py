@@ -41,7 +41,8 @@ def test_classes_equal_brute_force_with_hot_groups_and_passages(documents):
     template, passage, long = prose(rng, 80), prose(rng, 30), prose(rng, 5000)
     texts = [edited(rng, template, rng.randrange(4)) for _ in range(150)] + [template.upper()] * 40
     texts += [f"{passage}\n{prose(rng, rng.randrange(12))}" for _ in range(100)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "TWO words", "ärger", "Ärger", long, edited(rng, long, 100), edited(rng, long, 200)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "TWO words", "ärger", "Ärger"]
+    texts += [long, edited(rng, long, 100), edited(rng, long, 200)]
     chain = prose(rng, 200).split()
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 140, 7)]
     ids = rng.sample(range(1000), len(texts))
@@ -57,7 +58,8 @@ def test_a_pair_exactly_on_another_threshold_links(documents, without_broadcasts
 def test_one_row_of_each_group_stays(documents):
     rng = random.Random(1)
     text, other = prose(rng, 100), prose(rng, 100)
-    rows = [(5, text), (5, text), (None, text), (9, edited(rng, text, 1)), (9, other), (None, "alone"), (1, None), (2, "")]
+    rows = [(5, text), (5, text), (None, text), (9, edited(rng, text, 1))]
+    rows += [(9, other), (None, "alone"), (1, None), (2, "")]
     given = documents([text for _, text in rows], [id_ for id_, _ in rows])
     kept = drop_near_copies(given)
     assert kept.columns == given.columns

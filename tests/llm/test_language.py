@@ -43,8 +43,9 @@ def test_with_all_texts_as_landmarks_it_is_plain_kernel_ridge_regression(table):
 
 def test_odd_texts_and_whole_long_texts(table, documents):
     rng = random.Random(1)
-    model = LanguageModel.fit(table(LABELLED, labelled_rows(200)), texts_per_language=50, landmarks_per_language=10)
-    texts = [None, "", " 12 + 3 🙂", "ka " * 100_000 + prose(rng, 200, SYLLABLES["bb"]), "kalo minu pera", "情報理論"]
+    model = LanguageModel.fit(table(LABELLED, labelled_rows(200)), texts_per_language=50, landmark_texts=20)
+    telling_end = "ka " * 100_000 + prose(rng, 200, SYLLABLES["bb"])
+    texts = [None, "", " 12 + 3 🙂", telling_end, "kalo minu pera", "情報理論"]
     predicted = documents(texts).select("doc_id", model.predict("text").alias("result")).select("doc_id", "result.*")
     _, names, scores = zip(*sorted(rows_of(predicted)))
     assert names[:5] == ("und", "und", "und", "bb", "aa") and model.weights.shape == (20, 2)

@@ -41,7 +41,7 @@ def test_restyled_licences_match_and_changed_ones_do_not(spark, documents, broad
         (body("BSD-2-Clause"), "BSD-2-Clause", []),
         (body("MIT").replace("without restriction", "with restriction"), None, []),
         (body("MIT") + "The Software shall not be used on Sundays.", None, []),
-        ("word " * 100_000 + "\n// SPDX-License-Identifier: MPL-2.0\nLicense: ISC\nLicense: ISC", None, ["ISC", "MPL-2.0"]),
+        ("word " * 100_000 + "\n// SPDX-License-Identifier: MPL-2.0" + "\nLicense: ISC" * 2, None, ["ISC", "MPL-2.0"]),
         ("It is not released under the MIT License.", None, []),
         *((text, None, []) for text in ODD_TEXTS),
     ]

@@ -26,7 +26,8 @@ def plainly_cleaned(texts, counted, min_documents):
 def test_lines_go_exactly_when_enough_documents_have_them(documents, without_broadcasts):
     rng = random.Random(0)
     texts = [f"{prose(rng, 4)}\n\nHot line\n \nEND" for _ in range(1500)] + ODD_TEXTS
-    texts += ["ten\nnine\nnine"] * 9 + ["\t TEN\r\nend"] + ["Ärger"] * 5 + ["ärger", " ten", "ÜBER\x0b", "Über"] * 5
+    texts += ["ten\nnine\nnine"] * 9 + ["\t TEN\r\nend"]
+    texts += ["Ärger", "ärger", " ten", "ÜBER\x0b", "Über"] * 5
     texts.append("hot line\nkept\n" * 30_000)
     cleaned = drop_common_lines(documents(texts))
     assert cleaned.columns == ["doc_id", "text", *CLASHING, "n_lines", "n_dropped"]
@@ -52,7 +53,7 @@ def test_batches_see_all_earlier_ones_through_compaction_and_replays(spark, docu
         batch = documents(texts, range(10 * number, 10 * number + 3))
         runs = LineRuns(spark, folder, min_documents=4, runs_per_level=2)
         for _ in range(1 + (number == 2)):
-            cleaned = runs.clean(batch, f"day-{number}").select("text", "n_lines", "n_dropped")
+            cleaned = runs.clean(batch).select("text", "n_lines", "n_dropped")
             assert_rows(cleaned, plainly_cleaned(texts, seen, 4))
         shapes.append([len(level) for level in runs.levels()])
     assert shapes == [[1], [0, 1], [1, 1], [0, 0, 1]]

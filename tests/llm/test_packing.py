@@ -75,7 +75,7 @@ def test_repeated_rows_and_null_keys_are_packed_and_spread(documents):
 def test_the_report_checksums_every_piece(spark):
     folder, tokenizer = sample_tables("sf0.001"), Tokenizer.from_file(TOKENIZER)
     texts = rows_of(load(spark, folder, "documents").select("doc_id", "text"))
-    ids = {doc_id: np.array(tokenizer.encode(text, add_special_tokens=False).ids + [2], "<u4") for doc_id, text in texts}
+    ids = {key: np.array(tokenizer.encode(text, add_special_tokens=False).ids + [2], "<u4") for key, text in texts}
     pieces = packed_sequences(spark, folder).collect()
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])

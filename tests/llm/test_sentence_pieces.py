@@ -52,5 +52,5 @@ def test_the_report_digests_the_library_s_results(spark):
     folder = sample_tables("sf0.01")
     texts = rows_of(load(spark, folder, "documents").select("doc_id", "text"))
     encoded = [(doc_id, LIBRARY.encode(text, add_eos=True)) for doc_id, text in texts]
-    expected = [(doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(LIBRARY.decode(ids))) for doc_id, ids in encoded]
+    expected = [(key, len(ids), sha256(" ".join(map(str, ids))), sha256(LIBRARY.decode(ids))) for key, ids in encoded]
     assert_rows(sentence_piece_round_trip(spark, folder), expected)
