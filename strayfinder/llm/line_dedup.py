@@ -23,6 +23,7 @@ from strayfinder.sources.scratch import materialize, scratch_path
 MIN_DOCUMENTS = 10
 RUNS_PER_LEVEL = 3
 
+_RUN_SCHEMA = "line_hash BINARY, documents BIGINT"
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -127,7 +128,9 @@ class LineRuns:
         first = [*first, name]
         if len(first) < self._runs_per_level:
             return [first, *deeper]
-        rows = reduce(DataFrame.union, [self._read(run, buckets) for run in first])
+        # Read as plain files: Spark 4.1 takes a bare union of bucketed scans for bucketed, but does not line them up.
+        rows = self._spark.read.schema(_RUN_SCHEMA).parquet(*map(self._location, first))
+        rows = rows.repartition(buckets, "line_hash")
         merged = self._write(rows.groupBy("line_hash").agg(F.max("documents").alias("documents")), buckets)
         return [[], *self._place(merged, deeper, buckets)]
 
@@ -145,7 +148,7 @@ class LineRuns:
     def _read(self, name: str, buckets: int) -> DataFrame:
         table = f"line_run_{uuid.uuid4().hex}"
         self._spark.sql(
-            f"CREATE TABLE {table} (line_hash BINARY, documents BIGINT) USING parquet CLUSTERED BY (line_hash) "
+            f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet CLUSTERED BY (line_hash) "
             f"SORTED BY (line_hash) INTO {buckets} BUCKETS LOCATION {text_literal(self._location(name))}"
         )
         run = self._spark.table(table)

@@ -57,6 +57,8 @@ def test_batches_see_all_earlier_ones_through_compaction_and_replays(spark, docu
             assert_rows(cleaned, plainly_cleaned(texts, seen, 4))
         shapes.append([len(level) for level in runs.levels()])
     assert shapes == [[1], [0, 1], [1, 1], [0, 0, 1]]
+    compacted = spark.read.parquet(f"{folder}/{runs.levels()[2][0]}")
+    assert_rows(compacted.groupBy("documents").count(), [(4, 2), (1, 8)])
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
     with pytest.raises(ValueError, match="was begun with"):
         LineRuns(spark, folder, min_documents=5)
