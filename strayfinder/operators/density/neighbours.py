@@ -156,7 +156,7 @@ def _leaves_in_reach(leaves: DataFrame, space: Space) -> DataFrame:
     own = ["leaf", "reach", *each("low#"), *each("high#")]
     box = [F.expr(sql) for sql in ("sum(size) AS size", *each("min(low#) AS low#"), *each("max(high#) AS high#"))]
     gap = space.squared_length("greatest(0D, low# - other_high#, other_low# - high#)")
-    pairs = leaves.selectExpr(*own, "0L AS other_leaf")
+    pairs = leaves.selectExpr(*own, f"shiftright(leaf, {depth}) AS other_leaf")
     for shift in reversed(range(0, depth, _LEVEL_BITS)):
         boxes = leaves.groupBy(F.shiftright("leaf", shift).alias("leaf")).agg(*box)
         boxes = as_other(boxes).withColumn("parent", F.shiftright("other_leaf", _LEVEL_BITS))
