@@ -10,7 +10,7 @@ from strayfinder.llm.arrays import unpack
 from strayfinder.llm.batches import map_groups
 from strayfinder.llm.expressions import text_or_empty
 from strayfinder.llm.jaccard.divide_skip import InvertedIndex
-from strayfinder.llm.jaccard.lists import DIGEST_BYTES, text_profiles
+from strayfinder.llm.jaccard.lists import text_profiles
 from strayfinder.llm.links import TALLY_SCHEMA, LinkTally, distinct_contents, with_classes
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.scratch import materialize
@@ -83,7 +83,7 @@ def _classes(
 
 
 def _identity(key: str, text: str) -> list[Column]:
-    digest = F.substring(F.unhex(F.md5(text_or_empty(quoted(text)))), 1, DIGEST_BYTES)
+    digest = F.unhex(F.md5(text_or_empty(quoted(text))))
     return [F.col(quoted(key)).cast("long").alias("id"), digest.alias("digest")]
 
 

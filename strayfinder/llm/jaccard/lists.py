@@ -10,6 +10,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,18 @@ from strayfinder.llm.arrays import count_pairs, offsets_of, opens_run, pack, scr
 from strayfinder.llm.batches import map_partitions, shuffle_partitions, slices
 from strayfinder.llm.jaccard.shingles import shingle_sets
 
-DIGEST_BYTES = 12
 # One task builds the lists of about this much text, which takes it ten times as much memory.
-BUCKET_TEXT_BYTES = 12_000_000
-
-# Postings are shuffled in bundles, one row per bucket with a byte string per column, at a tenth of the cost of rows.
-_POSTING = {"text": f"V{DIGEST_BYTES}", "shingle": "u8"}
-_MEMBERSHIP = {"text": f"V{DIGEST_BYTES}", "list": "u8", "length": "u4", "weight": "u4"}
+BUCKET_TEXT_BYTES = 16_000_000
+
+# Records are shuffled in bundles: one row holds all that a slice of texts has of one kind for one bucket. A posting
+# is eight bytes: the low bits of its shingle's hash (the high ones chose the bucket) and its text's place in the slice.
+_BUNDLE_SCHEMA = "bucket INT, kind STRING, first_text BIGINT, records BINARY"
+_RECORDS = {
+    "posting": np.dtype("u8"),
+    "membership": np.dtype([("text", "i8"), ("list", "u8"), ("length", "u4"), ("weight", "u4")]),
+    "text": np.dtype([("text", "i8"), ("size", "i8"), ("digest", "V16")]),
+}
+_PLACE_BITS = 16
 _PROFILE_SCHEMA = "digest BINARY, n_shingles BIGINT, lists BINARY, weights BINARY, prefix ARRAY<BIGINT>, home BIGINT"
 
 # A shingle is hot if its list alone would be about a tenth of a bucket. A sample shows it this often, at least.
@@ -35,7 +42,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def text_profiles(texts: DataFrame, text_bytes: int, shingle_words: int, percent: int) -> DataFrame:
-    """From rows of ``digest`` and ``text``, one row for each distinct text with words.
+    """From rows of a 16-byte ``digest`` and a ``text``, one row for each distinct text with words.
 
     It has the text's ``n_shingles``, and the names and weights of the ``lists`` that it shares. Its ``prefix`` holds
     the shortest of them, so many that two texts of the given similarity have one in common; it is empty if the text
@@ -44,11 +51,12 @@ def text_profiles(texts: DataFrame, text_bytes: int, shingle_words: int, percent
     buckets = max(shuffle_partitions(texts), math.ceil(text_bytes / BUCKET_TEXT_BYTES))
     hot = _hot_shingles(texts, text_bytes / buckets / _TEXT_BYTES_PER_HOT_POSTING, shingle_words)
     hot = texts.sparkSession.sparkContext.broadcast(hot)
-    postings = map_partitions(texts, lambda rows: _post(rows, shingle_words, hot.value, buckets), _schema(_POSTING))
-    postings = postings.repartitionById(buckets, "bucket")
-    memberships = map_partitions(postings, lambda rows: _fold_lists(rows, hot.value, buckets), _schema(_MEMBERSHIP))
-    memberships = memberships.repartitionById(buckets, "bucket")
-    return map_partitions(memberships, lambda rows: _profile(rows, percent), _PROFILE_SCHEMA)
+    ordered = texts.sortWithinPartitions("digest")
+    posted = map_partitions(ordered, lambda rows: _post(rows, shingle_words, hot.value, buckets), _BUNDLE_SCHEMA)
+    by_shingle = posted.repartitionById(buckets, "bucket")
+    folded = map_partitions(by_shingle, lambda rows: _fold(rows, buckets), _BUNDLE_SCHEMA)
+    by_text = folded.repartitionById(buckets, "bucket")
+    return map_partitions(by_text, lambda rows: _profile(rows, percent), _PROFILE_SCHEMA).dropDuplicates(["digest"])
 
 
 def _hot_shingles(texts: DataFrame, hot_postings: float, shingle_words: int) -> np.ndarray:
@@ -58,7 +66,7 @@ def _hot_shingles(texts: DataFrame, hot_postings: float, shingle_words: int) ->
     """
 
     def shingles(batches: Batches) -> Batches:
-        for rows in _new_texts(batches):
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             owners, hashes = shingle_sets(rows["text"], shingle_words)
             yield pa.record_batch({"digest": rows["digest"].take(owners), "shingle": hashes.view(np.int64)})
 
@@ -68,101 +76,105 @@ def _hot_shingles(texts: DataFrame, hot_postings: float, shingle_words: int) ->
 
 
 def _post(batches: Batches, shingle_words: int, hot: np.ndarray, buckets: int) -> Batches:
-    """Send each posting to its shingle's bucket. Those of hot shingles are spread by their text instead."""
-    for rows in _new_texts(batches):
-        owners, shingles = shingle_sets(rows["text"], shingle_words)
-        digests = unpack(rows["digest"], _POSTING["text"])[0]
-        routes, is_hot = shingles.copy(), _among(shingles, hot)
-        routes[is_hot] ^= _hashes(digests)[owners[is_hot]]
-        yield _bundle({"text": digests[owners], "shingle": shingles}, _POSTING, routes, buckets)
-
-
-def _fold_lists(batches: Batches, hot: np.ndarray, buckets: int) -> Batches:
-    """Build one bucket's lists, name each after its texts, and tell each text its lists. List 0 is what it has alone."""
-    if not (postings := _unbundle(batches, _POSTING)):
+    """Send each posting to its shingle's bucket. A hot shingle's list is never gathered: each text is just told of it.
+
+    Texts are numbered by their partition and the rank of their digest in it, so a retried task numbers them alike.
+    """
+    first = TaskContext.get().partitionId() << 32
+    for rows in _distinct_slices(batches):
+        places, shingles = shingle_sets(rows["text"], shingle_words)
+        worded, sizes = np.unique_counts(places)
+        digests, is_hot = unpack(rows["digest"], "V16")[0], _among(shingles, hot)
+        yield _to_texts("text", buckets, text=first + worded, size=sizes, digest=digests[worded])
+        known = {"text": first + places[is_hot], "list": shingles[is_hot], "length": _HOT_LENGTH, "weight": 1}
+        yield _to_texts("membership", buckets, **known)
+        postings = shingles << np.uint64(_PLACE_BITS) | places.view(np.uint64)
+        yield _bundles("posting", postings[~is_hot], shingles[~is_hot], buckets, first)
+        first += len(rows)
+
+
+def _fold(batches: Batches, buckets: int) -> Batches:
+    """Build one bucket's lists, name each after its texts, and tell each text its lists. Other records pass through."""
+    parts = []
+    for batch in batches:
+        is_posting = pc.equal(batch["kind"], "posting")
+        yield batch.filter(pc.invert(is_posting))
+        postings, offsets = unpack(batch["records"].filter(is_posting), _RECORDS["posting"])
+        firsts = np.repeat(batch["first_text"].filter(is_posting).to_numpy(), np.diff(offsets))
+        parts.append((postings >> np.uint64(_PLACE_BITS), firsts + (postings.view(np.int64) & (1 << _PLACE_BITS) - 1)))
+    if not parts:
         return
-    digests, texts = _number(postings.pop("text"))
-    shingles, numbers = np.unique(postings.pop("shingle"), return_inverse=True)
-    numbers, texts, _ = count_pairs(numbers, texts)
-    lengths = np.bincount(numbers)
-    names = np.add.reduceat(_hashes(digests)[texts], offsets_of(lengths)[:-1]) * (lengths > 1)
-    is_hot = _among(shingles, hot)
-    names[is_hot], lengths[is_hot] = shingles[is_hot], _HOT_LENGTH
-
-    shared = np.flatnonzero(lengths > 1)
-    _, examples, folded = np.unique(names[shared], return_index=True, return_inverse=True)
-    lists = np.zeros(len(shingles), np.int32)
-    lists[shared] = folded + 1
-    names, lengths = np.insert(names[shared[examples]], 0, 0), np.insert(lengths[shared[examples]], 0, 1)
-    texts, lists, weights = count_pairs(texts, lists[numbers])
-    memberships = {"text": digests[texts], "list": names[lists], "length": lengths[lists], "weight": weights}
-    yield _bundle(memberships, _MEMBERSHIP, _hashes(digests)[texts], buckets)
+    shingles, texts = map(np.concatenate, zip(*parts))
+    order = np.argsort(shingles)
+    lengths = np.diff(np.flatnonzero(opens_run(shingles[order])), append=len(order))
+    texts, lengths = texts[order[np.repeat(lengths > 1, lengths)]], lengths[lengths > 1]
+    names = np.add.reduceat(scramble(texts), offsets_of(lengths)[:-1])
+
+    names, examples, lists = np.unique(names, return_index=True, return_inverse=True)
+    texts, members = np.unique_inverse(texts)
+    members, lists, weights = count_pairs(members, np.repeat(lists, lengths))
+    found = {"text": texts[members], "list": names[lists], "length": lengths[examples[lists]], "weight": weights}
+    yield _to_texts("membership", buckets, **found)
 
 
 def _profile(batches: Batches, percent: int) -> Batches:
     """Add up the weights that all buckets gave each text's lists, and order those from the shortest."""
-    if not (parts := _unbundle(batches, _MEMBERSHIP)):
+    if not (batches := list(batches)):
         return
-    digests, texts = _number(parts["text"])
-    order = np.lexsort((parts["list"], parts["length"], texts))
-    firsts = np.flatnonzero(opens_run(texts[order], parts["list"][order]))
-    weights = np.add.reduceat(parts["weight"][order].astype(np.int64), firsts)
-    texts, names = texts[order[firsts]], parts["list"][order[firsts]]
-
-    offsets, running = offsets_of(np.bincount(texts)), offsets_of(weights)
-    sizes = np.diff(running[offsets])
-    may_differ = sizes * (100 - percent) // 100
-    in_prefix = (names != 0) & (running[:-1] - running[offsets[texts]] <= may_differ[texts])
-    searched = (names != 0) & np.logical_or.reduceat(in_prefix, offsets[:-1])[texts]
-    arrival = np.where(searched, -np.log((scramble(names) + 1.0) / 2**64) / weights, np.inf)
+    bundles = pa.Table.from_batches(batches)
+    texts, parts = (
+        unpack(bundles["records"].filter(pc.equal(bundles["kind"], kind)), _RECORDS[kind])[0]
+        for kind in ("text", "membership")
+    )
+    texts, parts = texts[np.argsort(texts["text"])], parts[np.lexsort((parts["list"], parts["length"], parts["text"]))]
+    firsts = np.flatnonzero(opens_run(parts["text"], parts["list"]))
+    owners, names = np.searchsorted(texts["text"], parts["text"][firsts]), parts["list"][firsts]
+    weights = np.add.reduceat(parts["weight"], firsts).astype(np.uint32)
+
+    # A list is in the prefix if it and the longer ones together could still give the required overlap.
+    offsets, running = offsets_of(np.bincount(owners, minlength=len(texts))), offsets_of(weights)
+    in_prefix = 100 * (running[offsets[owners + 1]] - running[:-1]) >= percent * texts["size"][owners]
+    searched = in_prefix[offsets[owners]]
+    arrival = -np.log((scramble(names) + 1.0) / 2**64) / weights
     profiles = {
-        "digest": pack(digests, np.arange(len(digests) + 1)),
-        "n_shingles": sizes,
+        "digest": pack(texts["digest"], np.arange(len(texts) + 1)),
+        "n_shingles": texts["size"].copy(),
         "lists": pack(names[searched], offsets_of(searched)[offsets]),
-        "weights": pack(weights[searched].astype(np.uint32), offsets_of(searched)[offsets]),
+        "weights": pack(weights[searched], offsets_of(searched)[offsets]),
         "prefix": pa.ListArray.from_arrays(offsets_of(in_prefix)[offsets], names[in_prefix].view(np.int64)),
-        "home": names[np.lexsort((arrival, texts))[offsets[:-1]]].view(np.int64),
+        "home": np.append(names[np.lexsort((arrival, owners))].view(np.int64), 0)[offsets[:-1]],
     }
     yield pa.record_batch(profiles)
 
 
-def _new_texts(batches: Batches) -> Batches:
-    """Slices of the rows whose text this task has not met before."""
-    seen = set()
+def _distinct_slices(batches: Batches) -> Batches:
+    """From rows in the order of their digests, slices of the first row with each."""
+    previous = None
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-        new = {digest: row for row, digest in enumerate(rows["digest"].to_pylist()) if digest not in seen}
-        seen.update(new)
-        if new:
-            yield rows.take(list(new.values()))
-
-
-def _schema(layout: dict[str, str]) -> str:
-    return ", ".join(["bucket INT", *(f"{name} BINARY" for name in layout)])
-
-
-def _bundle(columns: dict[str, np.ndarray], layout: dict[str, str], routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    targets = ((routes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
-    order, sizes = np.argsort(targets, kind="stable"), np.bincount(targets)
-    offsets = offsets_of(sizes[sizes > 0])
-    packed = {name: pack(columns[name].take(order).astype(kind, copy=False), offsets) for name, kind in layout.items()}
-    return pa.record_batch({"bucket": np.flatnonzero(sizes).astype(np.int32), **packed})
-
-
-def _unbundle(batches: Batches, layout: dict[str, str]) -> dict[str, np.ndarray]:
-    columns = zip(*([unpack(batch[name], kind)[0] for name, kind in layout.items()] for batch in batches))
-    return {name: np.concatenate(parts) for name, parts in zip(layout, columns)}
-
-
-def _number(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct digests, and each given one's place among them."""
-    values = pa.Array.from_buffers(pa.binary(DIGEST_BYTES), len(digests), [None, pa.py_buffer(digests.view(np.uint8))])
-    encoded = values.dictionary_encode()
-    return unpack(encoded.dictionary, digests.dtype)[0], encoded.indices.to_numpy()
-
-
-def _hashes(digests: np.ndarray) -> np.ndarray:
-    first, second, third = digests.view(np.uint32).reshape(-1, 3).T.astype(np.uint64)
-    return scramble(scramble(first << np.uint64(32) | second) + third)
+        is_new = opens_run(unpack(rows["digest"], "S16")[0])
+        is_new[0], previous = rows["digest"][0].as_py() != previous, rows["digest"][-1].as_py()
+        yield from pa.table(rows.filter(is_new)).to_batches(1 << _PLACE_BITS) if is_new.any() else []
+
+
+def _to_texts(kind: str, buckets: int, **fields: np.ndarray | int) -> pa.RecordBatch:
+    """Records with these fields, bundled for the buckets of their texts."""
+    records = np.empty(len(fields["text"]), _RECORDS[kind])
+    for name, values in fields.items():
+        records[name] = values
+    return _bundles(kind, records, scramble(fields["text"]), buckets)
+
+
+def _bundles(kind: str, records: np.ndarray, hashes: np.ndarray, buckets: int, first_text: int = 0) -> pa.RecordBatch:
+    targets = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+    sizes = np.bincount(targets)
+    filled = np.flatnonzero(sizes)
+    bundles = {
+        "bucket": filled.astype(np.int32),
+        "kind": pa.repeat(kind, len(filled)),
+        "first_text": pa.repeat(first_text, len(filled)),
+        "records": pack(records[np.argsort(targets, kind="stable")], offsets_of(sizes[filled])),
+    }
+    return pa.record_batch(bundles)
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
