@@ -1,12 +1,11 @@
 """Tables of known licence texts, with the columns ``licence`` and ``text``."""
 
+import json
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strayfinder.sources.scratch import literal_table
-
 # For each family of SPDX identifiers: the names by which notices call it, and its versions.
 _FAMILIES = {
     "AGPL": (["GNU Affero General Public License", "GNU AGPL", "AGPL"], ["3.0"]),
@@ -34,6 +33,8 @@ _NOTICE_OPENINGS = [
 ] + ["SPDX-License-Identifier:", "License:"]
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+_CATALOGUE_TYPE = "ARRAY<STRUCT<licence: STRING, text: STRING>>"
+
 
 def built_in_licences(spark: SparkSession) -> DataFrame:
     """The short licences in ``texts``, with and without their title, and the usual one-line notices of many more."""
@@ -41,10 +42,8 @@ def built_in_licences(spark: SparkSession) -> DataFrame:
     for file in resources.files(__package__).joinpath("texts").iterdir():
         text = file.read_text(encoding="utf-8")
         whole += [(file.name.removesuffix(".txt"), wording) for wording in (text, text.partition("\n")[2])]
-    names = literal_table(spark, _licence_names(), "licence STRING, name STRING")
-    opened = names.withColumn("opening", F.explode(F.lit(_NOTICE_OPENINGS)))
-    notices = opened.select("licence", F.concat_ws(" ", "opening", "name").alias("text"))
-    return literal_table(spark, whole, "licence STRING, text STRING").unionByName(notices)
+    opened = _table(spark, _licence_names()).withColumn("opening", F.explode(F.lit(_NOTICE_OPENINGS)))
+    return _table(spark, whole).union(opened.select("licence", F.concat_ws(" ", "opening", "text")))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +65,8 @@ def _licence_names() -> list[tuple[str, str]]:
             for word in ("", "v", "version ")
         ]
     return rows + [(licence, f"{name} License") for licence, name in rows if "License" not in name]
+
+
+def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
+    listed = F.lit(json.dumps([{"licence": licence, "text": text} for licence, text in rows]))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, _CATALOGUE_TYPE)))
