@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strayfinder.functions.columns import quoted
-from strayfinder.llm.arrays import count_pairs, offsets_of, owners_of, pack, ranges, scramble, unpack
+from strayfinder.llm.arrays import count_pairs, offsets_of, opens_run, owners_of, pack, ranges, scramble, unpack
 from strayfinder.llm.batches import map_column, map_groups, map_partitions, slices
 from strayfinder.llm.expressions import text_or_empty
-from strayfinder.llm.word_memory import WordMemory, append_to_rows
+from strayfinder.llm.word_memory import Encoded, WordMemory, append_to_rows, flatten
 from strayfinder.sources.scratch import materialize
 
 WINDOW = 4096
@@ -31,7 +31,11 @@ K1 = 1.2
 B = 0.75
 
 # A tokenizer that gives this text the same ids word by word as at once may be given words instead of texts.
-_PROBE = "It's a  test.\n\n 12 words,\t\n<b>Ü </b> \n"
+_PROBE = "It's a  test.\n\n 12 words,\t\n<b>Ü </b> e.g., a.b... \n"
+_WORDS_PER_CALL = 40
+
+# Used documents leave the index whenever the unused ones have fallen to this share of it.
+_PRUNE_AT = 0.75
 
 
 def pack_documents(
@@ -86,23 +90,32 @@ class Bm25Index:
         terms, self._documents, repeats = count_pairs(ids, owners_of(offsets))
         damping = K1 * (1 - B + B * np.diff(offsets) / weights.mean_length)
         self._impacts = weights.idf[terms] * repeats * (K1 + 1) / (repeats + damping[self._documents])
-        self._lengths = np.bincount(terms, minlength=len(weights.idf))
-        self._starts = offsets_of(self._lengths)
+        self._starts = offsets_of(np.bincount(terms, minlength=len(weights.idf)))
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """The score of every document for all distinct terms of the query."""
-        terms = np.unique_counts(query).values
-        postings = ranges(self._starts[terms], self._lengths[terms])
+        terms = np.sort(query.astype(np.int32))
+        terms = terms[opens_run(terms)]
+        postings = ranges(self._starts[terms], self._starts[terms + 1] - self._starts[terms])
         return np.bincount(self._documents[postings], self._impacts[postings], self._size)
 
+    def keep_only(self, wanted: np.ndarray) -> None:
+        """Remove the postings of the documents that the mask leaves out. They score 0 from then on."""
+        kept = np.flatnonzero(wanted[self._documents])
+        self._documents, self._impacts = self._documents[kept], self._impacts[kept]
+        self._starts = np.searchsorted(kept, self._starts)
+
 
 def fill_windows(ids: np.ndarray, offsets: np.ndarray, index: Bm25Index, window: int) -> list[int]:
     """The documents of a shard in the order in which they are laid into its sequences."""
     lengths = np.diff(offsets)
     unused = np.ones(len(lengths), bool)
-    order, laid = [], 0
+    order, laid, indexed = [], 0, len(lengths)
     while len(order) < len(lengths):
         chosen = np.flatnonzero(unused)
+        if len(chosen) < _PRUNE_AT * indexed:
+            index.keep_only(unused)
+            indexed = len(chosen)
         if room := -laid % window:
             scores = index.scores(ids[offsets[order[-1]] : offsets[order[-1] + 1]])
             chosen = chosen[np.argsort(-scores[chosen], kind="stable")]
@@ -131,12 +144,22 @@ class _Encoder:
         columns = [pack(ids.astype(self.id_type), offsets), np.diff(offsets), topics]
         return pa.StructArray.from_arrays(columns, ["ids", "n_tokens", "topic"])
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows = pa.array(self._encode_each(texts.to_pylist()), pa.list_(pa.int32()))
-        return rows.values.to_numpy(), rows.offsets.to_numpy()
+    def _encode_whole(self, texts: pa.Array) -> Encoded:
+        return flatten([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()])
+
+    def _encode_words(self, words: list[str]) -> Encoded:
+        """Encode many words in each call, one to a line, and tell by the tokens' offsets whose they are."""
+        lengths, ids, starts = np.fromiter(map(len, words), np.int64, len(words)), [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            lines = "\n".join(words[first : first + _WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(lines, add_special_tokens=False)
+            ids.append(encoding.ids)
+            starts.append([start for start, _ in encoding.offsets])
+        (ids, calls), word_starts = flatten(ids), offsets_of(lengths + 1)
+        starts = flatten(starts)[0] + np.repeat(word_starts[:-1:_WORDS_PER_CALL], np.diff(calls))
+        owners = np.searchsorted(word_starts, starts, "right") - 1
+        in_word = starts < word_starts[owners] + lengths[owners]
+        return ids[in_word], offsets_of(np.bincount(owners[in_word], minlength=len(words)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -147,7 +170,8 @@ class _Encoder:
 
     @cached_property
     def _memory(self) -> WordMemory | None:
-        memory, probe = WordMemory(self._encode_each), pa.array([_PROBE])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        memory, probe = WordMemory(self._encode_words), pa.array([_PROBE, f"Next\n{_PROBE}", " ".join(added)])
         return memory if np.array_equal(memory.encode(probe)[0], self._encode_whole(probe)[0]) else None
 
     @cached_property

@@ -15,10 +15,10 @@ from sentencepiece import SentencePieceProcessor
 from strayfinder.llm.arrays import offsets_of, owners_of, pack, unpack
 from strayfinder.llm.batches import map_column
 from strayfinder.llm.expressions import text_or_empty
-from strayfinder.llm.word_memory import WordMemory, append_to_rows
+from strayfinder.llm.word_memory import Encoded, WordMemory, append_to_rows, flatten
 
 _SPACE_MARK = "▁"
-_CROSSES_WORDS = re.compile(r"[^ ] |.\n|\n.", re.DOTALL)
+_CROSSES_WORDS = re.compile(r"[^ ] |.\n|\n.|[a-z][,.]", re.DOTALL)
 _IDS_PER_SLICE = 1_000_000
 # A private-use character that merges with nothing. Around a word, it keeps the library from adding or trimming spaces.
 _FENCE = "\U0010fffd"
@@ -106,7 +106,7 @@ class _Codec:
         _require_same(texts[0], self._library.decode(ids[: offsets[1]].tolist()) or "")
         return pa.array(texts, pa.string())
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
+    def _encode_words(self, words: list[str]) -> Encoded:
         piece_ids, scores = self._pieces
         encoded = [
             [number for piece in merge_symbols(word, scores) for number in piece_ids.get(piece) or self._spell(piece)]
@@ -115,7 +115,7 @@ class _Codec:
         head, tail = len(self._library.encode(_FENCE)), len(self._spell(_FENCE))
         fenced = self._library.encode([_FENCE + word + _FENCE for word in words], num_threads=1)
         _require_same(encoded, [ids[head:-tail] for ids in fenced])
-        return encoded
+        return flatten(encoded)
 
     def _spell(self, symbol: str) -> list[int]:
         return [self._byte_ids[byte] for byte in symbol.encode()]
@@ -142,7 +142,7 @@ class _Codec:
         plain = [number for number in range(library.get_piece_size()) if not any(kind(number) for kind in kinds)]
         ids = {library.id_to_piece(number).replace(_SPACE_MARK, " "): [number] for number in plain}
         if any(map(_CROSSES_WORDS.search, ids)):
-            raise ValueError("the model must not have pieces that reach across words or lines")
+            raise ValueError("the model must not have pieces that reach across words, their punctuation or lines")
         return ids, {piece: library.get_score(number) for piece, (number,) in ids.items()}
 
     @cached_property

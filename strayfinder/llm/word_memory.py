@@ -1,19 +1,23 @@
 """Encoding texts word by word, so that a word is worked out once however often it comes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from strayfinder.llm.arrays import pack, unpack
 
-# A worker remembers this many words of at most this many characters. Others are encoded anew in each batch.
+# A worker remembers this many words of at most this many bytes. Others are encoded anew in each batch.
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 64
 
+# The ids of several texts as one array, and the offsets of each text's ids in it.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before every run of spaces and around every line feed, losing nothing.
+    """Cut texts before runs of spaces, around line feeds, and between a-z and a comma or full stop, losing nothing.
 
     Returns all pieces, and the offsets of each text's pieces among them.
     """
@@ -21,6 +25,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     space, line_feed = data == ord(" "), data == ord("\n")
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1] | line_feed[1:] | line_feed[:-1]
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    cut[stops[(data[stops] >= ord("a")) & (data[stops] <= ord("z"))] + 1] = True
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     return pack(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
@@ -29,26 +35,36 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordMemory:
     """Encodes texts for a tokenizer whose tokens never reach across the cuts of ``split_words``."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode_words: Callable[[list[str]], Encoded]):
         self._encode_words = encode_words
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets of each text's ids among them."""
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of all texts."""
         words, firsts = split_words(texts)
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        new_words = distinct[missing].tolist()
-        for place, word, ids in zip(missing, new_words, self._encode_words(new_words)):
-            encoded[place] = np.array(ids, np.int32).tobytes()
-            if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
-                self._known[word] = encoded[place]
-        ids, offsets = unpack(pa.array(encoded, pa.large_binary()).take(words.indices), "i4")
+        known = pa.array(list(map(self._known.get, distinct.tolist())), pa.binary())
+        missing = pc.indices_nonzero(known.is_null()).to_numpy()
+        new_ids, new_offsets = self._encode_words(distinct[missing].tolist())
+        new = pack(new_ids.astype(np.int32), new_offsets)
+
+        is_short = pc.binary_length(words.dictionary).to_numpy()[missing] <= LONGEST_REMEMBERED
+        kept = np.flatnonzero(is_short)[: REMEMBERED_WORDS - len(self._known)]
+        self._known.update(zip(distinct[missing[kept]], new.take(kept).to_numpy(zero_copy_only=False)))
+
+        entries = np.arange(len(distinct), dtype=np.int32)
+        entries[missing] = len(distinct) + np.arange(len(missing))
+        ids, offsets = unpack(pa.concat_arrays([known, new]).take(entries[words.indices.to_numpy()]), "i4")
         return ids, offsets[firsts]
 
 
-def append_to_rows(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def flatten(rows: list[list[int]]) -> Encoded:
+    """Lists of ids as one array with offsets."""
+    nested = pa.array(rows, pa.list_(pa.int32()))
+    return nested.values.to_numpy(), nested.offsets.to_numpy()
+
+
+def append_to_rows(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> Encoded:
     """The same rows of ids, each followed by ``end_id``."""
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

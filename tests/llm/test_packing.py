@@ -2,12 +2,13 @@
 
 import math
 import random
+import string
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers
 
 from strayfinder.llm.arrays import offsets_of
 from strayfinder.llm.corpus import load, vocabulary_path
@@ -44,6 +45,16 @@ def test_the_pieces_give_back_the_tokenizer_s_ids(documents, name):
     assert len({piece.sequence_id >> 32 for piece in pieces}) > 3
 
 
+def test_a_tokenizer_that_marks_the_start_of_a_text_is_given_whole_texts(documents, tmp_path):
+    vocabulary = {character: number for number, character in enumerate("?^#" + string.ascii_letters + " \n")}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [], unk_token="?"))
+    tokenizer.normalizer = normalizers.Prepend("^")
+    tokenizer.save(str(tmp_path / "marking.json"))
+    texts = ["one two", "two\none", "three one", "one"] * 3
+    for piece in pack_documents(documents(texts), str(tmp_path / "marking.json"), 2).collect():
+        assert np.frombuffer(piece.token_ids, "<u4").tolist() == tokenizer.encode(texts[piece.doc_id]).ids + [2]
+
+
 def test_sequences_keep_to_one_subject(documents):
     rng = random.Random(1)
     subjects = ["apple pear plum grape", "iron zinc lead copper", "red blue green pink", "dog cat horse sheep"]

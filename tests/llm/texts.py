@@ -17,6 +17,7 @@ ODD_TEXTS = [
     "nul\x00byte �  no break\x85 ▁mark",
     "it's <|endoftext|> <s> </s> <unk> <0x41> 12345",
     "line;\r\nline}\r\n" + " " * 40 + "indented",
+    "e.g., stop... it's.' <|endoftext|>, no,way.,",
     "a" * 3000,
 ]
 
