@@ -32,6 +32,16 @@ COLUMN_INFO = " UNION ALL ".join(
     for position, (name, kind) in enumerate(_fields("page_views"))
 )
 
+TEXT_COLUMN_HISTOGRAMS = """
+SELECT *, count(*) AS row_count
+FROM (
+    SELECT 'stand_days' AS table_name, 'remark' AS column_name, remark AS category FROM stand_days
+    UNION ALL SELECT 'page_views', 'view_time', view_time FROM page_views
+    UNION ALL SELECT 'page_views', 'endpoint', endpoint FROM page_views
+    UNION ALL SELECT 'page_views', 'source_ip', source_ip FROM page_views
+)
+WHERE category IS NOT NULL GROUP BY ALL"""
+
 COLUMN_OVERVIEW = f"""
 WITH {_CELLS},
 kinds AS (

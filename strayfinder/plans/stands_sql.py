@@ -112,6 +112,31 @@ SELECT row_id, stand_id, sale_date, if(reported, previous, temperature) AS tempe
     reported AS temperature_repaired, coalesce(marked.flyers < 0, false) AS flyers_repaired
 FROM marked LEFT JOIN eves USING (stand_id, sale_date)"""
 
+_BEFORE_AND_AFTER = " UNION ALL ".join(
+    f"""
+    SELECT row_id, '{name}' AS column_name, days.stand_id, days.sale_date, days.{name}::DOUBLE AS reading_before,
+        {"repaired" if name in ("temperature", "flyers") else "days"}.{name}::DOUBLE AS reading_after
+    FROM days JOIN repaired USING (row_id)"""
+    for name in _MEASURES
+)
+
+STAND_REPAIR_AUDIT = f"""
+WITH {_DAYS},
+repaired AS ({STAND_READINGS_REPAIR}),
+ranged AS (
+    SELECT *, quantile_cont(reading_before, [0.25, 0.75]) OVER (PARTITION BY column_name) AS q
+    FROM ({_BEFORE_AND_AFTER})
+),
+fenced AS (
+    SELECT * EXCLUDE (q), q[1] - 3 * (q[2] - q[1]) AS lower_bound, q[2] + 3 * (q[2] - q[1]) AS upper_bound,
+        coalesce(reading_before NOT BETWEEN lower_bound - 1e-9 AND upper_bound + 1e-9, false) AS was,
+        coalesce(reading_after NOT BETWEEN lower_bound - 1e-9 AND upper_bound + 1e-9, false) AS stays
+    FROM ranged
+)
+SELECT * EXCLUDE (was, stays),
+    if(stays, if(was, 'remains', 'introduced'), if(reading_after IS NULL, 'blanked', 'resolved')) AS outcome
+FROM fenced WHERE was OR stays"""
+
 SCALE_APPEND_COLUMNS = f"""
 WITH {_DAYS}
 SELECT row_id, split,
