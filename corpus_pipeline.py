@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strayfinder.llm.corpus import load, vocabulary_path
 from strayfinder.llm.jaccard.join import drop_near_copies
 from strayfinder.llm.jobs import PACKING_END_ID, PACKING_TOKENIZER
-from strayfinder.llm.language import LanguageModel
+from strayfinder.llm.language import LanguageModel, has_letter
 from strayfinder.llm.line_dedup import drop_common_lines
 from strayfinder.llm.packing import pack_documents
 from strayfinder.llm.personal_data.detection import mask_personal_data
@@ -22,9 +22,10 @@ MIN_LANGUAGE_SCORE = 0.2
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that resemble none of them.
 
-    Null texts and texts without a letter go, and so does everything if no document has a label.
+    Null texts and texts without a letter always go. If no document has a label, only those do.
     """
-    return docs.where(LanguageModel.fit(docs).predict("text")["score"] >= MIN_LANGUAGE_SCORE)
+    model = LanguageModel.fit(docs)
+    return docs.where(model.predict("text")["score"] >= MIN_LANGUAGE_SCORE if model.languages else has_letter("text"))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,11 +53,11 @@ def drop_near_copies(
     Of several rows with that key, any one with the lowest digest stays. Rows without words all stay.
     """
     linked = _classes(documents, key, text, shingle_words, percent, SHARD_TEXTS).where("n_links > 0")
-    verdicts = linked.groupBy("id", "digest", "is_first").count()
-    verdicts = materialize(verdicts.where("NOT is_first OR count > 1").drop("count"))
+    surplus = linked.groupBy("id", "digest", "is_first").count()
+    surplus = materialize(surplus.where("NOT is_first OR count > 1").drop("count"))
     rows = documents.select(F.struct("*").alias("row"), *_identity(key, text))
-    kept = lookup_join(rows, verdicts, ["id", "digest"], "left_anti", null_matches=True)
-    if not (repeated := verdicts.where("is_first")).isEmpty():
+    kept = lookup_join(rows, surplus, ["id", "digest"], "left_anti", null_matches=True)
+    if not (repeated := surplus.where("is_first")).isEmpty():
         repeats = lookup_join(rows, repeated, ["id", "digest"], "left_semi", null_matches=True)
         kept = kept.unionByName(repeats.dropDuplicates(["id", "digest"]))
     return kept.select("row.*")

@@ -105,6 +105,11 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["language", "score"])
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has a letter of any script, without which it has no language."""
+    return F.regexp_like(text, F.lit(_LETTER))
+
+
 def spectra(texts: pa.Array) -> np.ndarray:
     """For each text, which hashed n-grams it has, after lower-casing it and putting a space at each end."""
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
@@ -127,7 +132,7 @@ def spectra(texts: pa.Array) -> np.ndarray:
 def _sample_spectra(labelled: DataFrame, text: Column | str, language: Column | str, size: int) -> DataFrame:
     """The spectra of each language's texts with the lowest hashes. Only hashes are shuffled to find them."""
     rows = labelled.select(text_or_empty(text), language).toDF("text", "language")
-    rows = rows.where(F.col("language").isNotNull() & F.col("text").rlike(_LETTER))
+    rows = rows.where(F.col("language").isNotNull() & has_letter("text"))
     rows = rows.withColumn("draw", F.xxhash64("text"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
     drawn = rows.select("language", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= size)

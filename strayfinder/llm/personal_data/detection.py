@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.llm.arrays import offsets_of, owners_of
-from strayfinder.llm.batches import map_column
+from strayfinder.llm.batches import map_column, slices
 from strayfinder.llm.expressions import text_or_empty
 from strayfinder.llm.personal_data.crf import SpanModel
 from strayfinder.llm.personal_data.examples import made_up_examples
@@ -17,7 +17,8 @@ from strayfinder.llm.personal_data.patterns import Span, pattern_spans
 from strayfinder.llm.personal_data.segments import ANCHOR
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-_BYTES_PER_SLICE = 2_000_000
+# The model needs up to a kilobyte of memory for each byte of the lines that it decodes together.
+_BYTES_PER_DECODING = 100_000
 
 
 @cache
@@ -49,7 +50,7 @@ def find_personal_data(text: Column | str, model: SpanModel | None = None) -> Co
     def find(texts: pa.Array) -> pa.Array:
         return pa.array(all_spans(texts, shared.value), _SPANS)
 
-    return map_column(text_or_empty(text), find, "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>", _BYTES_PER_SLICE)
+    return map_column(text_or_empty(text), find, "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>")
 
 
 def mask_personal_data(text: Column | str, model: SpanModel | None = None) -> Column:
@@ -59,7 +60,7 @@ def mask_personal_data(text: Column | str, model: SpanModel | None = None) -> Co
     def mask(texts: pa.Array) -> pa.Array:
         return pa.array(map(_masked, texts.to_pylist(), all_spans(texts, shared.value)), pa.string(), size=len(texts))
 
-    return map_column(text_or_empty(text), mask, "STRING", _BYTES_PER_SLICE)
+    return map_column(text_or_empty(text), mask, "STRING")
 
 
 def all_spans(texts: pa.Array, model: SpanModel) -> list[list[Span]]:
@@ -72,8 +73,10 @@ def all_spans(texts: pa.Array, model: SpanModel) -> list[list[Span]]:
     shifts = (line_starts[anchored] - line_starts[firsts[rows]]).tolist()
 
     learned = {row: [] for row in rows.tolist()}
-    for line, (kind, start, end) in model.decode(lines.take(anchored).to_pylist()):
-        learned[rows[line]].append(Span(kind, start + shifts[line], end + shifts[line]))
+    for part in slices(lines := lines.take(anchored), _BYTES_PER_DECODING):
+        for place, (kind, start, end) in model.decode(lines[part].to_pylist()):
+            line = part.start + place
+            learned[rows[line]].append(Span(kind, start + shifts[line], end + shifts[line]))
     found = [[]] * len(texts)
     for row, spans in learned.items():
         text = texts[row].as_py()

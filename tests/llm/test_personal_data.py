@@ -104,6 +104,12 @@ def test_kinds_and_boundaries(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in spans] == expected
 
 
+def test_a_long_listing_keeps_its_positions():
+    line = "é SSN 000-12-3456\n"
+    spans, none = all_spans(pa.array([line * 12_000, "nothing"]), default_model())
+    assert spans == [("ssn", at + 6, at + 17) for at in range(0, 12_000 * len(line), len(line))] and none == []
+
+
 def test_masking_leaves_clean_and_odd_texts_alone(documents):
     long = "x" * 200_000 + "@ " + "7" * 200_000 + " word" * 50_000
     texts = [*ODD_TEXTS, *ODD_TEXTS, long + " a@b.example", "1.2.3.4@host.example and 10.0.0.1"]

@@ -37,6 +37,12 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, table, tmp_path):
         assert ids.tolist() == tokenizer.encode(row.text, add_special_tokens=False).ids + [2]
 
 
+def test_without_labels_only_texts_without_letters_go(spark, table):
+    unlabelled = table(SCHEMAS["documents"], [(None, text, None, None, None) for text in ("words", "123", "", None)])
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "unused")
+    assert [row.text for row in kept.collect()] == ["words"]
+
+
 def test_stages_take_no_rows_and_keep_extra_columns(spark, table):
     empty = table(f"{SCHEMAS['documents']}, n_lines STRING, score STRING, rest STRING, `a.b` STRING", [])
     for name, stage in corpus_pipeline.STAGES:
