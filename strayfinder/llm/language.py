@@ -130,17 +130,19 @@ def spectra(texts: pa.Array) -> np.ndarray:
 
 
 def _sample_spectra(labelled: DataFrame, text: Column | str, language: Column | str, size: int) -> DataFrame:
-    """The spectra of each language's texts with the lowest hashes. Only hashes are shuffled to find them."""
+    """The spectra of each language's ``size`` texts with the lowest hashes.
+
+    An estimate of a language's number of texts tells how low those hashes are, so only a few more are ever shuffled.
+    """
     rows = labelled.select(text_or_empty(text), language).toDF("text", "language")
-    rows = rows.where(F.col("language").isNotNull() & has_letter("text"))
-    rows = rows.withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    drawn = rows.select("language", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= size)
-    limits = materialize(drawn.groupBy("language").agg(F.max("draw").alias("last_draw")))
-    sample = lookup_join(rows, limits, ["language"], "inner").where("draw <= last_draw")
+    rows = rows.where(F.col("language").isNotNull() & has_letter("text")).withColumn("draw", F.xxhash64("text"))
+    share = (1.3 * size + 30) / F.approx_count_distinct("draw")
+    shares = materialize(rows.groupBy("language").agg(share.alias("share")))
+    sample = lookup_join(rows, shares, ["language"], "inner").where("draw / pow(2, 64) + 0.5 <= share")
     sample = sample.dropDuplicates(["language", "draw"])
     sample = sample.select("language", "draw", map_column(F.col("text"), _pack_spectra, "BINARY").alias("spectrum"))
-    return sample.select("language", "spectrum", rank.alias("rank"))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
+    return sample.select("language", "spectrum", rank.alias("rank")).where(F.col("rank") <= size)
 
 
 def _regression_sums(examples: DataFrame, landmarks: Landmarks, languages: list[str]) -> np.ndarray:
