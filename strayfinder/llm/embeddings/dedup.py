@@ -13,11 +13,13 @@ from strayfinder.llm.embeddings.cells import split_into_cells
 from strayfinder.llm.embeddings.cover_tree import CoverTree, build_tree, close_pairs, distance_at
 from strayfinder.llm.expressions import once
 from strayfinder.llm.links import NODE_TYPE, TALLY_SCHEMA, LinkTally, distinct_contents, with_classes
+from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.scratch import materialize
 
 MIN_COSINE = 0.9
 CELL_POINTS = 4096
 
+_PAIRS_PER_LANE = 8
 _TREE_ARRAYS = {"points": "f8", "firsts": "i8", "sizes": "i8", "radii": "f8", "children": "i8"}
 _TREE_SCHEMA = ", ".join(
     ["cell BIGINT", f"nodes ARRAY<{NODE_TYPE}>", "copies ARRAY<BIGINT>", *(f"{name} BINARY" for name in _TREE_ARRAYS)]
@@ -84,9 +86,17 @@ def _trees_within_reach(
     points, pairs = split_into_cells(points, float(distance_at(min_cosine)), cell_points)
     cells = points.select("cell", "digest", "node", "copies", "unit")
     trees = materialize(map_groups(cells, ["cell"], lambda cell: _tree_row(cell, min_cosine), _TREE_SCHEMA))
-    trees = trees.select("cell", F.struct("*"))
-    half = pairs.join(trees.toDF("left", "one"), "left").repartition(shuffle_partitions(pairs), "right")
-    return members, points, half.join(trees.toDF("right", "other").hint("shuffle_hash"), "right")
+    return members, points, _with_trees(pairs, trees.select("cell", F.struct("*")))
+
+
+def _with_trees(pairs: DataFrame, trees: DataFrame) -> DataFrame:
+    """Give each pair of cells its trees ``one`` and ``other``. A cell with many partners meets them in many lanes."""
+    lanes = pairs.groupBy("right").agg(F.ceil(F.count("*") / _PAIRS_PER_LANE).alias("lanes"))
+    pairs = materialize(lookup_join(pairs, lanes, ["right"]).withColumn("lane", F.pmod(F.xxhash64("left"), "lanes")))
+    meeting, tasks = ["right", "lane"], shuffle_partitions(pairs)
+    visitors = lookup_join(pairs, trees.toDF("left", "one"), ["left"], "inner")
+    hosts = lookup_join(pairs.select(*meeting).distinct(), trees.toDF("right", "other"), ["right"], "inner")
+    return visitors.repartition(tasks, *meeting).join(hosts.repartition(tasks, *meeting).hint("merge"), meeting)
 
 
 def _unit_vector(vector: Column) -> Column:
