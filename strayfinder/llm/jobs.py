@@ -98,10 +98,10 @@ def shingle_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
     """Per document: the number and digest of its SentencePiece ids, and the digest of the text decoded from them."""
     pieces = SentencePieces(spark, vocabulary_path(model))
-    encoded = load(spark, data_dir, "documents").select("doc_id", pieces.encode("text").alias("ids"))
-    return encoded.select(
+    coded = load(spark, data_dir, "documents").select("doc_id", pieces.round_trip("text").alias("trip"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("ARRAY<STRING>")), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("trip.ids").cast("ARRAY<STRING>")), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )

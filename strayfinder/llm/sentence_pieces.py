@@ -45,6 +45,16 @@ class SentencePieces:
         given = F.coalesce(ids, F.array()).cast("ARRAY<INT>")
         return map_column(given, lambda rows: codec.value.decode(rows), "STRING", _IDS_PER_SLICE)
 
+    def round_trip(self, text: Column | str, add_end: bool = True) -> Column:
+        """A text's ``ids`` and the text ``decoded`` from them. One Python worker does both, which saves memory."""
+        codec = self._codec
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts, add_end)
+            return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["ids", "decoded"])
+
+        return map_column(text_or_empty(text), both, "STRUCT<ids: ARRAY<INT>, decoded: STRING>")
+
 
 def merge_symbols(word: str, scores: dict[str, float]) -> list[str]:
     """Starting from single characters, merge the adjacent pair that forms the best piece until none forms one.
