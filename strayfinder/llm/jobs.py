@@ -17,6 +17,7 @@ from strayfinder.llm.sentence_pieces import SentencePieces
 from strayfinder.llm.warc.reader import read_archives, resolve_revisits
 from strayfinder.llm.warc.writer import write_archives
 from strayfinder.sources.scratch import scratch_path
+from strayfinder.sources.sizes import spread
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 2
@@ -49,7 +50,7 @@ def licence_scan(spark: SparkSession, data_dir: str, licence_dir: str | None = N
     catalogue = built_in_licences(spark)
     if licence_dir:
         catalogue = catalogue.unionByName(read_licences(spark, licence_dir))
-    found = scan_licences(load(spark, data_dir, "documents"), catalogue)
+    found = scan_licences(_texts_on_all_cores(spark, data_dir), catalogue)
     return found.withColumn("notices", F.array_join("notices", ","))
 
 
@@ -98,10 +99,15 @@ def shingle_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
     """Per document: the number and digest of its SentencePiece ids, and the digest of the text decoded from them."""
     pieces = SentencePieces(spark, vocabulary_path(model))
-    coded = load(spark, data_dir, "documents").select("doc_id", pieces.round_trip("text").alias("trip"))
+    coded = _texts_on_all_cores(spark, data_dir).select("doc_id", pieces.round_trip("text").alias("trip"))
     return coded.select(
         "doc_id",
         F.size("trip.ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("trip.ids").cast("ARRAY<STRING>")), 256).alias("ids_sha256"),
         F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _texts_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' texts, for costly work on each. A table too small to be read in parallel is shared out first."""
+    return spread(load(spark, data_dir, "documents").select("doc_id", "text"), "doc_id", effort=20)
