@@ -12,7 +12,7 @@ from strayfinder.llm.arrays import offsets_of, opens_run
 from strayfinder.session import show_library_to_workers
 
 # A slice holds about this many bytes or list elements. A longer value is never cut; it ends its slice.
-SLICE_SIZE = 4_000_000
+SLICE_SIZE = 2_500_000
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
@@ -32,6 +32,7 @@ def map_column(
         for batch in batches:
             for rows in slices(batch, slice_size):
                 yield work(batch[rows])
+            pa.default_memory_pool().release_unused()
 
     show_library_to_workers(SparkSession.active())
     # Marked so only to keep the optimizer from repeating the call wherever its result is used.
@@ -42,8 +43,13 @@ def map_partitions(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes from the batches of each partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
     show_library_to_workers(frame.sparkSession)
-    return frame.mapInArrow(work, schema)
+    return frame.mapInArrow(run, schema)
 
 
 def map_groups(frame: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

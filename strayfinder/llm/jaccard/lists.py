@@ -20,7 +20,7 @@ from strayfinder.llm.batches import map_partitions, shuffle_partitions, slices
 from strayfinder.llm.jaccard.shingles import shingle_sets
 
 # One task builds the lists of about this much text, which takes it ten times as much memory.
-BUCKET_TEXT_BYTES = 16_000_000
+BUCKET_TEXT_BYTES = 12_000_000
 
 # Records are shuffled in bundles: one row holds all that a slice of texts has of one kind for one bucket. A posting
 # is eight bytes: the low bits of its shingle's hash (the high ones chose the bucket) and its text's place in the slice.
@@ -105,6 +105,7 @@ def _fold(batches: Batches, buckets: int) -> Batches:
     if not parts:
         return
     shingles, texts = map(np.concatenate, zip(*parts))
+    parts.clear()
     order = np.argsort(shingles)
     lengths = np.diff(np.flatnonzero(opens_run(shingles[order])), append=len(order))
     texts, lengths = texts[order[np.repeat(lengths > 1, lengths)]], lengths[lengths > 1]

@@ -81,7 +81,8 @@ class _TrainingStep:
         segments = Segments([line for line, _ in examples])
         by_length = [segments.candidates(length) for length in _LENGTHS]
         features = np.concatenate([segments.features(first, length) for first, length in zip(by_length, _LENGTHS)])
-        self.used, self._features = np.unique(features.T, return_inverse=True)
+        self.used, places = np.unique(features.T, return_inverse=True)
+        self._features = places.astype(np.min_scalar_type(len(self.used)))
         first, self._length = np.concatenate(by_length), np.repeat(_LENGTHS, list(map(len, by_length)))
         self._line = segments.lines[first]
         self._first = first - segments.offsets[self._line]
@@ -89,7 +90,7 @@ class _TrainingStep:
 
         extents = (self._line, segments.starts[first], segments.ends[first + self._length - 1])
         rows = {extent: row for row, extent in enumerate(zip(*(column.tolist() for column in extents)))}
-        self._truth = np.zeros((len(first), len(kinds)))
+        self._truth = np.zeros((len(first), len(kinds)), np.int8)
         for line, (_, spans) in enumerate(examples):
             for kind, start, end in spans:
                 if (line, start, end) in rows:
