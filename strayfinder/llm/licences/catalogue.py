@@ -1,4 +1,4 @@
-"""Tables of known licence texts, with the columns ``licence`` and ``text``."""
+"""Tables of known licences, with the columns ``licence`` and ``digest``, that of one canonical wording."""
 
 import json
 from importlib import resources
@@ -6,6 +6,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayfinder.llm.licences.canonical import canonical_digest
+
 # For each family of SPDX identifiers: the names by which notices call it, and its versions.
 _FAMILIES = {
     "AGPL": (["GNU Affero General Public License", "GNU AGPL", "AGPL"], ["3.0"]),
@@ -33,24 +35,40 @@ _NOTICE_OPENINGS = [
 ] + ["SPDX-License-Identifier:", "License:"]
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-_CATALOGUE_TYPE = "ARRAY<STRUCT<licence: STRING, text: STRING>>"
+# What follows these words in a licence is advice on applying it, which many copies leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_TEXTS_TYPE = "ARRAY<STRUCT<licence: STRING, text: STRING>>"
 
 
 def built_in_licences(spark: SparkSession) -> DataFrame:
-    """The short licences in ``texts``, with and without their title, and the usual one-line notices of many more."""
-    whole = [(ALL_RIGHTS_RESERVED, "All rights reserved.")]
-    for file in resources.files(__package__).joinpath("texts").iterdir():
+    """The short licences in ``texts``, with and without their title, some long ones, and the usual one-line notices.
+
+    Of the long licences only the digests are kept, as ``read_licences`` gives them for the published texts.
+    """
+    package, whole = resources.files(__package__), [(ALL_RIGHTS_RESERVED, "All rights reserved.")]
+    for file in package.joinpath("texts").iterdir():
         text = file.read_text(encoding="utf-8")
         whole += [(file.name.removesuffix(".txt"), wording) for wording in (text, text.partition("\n")[2])]
     opened = _table(spark, _licence_names()).withColumn("opening", F.explode(F.lit(_NOTICE_OPENINGS)))
-    return _table(spark, whole).union(opened.select("licence", F.concat_ws(" ", "opening", "text")))
+    texts = _table(spark, whole).union(opened.select("licence", F.concat_ws(" ", "opening", "text")))
+    long = [line.split() for line in package.joinpath("long_digests.txt").read_text(encoding="utf-8").splitlines()]
+    return catalogue_of(texts).union(_table(spark, long))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences in a folder with one text file each, such as the SPDX list. The file's name names the licence."""
     files = spark.read.text(folder, wholetext=True)
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
-    return files.select(name.alias("licence"), F.col("value").alias("text"))
+    return catalogue_of(files.select(name.alias("licence"), F.col("value").alias("text")))
+
+
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """From rows of ``licence`` and ``text``, each text's digests: whole, and without the advice after its terms."""
+    terms = F.substring_index("text", _END_OF_TERMS, 1)
+    endings = F.array("text", terms, F.concat(terms, F.lit(_END_OF_TERMS)))
+    wording = F.explode(F.when(F.col("text").contains(_END_OF_TERMS), endings).otherwise(F.array("text")))
+    wordings = texts.select("licence", wording.alias("wording"))
+    return wordings.select("licence", canonical_digest(F.col("wording")).alias("digest"))
 
 
 def _licence_names() -> list[tuple[str, str]]:
@@ -69,4 +87,4 @@ def _licence_names() -> list[tuple[str, str]]:
 
 def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
     listed = F.lit(json.dumps([{"licence": licence, "text": text} for licence, text in rows]))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, _CATALOGUE_TYPE)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, _TEXTS_TYPE)))

@@ -20,15 +20,14 @@ def scan_licences(
     text: str = "text",
     broadcast_digests: int = BROADCAST_DIGESTS,
 ) -> DataFrame:
-    """Match every entire text, and every entire line of it, to a ``catalogue`` of ``licence`` and ``text``.
+    """Match every entire text, and every entire line of it, to a ``catalogue`` of ``licence`` and ``digest``.
 
     Returns the key, the text's ``canonical_sha256``, the ``licence`` that the entire text is (or null), and the
     sorted ``notices``: the licences that single lines state. Other columns are ignored. Rows with the same key, null
     included, and the same canonical text give one row. Null and empty texts match nothing. If several licences have
     one canonical text, the first by name counts.
     """
-    known = catalogue.select("licence", canonical_digest(F.col("text")).alias("digest"))
-    known = known.where(F.col("digest") != canonical_digest(F.lit("")))
+    known = catalogue.where(F.col("digest") != canonical_digest(F.lit("")))
     known = materialize(known.groupBy("digest").agg(F.min("licence").alias("licence")))
 
     texts = documents.select(quoted(key), text_or_empty(quoted(text))).toDF("key", "text")

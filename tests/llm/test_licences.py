@@ -2,6 +2,7 @@
 
 import textwrap
 from importlib import resources
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,18 @@ from pyspark.sql import functions as F
 from strayfinder.llm.corpus import load
 from strayfinder.llm.jobs import licence_scan
 from strayfinder.llm.licences.canonical import canonical_text
-from strayfinder.llm.licences.catalogue import built_in_licences, read_licences
+from strayfinder.llm.licences.catalogue import built_in_licences, catalogue_of, read_licences
 from strayfinder.llm.licences.scan import scan_licences
 from tests.comparing import assert_rows, rows_of, sample_tables
 from tests.llm.texts import ODD_TEXTS
 
+# Debian and its relatives install the published texts of the long licences, under these names.
+PUBLISHED = Path("/usr/share/common-licenses")
+LONG_LICENCES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+}
+
 
 def body(licence):
     text = resources.files("strayfinder.llm.licences").joinpath("texts", f"{licence}.txt").read_text()
@@ -50,10 +58,29 @@ def test_restyled_licences_match_and_changed_ones_do_not(spark, documents, broad
     assert_rows(found.drop("canonical_sha256"), [(number, *case[1:]) for number, case in enumerate(cases)])
 
 
+@pytest.mark.skipif(not all((PUBLISHED / name).exists() for name in LONG_LICENCES), reason="needs the published texts")
+def test_long_licences_match_in_any_style_unless_a_word_is_changed(spark, documents):
+    cases = []
+    for name, licence in LONG_LICENCES.items():
+        text = (PUBLISHED / name).read_text()
+        restyled = textwrap.indent(text.replace("License", "Licence").upper(), " * ").replace("\n", "\r\n")
+        cases += [(text, licence), (f"Copyright 2020 Jane Roe\n{restyled}", licence)]
+        cases += [(text.partition("END OF TERMS")[0], licence), (text.replace(" not ", " "), None)]
+    found = scan_licences(documents([text for text, _ in cases]), built_in_licences(spark))
+    assert_rows(found.select("doc_id", "licence"), [(number, case[1]) for number, case in enumerate(cases)])
+
+
+def test_only_the_advice_after_the_terms_may_be_left_out(table, documents):
+    parts = ["Do as you like.", "Keep this note.", "END OF TERMS AND CONDITIONS", "How to apply it:", "copy it."]
+    catalogue = catalogue_of(table("licence STRING, text STRING", [("Own", "\n".join(parts)), ("Null", None)]))
+    found = scan_licences(documents([" ".join(parts[:count]) for count in range(6)]), catalogue)
+    assert_rows(found.select("doc_id", "licence"), enumerate([None, None, "Own", "Own", None, "Own"]))
+
+
 def test_an_own_catalogue_with_ties_and_repeats(spark, table, documents, tmp_path):
     for name, text in {"Own-B": "Do as you like.", "Own-A": "do as you LIKE", "Blank": " "}.items():
         (tmp_path / f"{name}.txt").write_text(text)
-    catalogue = read_licences(spark, str(tmp_path)).union(table("licence STRING, text STRING", [("Null", None)]))
+    catalogue = read_licences(spark, str(tmp_path)).union(table("licence STRING, digest STRING", [("Null", None)]))
     found = scan_licences(documents(["Do as you like!"] * 3 + [""], [1, 1, None, 2]), catalogue)
     assert_rows(found.select("doc_id", "licence"), [(1, "Own-A"), (None, "Own-A"), (2, None)])
     assert scan_licences(documents([]), catalogue).collect() == []
