@@ -11,18 +11,25 @@ from pyspark.sql import functions as F
 
 from strayfinder.llm.embeddings.cover_tree import MARGIN
 from strayfinder.operators.joins import lookup_join
+from strayfinder.operators.ranking import number_rows
 from strayfinder.sources.scratch import materialize
 
 _MOST_CHILDREN = 32
 
+# A shelf has as many cells as hold this many coordinates when they are full, within these bounds.
+_SHELF_COORDINATES = 1 << 22
+_FEWEST_ON_SHELF, _MOST_ON_SHELF = 2, 8
+
 
 def split_into_cells(points: DataFrame, reach: float, cell_points: int) -> tuple[DataFrame, DataFrame]:
     """Give each distinct ``unit`` vector, which has a ``digest``, a ``cell`` of at most ``cell_points`` points.
 
-    Also returns the ``left`` and ``right`` cell of every pair that could hold two points within ``reach``, each
-    pair once. Vectors of one length have one root, so those of different lengths never meet.
+    A point's ``lineage`` lists the cells from the root down to its own. Also returns the ``left`` and ``right`` cell
+    of every pair that could hold two points within ``reach``, each pair once. Vectors of one length have one root,
+    which is named by that length, so those of different lengths never meet.
     """
-    points = materialize(points.withColumns({"cell": F.size("unit").cast("long"), "distance": F.lit(0.0)}))
+    root = F.size("unit").cast("long")
+    points = materialize(points.withColumns({"cell": root, "lineage": F.array(root), "distance": F.lit(0.0)}))
     cells = materialize(points.groupBy("cell").count())
     pairs = cells.selectExpr("cell AS left", "cell AS right")
     for level in itertools.count():
@@ -36,6 +43,24 @@ def split_into_cells(points: DataFrame, reach: float, cell_points: int) -> tuple
         pairs = materialize(_child_pairs(pairs, cells, reach))
 
 
+def plan_meetings(points: DataFrame, pairs: DataFrame, cell_points: int) -> DataFrame:
+    """Each ``meeting`` that a ``cell`` is needed in, with the ``partners`` that it is searched against there.
+
+    Cells that follow one another in the tree share a shelf, and all pairs between two shelves make one meeting. So a
+    cell is sent once for a whole shelf of partners, and no meeting holds more than two shelves.
+    """
+    cells = points.select("cell", "lineage", F.col("lineage")[0].alias("length")).distinct()
+    fitting = F.floor(_SHELF_COORDINATES / (F.col("length") * cell_points))
+    width = F.greatest(F.least(fitting, F.lit(_MOST_ON_SHELF)), F.lit(_FEWEST_ON_SHELF))
+    shelves = number_rows(cells, ["length"], ["lineage"], "place")
+    shelves = materialize(shelves.select("cell", F.xxhash64("length", F.floor(F.col("place") / width)).alias("shelf")))
+    for side in ("left", "right"):
+        pairs = lookup_join(pairs, shelves.toDF(side, f"{side}_shelf"), [side], "inner")
+    meeting = F.xxhash64(F.sort_array(F.array("left_shelf", "right_shelf"))).alias("meeting")
+    needs = pairs.select(meeting, F.expr("stack(2, left, right, right, NULL) AS (cell, partner)"))
+    return needs.groupBy("meeting", "cell").agg(F.collect_list("partner").alias("partners"))
+
+
 def _descend(points: DataFrame, splits: DataFrame, level: int) -> DataFrame:
     """Move the points of the cells in ``splits`` to the nearest of that many of their own, drawn by hash."""
     draw = F.xxhash64("digest", F.lit(level))
@@ -49,7 +74,8 @@ def _descend(points: DataFrame, splits: DataFrame, level: int) -> DataFrame:
 
     placed = lookup_join(points, choices, ["cell"]).withColumn("nearest", F.array_min(F.transform("choices", rank)))
     moves = {name: F.coalesce(f"nearest.{name}", name) for name in ("cell", "distance")}
-    return placed.withColumns({"parent": F.col("cell"), **moves}).drop("choices", "nearest")
+    lineage = F.array_compact(F.array_append("lineage", F.col("nearest.cell")))
+    return placed.withColumns({"parent": F.col("cell"), "lineage": lineage, **moves}).drop("choices", "nearest")
 
 
 def _child_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:

@@ -13,6 +13,8 @@ MARGIN = 1e-6
 
 _ROWS_AT_ONCE = 256
 _PAIRS_AT_ONCE = 500_000
+# A search starts here, so that the roots too may be dropped or paired whole.
+_ABOVE_ROOT = -1
 
 
 class CoverTree(NamedTuple):
@@ -30,8 +32,14 @@ class CoverTree(NamedTuple):
 
     def below(self, node: int) -> np.ndarray:
         """A node's children, or the node itself if it is a leaf."""
+        if node == _ABOVE_ROOT:
+            return np.array([0])
         return np.arange(self.children[node], self.children[node + 1]) if self.sizes[node] > 1 else np.array([node])
 
+    def runs(self, nodes: np.ndarray) -> np.ndarray:
+        """Where the points of these nodes start, and in a second row where they end."""
+        return np.array([self.firsts[nodes], self.firsts[nodes] + self.sizes[nodes]])
+
 
 def distance_at(cosine: float | np.ndarray) -> float | np.ndarray:
     """The distance between two unit vectors with that cosine."""
@@ -61,12 +69,22 @@ def build_tree(points: np.ndarray, min_cosine: float) -> tuple[CoverTree, np.nda
 
 
 def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every pair of a left and a right point with at least that cosine, as their places, a bounded number at a time.
+    """Every pair of a left and a right point with at least that cosine, as their places, a bounded number at a time."""
+    for (starts, ends), others in close_runs(left, right, min_cosine):
+        points, (firsts, lasts) = ranges(starts, ends - starts), np.repeat(others, ends - starts, axis=1)
+        cuts = np.flatnonzero(opens_run(offsets_of(lasts - firsts)[:-1] // _PAIRS_AT_ONCE))[1:]
+        for some, first, size in np.split(np.array([points, firsts, lasts - firsts]), cuts, axis=1):
+            yield np.repeat(some, size), ranges(first, size)
+
+
+def close_runs(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``runs`` of the pairs of nodes whose points all have at least that cosine. No two points meet twice.
 
     Both trees are descended together. Two nodes whose centres are further apart than the sought distance plus both
-    radii are dropped, and two that are nearer than it less both radii are paired whole.
+    radii are dropped, and two that are nearer than it less both radii are paired whole. If a tree is searched against
+    itself, the two runs of a pair are either the same or apart.
     """
-    reach, waiting = distance_at(min_cosine), [(0, 0)]
+    reach, waiting = distance_at(min_cosine), [(_ABOVE_ROOT, _ABOVE_ROOT)]
     while waiting:
         left_node, right_node = waiting.pop()
         lefts, columns = left.below(left_node), right.below(right_node)
@@ -82,7 +100,7 @@ def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterato
             undecided = ~leaves & ~whole & (gaps - slack <= reach)
             waiting += zip(ones[undecided].tolist(), others[undecided].tolist())
             if whole.any():
-                yield from _members(left, right, ones[whole], others[whole])
+                yield left.runs(ones[whole]), right.runs(others[whole])
 
 
 def _cover(points: np.ndarray, members: np.ndarray, radius: float) -> list[np.ndarray]:
@@ -96,12 +114,3 @@ def _cover(points: np.ndarray, members: np.ndarray, radius: float) -> list[np.nd
                 uncovered[covered] = False
                 parts.append(members[covered])
     return parts
-
-
-def _members(
-    left: CoverTree, right: CoverTree, ones: np.ndarray, others: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    points, others = ranges(left.firsts[ones], left.sizes[ones]), np.repeat(others, left.sizes[ones])
-    cuts = np.flatnonzero(opens_run(offsets_of(right.sizes[others])[:-1] // _PAIRS_AT_ONCE))[1:]
-    for some, nodes in zip(np.split(points, cuts), np.split(others, cuts)):
-        yield np.repeat(some, right.sizes[nodes]), ranges(right.firsts[nodes], right.sizes[nodes])

@@ -1,6 +1,8 @@
 """Linking the rows of a table whose vectors have a high cosine."""
 
+import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import quoted
 from strayfinder.llm.batches import map_groups, map_partitions, shuffle_partitions
-from strayfinder.llm.embeddings.cells import split_into_cells
-from strayfinder.llm.embeddings.cover_tree import CoverTree, build_tree, close_pairs, distance_at
+from strayfinder.llm.embeddings.cells import plan_meetings, split_into_cells
+from strayfinder.llm.embeddings.cover_tree import CoverTree, build_tree, close_pairs, close_runs, distance_at
 from strayfinder.llm.expressions import once
 from strayfinder.llm.links import NODE_TYPE, TALLY_SCHEMA, LinkTally, distinct_contents, with_classes
 from strayfinder.operators.joins import lookup_join
@@ -19,13 +21,20 @@ from strayfinder.sources.scratch import materialize
 MIN_COSINE = 0.9
 CELL_POINTS = 4096
 
-_PAIRS_PER_LANE = 8
 _TREE_ARRAYS = {"points": "f8", "firsts": "i8", "sizes": "i8", "radii": "f8", "children": "i8"}
 _TREE_SCHEMA = ", ".join(
     ["cell BIGINT", f"nodes ARRAY<{NODE_TYPE}>", "copies ARRAY<BIGINT>", *(f"{name} BINARY" for name in _TREE_ARRAYS)]
 )
 
 
+class _Cell(NamedTuple):
+    """A cell's tree, and the node and the number of copies of each of its points."""
+
+    tree: CoverTree
+    nodes: pa.Array
+    copies: np.ndarray
+
+
 def cosine_classes(
     embeddings: DataFrame,
     key: str = "vec_id",
@@ -42,14 +51,11 @@ def cosine_classes(
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, copies, pairs in _traversals(batches, min_cosine):
-            links = LinkTally(nodes, copies)
-            for left, right in pairs:
-                links.add(left, right)
-            yield from links.rows().to_batches()
-
-    members, points, tree_pairs = _trees_within_reach(embeddings, key, vector, min_cosine, cell_points)
-    tallies = map_partitions(tree_pairs, tally, TALLY_SCHEMA)
+        for one, other in _cell_pairs(batches):
+            yield from _links(one, other, min_cosine).rows().to_batches()
+
+    members, points, meetings = _trees_within_reach(embeddings, key, vector, min_cosine, cell_points)
+    tallies = map_partitions(meetings, tally, TALLY_SCHEMA)
     classes = with_classes(members.drop("unit"), points.select("digest", "node", "copies"), tallies)
     return classes.select(F.col("id").alias(key), "n_links", "component_id", F.expr("id <=> component_id AS kept"))
 
@@ -67,36 +73,27 @@ def cosine_pairs(
     """
 
     def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, _, pairs in _traversals(batches, min_cosine):
-            ids = nodes.field("id").to_numpy()
-            for left, right in pairs:
-                yield pa.record_batch(list(np.sort([ids[left], ids[right]], axis=0)), names=["left_id", "right_id"])
+        for one, other in _cell_pairs(batches):
+            for left, right in close_pairs(one.tree, other.tree, min_cosine):
+                ids = np.sort([one.nodes.field("id").to_numpy()[left], other.nodes.field("id").to_numpy()[right]], 0)
+                yield pa.record_batch(list(ids[:, (left < right) | (one is not other)]), names=["left_id", "right_id"])
 
-    tree_pairs = _trees_within_reach(embeddings, key, vector, min_cosine, cell_points)[2]
-    return map_partitions(tree_pairs, listing, "left_id BIGINT, right_id BIGINT")
+    meetings = _trees_within_reach(embeddings, key, vector, min_cosine, cell_points)[2]
+    return map_partitions(meetings, listing, "left_id BIGINT, right_id BIGINT")
 
 
 def _trees_within_reach(
     embeddings: DataFrame, key: str, vector: str, min_cosine: float, cell_points: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All rows, their distinct directions, and the pairs of cells' trees that are left to search."""
+    """All rows, their distinct directions, and the cells' trees that are left to search, meeting by meeting."""
     units = embeddings.select(F.col(quoted(key)).cast("long"), _unit_vector(F.col(quoted(vector)))).toDF("id", "unit")
     members = materialize(units.withColumn("digest", F.unhex(F.md5(F.col("unit").cast("string")))))
     points = distinct_contents(members, F.first("unit").alias("unit"))
     points, pairs = split_into_cells(points, float(distance_at(min_cosine)), cell_points)
     cells = points.select("cell", "digest", "node", "copies", "unit")
     trees = materialize(map_groups(cells, ["cell"], lambda cell: _tree_row(cell, min_cosine), _TREE_SCHEMA))
-    return members, points, _with_trees(pairs, trees.select("cell", F.struct("*")))
-
-
-def _with_trees(pairs: DataFrame, trees: DataFrame) -> DataFrame:
-    """Give each pair of cells its trees ``one`` and ``other``. A cell with many partners meets them in many lanes."""
-    lanes = pairs.groupBy("right").agg(F.ceil(F.count("*") / _PAIRS_PER_LANE).alias("lanes"))
-    pairs = materialize(lookup_join(pairs, lanes, ["right"]).withColumn("lane", F.pmod(F.xxhash64("left"), "lanes")))
-    meeting, tasks = ["right", "lane"], shuffle_partitions(pairs)
-    visitors = lookup_join(pairs, trees.toDF("left", "one"), ["left"], "inner")
-    hosts = lookup_join(pairs.select(*meeting).distinct(), trees.toDF("right", "other"), ["right"], "inner")
-    return visitors.repartition(tasks, *meeting).join(hosts.repartition(tasks, *meeting).hint("merge"), meeting)
+    meetings = lookup_join(materialize(plan_meetings(points, pairs, cell_points)), trees, ["cell"], "inner")
+    return members, points, meetings.repartition(shuffle_partitions(trees), "meeting").sortWithinPartitions("meeting")
 
 
 def _unit_vector(vector: Column) -> Column:
@@ -127,18 +124,27 @@ def _tree_row(cell: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"cell": cell["cell"][:1], "nodes": nodes, "copies": copies, **arrays})
 
 
-def _traversals(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[tuple]:
-    """For each pair of trees: the nodes of both, their numbers of copies, and the close pairs as places among them."""
-    for one, other in (pair for batch in batches for pair in zip(batch["one"], batch["other"])):
-        pairs = close_pairs(_tree(one), _tree(other), min_cosine)
-        if one["cell"] == other["cell"]:
-            rows, pairs = [one], ((left[left < right], right[left < right]) for left, right in pairs)
+def _cell_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Cell, _Cell]]:
+    """The pairs of cells to search. The trees of only one meeting are held at a time."""
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for _, attending in itertools.groupby(rows, lambda row: row["meeting"].as_py()):
+        present = {row["cell"].as_py(): (_cell(row), row["partners"].as_py()) for row in attending}
+        yield from ((cell, present[partner][0]) for cell, partners in present.values() for partner in partners)
+
+
+def _links(one: _Cell, other: _Cell, min_cosine: float) -> LinkTally:
+    """The links between two cells, or within one. Nodes that are paired whole cost their sizes, not their product."""
+    cells = [one] if one is other else [one, other]
+    links = LinkTally(pa.concat_arrays([cell.nodes for cell in cells]), np.concatenate([cell.copies for cell in cells]))
+    for left, right in close_runs(one.tree, other.tree, min_cosine):
+        if one is other:
+            links.add_runs(left[:, left[0] <= right[0]], right[:, left[0] <= right[0]])
         else:
-            rows, pairs = [one, other], ((left, right + len(one["nodes"])) for left, right in pairs)
-        nodes, copies = (pa.concat_arrays([row[name].values for row in rows]) for name in ("nodes", "copies"))
-        yield nodes, copies.to_numpy(), pairs
+            links.add_runs(left, right + len(one.nodes))
+    return links
 
 
-def _tree(row: pa.StructScalar) -> CoverTree:
+def _cell(row: pa.StructScalar) -> _Cell:
     tree = CoverTree(**{name: np.frombuffer(row[name].as_buffer(), kind) for name, kind in _TREE_ARRAYS.items()})
-    return tree._replace(points=tree.points.reshape(len(row["nodes"]), -1))
+    nodes, copies = row["nodes"].values, row["copies"].values.to_numpy()
+    return _Cell(tree._replace(points=tree.points.reshape(len(nodes), -1)), nodes, copies)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from strayfinder.llm.arrays import offsets_of
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.scratch import materialize
 
@@ -30,11 +31,19 @@ class LinkTally:
         """Record links between the nodes at these places. Each link must be given once."""
         np.add.at(self._links, left, self._copies[right])
         np.add.at(self._links, right, self._copies[left])
-        while (apart := self._roots[left] != self._roots[right]).any():
-            left, right = self._roots[left[apart]], self._roots[right[apart]]
-            np.minimum.at(self._roots, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(higher := self._roots[self._roots], self._roots):
-                self._roots = higher
+        self._unite(left, right)
+
+    def add_runs(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Link all nodes of each left run of places with all of its right run, without going through the pairs.
+
+        Each side is a row of starts and a row of ends. The two runs of a pair must be either the same or apart.
+        """
+        before, same = offsets_of(self._copies), left[0] == right[0]
+        self._links += self._covering(left, before[right[1]] - before[right[0]])
+        self._links += self._covering(right, (before[left[1]] - before[left[0]]) * ~same)
+        self._links -= self._covering(left, same) * self._copies
+        followed = np.flatnonzero(self._covering(np.hstack([left, right]) - [[0], [1]], 1))
+        self._unite(np.append(left[0], followed), np.append(right[0], followed + 1))
 
     def rows(self) -> pa.Table:
         """One row of ``TALLY_SCHEMA`` for each node with a link."""
@@ -42,6 +51,20 @@ class LinkTally:
         roots = self._nodes.take(self._roots[linked])
         return pa.table({"node": self._nodes.take(linked), "n_links": self._links[linked], "root": roots})
 
+    def _covering(self, runs: np.ndarray, weights: np.ndarray | int) -> np.ndarray:
+        """For each node, the summed weights of the runs that it lies in."""
+        steps = np.zeros(len(self._links) + 1, np.int64)
+        np.add.at(steps, runs[0], weights)
+        np.subtract.at(steps, runs[1], weights)
+        return np.cumsum(steps[:-1])
+
+    def _unite(self, left: np.ndarray, right: np.ndarray) -> None:
+        while (apart := self._roots[left] != self._roots[right]).any():
+            left, right = self._roots[left[apart]], self._roots[right[apart]]
+            np.minimum.at(self._roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(higher := self._roots[self._roots], self._roots):
+                self._roots = higher
+
 
 def distinct_contents(members: DataFrame, *aggregates: Column) -> DataFrame:
     """From rows with an ``id`` and a ``digest``: each digest with its ``node`` and its number of ``copies``."""

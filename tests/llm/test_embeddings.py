@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from strayfinder.llm.embeddings.cells import split_into_cells
-from strayfinder.llm.embeddings.cover_tree import build_tree, close_pairs
+from strayfinder.llm.embeddings.cells import plan_meetings, split_into_cells
+from strayfinder.llm.embeddings.cover_tree import build_tree, close_pairs, close_runs
 from strayfinder.llm.embeddings.dedup import cosine_classes, cosine_pairs
-from strayfinder.llm.links import smallest_reachable
+from strayfinder.llm.links import LinkTally, smallest_reachable
 from tests.comparing import assert_rows
 from tests.llm.texts import classes_by_brute_force
 
@@ -42,6 +43,32 @@ def test_a_tree_is_nested_covering_and_separated():
         assert nearest > max(tree.radii[node] / 2 - 1e-6, tree.radii[children].max())
 
 
+def test_a_tight_group_is_paired_whole():
+    points = 1 + np.random.default_rng(0).normal(size=(3000, 64)) / 20
+    tree = build_tree(points / np.linalg.norm(points, axis=1, keepdims=True), 0.9)[0]
+    assert np.array_equal(list(close_runs(tree, tree, 0.9)), [[[[0], [3000]], [[0], [3000]]]])
+
+
+def test_runs_are_tallied_like_their_pairs():
+    runs = [((0, 3), (0, 3)), ((0, 3), (5, 7)), ((3, 4), (3, 4)), ((7, 9), (9, 10)), ((11, 12), (1, 2))]
+    pairs = {tuple(sorted((a, b))) for left, right in runs for a in range(*left) for b in range(*right) if a != b}
+    by_runs, by_pairs = (LinkTally(pa.array(range(12)), 2 ** np.arange(12)) for _ in range(2))
+    by_runs.add_runs(*np.transpose(runs, (1, 2, 0)))
+    by_pairs.add(*np.transpose(list(pairs)))
+    assert by_runs.rows() == by_pairs.rows()
+
+
+def test_meetings_hold_each_pair_once_and_send_a_cell_once_per_shelf(table):
+    vectors = np.random.default_rng(0).normal(size=(400, 32))
+    rows = [(str(number).encode(), (row / np.linalg.norm(row)).tolist()) for number, row in enumerate(vectors)]
+    points, pairs = split_into_cells(table("digest BINARY, unit ARRAY<DOUBLE>", rows), 0.5, 20)
+    needs, expected = plan_meetings(points, pairs, 20).collect(), pairs.collect()
+    present = {(need.meeting, need.cell) for need in needs}
+    assert sorted((need.cell, partner) for need in needs for partner in need.partners) == sorted(expected)
+    assert all((need.meeting, partner) in present for need in needs for partner in need.partners)
+    assert np.unique_counts([need.meeting for need in needs]).counts.max() <= 16 and len(needs) < len(expected) / 3
+
+
 def test_classes_over_many_cells_equal_brute_force(table):
     points = clustered(400, 12)
     points = np.vstack([points, points[:20] * 3, np.tile(points[30], (200, 1))])
