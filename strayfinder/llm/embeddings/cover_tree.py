@@ -87,13 +87,7 @@ def close_runs(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator
     reach, waiting = distance_at(min_cosine), [(_ABOVE_ROOT, _ABOVE_ROOT)]
     while waiting:
         left_node, right_node = waiting.pop()
-        lefts, columns = left.below(left_node), right.below(right_node)
-        centres = right.points[right.firsts[columns]].T
-        for rows in np.split(lefts, range(_ROWS_AT_ONCE, len(lefts), _ROWS_AT_ONCE)):
-            cosines = left.points[left.firsts[rows]] @ centres
-            widest = reach + left.radii[rows] + right.radii[columns].max() + MARGIN
-            row, column = np.divmod(np.flatnonzero(cosines >= 1 - widest[:, None] ** 2 / 2), len(columns))
-            ones, others, cosines = rows[row], columns[column], cosines[row, column]
+        for ones, others, cosines in _near_nodes(left, right, left.below(left_node), right.below(right_node), reach):
             gaps, slack = distance_at(cosines), left.radii[ones] + right.radii[others] + MARGIN
             leaves = (left.sizes[ones] == 1) & (right.sizes[others] == 1)
             whole = np.where(leaves, cosines >= min_cosine, gaps + slack <= reach)
@@ -103,6 +97,38 @@ def close_runs(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator
                 yield left.runs(ones[whole]), right.runs(others[whole])
 
 
+def _near_nodes(
+    left: CoverTree, right: CoverTree, lefts: np.ndarray, rights: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of these nodes that one comparison cannot rule out, with the cosines of their centres.
+
+    The comparison assumes the largest radius on the right, so leaves, which have none, are taken separately.
+    """
+    is_leaf = right.sizes[rights] == 1
+    for columns in filter(len, (rights[is_leaf], rights[~is_leaf])):
+        least = 1 - (reach + left.radii[lefts] + right.radii[columns].max() + MARGIN) ** 2 / 2
+        ones, others = left.points[left.firsts[lefts]], right.points[right.firsts[columns]]
+        for row, column, cosines in _cosines_reaching(ones, others, least[:, None]):
+            yield lefts[row], columns[column], cosines
+
+
+def _cosines_reaching(
+    ones: np.ndarray, others: np.ndarray, least: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The row, the column and the value of every cosine that reaches its row's bound, in double precision.
+
+    Single precision is twice as fast, and first rules out the rows that fall short by more than it can be wrong.
+    """
+    rough, error = others.astype(np.float32).T, (others.shape[1] + 4) * np.finfo(np.float32).eps
+    step = max(_PAIRS_AT_ONCE // len(others), 1)
+    for rows in np.split(np.arange(len(ones)), range(step, len(ones), step)):
+        rows = rows[(ones[rows].astype(np.float32) @ rough).max(axis=1) >= least[rows, 0] - error]
+        if len(rows):
+            cosines = ones[rows] @ others.T
+            row, column = np.divmod(np.flatnonzero(cosines >= least[rows]), len(others))
+            yield rows[row], column, cosines[row, column]
+
+
 def _cover(points: np.ndarray, members: np.ndarray, radius: float) -> list[np.ndarray]:
     """Take each member that no earlier centre covers as a centre, with the uncovered members within the radius."""
     vectors, uncovered, parts = points[members], np.ones(len(members), bool), []

@@ -43,6 +43,16 @@ def test_a_tree_is_nested_covering_and_separated():
         assert nearest > max(tree.radii[node] / 2 - 1e-6, tree.radii[children].max())
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 1536])
+def test_cosines_within_single_precision_of_the_threshold_are_told_apart(dimensions):
+    for seed in range(20):
+        along, across = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, 2)))[0].T
+        for cosine in (0.9 - 1e-12, 0.9 + 1e-12):
+            turned = cosine * along + math.sqrt(1 - cosine**2) * across
+            left, right = (build_tree(point[None], 0.9)[0] for point in (along, turned))
+            assert len(list(close_pairs(left, right, 0.9))) == (cosine > 0.9)
+
+
 def test_a_tight_group_is_paired_whole():
     points = 1 + np.random.default_rng(0).normal(size=(3000, 64)) / 20
     tree = build_tree(points / np.linalg.norm(points, axis=1, keepdims=True), 0.9)[0]
