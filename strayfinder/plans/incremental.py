@@ -39,7 +39,8 @@ class DailyCounts:
             return
         added = materialize(daily_pages(views, "user_id"))
         stored = self.table.read(near=added).select(*_USER_DAY, F.col("pages").alias("previous_pages"))
-        merged = added.join(stored, _USER_DAY, "left")
+        # Stored counts compress so well that Spark would take millions of them for few enough to broadcast.
+        merged = added.join(stored.hint("merge"), _USER_DAY, "left")
         totals = {"pages": F.expr("pages + coalesce(previous_pages, 0)"), "delivery": F.lit(delivery)}
         self.table.merge(merged.withColumns(totals), delivery)
 

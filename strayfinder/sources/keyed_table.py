@@ -83,14 +83,18 @@ class KeyedTable:
         return [path for path in stored if tuple(path.split("/")[-2:]) not in needed]
 
     def _current(self, layers: Layers) -> DataFrame:
-        """Only the changes are sorted; the snapshots are just filtered by their keys."""
+        """The newest change of each key, and the snapshots' rows that have none.
+
+        The changes are never broadcast. Spark would judge them by their files, where a sorted row takes a few bytes,
+        and so build a hash table of millions of keys in one process.
+        """
         rows = self._rows((own[0], part) for part, own in layers.items())
         if later := [(layer, part) for part, own in layers.items() for layer in own[1:]]:
             changes = self._rows(later)
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
-            rows = rows.join(changes, same_key, "left_anti").unionByName(newest)
+            rows = rows.join(changes.hint("merge"), same_key, "left_anti").unionByName(newest)
         return rows.where("NOT _deleted").select(*self.columns)
 
     def _write(self, rows: DataFrame, deleted: Column) -> list[tuple[str, str]]:

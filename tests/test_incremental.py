@@ -41,6 +41,12 @@ def interrupted(spark, awkward_dir, tmp_path):
     return run
 
 
+def plans_of(frames, capsys):
+    for frame in frames:
+        frame.explain()
+    return capsys.readouterr().out
+
+
 def test_late_views_withdraw_a_spike_and_leave_other_users_alone(spark, table, tmp_path):
     def views(user, day, count):
         return [(user, DAYS[day], "page")] * count
@@ -93,6 +99,14 @@ def test_a_delivery_for_one_user_reads_a_small_share_of_the_stored_rows(spark, t
     assert 20 < spark.read.parquet(*read).count() < 2_000
 
 
+def test_merging_counts_broadcasts_neither_the_stored_rows_nor_their_changes(spark, data_dir, written, capsys):
+    # Made-up log lines: one on a stored day and one on a new day.
+    lines = [(0, f"{DAYS[0]}  a 1  "), (1, f"{DAYS[1]}  a 1  ")]
+    merged = merge_new_lines_into_counts(spark, data_dir(page_views=[(DAYS[0], None, "a", 1)], page_view_lines=lines))
+    assert "BroadcastExchange" not in plans_of([*written, merged], capsys)
+    assert_rows(merged, [(1, DAYS[0], 2, 1), (1, DAYS[1], 1, None)])
+
+
 def test_resuming_with_other_settings_is_refused(spark, table, awkward_dir, tmp_path):
     jobs.stream_user_spikes(spark, tmp_path, tmp_path / "_spikes", span=20)
     with pytest.raises(ValueError, match="cannot be continued"):
