@@ -69,10 +69,10 @@ class SpikeTable:
         if self.table.has_merged(delivery):
             return
         self.counts.apply(views, delivery)
-        touched = self.counts.table.changed_keys(delivery).select("user_id").distinct()
-        series = self.counts.table.read(near=touched).select(*_USER_DAY, "pages").join(touched, "user_id", "left_semi")
+        touched = materialize(self.counts.table.changed_keys(delivery).select("user_id").distinct())
+        series = _of_users(self.counts.table.read(near=touched).select(*_USER_DAY, "pages"), touched)
         values = F.struct("pages", *BAND_COLUMNS)
-        stored = self.table.read(near=touched).join(touched, "user_id", "left_semi")
+        stored = _of_users(self.table.read(near=touched), touched)
         changes = (
             user_spikes(series, self.span, self.weight)
             .join(stored.select(*_USER_DAY, "found_by", values.alias("stored")), _USER_DAY, "full")
@@ -139,6 +139,11 @@ def merge_bookings(spark: SparkSession, bookings_dir: str, output_dir: str, deli
     return latest.table.read()
 
 
+def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of the given users. A delivery may touch every user there is, so they are not broadcast."""
+    return rows.join(users.hint("merge"), "user_id", "left_semi")
+
+
 def _catch_up(
     target: DailyCounts | SpikeTable, spark: SparkSession, data_dir: str, name: str | None, output: JobOutput
 ) -> str:

@@ -10,7 +10,7 @@ import pytest
 
 from strayfinder.operators.fences import fence_outliers, fit_fences
 from strayfinder.plans.activity_sql import DAILY_ACTIVITY
-from strayfinder.plans.incremental import SpikeTable, merge_bookings, merge_new_lines_into_counts
+from strayfinder.plans.incremental import SpikeTable, merge_bookings, merge_new_lines_into_counts, user_spikes_refresh
 from strayfinder.plans.traffic_sql import USER_TRAFFIC_SPIKES
 from strayfinder.sources.tables import SCHEMAS, load, table_path
 from strayfinder.streaming import access, jobs, readings
@@ -107,6 +107,14 @@ def test_merging_counts_broadcasts_neither_the_stored_rows_nor_their_changes(spa
     assert_rows(merged, [(1, DAYS[0], 2, 1), (1, DAYS[1], 1, None)])
 
 
+def test_refreshing_spikes_broadcasts_neither_counts_nor_users(spark, data_dir, written, capsys):
+    # Made-up log lines: a burst after a long pause.
+    lines = [(number, f"{DAYS[90]}  a 1  ") for number in range(10)]
+    spikes = user_spikes_refresh(spark, data_dir(page_views=[(DAYS[0], None, "a", 1)], page_view_lines=lines))
+    assert "BroadcastExchange" not in plans_of([*written, spikes], capsys)
+    assert_rows(spikes.select("user_id", "view_date", "pages", "is_new"), [(1, DAYS[90], 10, True)])
+
+
 def test_resuming_with_other_settings_is_refused(spark, table, awkward_dir, tmp_path):
     jobs.stream_user_spikes(spark, tmp_path, tmp_path / "_spikes", span=20)
     with pytest.raises(ValueError, match="cannot be continued"):
