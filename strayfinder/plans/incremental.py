@@ -18,6 +18,7 @@ from strayfinder.sources.keyed_table import KeyedTable
 from strayfinder.sources.logs import clean_page_views, parse_page_view_lines, rejected
 from strayfinder.sources.output import JobOutput
 from strayfinder.sources.scratch import materialize
+from strayfinder.sources.sizes import split_for_sorting
 from strayfinder.sources.tables import SCHEMAS, load
 from strayfinder.sources.versions import append_once
 
@@ -70,7 +71,8 @@ class SpikeTable:
             return
         self.counts.apply(views, delivery)
         touched = materialize(self.counts.table.changed_keys(delivery).select("user_id").distinct())
-        series = _of_users(self.counts.table.read(near=touched).select(*_USER_DAY, "pages"), touched)
+        counts = self.counts.table.read(near=touched).select(*_USER_DAY, "pages")
+        series = _of_users(split_for_sorting(counts, "user_id", self.counts.table.stored_rows(near=touched)), touched)
         values = F.struct("pages", *BAND_COLUMNS)
         stored = _of_users(self.table.read(near=touched), touched)
         changes = (

@@ -47,11 +47,11 @@ class KeyedTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only of the partitions to which the rows of that table would belong."""
-        layers = self._journal.latest().get("layers", {})
-        if layers and near is not None:
-            wanted = {f"_part={part}" for [part] in near.select(self._partition()).distinct().collect()}
-            layers = {part: own for part, own in layers.items() if part in wanted}
-        return self._current(layers)
+        return self._current(self._layers(near))
+
+    def stored_rows(self, near: DataFrame | None = None) -> int:
+        """The most rows that ``read`` can return. Replaced rows count too, so only the files' footers are read."""
+        return self._rows((layer, part) for part, own in self._layers(near).items() for layer in own).count()
 
     def has_merged(self, delivery: str) -> bool:
         """Whether the named delivery has been applied."""
@@ -82,6 +82,13 @@ class KeyedTable:
         stored = glob(self.spark, join_path(self.path, "layer-*", "_part=*"))
         return [path for path in stored if tuple(path.split("/")[-2:]) not in needed]
 
+    def _layers(self, near: DataFrame | None) -> Layers:
+        layers = self._journal.latest().get("layers", {})
+        if layers and near is not None:
+            wanted = {f"_part={part}" for [part] in near.select(self._partition()).distinct().collect()}
+            layers = {part: own for part, own in layers.items() if part in wanted}
+        return layers
+
     def _current(self, layers: Layers) -> DataFrame:
         """The newest change of each key, and the snapshots' rows that have none.
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 # A task is worth starting for about this much plain reading.
 _BYTES_PER_TASK = 4 * 1024 * 1024
 
+# A task sorts this many narrow rows in a few dozen MB.
+SORTED_ROWS_PER_TASK = 250_000
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a table's size: close for stored tables, and generous after joins."""
@@ -28,3 +31,14 @@ def spread(frame: DataFrame, key: str, effort: int, as_large_as: DataFrame | Non
     cores = frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(estimated_bytes(measured) * effort / _BYTES_PER_TASK))
     return frame.repartition(tasks, key) if tasks > 1 and is_small(measured) else frame
+
+
+def split_for_sorting(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    """Share a table of up to that many ``rows`` among enough tasks to bound the memory of each one's sorts.
+
+    Spark sizes tasks by compressed bytes, and never starts more of them than the session has shuffle partitions.
+    """
+    tasks = math.ceil(rows / SORTED_ROWS_PER_TASK)
+    if tasks <= 1:
+        return frame
+    return frame.repartition(max(tasks, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))), key)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from functools import partial
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from strayfinder.operators.fences import fence_outliers, fit_fences
 from strayfinder.plans.activity_sql import DAILY_ACTIVITY
 from strayfinder.plans.incremental import SpikeTable, merge_bookings, merge_new_lines_into_counts, user_spikes_refresh
 from strayfinder.plans.traffic_sql import USER_TRAFFIC_SPIKES
+from strayfinder.sources import sizes
 from strayfinder.sources.tables import SCHEMAS, load, table_path
 from strayfinder.streaming import access, jobs, readings
 from strayfinder.streaming.access_sql import IP_FREQUENCIES, RARE_EVENT_ALERTS
@@ -115,6 +117,16 @@ def test_refreshing_spikes_broadcasts_neither_counts_nor_users(spark, data_dir,
     assert_rows(spikes.select("user_id", "view_date", "pages", "is_new"), [(1, DAYS[90], 10, True)])
 
 
+def test_the_tasks_that_compute_bands_grow_in_number_with_the_counts(spark, tmp_path, monkeypatch, written, capsys):
+    monkeypatch.setattr(sizes, "SORTED_ROWS_PER_TASK", 10)
+    spikes = SpikeTable(spark, tmp_path)
+    for day, count, tasks in ((DAYS[0], 100, 10), (DAYS[90], 1_000, 20)):
+        views = spark.range(count).selectExpr("id % 100 AS user_id", f"DATE'{day}' AS view_date", "'page' AS endpoint")
+        spikes.apply(views, str(day))
+        assert re.search(rf"hashpartitioning\(user_id#\d+L, {tasks}\)", plans_of(written[-1:], capsys))
+    assert_rows(spikes.table.read().select("user_id", "view_date"), [(user, DAYS[90]) for user in range(100)])
+
+
 def test_resuming_with_other_settings_is_refused(spark, table, awkward_dir, tmp_path):
     jobs.stream_user_spikes(spark, tmp_path, tmp_path / "_spikes", span=20)
     with pytest.raises(ValueError, match="cannot be continued"):
