@@ -1,12 +1,14 @@
 """Each point's exact k nearest points, where the density may vary by orders of magnitude.
 
-The points are ordered along a Z-order curve and cut into small *leaves*, each stored once with its bounding box. The
-k-th nearest among a point's own few leaves bounds its search. Leaves find the leaves within their points' bounds by
-descending a tree of boxes. Those boxes, and if they are many the points of the nearest, then tighten each point's
-bound, and only the leaves still within it are read.
+The points are ordered along a Z-order curve and cut into *patches* of a few thousand. The k-th nearest among the few
+hundred around a point bounds its search. Patches find the patches within their points' bounds by descending a tree of
+boxes, and a point *visits* each patch that its own bound reaches, which is mostly just its own. There it reads the
+small *leaves* within its bound. Pairs are summarized in the task that finds them, so only points are shuffled.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Collection, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,17 @@ from strayfinder.sources.scratch import materialize
 _CHUNKS = 7
 _CHUNK_BITS = 8
 
-# A leaf holds up to this many points, or 2 k if that is more. A point's first bound comes from this many leaves.
-_LEAF_POINTS = 32
+# A leaf holds up to this many points, or k if that is more. A point's first bound comes from this many leaves.
+_LEAF_POINTS = 20
 _BOUNDING_LEAVES = 16
+_PATCH_LEAVES = 256
 
-# A point with more than twice this many leaves in reach first reads this many, to tighten its bound.
-_SCOUTED_LEAVES = 12
+# A point with more than twice this many of a patch's leaves in reach first reads this many, to tighten its bound.
+_SCOUTED_LEAVES = 6
+
+# A patch takes its visitors in lanes, each for those of this many patches, and searches for this many at a time.
+_PATCHES_PER_LANE = 64
+_VISITORS_AT_ONCE = 256
 
 # A box of the tree holds 2 to the power of this many smaller ones.
 _LEVEL_BITS = 6
@@ -40,62 +47,174 @@ _WIDENING = 1e-9
 Batches = Iterator[pa.RecordBatch]
 
 
+class _Pairs(NamedTuple):
+    """Row numbers of a visiting ``point``, ascending, and an ``other`` of a patch, with their ``squared`` distance."""
+
+    point: np.ndarray
+    other: np.ndarray
+    squared: np.ndarray
+
+
+# What is kept of some pairs: for each row its visitor's number, and its further columns.
+_Summary = tuple[np.ndarray, dict]
+
+
 def with_core_distance(frame: DataFrame, space: Space, k: int = 20) -> DataFrame:
     """The rows that have all features, with ``core_distance``: the smallest radius that holds ``k`` points.
 
     The row itself is the first of them, and equal points count separately. With fewer than ``k`` points in
     all, the distance is null.
     """
-    last = nearest_points(frame, space, k).where(F.col("rank") == k)
-    distances = materialize(last.selectExpr(*space.each("x# AS _x#"), "distance AS core_distance"))
+    cores = _core_distances(frame, space, [k])
+    distances = materialize(cores.selectExpr(*space.each("x# AS _x#"), f"core_{k} AS core_distance"))
     return lookup_join(_placed(frame, space), distances, space.each("_x#")).drop(*space.each("_x#"))
 
 
+def absorbing_radii(frame: DataFrame, space: Space, min_samples: set[int], floor: float = 0.0) -> DataFrame:
+    """Each distinct point's ``copies``, and as ``absorbed_<min_samples>`` the least radius at which it is no noise.
+
+    That is the least radius, from ``floor`` on, that both reaches a point and makes that one a core.
+    """
+    k, point = max(min_samples), [*space.each("x#"), "copies"]
+    names = {count: f"absorbed_{count}" for count in min_samples}
+
+    def least_radii(pairs: _Pairs, others: pa.Table) -> _Summary:
+        rows, firsts = np.unique(pairs.point, return_index=True)
+        distances, radii = np.maximum(np.sqrt(pairs.squared), floor), {}
+        for count, name in names.items():
+            to_core = others[f"other_core_{count}"].to_numpy()[pairs.other]
+            radii[name] = np.minimum.reduceat(np.maximum(distances, to_core), firsts)
+        return rows, radii
+
+    cores = materialize(_core_distances(frame, space, min_samples, floor).fillna(math.inf))
+    is_settled = F.col(f"core_{k}") <= floor
+    visitors = cores.where(~is_settled).withColumn("bound", F.col(f"core_{k}") ** 2 * (1 + _WIDENING))
+    found = _visit(visitors, cores, space, k, least_radii, [f"{name} DOUBLE" for name in names.values()])
+    settled = cores.where(is_settled).select(*point, *[F.lit(floor).alias(name) for name in names.values()])
+    return found.groupBy(*point).agg(*[F.min(name).alias(name) for name in names.values()]).unionByName(settled)
+
+
 def nearest_points(frame: DataFrame, space: Space, k: int) -> DataFrame:
     """Each distinct point ``x0``... with its ``copies``, beside each of its ``k`` nearest points ``other_x0``...
 
     Those have a ``distance`` and a ``rank`` from 1. The point is among them, and equal points count separately.
     """
-    ranked = _ranked(compared_pairs(frame, space, k), space).where(F.col("rank") <= k)
-    return ranked.withColumn("distance", F.sqrt("squared")).drop("squared", "bound")
+    rank = F.row_number().over(Window.partitionBy(*space.each("x#")).orderBy("squared"))
+    ranked = compared_pairs(frame, space, k).where("squared <= bound").withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= k).withColumn("distance", F.sqrt("squared")).drop("squared", "bound")
 
 
 def compared_pairs(frame: DataFrame, space: Space, k: int) -> DataFrame:
     """All pairs of points whose ``squared`` distance the search computes, with the first one's ``bound``."""
-    if k < 1:
-        raise ValueError("k must be positive")
-    each, leaves = space.each, _leaves(frame, space, k)
+
+    def listed(pairs: _Pairs, others: pa.Table) -> _Summary:
+        places = {name: others[name].take(pairs.other) for name in space.each("other_x#")}
+        return pairs.point, {**places, "squared": pairs.squared}
+
+    points, fields = _in_patches(frame, space, k), [*space.each("other_x# DOUBLE"), "squared DOUBLE"]
+    return _visit(points.where("copies > 0"), points, space, k, listed, fields, beyond_bound=True).drop("patch")
+
+
+def _core_distances(frame: DataFrame, space: Space, ranks: Collection[int], floor: float = 0.0) -> DataFrame:
+    """Each distinct point with its ``patch``, its ``copies``, and as ``core_<rank>`` its distance to that neighbour.
+
+    A point that is known to have them all within ``floor`` needs no search, and gets that value.
+    """
+    k, point = max(ranks), ["patch", *space.each("x#"), "copies"]
+
+    def nearest(pairs: _Pairs, _: pa.Table) -> _Summary:
+        rows, firsts, counts = np.unique(pairs.point, return_index=True, return_counts=True)
+        is_near = np.arange(len(pairs.point)) - np.repeat(firsts, counts) < k
+        squared = pairs.squared[np.lexsort((pairs.squared, pairs.point))][is_near]
+        return rows, {"squared": pa.ListArray.from_arrays(np.append(0, np.minimum(counts, k).cumsum()), squared)}
+
+    points, is_settled = _in_patches(frame, space, k), F.sqrt("bound") <= floor
+    distinct = points.where("copies > 0")
+    searched = (
+        _visit(distinct.where(~is_settled), points, space, k, nearest, ["squared ARRAY<DOUBLE>"])
+        .groupBy(*point)
+        .agg(F.expr("sort_array(flatten(collect_list(squared))) AS squared"))
+        .select(*point, *[F.sqrt(F.get("squared", rank - 1)).alias(f"core_{rank}") for rank in ranks])
+    )
+    settled = distinct.where(is_settled).select(*point, *[F.lit(floor).alias(f"core_{rank}") for rank in ranks])
+    return searched.unionByName(settled)
+
+
+def _visit(
+    visitors: DataFrame,
+    points: DataFrame,
+    space: Space,
+    k: int,
+    summarize: Callable[[_Pairs, pa.Table], _Summary],
+    fields: list[str],
+    beyond_bound: bool = False,
+) -> DataFrame:
+    """The visitors with the ``fields`` that ``summarize`` makes of their pairs in each patch of ``points`` in reach.
+
+    The pairs include a visitor's ``k`` nearest there that are within its bound; with ``beyond_bound``, all it reads.
+    """
+    each = space.each
+    own = ["patch BIGINT", *each("x# DOUBLE"), "copies BIGINT", "bound DOUBLE"]
+    own_names, axes, other_axes = [field.split()[0] for field in own], each("x#"), each("other_x#")
+
+    def search(guests: pa.Table, others: pa.Table) -> pa.Table:
+        patch, parts = _Patch(_coordinates(others, other_axes), k), []
+        for first in range(0, max(guests.num_rows, 1), _VISITORS_AT_ONCE):
+            some = guests.slice(first, _VISITORS_AT_ONCE)
+            pairs = patch.pairs(_coordinates(some, axes), some["bound"].to_numpy(), beyond_bound)
+            rows, columns = summarize(pairs, others)
+            parts.append(pa.table({**{name: some[name].take(rows) for name in own_names}, **columns}))
+        return pa.concat_tables(parts).combine_chunks()
+
+    routes = _patches_in_reach(visitors, points, space)
     nearest = space.squared_length("greatest(0D, other_low# - x#, x# - other_high#)")
-    farthest = space.squared_length("greatest(x# - other_low#, other_high# - x#)")
-    of_point = Window.partitionBy(*each("x#"))
-    probes = materialize(
-        lookup_join(_leaves_in_reach(leaves, space), leaves.select("leaf", "points"), ["leaf"], "inner")
-        .selectExpr("*", "inline(points)")
-        .where(f"copies > 0 AND {nearest} <= bound")
-        .withColumn("bound", F.expr(f"least(bound, if(other_size >= {k}, {farthest}, NULL))"))
-        .selectExpr(*each("x#"), "copies", "bound", "other_leaf", f"{nearest} AS nearest")
-        .withColumn("bound", F.min("bound").over(of_point))
-        .where("nearest <= bound")
-        .withColumn("in_reach", F.count("*").over(of_point))
-        .withColumn("turn", F.row_number().over(of_point.orderBy("nearest")))
+    sent = lookup_join(visitors, routes, ["patch"], "inner").where(f"{nearest} <= bound")
+    lanes = routes.selectExpr("other_patch AS patch", "lane").distinct()
+    hosts = as_other(lookup_join(points.drop("copies", "bound"), lanes, ["patch"], "inner"))
+    return (
+        sent.select("other_patch", "lane", *own_names)
+        .groupBy("other_patch", "lane")
+        .cogroup(hosts.groupBy("other_patch", "other_lane"))
+        .applyInArrow(search, ", ".join([*own, *fields]))
     )
-    scouts = probes.where(f"in_reach > {2 * _SCOUTED_LEAVES} AND turn <= {_SCOUTED_LEAVES}")
-    scouted = _ranked(_read_leaves(scouts, leaves, space), space).where(F.col("rank") == k)
-    tighter = materialize(scouted.selectExpr(*each("x#"), "squared AS tighter"))
-    tightened = lookup_join(probes, tighter, each("x#")).withColumn("bound", F.least("bound", "tighter"))
-    return _read_leaves(tightened.where("nearest <= bound"), leaves, space)
 
 
-def _read_leaves(probes: DataFrame, leaves: DataFrame, space: Space) -> DataFrame:
-    visits = lookup_join(probes, as_other(leaves.select("leaf", "points")), ["other_leaf"], "inner")
-    pairs = visits.withColumn("other", F.explode("other_points"))
-    squared = f"{space.squared_length('x# - other.x#')} AS squared"
-    return pairs.selectExpr(*space.each("x#"), "copies", "bound", *space.each("other.x# AS other_x#"), squared)
+class _Patch:
+    """The points of one patch in leaves, which are padded with NaN to one size."""
+
+    def __init__(self, axes: np.ndarray, k: int):
+        self._k, capacity = k, max(_LEAF_POINTS, k)
+        leaves = _halve(axes, np.arange(axes.shape[1]), capacity)
+        self._rows = np.full((len(leaves), capacity), -1)
+        for slots, rows in zip(self._rows, leaves):
+            slots[: len(rows)] = rows
+        self._axes = np.array([np.append(axis, np.nan)[self._rows] for axis in axes])
+        self._lows, self._highs = np.nanmin(self._axes, axis=2), np.nanmax(self._axes, axis=2)
 
+    def pairs(self, visitors: np.ndarray, bounds: np.ndarray, beyond_bound: bool) -> _Pairs:
+        """Pair the visitors with the points of the leaves that may hold any of their k nearest."""
+        sides = zip(visitors[:, :, None], self._lows, self._highs)
+        gaps = sum((np.minimum(np.maximum(x, low), high) - x) ** 2 for x, low, high in sides)
+        bounds = bounds[:, None].copy()
+        if len(loose := np.flatnonzero((gaps <= bounds).sum(axis=1) > 2 * _SCOUTED_LEAVES)):
+            scouted = np.argpartition(gaps[loose], _SCOUTED_LEAVES)[:, :_SCOUTED_LEAVES]
+            squared = self._squared(visitors, loose.repeat(_SCOUTED_LEAVES), scouted.ravel()).reshape(len(loose), -1)
+            bounds[loose, 0] = np.fmin(bounds[loose, 0], _bound(squared, self._k))
+        points, leaves = np.nonzero(gaps <= bounds)
+        squared = self._squared(visitors, points, leaves)
+        reads, slots = np.nonzero(squared <= (np.inf if beyond_bound else bounds[points]))
+        return _Pairs(points[reads], self._rows[leaves[reads], slots], squared[reads, slots])
 
-def _ranked(pairs: DataFrame, space: Space) -> DataFrame:
-    nearest_first = Window.partitionBy(*space.each("x#")).orderBy("squared")
-    return pairs.where("squared <= bound").withColumn("rank", F.row_number().over(nearest_first))
+    def _squared(self, visitors: np.ndarray, points: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        return sum((x[points, None] - axis[leaves]) ** 2 for x, axis in zip(visitors, self._axes))
+
+
+def _coordinates(points: pa.Table | pa.RecordBatch, names: list[str]) -> np.ndarray:
+    return np.array([points[name].to_numpy() for name in names])
+
+
+def _bound(squared: np.ndarray, k: int) -> np.ndarray:
+    return np.partition(squared, k - 1)[:, k - 1] * (1 + _WIDENING)
 
 
 def _placed(frame: DataFrame, space: Space) -> DataFrame:
@@ -103,42 +222,37 @@ def _placed(frame: DataFrame, space: Space) -> DataFrame:
     return frame.where(space.is_point_sql).selectExpr("*", *coordinates)
 
 
-def _leaves(frame: DataFrame, space: Space, k: int) -> DataFrame:
-    """Each ``leaf``, numbered along the curve, with its ``points``, their ``size``, their box and largest bound."""
+def _in_patches(frame: DataFrame, space: Space, k: int) -> DataFrame:
+    """Each point with its ``copies``, its ``bound`` and its ``patch``, numbered along the curve."""
+    if k < 1:
+        raise ValueError("k must be positive")
     each = space.each
     # Copies of a point beyond the k-th cannot change anyone's neighbours. Only the first copy carries the count.
     spots = _placed(frame, space).selectExpr(*each("_x# AS x#")).groupBy(*each("x#")).count()
     spots = spots.selectExpr("*", f"explode(sequence(1, least(count, {k}))) AS copy")
     spots = spots.selectExpr(*each("x#"), "if(copy = 1, count, 0) AS copies")
-    point = ", ".join([*each("x#: DOUBLE"), "copies: BIGINT", "bound: DOUBLE"])
+    schema = ", ".join([*each("x# DOUBLE"), "copies BIGINT, bound DOUBLE, task BIGINT, number BIGINT"])
     show_library_to_workers(frame.sparkSession)
-    leaves = _in_z_order(spots, space).mapInArrow(
-        lambda batches: _cut_leaves(batches, k), f"task BIGINT, number BIGINT, points ARRAY<STRUCT<{point}>>"
-    )
-    box = [*each("array_min(points.x#) AS low#"), *each("array_max(points.x#) AS high#")]
-    leaves = materialize(leaves.selectExpr("*", *box, "size(points) AS size", "array_max(points.bound) AS reach"))
-    per_task = (leaves.agg(F.max("number")).first()[0] or 0) + 1
-    return leaves.withColumn("leaf", F.col("task") * per_task + F.col("number")).drop("task", "number")
+    points = materialize(_in_z_order(spots, space).mapInArrow(lambda batches: _cut_patches(batches, k), schema))
+    per_task = (points.agg(F.max("number")).first()[0] or 0) + 1
+    return points.withColumn("patch", F.col("task") * per_task + F.col("number")).drop("task", "number")
 
 
-def _cut_leaves(batches: Batches, k: int) -> Batches:
-    capacity, count = max(_LEAF_POINTS, 2 * k), 0
+def _cut_patches(batches: Batches, k: int) -> Batches:
+    capacity, number = max(_LEAF_POINTS, k), 0
     for batch in batches:
-        axes = np.array([column.to_numpy() for column in batch.columns[:-1]])
-        bounds, leaves = np.full(batch.num_rows, np.inf), []
-        for rows in _halve(axes, np.arange(batch.num_rows), capacity * _BOUNDING_LEAVES):
-            leaves += _halve(axes, rows, capacity)
-            if len(rows) >= k:
-                squared = sum((axis[rows, None] - axis[rows]) ** 2 for axis in axes)
-                bounds[rows] = np.partition(squared, k - 1)[:, k - 1] * (1 + _WIDENING)
-        points = batch.append_column("bound", pa.array(bounds)).take(np.concatenate(leaves)).to_struct_array()
-        columns = {
-            "task": np.full(len(leaves), TaskContext.get().partitionId()),
-            "number": count + np.arange(len(leaves)),
-            "points": pa.ListArray.from_arrays(np.cumsum([0, *map(len, leaves)]), points),
-        }
-        count += len(leaves)
-        yield pa.record_batch(columns)
+        axes, bounds = _coordinates(batch, batch.schema.names[:-1]), np.full(batch.num_rows, np.inf)
+        for patch in _halve(axes, np.arange(batch.num_rows), capacity * _PATCH_LEAVES):
+            for rows in _halve(axes, patch, capacity * _BOUNDING_LEAVES):
+                if len(rows) >= k:
+                    bounds[rows] = _bound(sum((axis[rows, None] - axis[rows]) ** 2 for axis in axes), k)
+            added = {
+                "bound": bounds[patch],
+                "task": np.full(len(patch), TaskContext.get().partitionId()),
+                "number": np.full(len(patch), number),
+            }
+            number += 1
+            yield pa.record_batch({**dict(zip(batch.schema.names, batch.take(patch).columns)), **added})
 
 
 def _halve(axes: np.ndarray, rows: np.ndarray, capacity: int) -> list[np.ndarray]:
@@ -149,20 +263,23 @@ def _halve(axes: np.ndarray, rows: np.ndarray, capacity: int) -> list[np.ndarray
     return [part for half in np.array_split(ordered, 2) for part in _halve(axes, half, capacity)]
 
 
-def _leaves_in_reach(leaves: DataFrame, space: Space) -> DataFrame:
-    """Pair each leaf with the box and size of every ``other_leaf`` within its largest bound."""
+def _patches_in_reach(visitors: DataFrame, points: DataFrame, space: Space) -> DataFrame:
+    """Pair each patch with the box of every ``other_patch`` within its visitors' largest bound, and a ``lane``."""
     each = space.each
-    depth = max(leaves.agg(F.max("leaf")).first()[0] or 0, 1).bit_length()
-    own = ["leaf", "reach", *each("low#"), *each("high#")]
-    box = [F.expr(sql) for sql in ("sum(size) AS size", *each("min(low#) AS low#"), *each("max(high#) AS high#"))]
+    box = [F.expr(sql) for sql in (*each("min(x#) AS low#"), *each("max(x#) AS high#"))]
+    outer_box = [F.expr(sql) for sql in (*each("min(low#) AS low#"), *each("max(high#) AS high#"))]
+    patches = materialize(points.groupBy("patch").agg(*box))
+    reaching = materialize(visitors.groupBy("patch").agg(F.max("bound").alias("reach"), *box))
+    depth, own = max(patches.agg(F.max("patch")).first()[0] or 0, 1).bit_length(), reaching.columns
     gap = space.squared_length("greatest(0D, low# - other_high#, other_low# - high#)")
-    pairs = leaves.selectExpr(*own, f"shiftright(leaf, {depth}) AS other_leaf")
+    pairs = reaching.selectExpr("*", f"shiftright(patch, {depth}) AS other_patch")
     for shift in reversed(range(0, depth, _LEVEL_BITS)):
-        boxes = leaves.groupBy(F.shiftright("leaf", shift).alias("leaf")).agg(*box)
-        boxes = as_other(boxes).withColumn("parent", F.shiftright("other_leaf", _LEVEL_BITS))
-        pairs = lookup_join(pairs.selectExpr(*own, "other_leaf AS parent"), boxes, ["parent"], "inner")
+        boxes = patches.groupBy(F.shiftright("patch", shift).alias("patch")).agg(*outer_box)
+        boxes = as_other(boxes).withColumn("parent", F.shiftright("other_patch", _LEVEL_BITS))
+        pairs = lookup_join(pairs.selectExpr(*own, "other_patch AS parent"), boxes, ["parent"], "inner")
         pairs = pairs.where(f"{gap} <= reach")
-    return materialize(pairs.drop(*own[1:]))
+    turn = F.row_number().over(Window.partitionBy("other_patch").orderBy("patch")) - 1
+    return materialize(pairs.drop(*own[1:]).withColumn("lane", F.floor(turn / _PATCHES_PER_LANE)))
 
 
 def _in_z_order(points: DataFrame, space: Space) -> DataFrame:

@@ -5,7 +5,7 @@ radius grows a little. True outliers stay noise. So each setting is scored by it
 noise that is still noise at the next larger radius. Noise only shrinks as the radius grows, so this needs nothing
 but noise counts.
 
-Those come from one search for each point's nearest neighbours. A point stops being noise at the smallest radius
+Those come from each point's nearest neighbours. A point stops being noise at the smallest radius
 that both reaches one of them and makes that one a core, which settles every radius and every minimum at once.
 """
 
@@ -16,10 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayfinder.operators.density.grid import Setting, Space, as_other
-from strayfinder.operators.density.neighbours import nearest_points
-from strayfinder.operators.joins import lookup_join
-from strayfinder.sources.scratch import materialize
+from strayfinder.operators.density.grid import Setting, Space
+from strayfinder.operators.density.neighbours import absorbing_radii
 
 # The radii to try, as shares of the extent of the space: from 0.001 to 0.71, each about 1.4 times the one before.
 RADII = tuple(float(f"{2 ** (-step / 2):.2g}") for step in range(20, 0, -1))
@@ -53,7 +51,8 @@ def score_settings(
     settings = [Setting(eps, count) for count in min_samples for eps in radii]
     is_noise = [F.col(f"absorbed_{setting.min_samples}") > setting.radius for setting in settings]
     tallies = [F.coalesce(F.sum(F.when(test, F.col("copies"))), F.lit(0)) for test in (F.lit(True), *is_noise)]
-    points, *counts = _absorbing_radii(frame, space, set(min_samples)).agg(*tallies).first()
+    absorbed = absorbing_radii(frame, space, set(min_samples), floor=min(setting.radius for setting in settings))
+    points, *counts = absorbed.agg(*tallies).first()
     noise = dict(zip(settings, counts))
 
     candidates = []
@@ -72,15 +71,6 @@ def best_candidate(candidates: Sequence[Candidate], max_noise_share: float = MAX
     return min(plausible, key=lambda found: (-found.score, found.noise - found.persistent, found.eps))
 
 
-def _absorbing_radii(frame: DataFrame, space: Space, min_samples: set[int]) -> DataFrame:
-    """Each distinct point's ``copies``, and as ``absorbed_<min_samples>`` the least radius at which it is no noise."""
-    place, neighbours = space.each("x#"), materialize(nearest_points(frame, space, max(min_samples)))
-    to_core = [F.expr(f"min(if(rank = {count}, distance, double('Infinity'))) core_{count}") for count in min_samples]
-    cores = materialize(neighbours.groupBy(*place).agg(*to_core))
-    absorbed = [F.expr(f"min(greatest(distance, other_core_{count})) AS absorbed_{count}") for count in min_samples]
-    return lookup_join(neighbours, as_other(cores), space.each("other_x#")).groupBy(*place, "copies").agg(*absorbed)
-
-
 def _share_at_least(hits: int, trials: int, z: float = 1.96) -> float:
     """The lower end of Wilson's interval for a share, so that a handful of points cannot win by luck."""
     if not hits:

@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 
 from strayfinder.operators.components import connected_components
-from strayfinder.operators.density import clusters
+from strayfinder.operators.density import clusters, neighbours
 from strayfinder.operators.density.clusters import dbscan, dbscan_sweep
 from strayfinder.operators.density.grid import Grid, Setting, Space
 from strayfinder.operators.density.neighbours import compared_pairs, with_core_distance
 from strayfinder.operators.density.novelty import DensityBaseline
-from strayfinder.operators.density.selection import RADII
+from strayfinder.operators.density.selection import RADII, score_settings
 from strayfinder.plans import groceries
 from strayfinder.sources.versions import read_table
 from tests import brute_force
@@ -144,6 +144,28 @@ def test_approximate_clusters_lie_between_the_exact_ones_of_both_radii(spark, aw
         assert any(members[:, outer_core & (outer == cluster)].any(axis=1).all() for cluster in set(outer[outer_core]))
 
 
+def test_scoring_settings_stores_points_but_not_their_pairs(points_table, written):
+    frame, features = points_table(np.random.default_rng(12).normal(0, 1, (1_000, 3)).tolist())
+    score_settings(frame, Space.unit_cube(frame, features))
+    assert max(stored.count() for stored in written) == 1_000
+
+
+def test_noise_counts_equal_brute_force_across_many_patches_and_lanes(spark, points_table, monkeypatch, request):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 45)
+    request.addfinalizer(partial(spark.conf.unset, "spark.sql.execution.arrow.maxRecordsPerBatch"))
+    monkeypatch.setattr(neighbours, "_PATCHES_PER_LANE", 3)
+    monkeypatch.setattr(neighbours, "_LEVEL_BITS", 2)
+    chance = np.random.default_rng(13)
+    blobs = [chance.normal(0.5, spread, (250, 2)) for spread in (0.001, 0.02, 0.2)]
+    points = np.vstack([*blobs, chance.integers(0, 10, (130, 2)) / 10, np.zeros((40, 2))])
+    frame, features = points_table(points.tolist())
+    candidates = score_settings(frame, Space.own_units(frame, features), (0.001, 0.003, 0.01, 0.03, 0.1, 0.3))
+    assert len(candidates) == 15
+    for found in candidates:
+        noise = (brute_force.dbscan(points, found.eps, found.min_samples)[0] == -1).sum()
+        assert (found.points, found.noise) == (len(points), noise)
+
+
 def test_the_chosen_setting_flags_planted_outliers_and_spares_cluster_edges(spark, data_dir, tmp_path):
     chance = np.random.default_rng(10)
     centres = np.array([(0.25, 0.25, 0.25), (0.7, 0.7, 0.6)])
