@@ -8,6 +8,7 @@ into shards of bounded size, which are packed independently; its terms are token
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +38,9 @@ _WORDS_PER_CALL = 40
 # Used documents leave the index whenever the unused ones have fallen to this share of it.
 _PRUNE_AT = 0.75
 
+# A term is common if more than this share of a shard's documents have it.
+_COMMON_SHARE = 0.125
+
 
 def pack_documents(
     documents: DataFrame,
@@ -83,27 +87,41 @@ class TermWeights:
 
 
 class Bm25Index:
-    """The inverted index of one shard: for each term, the documents that have it and what it adds to their score."""
+    """The inverted index of one shard: for each term, the documents that have it and what it adds to their score.
+
+    A common term has a row with a place for every document instead of a list, for rows are much cheaper to add up.
+    """
 
     def __init__(self, ids: np.ndarray, offsets: np.ndarray, weights: TermWeights):
         self._size = len(offsets) - 1
-        terms, self._documents, repeats = count_pairs(ids, owners_of(offsets))
+        terms, documents, repeats = count_pairs(ids, owners_of(offsets))
         damping = K1 * (1 - B + B * np.diff(offsets) / weights.mean_length)
-        self._impacts = weights.idf[terms] * repeats * (K1 + 1) / (repeats + damping[self._documents])
-        self._starts = offsets_of(np.bincount(terms, minlength=len(weights.idf)))
+        impacts = weights.idf[terms] * repeats * (K1 + 1) / (repeats + damping[documents])
+        having = np.bincount(terms, minlength=len(weights.idf))
+        self._is_common = having > _COMMON_SHARE * self._size
+        self._row_of, self._columns = np.cumsum(self._is_common) - 1, np.arange(self._size)
+        in_row = self._is_common[terms]
+        self._rows = np.zeros((self._is_common.sum(), self._size))
+        self._rows[self._row_of[terms[in_row]], documents[in_row]] = impacts[in_row]
+        self._documents, self._impacts = documents[~in_row], impacts[~in_row]
+        self._starts = offsets_of(np.where(self._is_common, 0, having))
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """The score of every document for all distinct terms of the query."""
         terms = np.sort(query.astype(np.int32))
-        terms = terms[opens_run(terms)]
+        terms = terms[opens_run(terms)].astype(np.intp)
         postings = ranges(self._starts[terms], self._starts[terms + 1] - self._starts[terms])
-        return np.bincount(self._documents[postings], self._impacts[postings], self._size)
+        scores = np.zeros(self._size)
+        scores[self._columns] = self._rows[self._row_of[terms[self._is_common[terms]]]].sum(axis=0)
+        return scores + np.bincount(self._documents[postings], self._impacts[postings], self._size)
 
     def keep_only(self, wanted: np.ndarray) -> None:
         """Remove the postings of the documents that the mask leaves out. They score 0 from then on."""
         kept = np.flatnonzero(wanted[self._documents])
         self._documents, self._impacts = self._documents[kept], self._impacts[kept]
         self._starts = np.searchsorted(kept, self._starts)
+        columns = np.flatnonzero(wanted[self._columns])
+        self._columns, self._rows = self._columns[columns], self._rows.take(columns, axis=1)
 
 
 def fill_windows(ids: np.ndarray, offsets: np.ndarray, index: Bm25Index, window: int) -> list[int]:
@@ -189,7 +207,10 @@ def _term_weights(tokens: DataFrame, topics: pa.Table, encoder: _Encoder) -> Ter
         counts = np.zeros(id_count, np.int64)
         for rows in (batch["ids"][part] for batch in batches for part in slices(batch["ids"])):
             ids, offsets = unpack(rows, id_type)
-            counts += np.bincount(count_pairs(owners_of(offsets), ids)[1], minlength=id_count)
+            ids = ids.astype(np.intp)
+            for start, end in pairwise(offsets.tolist()):
+                # NumPy adds once to a repeated index, so a document counts once for each of its ids.
+                counts[ids[start:end]] += 1
         yield pa.record_batch({"term": np.flatnonzero(counts), "documents": counts[counts > 0]})
 
     parts = map_partitions(tokens.select("ids"), count, "term BIGINT, documents BIGINT")

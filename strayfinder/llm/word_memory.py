@@ -37,25 +37,30 @@ class WordMemory:
 
     def __init__(self, encode_words: Callable[[list[str]], Encoded]):
         self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts."""
         words, firsts = split_words(texts)
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._known.get, distinct.tolist())), pa.binary())
-        missing = pc.indices_nonzero(known.is_null()).to_numpy()
-        new_ids, new_offsets = self._encode_words(distinct[missing].tolist())
+        distinct = words.dictionary
+        # Arrow hashes the second argument anew in each call, so that is the batch's words and not the remembered ones.
+        places = pc.index_in(self._words, distinct)
+        entries = np.full(len(distinct), -1, np.int32)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._words) + np.arange(len(missing))
+        new_words = distinct.take(missing)
+        new_ids, new_offsets = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
         new = pack(new_ids.astype(np.int32), new_offsets)
+        of_distinct = pa.concat_arrays([self._ids, new]).take(entries)
 
-        is_short = pc.binary_length(words.dictionary).to_numpy()[missing] <= LONGEST_REMEMBERED
-        kept = np.flatnonzero(is_short)[: REMEMBERED_WORDS - len(self._known)]
-        self._known.update(zip(distinct[missing[kept]], new.take(kept).to_numpy(zero_copy_only=False)))
+        is_short = pc.binary_length(new_words).to_numpy() <= LONGEST_REMEMBERED
+        if len(kept := np.flatnonzero(is_short)[: REMEMBERED_WORDS - len(self._words)]):
+            self._words = pa.concat_arrays([self._words, new_words.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, new.take(kept)])
 
-        entries = np.arange(len(distinct), dtype=np.int32)
-        entries[missing] = len(distinct) + np.arange(len(missing))
-        ids, offsets = unpack(pa.concat_arrays([known, new]).take(entries[words.indices.to_numpy()]), "i4")
+        ids, offsets = unpack(of_distinct.take(words.indices), "i4")
         return ids, offsets[firsts]
 
 

@@ -7,10 +7,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, normalizers
 
-from strayfinder.llm.arrays import offsets_of
+from strayfinder.llm import packing, word_memory
+from strayfinder.llm.arrays import offsets_of, ranges
 from strayfinder.llm.corpus import load, vocabulary_path
 from strayfinder.llm.jobs import PACKING_TOKENIZER, packed_sequences
 from strayfinder.llm.packing import Bm25Index, TermWeights, pack_documents
@@ -75,6 +77,31 @@ def test_scores_follow_the_bm25_formula():
         assert math.isclose(score, sum(parts))
 
 
+def test_common_terms_are_scored_without_walking_their_postings(monkeypatch):
+    walked, texts = [], [[0, 1 + number % 50] for number in range(100)]
+    monkeypatch.setattr(packing, "ranges", lambda starts, sizes: walked.append(sizes.sum()) or ranges(starts, sizes))
+    index = Bm25Index(np.concatenate(texts), offsets_of([2] * 100), TermWeights(np.ones(51), 2))
+    expected, wanted = np.array([1.0 + (8 in text) for text in texts]), np.arange(100) >= 30
+    np.testing.assert_allclose(index.scores(np.array([0, 8])), expected)
+    index.keep_only(wanted)
+    np.testing.assert_allclose(index.scores(np.array([0, 8])), expected * wanted)
+    assert walked == [2, 1]
+
+
+def test_a_full_word_memory_encodes_only_the_words_that_it_lacks(monkeypatch):
+    monkeypatch.setattr(word_memory, "REMEMBERED_WORDS", 3)
+    asked = []
+
+    def spell(words):
+        asked.append(words)
+        return word_memory.flatten([list(word.encode()) for word in words])
+
+    memory = word_memory.WordMemory(spell)
+    for text in ("a b b", "a c d b", "", "a d c"):
+        assert memory.encode(pa.array([text]))[0].tolist() == list(text.encode())
+    assert asked == [["a", " b"], [" c", " d"], [], [" d"]]
+
+
 def test_repeated_rows_and_null_keys_are_packed_and_spread(documents):
     rows = documents(["the same words"] * 600, [7] * 300 + [None] * 300)
     pieces = pack_documents(rows, TOKENIZER, 2, window=16, shard_windows=15).collect()
