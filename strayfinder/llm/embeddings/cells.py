Do the vector work of embedding_near_duplicates in bulk

Symptom: embedding_near_duplicates took 2,780 CPU seconds a GB (JVM 1,447, Python 1,195, GC 97) on 51,282 vectors.
Evidence: The time went on handling items one by one: 30 task seconds in a tree search with NumPy calls for each pair of nodes, 24 choosing centres with interpreted lambdas, and 11 in the stage that printed every coordinate in order to hash it.
Fix: A wide node meets all its undecided partners in one matrix product, bounded portions of a cell find their nearest centre in NumPy, and vectors are hashed as numbers. The cover trees and the results are as before.
Effect: at 0.6 GB of input CPU 331 -> 261 s, shuffle 0.31 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.32 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6617 -> 1478 s, shuffle 17.30 -> 16.86 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 6.51 GB, longest task 88 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 292 -> 253 s, shuffle 0.33 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.41 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,9 +6,13 @@ number of children instead of a halved radius, because in many dimensions one ha
 
 import itertools
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strayfinder.llm.arrays import scramble
+from strayfinder.llm.batches import map_groups
 from strayfinder.llm.embeddings.cover_tree import MARGIN
 from strayfinder.operators.joins import lookup_join
 from strayfinder.operators.ranking import number_rows
@@ -37,7 +41,8 @@ def split_into_cells(points: DataFrame, reach: float, cell_points: int) -> tuple
         if crowded.isEmpty():
             return points, pairs
         ways = F.least(F.ceil(F.col("count") * 1.5 / cell_points), F.lit(_MOST_CHILDREN))
-        points = materialize(_descend(points, crowded.select("cell", ways.alias("ways")), level))
+        portions = F.ceil(F.col("count") / cell_points).alias("portions")
+        points = materialize(_descend(points, crowded.select("cell", ways.alias("ways"), portions), level))
         ball = [F.min_by("unit", "distance").alias("centre"), F.max("distance").alias("radius")]
         cells = materialize(points.groupBy("parent", "cell").agg(F.count("*").alias("count"), *ball))
         pairs = materialize(_child_pairs(pairs, cells, reach))
@@ -61,21 +66,42 @@ def plan_meetings(points: DataFrame, pairs: DataFrame, cell_points: int) -> Data
     return needs.groupBy("meeting", "cell").agg(F.collect_list("partner").alias("partners"))
 
 
+def unit_vectors(points: pa.Table) -> np.ndarray:
+    """The ``unit`` vectors of one or more points of a cell, as the rows of a matrix."""
+    return points["unit"].combine_chunks().flatten().to_numpy().reshape(len(points), -1)
+
+
 def _descend(points: DataFrame, splits: DataFrame, level: int) -> DataFrame:
-    """Move the points of the cells in ``splits`` to the nearest of that many of their own, drawn by hash."""
-    draw = F.xxhash64("digest", F.lit(level))
-    drawn = lookup_join(points, splits, ["cell"], "inner").groupBy("cell", F.pmod(draw, "ways").alias("slot"))
-    centres = drawn.agg(F.min_by("unit", draw).alias("centre")).withColumn("child", F.xxhash64("cell", "slot"))
-    choices = centres.groupBy("cell").agg(F.collect_list(F.struct("child", "centre")).alias("choices"))
-
-    def rank(choice: Column) -> Column:
-        distance = _distance(F.col("unit"), choice["centre"]).alias("distance")
-        return F.struct(distance, F.xxhash64("digest", choice["child"]).alias("tie"), choice["child"].alias("cell"))
-
-    placed = lookup_join(points, choices, ["cell"]).withColumn("nearest", F.array_min(F.transform("choices", rank)))
-    moves = {name: F.coalesce(f"nearest.{name}", name) for name in ("cell", "distance")}
-    lineage = F.array_compact(F.array_append("lineage", F.col("nearest.cell")))
-    return placed.withColumns({"parent": F.col("cell"), "lineage": lineage, **moves}).drop("choices", "nearest")
+    """Move the points of the cells in ``splits`` to the nearest of that many ``ways`` of their own, drawn by hash.
+
+    A cell is handled in ``portions`` that each get a copy of its centres, so no task holds a crowded cell whole.
+    """
+    points = points.withColumn("parent", F.col("cell"))
+    moving = lookup_join(points, splits, ["cell"], "inner").withColumn("draw", F.xxhash64("digest", F.lit(level)))
+    drawn = moving.groupBy("parent", "portions", F.pmod("draw", "ways").alias("slot"))
+    centres = drawn.agg(F.min_by("unit", "draw").alias("unit")).selectExpr(
+        "parent", "unit", "xxhash64(parent, slot) AS child", "explode(sequence(0, portions - 1)) AS portion"
+    )
+    carried = points.drop("cell", "distance")
+    portion = F.pmod(F.xxhash64("draw"), "portions").alias("portion")
+    rows = moving.select(*carried.columns, "draw", portion).unionByName(centres, allowMissingColumns=True)
+    schema = f"{carried.schema.toDDL()}, cell BIGINT, distance DOUBLE"
+    moved = map_groups(rows, ["parent", "portion"], _to_nearest_centre, schema)
+    staying = lookup_join(points, splits.select("cell"), ["cell"], "left_anti")
+    return staying.unionByName(moved.withColumn("lineage", F.array_append("lineage", F.col("cell"))))
+
+
+def _to_nearest_centre(rows: pa.Table) -> pa.Table:
+    """The points among the rows, each with its nearest centre's ``cell`` and ``distance``. Ties are spread by hash."""
+    vectors, is_centre = unit_vectors(rows), rows["child"].is_valid().to_numpy()
+    children, points = rows["child"].drop_null().to_numpy(), rows.filter(~is_centre)
+    centres, vectors = vectors[is_centre], vectors[~is_centre]
+    # Dot products would be too rough to part near copies, and a centre might then end up outside its own cell.
+    distances = np.array([np.linalg.norm(vectors - centre, axis=1) for centre in centres])
+    ties = scramble(children[:, None] ^ points["draw"].to_numpy())
+    nearest = np.lexsort((ties, distances), axis=0)[0]
+    points = points.drop_columns(["draw", "portion", "child"]).append_column("cell", pa.array(children[nearest]))
+    return points.append_column("distance", pa.array(distances.min(axis=0)))
 
 
 def _child_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:

@@ -13,8 +13,6 @@ MARGIN = 1e-6
 
 _ROWS_AT_ONCE = 256
 _PAIRS_AT_ONCE = 500_000
-# A search starts here, so that the roots too may be dropped or paired whole.
-_ABOVE_ROOT = -1
 
 
 class CoverTree(NamedTuple):
@@ -30,11 +28,11 @@ class CoverTree(NamedTuple):
     radii: np.ndarray
     children: np.ndarray
 
-    def below(self, node: int) -> np.ndarray:
-        """A node's children, or the node itself if it is a leaf."""
-        if node == _ABOVE_ROOT:
-            return np.array([0])
-        return np.arange(self.children[node], self.children[node + 1]) if self.sizes[node] > 1 else np.array([node])
+    def below(self, nodes: int | np.ndarray) -> np.ndarray:
+        """The children of one or more nodes. A leaf stands for itself."""
+        nodes = np.atleast_1d(nodes)
+        counts = self.children[nodes + 1] - self.children[nodes]
+        return ranges(np.where(counts > 0, self.children[nodes], nodes), np.maximum(counts, 1))
 
     def runs(self, nodes: np.ndarray) -> np.ndarray:
         """Where the points of these nodes start, and in a second row where they end."""
@@ -84,19 +82,43 @@ def close_runs(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator
     radii are dropped, and two that are nearer than it less both radii are paired whole. If a tree is searched against
     itself, the two runs of a pair are either the same or apart.
     """
-    reach, waiting = distance_at(min_cosine), [(_ABOVE_ROOT, _ABOVE_ROOT)]
+    root = np.array([0])
+    reach, waiting = distance_at(min_cosine), [iter([(root, root)])]
     while waiting:
-        left_node, right_node = waiting.pop()
-        for ones, others, cosines in _near_nodes(left, right, left.below(left_node), right.below(right_node), reach):
+        if (block := next(waiting[-1], None)) is None:
+            waiting.pop()
+            continue
+        for ones, others, cosines in _near_nodes(left, right, *block, reach):
             gaps, slack = distance_at(cosines), left.radii[ones] + right.radii[others] + MARGIN
             leaves = (left.sizes[ones] == 1) & (right.sizes[others] == 1)
             whole = np.where(leaves, cosines >= min_cosine, gaps + slack <= reach)
             undecided = ~leaves & ~whole & (gaps - slack <= reach)
-            waiting += zip(ones[undecided].tolist(), others[undecided].tolist())
+            if undecided.any():
+                waiting.append(_blocks_below(left, right, ones[undecided], others[undecided]))
             if whole.any():
                 yield left.runs(ones[whole]), right.runs(others[whole])
 
 
+def _blocks_below(
+    left: CoverTree, right: CoverTree, ones: np.ndarray, others: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The children of these pairs of nodes, as blocks in which every left node meets every right one.
+
+    A wide node leaves many partners undecided. They share its block, and so one matrix product.
+    """
+    left_is_wider = left.radii[ones] >= right.radii[others]
+    for node, partners in _by_node(ones[left_is_wider], others[left_is_wider]):
+        yield left.below(node), right.below(partners)
+    for node, partners in _by_node(others[~left_is_wider], ones[~left_is_wider]):
+        yield left.below(partners), right.below(node)
+
+
+def _by_node(nodes: np.ndarray, partners: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(nodes, kind="stable")
+    distinct, starts = np.unique(nodes[order], return_index=True)
+    return zip(distinct, np.split(partners[order], starts[1:]))
+
+
 def _near_nodes(
     left: CoverTree, right: CoverTree, lefts: np.ndarray, rights: np.ndarray, reach: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

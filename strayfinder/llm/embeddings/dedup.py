@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strayfinder.functions.columns import quoted
 from strayfinder.llm.batches import map_groups, map_partitions, shuffle_partitions
-from strayfinder.llm.embeddings.cells import plan_meetings, split_into_cells
+from strayfinder.llm.embeddings.cells import plan_meetings, split_into_cells, unit_vectors
 from strayfinder.llm.embeddings.cover_tree import CoverTree, build_tree, close_pairs, close_runs, distance_at
 from strayfinder.llm.expressions import once
 from strayfinder.llm.links import NODE_TYPE, TALLY_SCHEMA, LinkTally, distinct_contents, with_classes
@@ -87,7 +87,7 @@ def _trees_within_reach(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All rows, their distinct directions, and the cells' trees that are left to search, meeting by meeting."""
     units = embeddings.select(F.col(quoted(key)).cast("long"), _unit_vector(F.col(quoted(vector)))).toDF("id", "unit")
-    members = materialize(units.withColumn("digest", F.unhex(F.md5(F.col("unit").cast("string")))))
+    members = materialize(units.withColumn("digest", _digest(F.col("unit"))))
     points = distinct_contents(members, F.first("unit").alias("unit"))
     points, pairs = split_into_cells(points, float(distance_at(min_cosine)), cell_points)
     cells = points.select("cell", "digest", "node", "copies", "unit")
@@ -114,10 +114,17 @@ def _unit_vector(vector: Column) -> Column:
     return once(vector.cast("ARRAY<DOUBLE>"), unit)
 
 
+def _digest(unit: Column) -> Column:
+    """128 hash bits of a vector, or null for none. Its numbers are hashed as they are, since printing them is slow."""
+    # Spark's hash takes -0.0 for 0.0. The signs keep the two apart, like any other coordinates with different bits.
+    signs = F.when(F.array_contains(unit, 0.0), F.transform(unit, lambda value: F.pow(value, -1.0) < 0))
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), unit, signs)), 16, "0") for seed in range(2)]
+    return F.when(unit.isNotNull(), F.unhex(F.concat(*halves)))
+
+
 def _tree_row(cell: pa.Table, min_cosine: float) -> pa.Table:
     cell = cell.sort_by("digest")
-    vectors = cell["unit"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
-    tree, order = build_tree(vectors, min_cosine)
+    tree, order = build_tree(unit_vectors(cell), min_cosine)
     members = cell.select(["node", "copies"]).take(order).columns
     nodes, copies = (pa.ListArray.from_arrays([0, len(cell)], column.combine_chunks()) for column in members)
     arrays = {name: [getattr(tree, name).astype(kind).tobytes()] for name, kind in _TREE_ARRAYS.items()}

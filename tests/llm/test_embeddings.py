@@ -1,11 +1,13 @@
 """Near-duplicate vectors, against comparing all pairs."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from strayfinder.llm.embeddings import cover_tree
 from strayfinder.llm.embeddings.cells import plan_meetings, split_into_cells
 from strayfinder.llm.embeddings.cover_tree import build_tree, close_pairs, close_runs
 from strayfinder.llm.embeddings.dedup import cosine_classes, cosine_pairs
@@ -59,6 +61,15 @@ def test_a_tight_group_is_paired_whole():
     assert np.array_equal(list(close_runs(tree, tree, 0.9)), [[[[0], [3000]], [[0], [3000]]]])
 
 
+def test_the_partners_of_a_wide_node_are_compared_together():
+    points = np.random.default_rng(0).normal(size=(1000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    left, right = (build_tree(part, 0.9)[0] for part in (points[:600], points[400:]))
+    with mock.patch.object(cover_tree, "_near_nodes", wraps=cover_tree._near_nodes) as compare:
+        assert sum(len(ones) for ones, _ in close_pairs(left, right, 0.9)) == 200
+    assert compare.call_count < len(points)
+
+
 def test_runs_are_tallied_like_their_pairs():
     runs = [((0, 3), (0, 3)), ((0, 3), (5, 7)), ((3, 4), (3, 4)), ((7, 9), (9, 10)), ((11, 12), (1, 2))]
     pairs = {tuple(sorted((a, b))) for left, right in runs for a in range(*left) for b in range(*right) if a != b}
@@ -97,6 +108,29 @@ def test_far_cells_are_pruned(table):
     assert max(sizes) <= 60 and sum(sizes) == 628 and pairs.count() < 4 * len(sizes)
 
 
+@pytest.mark.parametrize("spacing", [1e-12, 1e12], ids=["near copies", "all equally far"])
+def test_points_that_are_hard_to_part_fill_bounded_cells_around_their_centres(table, spacing):
+    vectors = 1 + np.eye(64) * spacing
+    rows = [(str(number).encode(), (row / np.linalg.norm(row)).tolist()) for number, row in enumerate(vectors)]
+    rows.append((b"shorter", [1.0]))
+    points = split_into_cells(table("digest BINARY, unit ARRAY<DOUBLE>", rows), 0.5, 24)[0].collect()
+    centres = {point.cell: point.unit for point in points if point.distance == 0}
+    assert sorted((point.digest, point.unit) for point in points) == sorted(rows)
+    assert np.unique_counts([point.cell for point in points]).counts.max() <= 24
+    for point in points:
+        assert point.lineage[-1] == point.cell
+        assert math.isclose(point.distance, math.dist(point.unit, centres[point.cell]))
+
+
+def test_vectors_are_neither_printed_nor_measured_one_coordinate_at_a_time(table, written, capsys):
+    cosine_pairs(table(VECTORS, [(*row, None) for row in enumerate(np.eye(30).tolist())]), cell_points=25)
+    for frame in written:
+        if "digest" in frame.columns:
+            frame.explain()
+    plans = capsys.readouterr().out
+    assert plans and "zip_with" not in plans and "as string" not in plans
+
+
 ODD_VECTORS = [None, [], [0.0] * 4, [1.0, None, 0.0, 0.0], [math.nan, 0.0, 0.0, 0.0], [-math.inf, 0.0, 0.0, 0.0]]
 ON_THE_EDGE = [(20, [1e300, 0.0, 0.0, 0.0]), (21, [9.0, 3.0, 3.0, 1.0]), (22, [9.0, -3.0, -3.0, -1.001]), (23, [1.0])]
 
@@ -114,6 +148,11 @@ def test_pairs_name_directions_by_their_smallest_key(table):
     assert_rows(cosine_pairs(table(VECTORS, [(*row, None) for row in rows])), [(5, 20)])
 
 
+def test_only_equal_coordinates_in_equal_order_are_one_direction(table):
+    vectors = [[1.0, 0.0], [1.0, -0.0], [2.0, 0.0], [5.0, 6.0], [6.0, 5.0], [-5.0, -6.0], None, None]
+    assert_rows(cosine_pairs(table(VECTORS, [(*row, None) for row in enumerate(vectors)])), [(0, 1), (3, 4)])
+
+
 def test_components_of_a_chain_and_a_star(table):
     chain = np.random.default_rng(0).permutation(30).tolist()
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 200)), (900, 900)]
