Share one count of each table across table_profile_report

Symptom: table_profile_report read 13,397,539 rows to profile tables of 1,100,000 rows.
Evidence: Each table was scanned five times (value counts, missing columns per row, two quartile passes, moments) and its stored counts three times, two of them for the same column totals: 24 scans, 69 stages, 33 exchanges.
Fix: One tally counts values and missing columns together, and the overview, totals, missing-by-row table and exact quartiles come from it. Mean and deviation keep their own scan, so that their digits do not change.
Effect: at 1 GB of input CPU 830 -> 691 s, shuffle 1.62 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 2.72 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4637 -> 4197 s, shuffle 8.81 -> 8.45 GB, spill 5.56 -> 6.39 GB, read 35.97 -> 16.43 GB, longest task 70 -> 81 s, peak JVM execution memory of a task 1510 -> 1242 MB; with hot keys, at 1 GB of input CPU 872 -> 720 s, shuffle 1.59 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 2.70 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -2,8 +2,10 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DecimalType, IntegralType, NumericType, StructField
 
@@ -11,18 +13,66 @@ from strayfinder.functions.columns import kind_of, numeric_columns, quoted
 from strayfinder.functions.numbers import round_half_even
 from strayfinder.operators.binning import Bins
 from strayfinder.operators.cleaning import completeness, filled_in_row, null_non_finite
-from strayfinder.operators.measures import column_moments
-from strayfinder.operators.quantiles import column_quantiles
+from strayfinder.operators.measures import column_moments, readings
+from strayfinder.operators.quantiles import Counted, column_quantiles, magnitude_sql
 from strayfinder.operators.sketches import approx_distinct, fingerprint_sql
-from strayfinder.sources.scratch import literal_table, materialize
+from strayfinder.sources.scratch import literal_table, localize, materialize
 
+# The position under which a row's number of missing columns is counted, as if it were one more column.
+_GAPS = -1
 
-def describe(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+# What ``value_counts`` add up to, for a whole column or any part of it.
+_TOTALS = {
+    "total_rows": "sum(row_count)",
+    "non_missing": "sum(if(is_missing, 0, row_count))",
+    "distinct_values": "count_if(NOT is_missing)",
+}
+
+
+class Tally(NamedTuple):
+    """The counts from one scan of a table. Pass them to several profiles of it, which then need not count again.
+
+    ``counts`` are its stored ``value_counts``, and ``buckets`` their stored totals by magnitude. Held in memory are
+    the ``totals`` of each column, and as ``gaps`` the number of rows for each number of missing columns.
+    """
+
+    counts: DataFrame
+    buckets: DataFrame
+    totals: DataFrame
+    gaps: DataFrame
+
+    @classmethod
+    def take(cls, frame: DataFrame) -> "Tally":
+        """Count the values of all columns and the gaps of all rows."""
+        counts = materialize(value_counts(frame, with_gaps=True))
+        of_gaps = F.col("column_position") == _GAPS
+        missing = F.when(of_gaps, F.col("whole_value")).cast("int").alias("num_cols_missing")
+        buckets = materialize(
+            counts.groupBy("column_position", missing, F.expr(magnitude_sql("number_value")).alias("bucket")).agg(
+                *_totals(), F.min("number_value").alias("_low"), F.max("number_value").alias("_high")
+            )
+        )
+        sums = [*(F.sum(name).alias(name) for name in _TOTALS), F.min("least_count").alias("least_count")]
+        totals = localize(buckets.groupBy("column_position", "num_cols_missing").agg(*sums))
+        gaps = totals.where(of_gaps).selectExpr("num_cols_missing", "total_rows AS num_rows")
+        return cls(counts.where(~of_gaps), buckets.where(~of_gaps), totals.where(~of_gaps), gaps)
+
+    def numbers(self, positions: Sequence[int]) -> Counted:
+        """The counts of the numeric columns at these positions, as their quantiles need them."""
+        place = (F.array_position(F.lit(list(positions)), F.col("column_position")) - 1).alias("_position")
+        values = readings(self.counts, ["number_value"], keep=["column_position", "row_count"])
+        values = values.select(place, "reading", F.col("row_count").alias("_copies"))
+        buckets = self.buckets.select(place, F.col("non_missing").alias("_inside"), "_low", "_high")
+        return Counted(values.where("_position >= 0"), buckets.where("_position >= 0 AND _inside > 0"))
+
+
+def describe(frame: DataFrame, columns: Sequence[str] | None = None, tally: Tally | None = None) -> DataFrame:
     """One row per numeric column, with its count, mean, sample deviation, extremes and exact quartiles."""
-    columns = numeric_columns(frame) if columns is None else columns
+    columns = numeric_columns(frame) if columns is None else list(dict.fromkeys(columns))
     rows = []
     if columns:
-        quartiles = column_quantiles(frame, columns, (0.25, 0.5, 0.75))
+        counted = tally.numbers([frame.columns.index(name) for name in columns]) if tally else None
+        quartiles = column_quantiles(frame, columns, (0.25, 0.5, 0.75), counted=counted)
         for name, own in column_moments(frame, columns).items():
             rows.append((name, own.n, own.mean, own.std, own.low, *quartiles[name], own.high))
     schema = (
@@ -32,27 +82,22 @@ def describe(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return literal_table(frame.sparkSession, rows, schema)
 
 
-def column_summary(frame: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def column_summary(frame: DataFrame, counts: DataFrame | None = None, tally: Tally | None = None) -> DataFrame:
     """Each column's position and type, the table's rows, and its exact numbers of filled and distinct values.
 
-    Pass the table's ``value_counts`` if you have them already.
+    Pass the table's ``value_counts`` or its ``Tally`` if you have them already.
     """
-    counts = (value_counts(frame) if counts is None else counts).groupBy("column_position")
-    totals = counts.agg(
-        F.sum("row_count").alias("total_rows"),
-        F.expr("sum(if(is_missing, 0, row_count)) AS non_missing"),
-        F.expr("count_if(NOT is_missing) AS distinct_values"),
-    )
+    totals = tally.totals if tally else _column_totals(value_counts(frame) if counts is None else counts)
     listed = _column_list(frame).join(totals, "column_position", "left").fillna(0)
     return listed.select("column_name", "column_position", "data_type", "total_rows", "non_missing", "distinct_values")
 
 
-def column_profile(frame: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def column_profile(frame: DataFrame, counts: DataFrame | None = None, tally: Tally | None = None) -> DataFrame:
     """Each column's ``kind`` and its numbers of missing and distinct values, beside ``describe`` for the numbers."""
     kind = F.get(F.lit([kind_of(field.dataType) for field in frame.schema]), "column_position").alias("kind")
     missing = F.expr("total_rows - non_missing AS missing_values")
-    summary = column_summary(frame, counts).select("column_name", kind, "total_rows", missing, "distinct_values")
-    return summary.join(describe(frame).drop("n"), "column_name", "left")
+    summary = column_summary(frame, counts, tally).select("column_name", kind, "total_rows", missing, "distinct_values")
+    return summary.join(describe(frame, tally=tally).drop("n"), "column_name", "left")
 
 
 def approx_cardinality(frame: DataFrame) -> DataFrame:
@@ -69,21 +114,30 @@ def approx_cardinality(frame: DataFrame) -> DataFrame:
 
 
 def overview(
-    frame: DataFrame, list_up_to: int = 10, bin_below: int = 150, bins: int = 10, counts: DataFrame | None = None
+    frame: DataFrame,
+    list_up_to: int = 10,
+    bin_below: int = 150,
+    bins: int = 10,
+    counts: DataFrame | None = None,
+    tally: Tally | None = None,
 ) -> DataFrame:
     """Describe every column in the way that suits its number of distinct values.
 
     ``kind`` is ``values`` for a column with at most ``list_up_to`` of them: one row per value in ascending order,
     and a last one for missing. It is ``bins`` for a numeric column with fewer than ``bin_below``: one row per
     right-closed bin, with its upper edge. Any other column has one row of kind ``none``. Pass the table's stored
-    ``value_counts`` if you have them already.
+    ``value_counts`` or its ``Tally`` if you have them already.
     """
-    counts = materialize(value_counts(frame)) if counts is None else counts
-    distinct = dict(counts.groupBy("column_position").agg(F.expr("count_if(NOT is_missing)")).collect())
+    if counts is None:
+        counts = tally.counts if tally else materialize(value_counts(frame))
+    totals = (tally.totals if tally else _column_totals(counts)).collect()
+    distinct = {row.column_position: row.distinct_values for row in totals}
     # Only the columns with few values are fetched, so what is laid out below is bounded by the schema.
     few = [position for position, count in distinct.items() if count <= list_up_to or count < bin_below]
+    # None of their values is rarer than this. Saying so lets Parquet skip the pages of other columns' rare values.
+    least_count = min((row.least_count for row in totals if row.column_position in few), default=0)
     values = defaultdict(list)
-    for row in counts.where(F.col("column_position").isin(few)).collect():
+    for row in counts.where(F.col("column_position").isin(few) & (F.col("row_count") >= least_count)).collect():
         values[row.column_position].append(row)
 
     rows, numeric = [], numeric_columns(frame)
@@ -115,26 +169,40 @@ def missing_per_column(frame: DataFrame) -> DataFrame:
     return literal_table(frame.sparkSession, report, schema)
 
 
-def missing_per_row(frame: DataFrame) -> DataFrame:
+def missing_per_row(frame: DataFrame, tally: Tally | None = None) -> DataFrame:
     """For each number of missing columns that occurs, its percentage of all columns and the number of rows."""
-    width = len(frame.columns)
-    gaps = null_non_finite(frame).groupBy((width - filled_in_row(frame.columns)).alias("num_cols_missing"))
-    percent = round_half_even(F.col("num_cols_missing") / width * 100, 2)
-    return gaps.agg(F.count("*").alias("num_rows")).select(
-        "num_cols_missing", percent.alias("percent_cols_missing"), "num_rows"
-    )
+    gaps = tally.gaps if tally else null_non_finite(frame).groupBy(_gaps(frame)).agg(F.count("*").alias("num_rows"))
+    percent = round_half_even(F.col("num_cols_missing") / len(frame.columns) * 100, 2)
+    return gaps.select("num_cols_missing", percent.alias("percent_cols_missing"), "num_rows")
+
 
+def value_counts(frame: DataFrame, with_gaps: bool = False) -> DataFrame:
+    """The ``row_count`` of every value of every column, from one aggregation.
 
-def value_counts(frame: DataFrame) -> DataFrame:
-    """The ``row_count`` of every value of every column, from one aggregation."""
+    ``with_gaps`` also counts the rows by their number of missing columns, as the ``whole_value`` at position -1.
+    """
     forms = ("number_value", "whole_value", "text_value")
-    cells = ", ".join(f"{position}, {', '.join(_forms(field))}" for position, field in enumerate(frame.schema))
-    stacked = f"stack({len(frame.columns)}, {cells}) AS (column_position, {', '.join(forms)})"
-    counts = null_non_finite(frame).selectExpr(stacked).groupBy("column_position", *forms)
+    cells = [(F.lit(position), *map(F.expr, _forms(field))) for position, field in enumerate(frame.schema)]
+    if with_gaps:
+        cells.append((F.lit(_GAPS), F.lit(None), _gaps(frame).cast("long"), F.lit(None)))
+    stacked = F.stack(F.lit(len(cells)), *chain.from_iterable(cells)).alias("column_position", *forms)
+    counts = null_non_finite(frame).select(stacked).groupBy("column_position", *forms)
     is_missing = F.expr("number_value IS NULL AND text_value IS NULL")
     return counts.agg(F.count("*").alias("row_count")).withColumn("is_missing", is_missing)
 
 
+def _gaps(frame: DataFrame) -> Column:
+    return (len(frame.columns) - filled_in_row(frame.columns)).alias("num_cols_missing")
+
+
+def _totals() -> list[Column]:
+    return [*(F.expr(total).alias(name) for name, total in _TOTALS.items()), F.min("row_count").alias("least_count")]
+
+
+def _column_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("column_position").agg(*_totals())
+
+
 def _value_buckets(values: Sequence[Row]) -> list[tuple]:
     """Each value's number in ascending order, the value as a number and as a text, and its count."""
     ascending = sorted(values, key=lambda row: (row.is_missing, row.number_value, row.whole_value, row.text_value))

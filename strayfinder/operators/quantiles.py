@@ -7,6 +7,7 @@ single value. The table is scanned twice, and only counts are shuffled.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,33 @@ SLICES = 65_536
 _BUCKETS_PER_DOUBLING = 64
 
 
+class Counted(NamedTuple):
+    """Stored counts that take the place of both scans. ``_position`` is a column's place in the list asked for.
+
+    ``values`` has each ``reading`` with its ``_copies``. ``buckets`` is the first histogram: for each value of
+    ``magnitude_sql``, the number of readings ``_inside`` it, and their extremes ``_low`` and ``_high``.
+    """
+
+    values: DataFrame
+    buckets: DataFrame
+
+
+def magnitude_sql(value: str) -> str:
+    """SQL for a value's bucket in the first histogram."""
+    # Doubles reach down to 2 ** -1074, so the shifted logarithm is positive. Zero has the null bucket to itself.
+    return f"sign({value}) * floor((log2(abs({value})) + 1100) * {_BUCKETS_PER_DOUBLING})"
+
+
 def column_quantiles(
-    frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float], slices: int = SLICES
+    frame: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    slices: int = SLICES,
+    counted: Counted | None = None,
 ) -> dict[str, list[float | None]]:
     """The quantiles of each column's non-missing values; all None for a column that has none."""
-    found = _by_counting(readings(frame, columns), ["_position"], probabilities, slices, localize)
+    values, buckets = counted or (readings(frame, columns), None)
+    found = _by_counting(values, ["_position"], probabilities, slices, localize, buckets)
     by_position = dict(found.collect())
     return {name: by_position.get(position, [None] * len(probabilities)) for position, name in enumerate(columns)}
 
@@ -65,11 +88,12 @@ def _by_counting(
     probabilities: Sequence[float],
     slices: int,
     hold: Callable[[DataFrame], DataFrame],
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """The ``quantiles`` of ``reading`` per key. ``hold`` fixes the brackets between passes.
 
     A bracket spans the values ``_low`` to ``_high``. Of its key's ``_total`` values, it has ``_inside``, and
-    ``_below`` are smaller.
+    ``_below`` are smaller. If ``buckets`` are given, they and the values are as in ``Counted``.
     """
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError("probabilities must lie from 0 to 1")
@@ -77,9 +101,11 @@ def _by_counting(
     is_wanted = " OR ".join(f"(ceil({at}) >= _below AND floor({at}) < _below + _inside)" for at in positions)
 
     def histogram(rows: DataFrame, within: Sequence[str], bucket: str) -> DataFrame:
-        counts = rows.groupBy(*within, F.expr(bucket).alias("_bucket")).agg(
+        return rows.groupBy(*within, F.expr(bucket).alias("_bucket")).agg(
             F.sum("_copies").alias("_inside"), F.min("reading").alias("_low"), F.max("reading").alias("_high")
         )
+
+    def cumulative(counts: DataFrame, within: Sequence[str]) -> DataFrame:
         return counts.withColumn("_through", F.sum("_inside").over(Window.partitionBy(*within).orderBy("_low")))
 
     def wanted_brackets(counts: DataFrame, below: str) -> DataFrame:
@@ -92,13 +118,14 @@ def _by_counting(
 
     def narrow(rows: DataFrame, brackets: DataFrame) -> DataFrame:
         bucket = f"if(_inside <= {slices}, reading, floor((reading - _low) / (_high - _low) * {slices}))"
-        counts = histogram(in_open_brackets(rows, brackets), [*keys, "_total", "_below"], bucket)
+        within = [*keys, "_total", "_below"]
+        counts = cumulative(histogram(in_open_brackets(rows, brackets), within, bucket), within)
         return wanted_brackets(counts, "_below + _through - _inside").unionByName(brackets.where("_low = _high"))
 
-    values = values.withColumn("_copies", F.lit(1))
-    # Doubles reach down to 2 ** -1074, so the shifted logarithm is positive. Zero has the null bucket to itself.
-    magnitude = f"sign(reading) * floor((log2(abs(reading)) + 1100) * {_BUCKETS_PER_DOUBLING})"
-    first = histogram(values, keys, magnitude).withColumn("_total", F.sum("_inside").over(Window.partitionBy(*keys)))
+    if buckets is None:
+        values = values.withColumn("_copies", F.lit(1))
+        buckets = histogram(values, keys, magnitude_sql("reading"))
+    first = cumulative(buckets, keys).withColumn("_total", F.sum("_inside").over(Window.partitionBy(*keys)))
     brackets = hold(wanted_brackets(first, "_through - _inside"))
 
     while not brackets.where(f"_low < _high AND _inside > {slices}").isEmpty():

@@ -17,7 +17,6 @@ from strayfinder.operators.fences import EXTREME, remove_outliers
 from strayfinder.operators.scaling import STANDARD, Scaler
 from strayfinder.operators.splitting import SEED, SPLITS, random_split, train_rows
 from strayfinder.sources.output import JobOutput
-from strayfinder.sources.scratch import materialize
 from strayfinder.sources.tables import load, table_name
 
 
@@ -35,10 +34,10 @@ def table_profile_report(
     output = JobOutput(spark, output_dir)
 
     def report(name: str, frame: DataFrame) -> DataFrame:
-        counts = materialize(profile.value_counts(frame))
-        output.write(f"{name}/overview", profile.overview(frame, list_up_to, counts=counts))
-        output.write(f"{name}/missing_by_row", profile.missing_per_row(frame))
-        return profile.column_profile(frame, counts)
+        tally = profile.Tally.take(frame)
+        output.write(f"{name}/overview", profile.overview(frame, list_up_to, tally=tally))
+        output.write(f"{name}/missing_by_row", profile.missing_per_row(frame, tally))
+        return profile.column_profile(frame, tally=tally)
 
     return _for_each_table(spark, data_dir, tables, report)
 

@@ -138,6 +138,34 @@ def test_any_parquet_table_is_profiled_by_its_path(spark, table, tmp_path):
     assert_rows(categories, [("own", "a.b", "", 2), ("own", "a.b", "NULL", 1)])
 
 
+def test_a_report_reads_its_table_only_for_the_counts_and_the_moments(spark, table, tmp_path, monkeypatch):
+    rows = table("n INT, word STRING", [(n, "ab"[n % 2]) for n in range(300)])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(profiles, "load", lambda *_: rows.mapInArrow(watched, rows.schema))
+    report = profiles.table_profile_report(spark, "unused", ["own"], output_dir=tmp_path)
+    assert_rows(report.select("column_name", "distinct_values", "median"), [("n", 300, 149.5), ("word", 2, None)])
+    assert rows_read.value == 2 * 300
+
+
+def test_profiles_from_a_tally_equal_those_from_the_rows(table):
+    numbers = [0.0, -0.0, math.nan, -math.inf, None, -2.5, 1000.25, 1000.5, 1001.0, 1001.0, 1e300]
+    texts = ["rare", *["", None, "a"] * 70]
+    rows = [(text, 2**60 + n, numbers[n % 11], None, n * n if n % 7 else None) for n, text in enumerate(texts)]
+    schema = "row_count STRING, `big.id` BIGINT, reading DOUBLE, empty INT, num_cols_missing INT"
+    frame = table(schema, [*rows, *rows[5:40], [None] * 5]).coalesce(1)
+    tally = profile.Tally.take(frame)
+    for look in (profile.column_profile, profile.overview, profile.missing_per_row):
+        found, expected = look(frame, tally=tally), look(frame)
+        assert found.dtypes == expected.dtypes
+        assert sorted(map(repr, rows_of(found))) == sorted(map(repr, rows_of(expected)))
+
+
 def test_histograms_count_text_by_category(table):
     rows = table("x INT, word STRING", [(0, "a"), (4, "a"), (4, "A"), (None, None)])
     expected = [("x", 1, 1, None), ("x", 2, 2, None), ("word", None, 2, "a"), ("word", None, 1, "A")]
