Shuffle each user-day once in user_day_density_outliers

Symptom: user_day_density_outliers wrote and read 205 MB of shuffle for 40 MB of page views.
Evidence: All of it came from the two distinct counts per user-day, for which Spark triples each row and shuffles twice: 6,621,334 rows (141 MB), then 4,572,845 rows (64 MB). The density search shuffles under 1 MB.
Fix: An ordinary user-day is sent once, as a row with its sets of pages and addresses. Very large user-days and logs made mostly of repeats keep the old plan, which needs less memory for them; a sample chooses the plan, and all rows are counted exactly. user_watchlist shares the change.
Effect: at 1 GB of input CPU 491 -> 364 s, shuffle 2.24 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.88 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 839 -> 72 MB; at 6 GB of input CPU 1911 -> 1107 s, shuffle 14.08 -> 7.63 GB, spill 6.92 -> 0.00 GB, read 2.44 -> 5.31 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 973 -> 126 MB; with hot keys, at 1 GB of input CPU 418 -> 330 s, shuffle 2.23 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.86 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 839 -> 72 MB.

@@ -17,6 +17,7 @@ from strayfinder.operators.bands import (
     fill_quiet_days,
     with_weighted_means,
 )
+from strayfinder.operators.distinct import distinct_counts
 from strayfinder.operators.joins import lookup_join
 from strayfinder.sources.output import JobOutput
 from strayfinder.sources.scratch import materialize
@@ -36,15 +37,8 @@ def daily_pages(views: DataFrame, *keys: str) -> DataFrame:
 def user_days(views: DataFrame) -> DataFrame:
     """Per user and observed day: the ``pages`` requested, and the distinct ``endpoints`` and ``ips``."""
     grain = ["user_id", "view_date"]
-    return (
-        views.where(not_null(*grain))
-        .groupBy(*grain)
-        .agg(
-            F.count("endpoint").alias("pages"),
-            F.count_distinct("endpoint").alias("endpoints"),
-            F.count_distinct("source_ip").alias("ips"),
-        )
-    )
+    distinct = {"endpoints": "endpoint", "ips": "source_ip"}
+    return distinct_counts(views.where(not_null(*grain)), grain, distinct, F.count("endpoint").alias("pages"))
 
 
 def user_spikes(daily: DataFrame, span: float = SPAN, weight: float = SEARCH_WEIGHT) -> DataFrame:
